@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from statcube.cubes.cells import CELL_COLUMNS, inline_cells, with_linear_index
 from statcube.cubes.documents import HEADER_SCHEMA, parse_documents
-from statcube.cubes.layout import LAYOUT_COLUMNS, with_layout
+from statcube.cubes.layout import LAYOUT_COLUMNS, with_categories, with_layout
 from statcube.functions.numbers import parse_number
 from statcube.functions.text import non_empty
 from statcube.operators.joins import Lookup, lookup_join
 
-# What stands in for a code, a label and a status label that the document does not give.
-UNKNOWN_KEY = "Unknown Key"
-UNKNOWN_LABEL = "Unknown Label (Index: %d)"
+# What stands in for a status label that the document does not give.
 UNKNOWN_STATUS = "Unknown status code"
 
 _DOWNLOAD_COLUMNS = ("download_id", "dataset_id", "fetched_at")
@@ -29,10 +27,9 @@ class Decoder:
     """
 
     def __init__(self, downloads: DataFrame, chosen: DataFrame) -> None:
-        ranks = Lookup.of(chosen.select("download_id", F.size("dimension_ids").alias("rank")))
-        self._chosen = ranks
-        self._downloads = ranks.join(downloads, "download_id", "semi")
-        self._max_rank = ranks.table.agg(F.max("rank")).first()[0] or 1
+        ranks = chosen.select("download_id", F.size("dimension_ids").alias("rank"))
+        self._chosen = Lookup.of(ranks, max_rank=F.max("rank"))
+        self._downloads = self._chosen.join(downloads, "download_id", "semi")
 
     def inline(self) -> DataFrame:
         """The cells inside the documents, decoded where they are read, without a shuffle."""
@@ -53,55 +50,24 @@ class Decoder:
         return self.inline() if cells is None else self.inline().unionByName(self.separate(cells))
 
     def _decode(self, cells: DataFrame) -> DataFrame:
-        """Decode cells that carry their layout.
-
-        Each axis gets expressions of its own instead of a `transform` over `axes`. Lambdas fall
-        out of generated code, and outside it Spark would copy the layout once per cell.
-        """
-        places = range(self._max_rank)
-        positions = {
-            f"position_{n}": F.expr(f"linear_index div get(axes, {n}).stride % get(axes, {n}).size")
-            for n in places
-        }
-        categories = {f"category_{n}": F.expr(_category(n)) for n in places}
-        codes = [f"coalesce(category_{n}.code, '{UNKNOWN_KEY}')" for n in places]
-        labels = [
-            f"coalesce(category_{n}.label, printf(if(position_{n} >= 0, '{UNKNOWN_LABEL}', null),"
-            f" position_{n}))"
-            for n in places
-        ]
-        rank = F.size("dimension_ids")
+        """Decode cells that carry their layout."""
         status = non_empty("status_code")
         status_label = F.coalesce(F.try_element_at("status_labels", status), F.lit(UNKNOWN_STATUS))
         is_dropped = F.isnull("linear_index")
         dropped = F.struct(*CELL_COLUMNS, F.col("key_problem").alias("reason"))
-        return (
-            with_linear_index(cells)
-            .withColumns(positions)
-            .withColumns(categories)
-            .select(
-                F.col("dataset_id").alias("source_dataset_id"),
-                "download_id",
-                "linear_index",
-                "dimension_ids",
-                "dimensions",
-                "stems",
-                F.slice(F.array(*map(F.expr, codes)), 1, rank).alias("codes"),
-                F.slice(F.array(*map(F.expr, labels)), 1, rank).alias("labels"),
-                F.when(~is_dropped, parse_number("cell_value")).alias("value"),
-                status.alias("status_code"),
-                F.when(F.isnotnull(status), status_label).alias("status_label"),
-                F.col("fetched_at").alias("loaded_at"),
-                F.when(is_dropped, dropped).alias("dropped"),
-            )
+        located = with_categories(with_linear_index(cells), self._chosen.measures["max_rank"] or 1)
+        return located.select(
+            F.col("dataset_id").alias("source_dataset_id"),
+            "download_id",
+            "linear_index",
+            "dimension_ids",
+            "dimensions",
+            "stems",
+            "codes",
+            "labels",
+            parse_number(F.when(~is_dropped, F.col("cell_value"))).alias("value"),
+            status.alias("status_code"),
+            F.when(F.isnotnull(status), status_label).alias("status_label"),
+            F.col("fetched_at").alias("loaded_at"),
+            F.when(is_dropped, dropped).alias("dropped"),
         )
-
-
-def _category(place: int) -> str:
-    """SQL for the category at a cell's position on one axis; null if the position has none."""
-    axis, position = f"get(axes, {place})", f"position_{place}"
-    return f"""if(
-        {position} < size({axis}.near),
-        get({axis}.near, int({position})),
-        get({axis}.far, int(array_position({axis}.far.position, {position})) - 1)
-    )"""

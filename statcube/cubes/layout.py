@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from statcube.functions.columns import let
 from statcube.functions.names import column_stem
 from statcube.functions.numbers import product
-from statcube.functions.variants import integer_at, members_at, text_at
+from statcube.functions.variants import integer_at, members_at, no_members, text_at
+
+# What stands in for a code and for a label that the document does not give.
+UNKNOWN_KEY = "Unknown Key"
+UNKNOWN_LABEL = "Unknown Label (Index: %d)"
 
 LAYOUT_COLUMNS = ("dimension_ids", "dimensions", "stems", "capacity", "axes", "status_labels")
 
@@ -45,16 +49,56 @@ def with_layout(documents: DataFrame) -> DataFrame:
     )
 
 
+def with_categories(cells: DataFrame, max_rank: int) -> DataFrame:
+    """Add the arrays `codes` and `labels` to cells that have a layout and a `linear_index`.
+
+    Each axis gets an expression of its own instead of a `transform` over `axes`: lambdas fall out
+    of generated code, and outside it Spark would copy the layout once per cell.
+    """
+    categories = [_category_at(place) for place in range(max_rank)]
+    arrays = {
+        f"_{part}s": F.slice(F.array(*(one[part] for one in categories)), 1, F.size("axes"))
+        for part in ("code", "label")
+    }
+    # Spark compiles an expression that is used twice into a method of its own, which keeps each
+    # small enough for the JIT. The generator stops later steps from pruning or inlining either use.
+    both = F.inline(F.array(F.struct(*arrays))).alias("codes", "labels")
+    return cells.withColumns(arrays).select(*cells.columns, both)
+
+
+def _category_at(place: int) -> Column:
+    """The category on one axis of the cell at `linear_index`; null if the cube has fewer axes."""
+    axis = f"get(axes, {place})"
+    position = f"(linear_index div {axis}.stride % {axis}.size)"
+    return F.expr(f"""
+        coalesce(
+            if(
+                {position} < size({axis}.near),
+                get({axis}.near, int({position})),
+                get({axis}.far, int(array_position({axis}.far.position, {position})) - 1)
+            ),
+            CASE WHEN {position} IS NOT NULL THEN struct(
+                {position} AS position,
+                '{UNKNOWN_KEY}' AS code,
+                format_string('{UNKNOWN_LABEL}', {position}) AS label
+            ) END
+        )
+    """)
+
+
 def _categories(dimension: Column) -> Column:
     """A dimension's `(position, code, label)` entries, sorted by position."""
-    no_labels = F.create_map().cast("map<string,variant>")
-    by_code = F.map_zip_with(
-        members_at(dimension, "$.category.index"),
-        F.coalesce(members_at(dimension, "$.category.label"), no_labels),
-        lambda code, position, label: F.struct(
-            integer_at(position).alias("position"), code.alias("code"), text_at(label).alias("label")
-        ),
-    )
+
+    def category(code: Column, position: Column, label: Column) -> Column:
+        stand_in = F.format_string(UNKNOWN_LABEL, integer_at(position))
+        return F.struct(
+            integer_at(position).alias("position"),
+            code.alias("code"),
+            F.coalesce(text_at(label), stand_in).alias("label"),
+        )
+
+    labels = F.coalesce(members_at(dimension, "$.category.label"), no_members())
+    by_code = F.map_zip_with(members_at(dimension, "$.category.index"), labels, category)
     return F.sort_array(F.filter(F.map_values(by_code), lambda entry: entry["position"] >= 0))
 
 

@@ -28,7 +28,9 @@ GEOGRAPHIC_DATASET_IDS = ("geo", "country", "region")
 def profile_cubes(downloads: DataFrame) -> DataFrame:
     """Profile sound downloads, one per dataset. A profile holds its `dimensions` as an array."""
     chosen = downloads.withColumn("unit_codes", _unit_codes_in_order())
-    values = F.coalesce(F.map_values("doc.value"), F.array())
+    # Zipping the map with itself leaves one entry of a key that the document repeats.
+    distinct_entries = F.map_zip_with("doc.value", "doc.value", lambda _, value, __: value)
+    values = F.coalesce(F.map_values(distinct_entries), F.array())
     status_labels = members_at("doc.extension", "$.status.label")
     described = parse_documents(chosen).select(
         "dataset_id",

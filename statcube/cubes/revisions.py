@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcube.cubes.decode import UNKNOWN_KEY, Decoder
+from statcube.cubes.decode import Decoder
 from statcube.cubes.documents import inspect, newest_sound
+from statcube.cubes.layout import UNKNOWN_KEY
 from statcube.functions.columns import evaluated_once
 from statcube.operators.joins import Lookup
 

@@ -10,10 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import ColumnOrName, as_column
-from statcube.functions.text import matches, trimmed
+from statcube.functions.text import extract
 
-INTEGER_PATTERN = r"[+-]?[0-9]+"
-NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_PADDED = r"\A\p{IsWhite_Space}*(%s)\p{IsWhite_Space}*\z"
+_INTEGER_TEXT = _PADDED % r"[+-]?[0-9]+"
+_NUMBER_TEXT = _PADDED % r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def finite(number: ColumnOrName) -> Column:
@@ -23,18 +24,17 @@ def finite(number: ColumnOrName) -> Column:
 
 def is_integer_text(text: ColumnOrName) -> Column:
     """Whether the trimmed text is an optional sign and digits, however many."""
-    return matches(trimmed(text), INTEGER_PATTERN)
+    return F.rlike(text, F.lit(_INTEGER_TEXT))
 
 
 def parse_integer(text: ColumnOrName) -> Column:
     """The integer that the text spells, or null if it spells none that fits 64 bits."""
-    return F.when(is_integer_text(text), trimmed(text).try_cast("bigint"))
+    return extract(text, _INTEGER_TEXT).try_cast("bigint")
 
 
 def parse_number(text: ColumnOrName) -> Column:
     """The finite number that the text spells; a plain cast would also take `7.5d` and `NaN`."""
-    digits = trimmed(text)
-    return finite(F.when(matches(digits, NUMBER_PATTERN), digits.try_cast("double")))
+    return finite(extract(text, _NUMBER_TEXT).try_cast("double"))
 
 
 def safe_add(*terms: ColumnOrName) -> Column:

@@ -40,6 +40,11 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def extract(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's first match, or null if there is no match or the group is empty."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
 def contains_ignoring_case(text: ColumnOrName, term: str) -> Column:
     """Whether the text holds `term` literally, in any case."""
     return F.contains(F.lower(text), F.lower(F.lit(term)))

@@ -8,22 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import ColumnOrName
-from statcube.functions.text import non_empty
+from statcube.functions.text import extract
 
 _HOST_AND_PATH = r"\A(?:[a-z-]+://)?([^/?]*)/?([^?]*)"
 
 
 def url_host(url: ColumnOrName) -> Column:
     """The host, with its port if it has one; null if empty."""
-    return non_empty(F.regexp_extract(url, _HOST_AND_PATH, 1))
+    return extract(url, _HOST_AND_PATH, 1)
 
 
 def url_path(url: ColumnOrName) -> Column:
     """The path without its leading slash and without the query; null if empty."""
-    return non_empty(F.regexp_extract(url, _HOST_AND_PATH, 2))
+    return extract(url, _HOST_AND_PATH, 2)
 
 
 def url_parameter(url: ColumnOrName, name: str) -> Column:
     """The undecoded value of the first query parameter called `name`; null if absent or empty."""
     query = F.regexp_extract(url, r"(?s)\?(.*)", 1)
-    return non_empty(F.regexp_extract(query, rf"(?:\A|&){re.escape(name)}=([^&]*)", 1))
+    return extract(query, rf"(?:\A|&){re.escape(name)}=([^&]*)")

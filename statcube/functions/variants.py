@@ -33,6 +33,11 @@ def members_at(json: ColumnOrName, path: str = "$") -> Column:
     return F.try_variant_get(json, path, "map<string,variant>")
 
 
+def no_members() -> Column:
+    """What `members_at` gives for an empty object."""
+    return F.create_map().cast("map<string,variant>")
+
+
 def is_object(json: ColumnOrName) -> Column:
     """Whether the value is a JSON object."""
     return F.isnotnull(F.try_variant_get(json, "$", "struct<>"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statcube.functions.text import trimmed
 from statcube.functions.times import instant
+from statcube.jobs.selection import DatasetIds, only_datasets
 from statcube.operators.relations import union_relations
 from statcube.session import materialize
 from statcube.sources.fetching import Fetcher
@@ -30,13 +31,26 @@ def dataset_addresses(datasets: DataFrame, template: str) -> DataFrame:
     return ids.withColumn("url", F.replace(F.lit(template), F.lit(ID_PLACEHOLDER), encoded))
 
 
-def listed_addresses(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
-    """Each given `url` with its place in the list as `file_id`."""
-    return spark.createDataFrame(list(enumerate(urls, 1)), "file_id bigint, url string")
+def download_tracked(
+    data_dir: str,
+    run_id: str,
+    details: DataFrame,
+    dataset_url: str,
+    catalog_urls: Sequence[str] = (),
+    feed_urls: Sequence[str] = (),
+    dataset_ids: DatasetIds = None,
+) -> DataFrame:
+    """Fetch the catalog, the feeds and the selected tracked datasets into a data folder."""
+    catalog, feeds = (
+        details.sparkSession.createDataFrame(list(enumerate(urls, 1)), "file_id bigint, url string")
+        for urls in (catalog_urls, feed_urls)
+    )
+    cubes = only_datasets(dataset_addresses(details, dataset_url), dataset_ids)
+    return download(data_dir, run_id, cubes, catalog, feeds)
 
 
 def download(
-    landing: str,
+    data_dir: str,
     run_id: str,
     cubes: DataFrame,
     catalog: DataFrame,
@@ -46,7 +60,7 @@ def download(
     """Fetch each `url` of `cubes`, `catalog` and `feeds`, and return a tally per `kind`.
 
     Cubes also have a `dataset_id`, and catalog files a `file_id`. The documents are appended to the
-    tables `cube_files`, `catalog_files` and `feed_polls` of the data folder `landing`, a failed
+    tables `cube_files`, `catalog_files` and `feed_polls` of the data folder, a failed
     fetch as a row without a body. No failure stops the others.
     """
     wanted = {"cube_files": cubes, "catalog_files": catalog, "feed_polls": feeds}
@@ -64,7 +78,7 @@ def download(
     )
     for kind in wanted:
         documents = fetched.where(F.col("kind") == kind).select(StructType.fromDDL(SCHEMAS[kind]).names)
-        documents.write.mode("append").parquet(table_path(landing, kind))
+        documents.write.mode("append").parquet(table_path(data_dir, kind))
     return fetched.groupBy("kind").agg(
         F.count("*").alias("requested"),
         F.count("body").alias("succeeded"),

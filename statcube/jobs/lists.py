@@ -60,11 +60,11 @@ def refresh_catalog(
 
 
 def write_topic_file(
-    warehouse: Warehouse, datasets: DataFrame, order_by: Sequence[str] = ("line_no",)
+    warehouse: Warehouse, details: DataFrame, order_by: Sequence[str] = ("line_no",)
 ) -> DataFrame:
     """Replace the topic file by one topic per subject, and report the lines without an id."""
-    warehouse.table(UNGROUPED_LINES).replace(datasets.where(~has_id()))
-    topics = materialize(group_by_subject(datasets, order_by))
+    warehouse.table(UNGROUPED_LINES).replace(details.where(~has_id()))
+    topics = materialize(group_by_subject(details, order_by))
     _export(warehouse, TOPICS_CSV, topics.orderBy("group_name"))
     return topics
 

@@ -36,6 +36,12 @@ class Load(NamedTuple):
     """Their rows as stored."""
 
 
+def adopt_raw_tables(warehouse: Warehouse, path: str) -> DataFrame:
+    """Start from an existing table of stacked raw rows, without copying it; list the datasets."""
+    warehouse.raw.adopt(path)
+    return warehouse.raw.index.read()
+
+
 def validate_downloads(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
     """Judge the downloads and put the unsound ones, with text and verdict, into quarantine."""
     is_unsound = F.col("verdict") != SOUND

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statcube.jobs.processing import process, with_outcomes
+from statcube.operators.relations import no_rows
 from statcube.session import concurrently, materialize
 from statcube.updates.decisions import decide, judge_announced, monitored_datasets
 from statcube.updates.feeds import announced_datasets, with_items
@@ -58,7 +59,7 @@ def refresh_announced(
     """Process the datasets that a poll finds due, and judge them again against the new log."""
     due = poll_feeds(warehouse, polls, catalog_files).where("to_process")
     if due.isEmpty():
-        return warehouse.spark.createDataFrame([], _REFRESH_SCHEMA)
+        return no_rows(warehouse.spark, _REFRESH_SCHEMA)
     outcomes = process(warehouse, run_id, downloads, cells, topic_lines, due, remarks=due)
     picked = due.select("dataset_id", "catalog_date", F.col("decision").alias("decision_before"))
     return with_outcomes(decide(picked, "catalog_date", warehouse.log.read()), outcomes).select(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from statcube.functions.times import instant
 from statcube.jobs.loading import Load, load_cubes
-from statcube.jobs.modelling import build_marts, build_star_schema
+from statcube.jobs.modelling import build_models
 from statcube.jobs.selection import DatasetIds
-from statcube.session import materialize
+from statcube.session import concurrently, materialize
 from statcube.star.marts import listed_tables
 from statcube.topics.definitions import topic_listings
 from statcube.updates.log import as_stored, entries_of_run, merge_actions, merge_writes
@@ -43,9 +43,11 @@ def process(
     run_at = datetime.now(UTC)
     try:
         load = load_cubes(warehouse, downloads, cells, dataset_ids)
-        build_star_schema(warehouse, load.chosen)
-        build_marts(warehouse, topic_lines, load.chosen)
-        outcomes = materialize(_outcomes(warehouse, load, topic_lines))
+        _, outcomes = concurrently(
+            warehouse.spark,
+            lambda: build_models(warehouse, topic_lines, load.chosen),
+            lambda: materialize(_outcomes(warehouse, load, topic_lines)),
+        )
         _log_loaded(warehouse, load.chosen, remarks, run_id, run_at)
     except Exception as error:
         failure = warehouse.spark.range(1).select(F.lit(str(error)).alias("error"))

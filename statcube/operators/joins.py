@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from statcube.session import materialize, materialize_and_measure
@@ -32,15 +32,18 @@ class Lookup:
 
     table: DataFrame
     is_small: bool
+    measures: Row = Row()
 
     @classmethod
-    def of(cls, table: DataFrame) -> Lookup:
-        """Materialize `table`, measuring it as JSON text on the way."""
-        setting = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        stored, size = materialize_and_measure(
-            table.withColumn("_bytes", F.octet_length(F.to_json(F.struct("*")))), F.sum("_bytes")
+    def of(cls, table: DataFrame, **measures: Column) -> Lookup:
+        """Materialize `table`, taking its size as JSON text and any further aggregates on the way."""
+        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        named = [aggregate.alias(name) for name, aggregate in measures.items()]
+        stored, measured = materialize_and_measure(
+            table.withColumn("_bytes", F.octet_length(F.to_json(F.struct("*")))),
+            F.struct(F.sum("_bytes").alias("bytes"), *named),
         )
-        return cls(stored.drop("_bytes"), (size or 0) <= int(setting))
+        return cls(stored.drop("_bytes"), (measured["bytes"] or 0) <= int(limit), measured)
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
         """The lookup after a filter or projection, which cannot make it larger."""

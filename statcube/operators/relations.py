@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,6 +13,11 @@ from statcube.functions.columns import quoted
 from statcube.functions.text import non_empty
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
+
+
 def column_names(table: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     """The table's column names in order, without the excluded ones; case is ignored."""
     unwanted = {name.lower() for name in exclude}

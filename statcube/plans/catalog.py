@@ -12,7 +12,7 @@ from statcube.sources.csv_lists import DETAILS_HEADER, read_details
 from statcube.sources.landing import read_catalog
 from statcube.sources.tables import read_table, table_path
 from statcube.topics import links
-from statcube.topics.definitions import define_topics, topic_listings
+from statcube.topics.definitions import define_topics, skipped_lines, topic_listings
 from statcube.topics.suggestion import suggest_topics
 from statcube.warehouse import Warehouse
 
@@ -49,6 +49,11 @@ def topic_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.write_topic_file(Warehouse.scratch(spark), details)
 
 
+def topic_file_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the hand-kept topic file that define no topic, and why."""
+    return skipped_lines(read_table(spark, data_dir, "topic_groups"))
+
+
 def topics_touched(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, the topics whose marts its downloads put out of date."""
     fetched = read_table(spark, data_dir, "cube_files").where(F.isnotnull("body"))

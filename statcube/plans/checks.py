@@ -12,7 +12,14 @@ from statcube.functions.times import instant, parse_year
 from statcube.operators.relations import column_names, union_relations
 from statcube.quality import groups, rows, sequences
 from statcube.quality.comparison import Comparison
-from statcube.quality.expectations import ACCEPTED_CODES, ROW_RULES, age_bands, placeholders
+from statcube.quality.expectations import (
+    ACCEPTED_CODES,
+    LIST_CHECKS,
+    ROW_RULES,
+    age_bands,
+    placeholders,
+)
+from statcube.quality.suite import run_checks
 from statcube.sources.tables import read_table
 from statcube.star import listing
 from statcube.star.conventions import LOAD, dimension_codes, key_columns, stems_of
@@ -23,6 +30,11 @@ _ROW = (*LOAD, "linear_index")
 _PERIOD = ("source_dataset_id", "time_key")
 
 
+def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One result row for each declared check of the hand-kept lists and the log."""
+    return run_checks(spark, LIST_CHECKS, lambda name: read_table(spark, data_dir, name))
+
+
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in each dataset that their stored dimension lacks."""
     raw = _raw(spark, data_dir)

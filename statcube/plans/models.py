@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.jobs import modelling
+from statcube.quality.model_tests import mart_results
 from statcube.session import concurrently
 from statcube.sources.csv_lists import read_topic_lines
 from statcube.sources.tables import read_table, table_path
@@ -45,6 +46,13 @@ def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.run_model_tests(Warehouse.scratch(spark), _raw(spark, data_dir), stored)
 
 
+def mart_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard tests of every topic's mart against the stored dimensions."""
+    listings = topic_listings(read_table(spark, data_dir, "topic_groups"))
+    rows = marts.mart_rows(listings, _raw(spark, data_dir))
+    return mart_results(rows, read_table(spark, data_dir, "stored_dimensions"))
+
+
 def dimension_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append missing codes to the stored dimensions, and return all rows with the new marked."""
     warehouse = Warehouse.scratch(spark)

@@ -79,6 +79,13 @@ def source_documentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return documenting.document_sources(Warehouse.scratch(spark), columns, raw)
 
 
+def raw_column_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each raw table has, worked out from its rows."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.raw.adopt(table_path(data_dir, "raw_observations"))
+    return warehouse.raw.column_listing()
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    downloads = read_table(spark, data_dir, "cube_files")
+    downloads = read_downloads(spark, table_path(data_dir, "cube_files"))
     return profile.profile_cubes(newest_sound_downloads(downloads, inspect(downloads)))

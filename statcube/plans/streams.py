@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.plans.updates import warehouse_with_log
-from statcube.sources.landing import stream_downloads, stream_polls
+from statcube.sources.landing import read_catalog, stream_downloads, stream_polls
 from statcube.sources.tables import read_table, stream_parquet, table_path
 from statcube.star.dimensions import MEMBER_KEY
 from statcube.streaming import feeds, loads
@@ -18,7 +18,7 @@ def feed_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log after monitoring all polls, with why and how often each dataset was triggered."""
     warehouse = warehouse_with_log(spark, data_dir)
     polls = stream_polls(spark, table_path(data_dir, "feed_polls"))
-    catalog_files = read_table(spark, data_dir, "catalog_files")
+    catalog_files = read_catalog(spark, table_path(data_dir, "catalog_files"))
     feeds.monitor_feeds(warehouse, polls, catalog_files).awaitTermination()
     triggered = (
         feeds.triggers(warehouse)

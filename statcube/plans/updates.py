@@ -11,7 +11,7 @@ from statcube.functions.text import trimmed
 from statcube.functions.times import instant
 from statcube.jobs import monitoring, processing
 from statcube.operators.relations import single_value
-from statcube.sources.landing import read_catalog, read_polls
+from statcube.sources.landing import read_catalog, read_downloads, read_polls
 from statcube.sources.tables import read_table, table_path
 from statcube.topics.grouping import has_id
 from statcube.updates import feeds
@@ -30,7 +30,7 @@ def tracked_in_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked datasets that any feed has announced, and when it last did."""
     details = read_table(spark, data_dir, "dataset_details")
     tracked = details.select(trimmed("dataset_id").alias("dataset_id")).distinct()
-    announced = feeds.announced_datasets(feeds.with_items(read_table(spark, data_dir, "feed_polls")))
+    announced = feeds.announced_datasets(feeds.with_items(read_polls(spark, table_path(data_dir, "feed_polls"))))
     return announced.join(tracked, "dataset_id")
 
 
@@ -58,7 +58,7 @@ def full_processing_run(spark: SparkSession, data_dir: str, run_id: str = "run_1
     outcomes = processing.process(
         warehouse,
         run_id,
-        read_table(spark, data_dir, "cube_files"),
+        read_downloads(spark, table_path(data_dir, "cube_files")),
         read_table(spark, data_dir, "cube_cells"),
         read_table(spark, data_dir, "topic_groups"),
     )
@@ -76,9 +76,9 @@ def monitor_triggered_refresh(spark: SparkSession, data_dir: str, run_id: str =
     return monitoring.refresh_announced(
         warehouse_with_log(spark, data_dir),
         run_id,
-        read_table(spark, data_dir, "feed_polls"),
-        read_table(spark, data_dir, "catalog_files"),
-        read_table(spark, data_dir, "cube_files"),
+        read_polls(spark, table_path(data_dir, "feed_polls")),
+        read_catalog(spark, table_path(data_dir, "catalog_files")),
+        read_downloads(spark, table_path(data_dir, "cube_files")),
         read_table(spark, data_dir, "cube_cells"),
         read_table(spark, data_dir, "topic_groups"),
     )

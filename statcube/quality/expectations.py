@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcube.cubes.decode import UNKNOWN_KEY, UNKNOWN_STATUS
+from statcube.cubes.decode import UNKNOWN_STATUS
+from statcube.cubes.layout import UNKNOWN_KEY
+from statcube.quality.groups import at_least_one, unique
+from statcube.quality.rows import is_instant, not_null
+from statcube.quality.suite import Check
 from statcube.star.conventions import key_columns
 
 # The codes that a column may hold.
@@ -19,6 +23,17 @@ ROW_RULES = {
     "withheld_is_empty": ("status_code = 'c'", "value IS NULL"),
     "count_not_negative": ("unit_key = 'CNT'", "value >= 0"),
 }
+# The checks of the lists that people edit and of the log. A few bad dates are only a warning.
+LIST_CHECKS = (
+    Check("dataset_details", "dataset_id", "not_null", not_null),
+    Check("dataset_details", "dataset_id", "unique", unique),
+    Check("dataset_details", "update_data_date", "is_instant", is_instant, fail_above=10),
+    Check("topic_groups", "group_name", "not_null", not_null, where="dataset_ids != ''"),
+    Check("topic_groups", "group_name", "unique", unique),
+    Check("processed_log", "dataset_id", "unique", unique),
+    Check("processed_log", "source_data_updated_at", "is_instant", is_instant, fail_above=10),
+    Check("processed_log", "last_processed_at_utc", "at_least_one", at_least_one),
+)
 # The code of a closed age band, with its first and last year of age.
 _AGE_BAND = r"\AA([0-9]{1,3})-([0-9]{1,3})\z"
 

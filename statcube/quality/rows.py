@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from statcube.functions.columns import ColumnOrName, as_column
 from statcube.functions.text import trimmed
+from statcube.functions.times import parse_instant
 from statcube.operators.joins import lookup_join
 
 
@@ -18,6 +19,11 @@ def not_null(table: DataFrame, column: ColumnOrName) -> DataFrame:
     return table.where(F.isnull(column))
 
 
+def is_instant(table: DataFrame, column: ColumnOrName) -> DataFrame:
+    """The rows in which the column holds text that is no ISO date or time."""
+    return table.where(F.isnotnull(column) & F.isnull(parse_instant(column)))
+
+
 def expression_is_true(table: DataFrame, rule: Column | str) -> DataFrame:
     """The rows for which a rule, given as a column or as SQL, is false or null."""
     return table.where(~(F.expr(rule) if isinstance(rule, str) else rule).eqNullSafe(True))

@@ -42,12 +42,12 @@ class ColumnTest(Tolerance):
 
 @dataclass(frozen=True)
 class Check(Tolerance):
-    """Any check of one model: `failing` takes the model's rows and returns what fails."""
+    """Any check of a model's column: `failing(rows, column_name)` returns what fails it."""
 
     model: str
+    column_name: str
     test_name: str
-    failing: Callable[[DataFrame], DataFrame]
-    column_name: str | None = None
+    failing: Callable[[DataFrame, str], DataFrame]
 
 
 def run_checks(
@@ -57,7 +57,8 @@ def run_checks(
     results, errors = [], []
     for check in checks:
         try:
-            failing = check.failing(read_model(check.model).where(check.where or "true"))
+            checked = read_model(check.model).where(check.where or "true")
+            failing = check.failing(checked, check.column_name)
         except (AnalysisException, LookupError) as error:
             _logger.warning("%s of %s cannot run: %s", check.test_name, check.model, error)
             errors.append((check.model, check.column_name, check.test_name))
@@ -66,7 +67,7 @@ def run_checks(
         results.append(
             failing.select(
                 F.lit(check.model).alias("model"),
-                F.lit(check.column_name).cast("string").alias("column_name"),
+                F.lit(check.column_name).alias("column_name"),
                 F.lit(check.test_name).alias("test_name"),
                 failures.alias("failures"),
                 _status(failures, check.warn_above, check.fail_above),

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A processing run or a micro-batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -69,6 +71,16 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, observation.get["measure"]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a source whose rows are costly to process.
+
+    Compressed documents pack much work into few input splits. A large source has enough splits
+    already and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statcube.operators.ordering import numbered
 from statcube.sources.tables import PARQUET_SUFFIX, SCHEMAS, read_parquet
@@ -31,8 +32,8 @@ _DIALECT = {
 class CsvExport(Table):
     """A table kept as CSV files with a header, for people and other tools to pick up."""
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        return read_csv(self.spark, folders, self.schema)
+    def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
+        return read_csv(self.spark, folders, schema)
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.csv(folder, **_DIALECT)
@@ -43,7 +44,9 @@ def text_schema(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: str | list[str], schema: StructType | str | None
+) -> DataFrame:
     """CSV files with a declared schema, matched by position. Quoted fields may span lines."""
     return spark.read.csv(paths, schema, multiLine=True, **_DIALECT)
 

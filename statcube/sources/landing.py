@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from statcube.functions.times import in_utc
 from statcube.operators.ordering import numbered
+from statcube.session import spread
 from statcube.sources.tables import PARQUET_SUFFIX, read_parquet, stream_parquet
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -20,14 +21,15 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 def read_downloads(spark: SparkSession, place: str, pattern: str = "*.json") -> DataFrame:
     """Cube downloads. Files are named `<run id>/<dataset id>.json` and dated by their last change."""
     if _is_table(place):
-        return read_parquet(spark, place, "cube_files")
+        return spread(read_parquet(spark, place, "cube_files"))
     return _as_downloads(_read_files(spark, place, pattern)).drop("bytes")
 
 
 def read_download_sizes(spark: SparkSession, place: str, pattern: str = "*.json") -> DataFrame:
     """The `run_id` and `bytes` of each download, null if it failed. Files are listed, not read."""
     if _is_table(place):
-        return read_downloads(spark, place).select("run_id", F.octet_length("body").alias("bytes"))
+        downloads = read_parquet(spark, place, "cube_files")
+        return downloads.select("run_id", F.octet_length("body").alias("bytes"))
     return _as_downloads(_read_files(spark, place, pattern)).select("run_id", "bytes")
 
 
@@ -43,7 +45,7 @@ def stream_downloads(
 def read_polls(spark: SparkSession, place: str) -> DataFrame:
     """Feed polls. Each feed has a folder of XML files, dated by their last change."""
     if _is_table(place):
-        return read_parquet(spark, place, "feed_polls")
+        return spread(read_parquet(spark, place, "feed_polls"))
     return _as_polls(_read_files(spark, place, "*.xml"))
 
 
@@ -57,7 +59,7 @@ def stream_polls(spark: SparkSession, place: str, files_per_batch: int | None =
 def read_catalog(spark: SparkSession, place: str) -> DataFrame:
     """Catalog files. A folder's JSON files, in name order, are a snapshot dated by the newest."""
     if _is_table(place):
-        return read_parquet(spark, place, "catalog_files")
+        return spread(read_parquet(spark, place, "catalog_files"))
     files = _read_files(spark, place, "*.json").withColumn("folder", _folder())
     snapshots = files.groupBy("folder").agg(in_utc(F.max("modificationTime")).alias("snapshot_at"))
     listing = numbered(files.select("path", "folder"), ["path"], "file_id").join(snapshots, "folder")

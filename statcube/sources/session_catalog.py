@@ -1,0 +1,49 @@
+"""Finding and describing the tables of Spark's own catalog."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from statcube.functions.columns import quoted
+from statcube.operators.relations import stack
+from statcube.sources.tables import SCHEMAS
+
+
+def relations_like(
+    spark: SparkSession, schema_pattern: str, table_pattern: str, exclude: str = ""
+) -> dict[str, DataFrame]:
+    """The tables that match the `LIKE` patterns, case ignored, by `<schema>.<table>`.
+
+    The result can be handed to `operators.relations.union_relations` as it is.
+    """
+    name, found = F.col("tableName"), {}
+    wanted = ~F.col("isTemporary") & name.ilike(table_pattern) & ~name.ilike(exclude)
+    schemas = spark.sql("SHOW SCHEMAS").where(F.col("namespace").ilike(schema_pattern))
+    for (schema,) in schemas.collect():
+        for (table,) in spark.sql(f"SHOW TABLES IN {schema}").where(wanted).select(name).collect():
+            found[f"{schema}.{table}"] = spark.table(f"{schema}.{quoted(table)}")
+    return found
+
+
+def describe_relations(spark: SparkSession, relations: Mapping[str, DataFrame]) -> DataFrame:
+    """The column listing of tables given by `<schema>.<table>`, as `star.listing` expects it."""
+    columns = []
+    for qualified_name, table in relations.items():
+        schema, _, name = qualified_name.rpartition(".")
+        for position, field in enumerate(table.schema, 1):
+            sql_type, nullable = field.dataType.simpleString(), "YES" if field.nullable else "NO"
+            columns.append((name, schema, position, field.name, sql_type, nullable))
+    return spark.createDataFrame(columns, SCHEMAS["source_columns"])
+
+
+def count_relations(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """The `row_count` of each `relation`, all counted in one Spark job."""
+    return stack(
+        [
+            table.select(F.lit(name).alias("relation"), F.count("*").alias("row_count"))
+            for name, table in relations.items()
+        ]
+    )

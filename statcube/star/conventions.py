@@ -16,8 +16,6 @@ DIMENSION_PREFIX, FACT_PREFIX = "dim_", "fct_"
 LOAD = ("source_dataset_id", "loaded_at")
 # Stems that look like dimensions in a raw table but get none in the star schema.
 NON_DIMENSION_STEMS = ("value", "status", "source_dataset", "linear_index", "time_format")
-# More stems than this in one table mean that the input is broken, not that the table is wide.
-MAX_STEMS = 5_000
 
 
 def table_name(dataset_id: ColumnOrName = "source_dataset_id") -> Column:
@@ -58,8 +56,8 @@ def stems_present(stems: Sequence[str]) -> Column:
 
 
 def stems_of_group() -> Column:
-    """Aggregate the `stems` arrays of a group of tables into their union."""
-    return F.array_distinct(F.flatten(F.collect_set("stems")))
+    """Aggregate the `stems` arrays of a group of tables into their union, in a stable order."""
+    return F.array_distinct(F.flatten(F.sort_array(F.collect_set("stems"))))
 
 
 def dimension_stems(stems: ColumnOrName) -> Column:
@@ -73,33 +71,18 @@ def code_columns(stems: ColumnOrName) -> Column:
     return F.sort_array(names)
 
 
-def stems_in(tables: DataFrame) -> list[str]:
-    """The distinct entries of the column `stems`, from which a schema is to be built."""
-    stems = (
-        tables.select(F.posexplode("stems").alias("place", "stem"))
-        .groupBy("stem")
-        .agg(F.min("place").alias("place"))
-        .orderBy("place", "stem")
-        .take(MAX_STEMS + 1)
-    )
-    if len(stems) > MAX_STEMS:
-        raise ValueError(f"these tables have more than {MAX_STEMS} dimensions between them")
-    return [row["stem"] for row in stems]
-
-
 def dimension_codes(
     raw: DataFrame, stems: Sequence[str], *keep: ColumnOrName, labelled: bool = True
 ) -> DataFrame:
     """One row per raw row and stem in which it has a code: `stem`, `code`, `label` and `keep`."""
 
     def entry(stem: str) -> Column:
-        label = [label_column(raw.columns, stem)] if labelled else []
-        return F.struct(F.lit(stem), f"{stem}_key", *label)
+        label = [F.col(label_column(raw.columns, stem)).alias("label")] if labelled else []
+        return F.struct(F.lit(stem).alias("stem"), F.col(f"{stem}_key").alias("code"), *label)
 
-    fields = "stem string, code string" + (", label string" if labelled else "")
-    entries = F.array(*(entry(stem).cast(f"struct<{fields}>") for stem in stems))
-    typed = entries.cast(f"array<struct<{fields}>>")
-    return raw.select(*keep, F.inline(typed)).where(F.isnotnull("code"))
+    no_entries = F.array().cast("array<struct<stem string, code string, label string>>")
+    entries = F.array(*map(entry, stems)) if stems else no_entries
+    return raw.select(*keep, F.inline(entries)).where(F.isnotnull("code"))
 
 
 def staging_view(raw: DataFrame, staged_at: datetime) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statcube.jobs.monitoring import parse_feeds
-from statcube.session import materialize
+from statcube.session import materialize, spread
 from statcube.streaming.runner import start_stream
 from statcube.updates.decisions import judge_announced, monitored_datasets
 from statcube.updates.feeds import announced_datasets, feed_items, with_items
@@ -39,7 +39,7 @@ def monitor_feeds(
     monitored = materialize(monitored_datasets(catalog_files))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        announced = announced_datasets(parse_feeds(warehouse, batch))
+        announced = announced_datasets(parse_feeds(warehouse, spread(batch)))
         due = materialize(judge_announced(announced, monitored, warehouse.log.read())).where("to_process")
         # Triggers go first: a replay finds the same datasets due until the log has them.
         records = due.select("dataset_id", "catalog_date", "decision", "remark")
@@ -60,7 +60,7 @@ def count_feed_activity(
         return rows.groupBy(*_ANNOUNCEMENT).agg(F.sum("mentions").alias("mentions"))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        items = feed_items(with_items(batch)).where(F.isnotnull("dataset_id"))
+        items = feed_items(with_items(spread(batch))).where(F.isnotnull("dataset_id"))
         dated = items.withColumns({"poll_day": F.col("polled_at").cast("date"), "mentions": F.lit(1)})
         days = announcements.fold(add_up(dated), add_up, tag)
         counts = days.groupBy("poll_day", "dataset_id").agg(

@@ -10,6 +10,7 @@ from statcube.jobs.loading import QUARANTINED_DOWNLOADS, load_newer_cubes
 from statcube.jobs.modelling import extend_dimensions
 from statcube.jobs.processing import apply_log_writes
 from statcube.serving.charts import add_up, area_totals, is_bar, keep_newest, mean_value
+from statcube.session import spread
 from statcube.star.conventions import LOAD
 from statcube.streaming.runner import start_stream
 from statcube.warehouse import Warehouse
@@ -24,7 +25,7 @@ _CHART_SCHEMA = """
 def land_cubes(warehouse: Warehouse, downloads: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each dataset's raw table at its newest sound download."""
     return start_stream(
-        warehouse, "cube_landing", downloads, lambda batch, _: load_newer_cubes(warehouse, batch), interval
+        warehouse, "cube_landing", downloads, lambda batch, _: load_newer_cubes(warehouse, spread(batch)), interval
     )
 
 

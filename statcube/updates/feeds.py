@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import evaluated_once, let
-from statcube.functions.text import non_empty, or_empty, trimmed
+from statcube.functions.text import extract, non_empty, or_empty, trimmed
 
 FEED_SCHEMA = """
     channel array<struct<
@@ -45,8 +45,8 @@ def with_items(polls: DataFrame) -> DataFrame:
 
 def feed_items(parsed_polls: DataFrame) -> DataFrame:
     """One row per item, with the `dataset_id` that its title or else its link gives."""
-    in_title = non_empty(F.regexp_extract("title", _ID_IN_TITLE, 1))
-    in_link = non_empty(F.regexp_extract("link", _ID_IN_LINK, 1))
+    in_title, in_link = extract("title", _ID_IN_TITLE), extract("link", _ID_IN_LINK)
+    id_source = F.when(F.isnotnull(in_title), "title").when(F.isnotnull(in_link), "link")
     return (
         parsed_polls.select("poll_id", "polled_at", F.posexplode("items").alias("place", "item"))
         .select(
@@ -57,14 +57,7 @@ def feed_items(parsed_polls: DataFrame) -> DataFrame:
             non_empty(trimmed(F.get("item.link", 0))).alias("link"),
             or_empty(trimmed(F.get("item.pubDate", 0))).alias("published"),
         )
-        .withColumns(
-            {
-                "dataset_id": F.coalesce(in_title, in_link),
-                "id_source": F.when(F.isnotnull(in_title), "title").when(
-                    F.isnotnull(in_link), "link"
-                ),
-            }
-        )
+        .withColumns({"dataset_id": F.coalesce(in_title, in_link), "id_source": id_source})
     )
 
 

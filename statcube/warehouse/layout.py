@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statcube.functions.names import MART_PREFIX
 from statcube.session import scratch_path
-from statcube.star.conventions import DIMENSION_PREFIX, FACT_PREFIX, fact_view, stems_in
+from statcube.star.conventions import DIMENSION_PREFIX, FACT_PREFIX, fact_view
 from statcube.star.dimensions import DIMENSION_SCHEMA, dimension_table
 from statcube.updates.log import LOG_SCHEMA
 from statcube.warehouse.raw_tables import RawTables
@@ -86,11 +86,12 @@ class Warehouse:
 
     def _mart(self, column: str, name: str) -> DataFrame:
         entries = self.marts.index.read().where(F.col(column) == name)
-        topics = [entry["group_name"] for entry in entries.take(2)]
-        if not topics:
+        found = entries.take(2)
+        if not found:
             raise UnknownRelationError(f"{self.root} holds no mart for {name!r}")
-        if len(topics) > 1:
+        if len(found) > 1:
+            topics = [entry["group_name"] for entry in found]
             raise UnknownRelationError(f"{name!r} is the mart of several topics, such as {topics}")
-        codes = [f"{stem}_code" for stem in stems_in(entries)]
-        rows = self.marts.rows(entries).where(F.col("group_name") == topics[0])
-        return rows.select(*sorted(codes), "value", "source_dataset_code")
+        codes = sorted(f"{stem}_code" for stem in found[0]["stems"])
+        rows = self.marts.rows(entries).where(F.col("group_name") == found[0]["group_name"])
+        return rows.select(*codes, "value", "source_dataset_code")

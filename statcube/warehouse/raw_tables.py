@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.functions.numbers import finite
 from statcube.operators.relations import stack
-from statcube.star.conventions import stems_in, stems_of, stems_present, table_name
+from statcube.star.conventions import LOAD, stems_of, stems_of_group, stems_present, table_name
+from statcube.star.listing import RAW_SCHEMA
 from statcube.warehouse.table_set import TableSet
 
 # Loaded rows keep their dimensions in arrays, so that cubes of any shape share one batch.
@@ -23,6 +24,15 @@ _INDEX_SCHEMA = """
     loaded_at timestamp_ntz, stems array<string>, row_count bigint, value_count bigint,
     value_sum double, dropped_count bigint
 """
+# What every raw table has after its dimensions.
+_COMMON_COLUMNS = {
+    "linear_index": "bigint",
+    "value": "double",
+    "status_code": "string",
+    "status_label": "string",
+    "source_dataset_id": "string",
+    "loaded_at": "timestamp_ntz",
+}
 
 
 def control_totals() -> list[Column]:
@@ -67,24 +77,47 @@ class RawTables(TableSet):
 
     def stacked(self, entries: DataFrame | None = None) -> DataFrame:
         """The rows of the given index entries, or of all, with a key and a label column per stem."""
-        entries = self.index.read() if entries is None else entries
-        stems = stems_in(entries)
-
-        def load(batches: Sequence[str]) -> DataFrame:
-            written = _widen(self._load([batch for batch in batches if "/" not in batch]), stems)
-            adopted = [
-                self.spark.read.parquet(batch).withColumn("batch", F.lit(batch))
-                for batch in batches
-                if "/" in batch
-            ]
-            return stack([written, *adopted]).select(written.columns)
+        wanted = self._wanted(entries, "stems", stems=stems_of_group())
+        batches = wanted.measures["batches"]
+        written = self._load([batch for batch in batches if "/" not in batch])
+        widened = _widen(written, wanted.measures["stems"])
+        adopted = [
+            self.spark.read.parquet(batch).withColumn("batch", F.lit(batch))
+            for batch in batches
+            if "/" in batch
+        ]
+        return self._select(wanted, stack([widened, *adopted]).select(widened.columns))
+
+    def column_listing(self) -> DataFrame:
+        """The columns of all raw tables, as `star.listing` expects them, from the index alone."""
+
+        def column(name: Column | str, sql_type: str) -> Column:
+            return F.struct(F.lit(name).alias("column_name"), F.lit(sql_type).alias("data_type"))
+
+        def key_and_label(stem: Column) -> Column:
+            names = (F.concat(stem, F.lit(suffix)) for suffix in ("_key", "_label"))
+            return F.array(*(column(name, "string") for name in names))
+
+        columns = F.concat(
+            F.flatten(F.transform("stems", key_and_label)),
+            F.array(*(column(name, sql_type) for name, sql_type in _COMMON_COLUMNS.items())),
+        )
+        is_required = F.col("column.column_name").isin("linear_index", *LOAD)
+        tables = self.index.read().groupBy("table_name").agg(stems_of_group().alias("stems"))
+        return tables.select("table_name", F.posexplode(columns).alias("place", "column")).select(
+            "table_name",
+            F.lit(RAW_SCHEMA).alias("table_schema"),
+            (F.col("place") + 1).alias("ordinal_position"),
+            "column.*",
+            F.when(is_required, "NO").otherwise("YES").alias("is_nullable"),
+        )
 
-        return self._select(entries, load)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(f"{self.row_schema}, batch string")
 
     def _load(self, batches: Sequence[str]) -> DataFrame:
-        """Leave out the entries that a load dropped; they lie in its batch without an index."""
-        rows = super()._load(batches)
-        return rows.where(F.isnotnull("linear_index")).drop("dropped")
+        """Leave out the cells that a load dropped; they lie in its batch without an index."""
+        return super()._load(batches).where(F.isnotnull("linear_index"))
 
 
 def _widen(rows: DataFrame, stems: Sequence[str]) -> DataFrame:
@@ -94,5 +127,4 @@ def _widen(rows: DataFrame, stems: Sequence[str]) -> DataFrame:
         for stem in stems
         for array, part in (("codes", "key"), ("labels", "label"))
     ]
-    measures = ("linear_index", "value", "status_code", "status_label")
-    return rows.select(*dimensions, *measures, "source_dataset_id", "loaded_at", "batch")
+    return rows.select(*dimensions, *_COMMON_COLUMNS, "batch")

@@ -13,6 +13,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from statcube.operators.relations import no_rows
 
 _REPLACE, _APPEND = "replace", "append"
 
@@ -50,10 +53,10 @@ class Table:
         """The present content. Later writes do not change the returned DataFrame."""
         folders = self.folders()
         if folders:
-            return self._load(folders)
+            return self._load(folders, self.schema)
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
@@ -81,9 +84,8 @@ class Table:
             rows = rows.unionByName(kept)
         return self.replace(rows, tag)
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*folders)
+    def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
+        return self.spark.read.load(folders, "parquet", schema)
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder)
@@ -93,7 +95,7 @@ class Table:
         folder = f"{self.path}/{number:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         self._save(marked, folder)
-        return self._load([folder])
+        return self._load([folder], self.schema or rows.schema)
 
     def _writes(self, tag: str = "*") -> list[_Write]:
         """The completed writes in order, listed through Hadoop so that any file system will do."""

@@ -11,10 +11,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.operators.joins import Lookup
+from statcube.operators.relations import no_rows
 from statcube.session import materialize
 from statcube.warehouse.table import Table
 
@@ -44,7 +45,8 @@ class TableSet:
 
     def rows(self, entries: DataFrame | None = None) -> DataFrame:
         """The rows of the given index entries, or of all tables."""
-        return self._select(entries, self._load)
+        wanted = self._wanted(entries)
+        return self._select(wanted, self._load(wanted.measures["batches"]))
 
     def replace_tables(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make `rows` the content of the tables that they belong to, and return them as stored."""
@@ -68,23 +70,25 @@ class TableSet:
             return held
         return self.replace_tables(combine(rows.unionByName(held)), tag)
 
-    def _select(
-        self, entries: DataFrame | None, load: Callable[[Sequence[str]], DataFrame]
-    ) -> DataFrame:
-        """Load the batches that the entries name and keep the rows that belong to the entries."""
+    def _wanted(self, entries: DataFrame | None, *keep: str, **measures: Column) -> Lookup:
+        """The entries as a lookup that knows its `batches`: one name per run that wrote any."""
         entries = self.index.read() if entries is None else entries
-        wanted = Lookup.of(entries.select(self.key, "batch"))
-        # One name per run that wrote any of these tables.
-        batches = wanted.table.agg(F.sort_array(F.collect_set("batch"))).first()[0]
-        loaded = load(batches)
+        batches = F.sort_array(F.collect_set("batch"))
+        return Lookup.of(entries.select(self.key, "batch", *keep), batches=batches, **measures)
+
+    def _select(self, wanted: Lookup, loaded: DataFrame) -> DataFrame:
+        """Of the rows of whole batches, those that belong to the wanted entries."""
         return wanted.join(loaded, [self.key, "batch"], "semi").select(loaded.drop("batch").columns)
 
     def _load(self, batches: Sequence[str]) -> DataFrame:
-        """All rows of the batches, each with its `batch`. Batches may differ in their columns."""
+        """All rows of the batches, each with its `batch`."""
         if not batches:
-            return self.spark.createDataFrame([], f"{self.row_schema}, batch string").limit(0)
-        reader = self.spark.read.options(basePath=self._batches, mergeSchema=len(batches) > 1)
-        return reader.parquet(*map(self._folder, batches))
+            return no_rows(self.spark, f"{self.row_schema}, batch string")
+        return self._reader().option("basePath", self._batches).parquet(*map(self._folder, batches))
+
+    def _reader(self) -> DataFrameReader:
+        """Batches may differ in their columns."""
+        return self.spark.read.option("mergeSchema", True)
 
     def _folder(self, batch: str) -> str:
         return f"{self._batches}/batch={batch}"
