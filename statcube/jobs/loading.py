@@ -95,7 +95,9 @@ def load_delivered_cells(warehouse: Warehouse, downloads: DataFrame, cells: Data
     return Load(inspected, chosen, rows)
 
 
-def merge_downloads(warehouse: Warehouse, downloads: DataFrame, cells: DataFrame | None) -> DataFrame:
+def merge_downloads(
+    warehouse: Warehouse, downloads: DataFrame, cells: DataFrame | None = None
+) -> DataFrame:
     """Insert or replace the raw tables for which a download is newer than their last load.
 
     Returns one row per table with the `action` taken and its totals before and after.

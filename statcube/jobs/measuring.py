@@ -17,7 +17,9 @@ DOWNLOAD_SIZES, DOWNLOAD_TOTAL = "download_sizes", "download_total"
 _MEGABYTE, _GIGABYTE = 2**20, 2**30
 
 
-def measure_load(warehouse: Warehouse, downloads: DataFrame, cells: DataFrame | None) -> DataFrame:
+def measure_load(
+    warehouse: Warehouse, downloads: DataFrame, cells: DataFrame | None = None
+) -> DataFrame:
     """Store the fate of every sound download's cells, and the rows per second of doing so."""
     started = time.monotonic()
     sound = inspect(downloads).where(F.col("verdict") == SOUND)

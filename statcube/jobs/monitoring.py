@@ -53,14 +53,14 @@ def refresh_announced(
     polls: DataFrame,
     catalog_files: DataFrame,
     downloads: DataFrame,
-    cells: DataFrame | None,
     topic_lines: DataFrame,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Process the datasets that a poll finds due, and judge them again against the new log."""
     due = poll_feeds(warehouse, polls, catalog_files).where("to_process")
     if due.isEmpty():
         return no_rows(warehouse.spark, _REFRESH_SCHEMA)
-    outcomes = process(warehouse, run_id, downloads, cells, topic_lines, due, remarks=due)
+    outcomes = process(warehouse, run_id, downloads, topic_lines, cells, due, remarks=due)
     picked = due.select("dataset_id", "catalog_date", F.col("decision").alias("decision_before"))
     return with_outcomes(decide(picked, "catalog_date", warehouse.log.read()), outcomes).select(
         "dataset_id",

@@ -24,6 +24,7 @@ TOPIC_HEADER = ("group_name", "dataset_count", "dataset_ids")
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from statcube.functions.times import in_utc
 from statcube.operators.ordering import numbered
 from statcube.session import spread
-from statcube.sources.tables import PARQUET_SUFFIX, read_parquet, stream_parquet
+from statcube.sources.tables import PARQUET_SUFFIX, read_parquet, stream_options, stream_parquet
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -34,12 +34,12 @@ def read_download_sizes(spark: SparkSession, place: str, pattern: str = "*.json"
 
 
 def stream_downloads(
-    spark: SparkSession, place: str, files_per_batch: int | None = None
+    spark: SparkSession, place: str, pattern: str = "*.json", files_per_batch: int | None = None
 ) -> DataFrame:
     """`read_downloads` as a stream of the files that land."""
     if _is_table(place):
         return stream_parquet(spark, place, "cube_files", files_per_batch)
-    return _as_downloads(_stream_files(spark, place, "*.json", files_per_batch)).drop("bytes")
+    return _as_downloads(_stream_files(spark, place, pattern, files_per_batch)).drop("bytes")
 
 
 def read_polls(spark: SparkSession, place: str) -> DataFrame:
@@ -81,10 +81,8 @@ def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 def _stream_files(
     spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None
 ) -> DataFrame:
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(
-        folder, "binaryFile", _FILE_SCHEMA, **_file_options(pattern), **pace
-    )
+    options = _file_options(pattern) | stream_options(files_per_batch)
+    return spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options)
 
 
 def _folder() -> Column:

@@ -55,12 +55,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), name)
 
 
+def stream_options(files_per_batch: int | None) -> dict[str, str]:
+    """Options for a file stream that misses no file; by default it skips those a week behind."""
+    pace = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    return {"maxFileAge": "36500d", **pace}
+
+
 def stream_parquet(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table `name` at `path` as a stream that picks up Parquet files as they land."""
-    reader = spark.readStream.schema(read_parquet(spark, path, name).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    schema = read_parquet(spark, path, name).schema
+    reader = spark.readStream.schema(schema).options(**stream_options(files_per_batch))
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")

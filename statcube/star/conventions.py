@@ -44,14 +44,20 @@ def dimension_stems_of(columns: Sequence[str]) -> list[str]:
     return [stem for stem in stems_of(columns) if stem not in NON_DIMENSION_STEMS]
 
 
+def coded_stems(columns: Sequence[str]) -> list[str]:
+    """The stems that a fact or mart has a code column for."""
+    codes = [name for name in columns if name.endswith("_code") and name != "source_dataset_code"]
+    return [name.removesuffix("_code") for name in codes]
+
+
 def key_columns(raw: DataFrame, *, without: str | None = None) -> list[str]:
     """The key columns of a raw table, optionally without that of one stem."""
     return [f"{stem}_key" for stem in stems_of(raw.columns) if stem != without]
 
 
-def stems_present(stems: Sequence[str]) -> Column:
-    """Aggregate a group of raw rows into the array of the stems in which it has a code."""
-    present = [F.when(F.count(f"{stem}_key") > 0, stem) for stem in stems]
+def stems_present(stems: Sequence[str], suffix: str = "key") -> Column:
+    """Aggregate a group of rows into the array of the stems in which it has a code."""
+    present = [F.when(F.count(f"{stem}_{suffix}") > 0, stem) for stem in stems]
     return F.array_compact(F.array(*present).cast("array<string>"))
 
 

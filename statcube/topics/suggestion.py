@@ -4,6 +4,9 @@ The model is a set of rules "a title with this term belongs to that topic", one
 from the titles of assigned datasets and from the topics' own names. A title's terms then vote. As a
 term points to one topic only, applying the rules is a plain lookup: no title is ever compared with
 a list of topics, however common its words are.
+
+The tracked list follows the catalog, in which related datasets stand together. So the stretches of
+the list that a line lies in count as terms too, and settle between topics on the same subject.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import ColumnOrName, let
-from statcube.functions.text import non_blank, trimmed
+from statcube.functions.text import non_blank, or_empty, trimmed
 from statcube.operators.joins import lookup_join
 from statcube.operators.ordering import deduplicate
 from statcube.session import materialize
@@ -20,36 +23,39 @@ from statcube.star.conventions import table_name
 from statcube.star.marts import listed_tables
 from statcube.topics.grouping import has_id
 
+_LINES_PER_STRETCH = 3
+
 
 def suggest_topics(details: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per tracked dataset that no topic lists, with the topic that its title points to.
 
-    `suggested_topic` is null if the title shares no term with any topic.
+    `suggested_topic` is null if the dataset shares no term with any topic.
     """
     titles = materialize(tracked_titles(details))
     members = materialize(listed_tables(listings).distinct())
-    assigned = lookup_join(members, titles, "table_name").select("group_name", "label")
-    names = members.select("group_name", F.col("group_name").alias("label")).distinct()
+    assigned = lookup_join(members, titles, "table_name").select("group_name", "terms")
+    names = members.select("group_name").distinct().withColumn("terms", _words("group_name"))
     unassigned = titles.join(members.select("table_name").distinct(), "table_name", "anti")
-    rules = learn_rules(assigned.unionByName(names))
-    return apply_rules(unassigned.select("dataset_id", "label"), rules)
+    return apply_rules(unassigned.drop("table_name"), learn_rules(assigned.unionByName(names)))
 
 
 def tracked_titles(details: DataFrame) -> DataFrame:
-    """One `label` per tracked dataset: that of its first line that has one."""
+    """The `label` and `terms` of each tracked dataset, from its first line that has a label."""
     lines = details.where(has_id()).select(
         "line_no", trimmed("dataset_id").alias("dataset_id"), non_blank("label").alias("label")
     )
     named = lines.withColumn("table_name", table_name("dataset_id"))
-    return deduplicate(named, ["table_name"], [F.isnull("label"), "line_no"]).drop("line_no")
+    first_lines = deduplicate(named, ["table_name"], [F.isnull("label"), "line_no"])
+    terms = F.concat(_words(or_empty("label")), _stretches("line_no"))
+    return first_lines.withColumn("terms", terms).drop("line_no")
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:
-    """For each `term` in the examples' labels, its most frequent topic and the rule's `precision`.
+    """For each of the examples' `terms`, its most frequent topic and the rule's `precision`.
 
     The precision counts one imaginary counterexample, so a term seen once is not taken as certain.
     """
-    counts = examples.select("group_name", F.explode(_terms("label")).alias("term"))
+    counts = examples.select("group_name", F.explode("terms").alias("term"))
     best = F.min(F.struct(-F.col("count"), "group_name"))
     return (
         counts.groupBy("term", "group_name")
@@ -67,7 +73,7 @@ def apply_rules(titles: DataFrame, rules: DataFrame) -> DataFrame:
 
     Votes are squared precisions, so that one telling term outweighs many vague ones.
     """
-    terms = titles.select("dataset_id", F.explode(_terms("label")).alias("term"))
+    terms = titles.select("dataset_id", F.explode("terms").alias("term"))
     strongest = F.max(F.struct("precision", "term"))
     votes = (
         lookup_join(terms, rules, "term")
@@ -79,10 +85,17 @@ def apply_rules(titles: DataFrame, rules: DataFrame) -> DataFrame:
         )
     )
     winners = deduplicate(votes, ["dataset_id"], [F.desc("score"), "suggested_topic"])
-    return titles.join(winners.drop("score"), "dataset_id", "left")
+    return titles.drop("terms").join(winners.drop("score"), "dataset_id", "left")
+
+
+def _stretches(line_no: str) -> Column:
+    """The overlapping stretches of the list that hold a line, such as "lines 7-9"."""
+    span = _LINES_PER_STRETCH - 1
+    starts = F.sequence(F.col(line_no) - span, line_no)
+    return F.transform(starts, lambda start: F.format_string("lines %d-%d", start, start + span))
 
 
-def _terms(text: ColumnOrName) -> Column:
+def _words(text: ColumnOrName) -> Column:
     """The distinct words of a text and its pairs of neighbouring words, in lower case."""
 
     def with_pairs(words: Column) -> Column:

@@ -7,9 +7,10 @@ import pytest
 
 from statcube.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
 from statcube.session import build_session
+from statcube.sources.database import Database
 from statcube.warehouse import Warehouse
 from tests.support import odd_tables
-from tests.support.tables import write_data_folder
+from tests.support.tables import ALL_SCHEMAS, arrow_table, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +28,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Like `sample_dir`, but large enough for statistics."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """A data folder of a few hand-made rows, nearly all of them odd."""
@@ -44,6 +51,19 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def table(spark):
+    """Make a DataFrame with the columns of an input table from a few rows."""
+    return lambda name, *rows: spark.createDataFrame(arrow_table(name, list(rows)), ALL_SCHEMAS[name])
+
+
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """An empty Derby database embedded in the session's JVM; Spark ships its library."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(spark, f"jdbc:derby:memory:{tmp_path};create=true", text_type="VARCHAR(1000)")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

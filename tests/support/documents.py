@@ -43,3 +43,8 @@ def feed(*items: str) -> str:
 def announcing(*dataset_ids: str) -> str:
     """A feed with one item about each dataset."""
     return feed(*(f"<title>{dataset_id} - updated</title>" for dataset_id in dataset_ids))
+
+
+def catalog_of(**dates: str) -> str:
+    """A catalog file that lists each given dataset with its date."""
+    return json.dumps([entry(name, f"{name} by age", date) for name, date in dates.items()])

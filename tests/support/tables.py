@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -27,13 +29,41 @@ _ARROW_TYPES = {
 }
 
 
-def write_table(path: Path | str, name: str, rows: list[dict | tuple]) -> str:
-    """Write rows of the table `name` as one Parquet file; missing fields are null."""
+def arrow_table(name: str, rows: list[dict | tuple]) -> pa.Table:
+    """Rows of the table `name`; missing fields are null."""
     fields = [field.split() for field in ALL_SCHEMAS[name].split(",")]
     schema = pa.schema([(field, _ARROW_TYPES[sql_type]) for field, sql_type in fields])
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
+
+
+def observation(dataset_id: str, value: float | None, day: int = 1, **codes: str) -> dict:
+    """A raw row loaded on a day of January 2024, with the given code for each stem."""
+    row = {"source_dataset_id": dataset_id, "linear_index": 0, "value": value}
+    for stem, code in codes.items():
+        row |= {f"{stem}_key": code, f"{stem}_label": f"{code} in {dataset_id}"}
+    return row | {"loaded_at": datetime(2024, 1, day)}
+
+
+def download(download_id: int, dataset_id: str, body: str | None, day: int = 1) -> tuple:
+    """A row of `cube_files` fetched on a day of January 2024."""
+    return download_id, dataset_id, "run", None, datetime(2024, 1, day), body
+
+
+def write_files(folder: Path, files: dict[str, str], changed_at: datetime | None = None) -> str:
+    """Write texts as UTF-8 files below a folder, optionally with a time of last change in UTC."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+        if changed_at:
+            os.utime(folder / name, (changed_at.replace(tzinfo=UTC).timestamp(),) * 2)
+    return str(folder)
+
+
+def write_table(path: Path | str, name: str, rows: list[dict | tuple]) -> str:
+    """Write rows of the table `name` as one Parquet file."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(arrow_table(name, rows), path)
     return str(path)
 
 
