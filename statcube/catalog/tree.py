@@ -85,7 +85,8 @@ def snapshot_changes(files: DataFrame, keyword: str = HEALTH_KEYWORD) -> DataFra
         )
     )
     # Each listing takes part in two comparisons: as the new side and as the old side.
-    sides = lookup_join(listed_datasets(with_nodes(files), keyword), snapshots, "snapshot_at").select(
+    listings = listed_datasets(with_nodes(files), keyword)
+    sides = lookup_join(listings, snapshots, "snapshot_at").select(
         F.posexplode(F.array("old_in", "new_in")).alias("side", "compared_at"),
         "dataset_id",
         F.struct("label", *DATE_ANNOTATIONS).alias("listing"),
@@ -109,8 +110,8 @@ def snapshot_changes(files: DataFrame, keyword: str = HEALTH_KEYWORD) -> DataFra
 
 
 def _nodes(walked: DataFrame) -> DataFrame:
-    nodes = walked.select("snapshot_at", "file_id", F.posexplode_outer("nodes").alias("node_no", "n"))
-    return nodes.select("snapshot_at", *CATALOG_ORDER, "n.*")
+    nodes = walked.select("*", F.posexplode_outer("nodes").alias("node_no", "node"))
+    return nodes.select("snapshot_at", *CATALOG_ORDER, "node.*")
 
 
 def _is_listing(keyword: str) -> Column:

@@ -31,7 +31,7 @@ from statcube.serving import charts, pages
 from statcube.session import build_session
 from statcube.sources import csv_lists, landing
 from statcube.sources.database import Database
-from statcube.sources.tables import PARQUET_SUFFIX, read_parquet, stream_parquet
+from statcube.sources.tables import is_parquet, read_parquet, stream_parquet
 from statcube.streaming import feeds, loads
 from statcube.topics.definitions import define_topics
 from statcube.warehouse import UnknownRelationError, Warehouse
@@ -54,7 +54,7 @@ def _table(name: str, of_warehouse: Callable[[Warehouse], DataFrame] | None = No
     """Open a Parquet table, or with `of_warehouse` also the same data in a warehouse folder."""
 
     def open_table(spark: SparkSession, path: str) -> DataFrame:
-        if of_warehouse and not path.endswith(PARQUET_SUFFIX):
+        if of_warehouse and not is_parquet(path):
             return of_warehouse(Warehouse(spark, path))
         return read_parquet(spark, path, name)
 
@@ -153,6 +153,7 @@ BATCH_COMMANDS: dict[str, Callable[..., Any]] = {
     "to-database": exporting.copy_to_database,
     "from-database": exporting.copy_from_database,
     "preview": Warehouse.preview,
+    "unused-folders": Warehouse.unused_folders,
     "chart": charts.dataset_charts,
     "search-datasets": pages.search_datasets,
     "search-topics": pages.search_topics,
@@ -205,6 +206,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.show)
     elif isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif result:
+        print(*result, sep="\n")
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> Any:

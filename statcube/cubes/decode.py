@@ -11,11 +11,15 @@ from statcube.cubes.layout import LAYOUT_COLUMNS, with_categories, with_layout
 from statcube.functions.numbers import parse_number
 from statcube.functions.text import non_empty
 from statcube.operators.joins import Lookup, lookup_join
+from statcube.session import spread
 
 # What stands in for a status label that the document does not give.
 UNKNOWN_STATUS = "Unknown status code"
 
-_DOWNLOAD_COLUMNS = ("download_id", "dataset_id", "fetched_at")
+# A longer document has its cells dealt out to all cores instead of decoded where it is read.
+LARGE_DOCUMENT_BYTES = 4 * 1024 * 1024
+
+_CONTEXT_COLUMNS = ("download_id", "dataset_id", "fetched_at", *LAYOUT_COLUMNS)
 
 
 class Decoder:
@@ -27,28 +31,41 @@ class Decoder:
     """
 
     def __init__(self, downloads: DataFrame, chosen: DataFrame) -> None:
-        ranks = chosen.select("download_id", F.size("dimension_ids").alias("rank"))
-        self._chosen = Lookup.of(ranks, max_rank=F.max("rank"))
-        self._downloads = self._chosen.join(downloads, "download_id", "semi")
+        shapes = chosen.select(
+            "download_id",
+            F.size("dimension_ids").alias("rank"),
+            (F.col("bytes") > LARGE_DOCUMENT_BYTES).alias("is_large"),
+        )
+        self._chosen = Lookup.of(shapes, max_rank=F.max("rank"), any_large=F.max("is_large"))
+        self._downloads = self._chosen.join(downloads, "download_id")
 
     def inline(self) -> DataFrame:
-        """The cells inside the documents, decoded where they are read, without a shuffle."""
-        documents = with_layout(parse_documents(self._downloads))
-        return self._decode(inline_cells(documents, *_DOWNLOAD_COLUMNS, *LAYOUT_COLUMNS))
+        """The cells inside the documents. Only those of a large document are shuffled."""
+        is_large = F.col("is_large")
+        documents = with_layout(parse_documents(self._downloads.where(~is_large)))
+        decoded = self._decode(inline_cells(documents, *_CONTEXT_COLUMNS))
+        if not self._chosen.measures["any_large"]:
+            return decoded
+        large = self._downloads.where(is_large)
+        cores = large.sparkSession.sparkContext.defaultParallelism
+        cells = inline_cells(parse_documents(large), "download_id").repartition(cores, "cell_key")
+        return decoded.unionByName(self._decode_against(cells, large))
 
     def separate(self, cells: DataFrame) -> DataFrame:
-        """The distinct rows of `cells` that belong to the downloads, decoded."""
-        own_cells = self._chosen.join(cells, "download_id", "semi")
-        delivered = own_cells.select("download_id").distinct()
+        """The distinct rows of `cells` that belong to the downloads."""
+        delivered = cells.select("download_id").distinct()
+        own_cells = self._chosen.join(spread(cells, *cells.columns), "download_id", "semi")
         headers = lookup_join(self._downloads, delivered, "download_id", "semi")
-        layouts = with_layout(parse_documents(headers, HEADER_SCHEMA))
-        layouts = layouts.select(*_DOWNLOAD_COLUMNS, *LAYOUT_COLUMNS)
-        return self._decode(lookup_join(own_cells.distinct(), layouts, "download_id"))
+        return self._decode_against(own_cells.distinct(), headers)
 
     def all(self, cells: DataFrame | None) -> DataFrame:
         """The cells inside the documents and, if there are any, those delivered separately."""
         return self.inline() if cells is None else self.inline().unionByName(self.separate(cells))
 
+    def _decode_against(self, cells: DataFrame, downloads: DataFrame) -> DataFrame:
+        layouts = with_layout(parse_documents(downloads, HEADER_SCHEMA)).select(*_CONTEXT_COLUMNS)
+        return self._decode(lookup_join(cells, layouts, "download_id"))
+
     def _decode(self, cells: DataFrame) -> DataFrame:
         """Decode cells that carry their layout."""
         status = non_empty("status_code")

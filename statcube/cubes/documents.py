@@ -38,12 +38,13 @@ def inspect(downloads: DataFrame) -> DataFrame:
     """Judge each download, skipping over its cells.
 
     Adds the `verdict`, which is `sound` or the first defect found; the `capacity`, which is the
-    number of cells that a sound cube has room for; its `dimension_ids`; whether it `has_values`;
-    and its `title`, `update_date` and `date_source`, which any JSON object may have.
+    number of cells that a sound cube has room for; its `bytes` and `dimension_ids`; whether it
+    `has_values`; and its `title`, `update_date` and `date_source`, which any JSON object may have.
     """
     skimmed = with_json(downloads, "body", _SKIMMED_SCHEMA, "skimmed")
     # Only the few documents that fail are read again, to see whether `value` alone is to blame.
-    retried = with_json(skimmed, F.when(F.isnull("skimmed"), F.col("body")), HEADER_SCHEMA, "header")
+    failed_body = F.when(F.isnull("skimmed"), F.col("body"))
+    retried = with_json(skimmed, failed_body, HEADER_SCHEMA, "header")
     doc = evaluated_once(F.coalesce(F.col("skimmed").dropFields("value"), "header"))
 
     ids, sizes = F.col("dimension_ids"), F.col("sizes")
@@ -73,6 +74,7 @@ def inspect(downloads: DataFrame) -> DataFrame:
         .select(
             *downloads.columns,
             "verdict",
+            F.octet_length("body").alias("bytes"),
             F.when(F.col("verdict") == SOUND, product(sizes)).alias("capacity"),
             "dimension_ids",
             F.isnotnull("skimmed.value").alias("has_values"),

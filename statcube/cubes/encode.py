@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statcube.functions.numbers import finite, product
 from statcube.operators.joins import lookup_join
-from statcube.session import materialize
+from statcube.session import concurrently, materialize
 from statcube.star.conventions import LOAD, dimension_codes, key_columns, stems_of
 from statcube.star.dimensions import greatest_label
 from statcube.star.loads import newest_loads
@@ -28,22 +28,25 @@ def encode_cubes(raw: DataFrame) -> EncodedCubes:
     """Encode the newest load of each dataset.
 
     A cube has the dimensions in which the load has a code, each with its codes in text order. Rows
-    that lack one of them are no cells. Of several values for a cell, the greatest finite one counts.
+    that lack one of them are no cells. Of a cell's values, the greatest finite one counts.
     """
-    stems = stems_of(raw.columns)
-    rows = newest_loads(raw)
-    headers = materialize(_headers(rows, stems))
-    cells = materialize(
-        rows.groupBy(*LOAD, *key_columns(raw))
-        .agg(F.max(finite("value")).alias("value"))
-        .withColumn("cell_id", F.monotonically_increasing_id())
+    stems, rows = stems_of(raw.columns), newest_loads(raw)
+    merged = rows.groupBy(*LOAD, *key_columns(raw)).agg(F.max(finite("value")).alias("value"))
+    headers, cells = concurrently(
+        raw.sparkSession,
+        lambda: materialize(_headers(rows, stems)),
+        lambda: materialize(merged.withColumn("cell_id", F.monotonically_increasing_id())),
     )
-    # One join for all dimensions: a cell is split into its codes, whose offsets add up to its index.
+    # One join serves all dimensions: a cell is split into its codes, whose offsets are added up.
     parts = dimension_codes(cells, stems, "cell_id", *LOAD, "value", labelled=False)
     indexed = (
         lookup_join(parts, _offsets(headers), ["source_dataset_id", "stem", "code"])
         .groupBy("cell_id", *LOAD, "rank")
-        .agg(F.sum("offset").alias("cell_index"), F.max("value").alias("value"), F.count("*").alias("parts"))
+        .agg(
+            F.sum("offset").alias("cell_index"),
+            F.max("value").alias("value"),
+            F.count("*").alias("parts"),
+        )
         .where(F.col("parts") == F.col("rank"))
     )
     return EncodedCubes(headers, indexed.select(*LOAD, "cell_index", "value"))

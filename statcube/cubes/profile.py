@@ -192,7 +192,8 @@ def _value_unit() -> Column:
         return F.get(F.array_compact(texts), 0)
 
     def unit_of(dim_id: Column) -> Column:
-        return F.coalesce(*(F.when(dim_id == name, first_label(name)) for name in KIND_BY_ID["unit"]))
+        labels = (F.when(dim_id == name, first_label(name)) for name in KIND_BY_ID["unit"])
+        return F.coalesce(*labels)
 
     units = F.array_compact(F.transform("dimension_ids", unit_of))
     return F.coalesce(F.get(units, 0), F.lit("unknown"))

@@ -64,7 +64,7 @@ def download(
     fetch as a row without a body. No failure stops the others.
     """
     wanted = {"cube_files": cubes, "catalog_files": catalog, "feed_polls": feeds}
-    requests = union_relations(wanted, include=["url", "dataset_id", "file_id"], source_column="kind")
+    requests = union_relations(wanted, ["url", "dataset_id", "file_id"], source_column="kind")
     fetch_id = F.xxhash64(F.lit(run_id), "url", "fetched_at")
     fetched = materialize(fetcher.fetch(requests)).withColumns(
         {
@@ -77,7 +77,8 @@ def download(
         }
     )
     for kind in wanted:
-        documents = fetched.where(F.col("kind") == kind).select(StructType.fromDDL(SCHEMAS[kind]).names)
+        columns = StructType.fromDDL(SCHEMAS[kind]).names
+        documents = fetched.where(F.col("kind") == kind).select(columns)
         documents.write.mode("append").parquet(table_path(data_dir, kind))
     return fetched.groupBy("kind").agg(
         F.count("*").alias("requested"),

@@ -77,7 +77,9 @@ def topics_from_catalog(warehouse: Warehouse, catalog_files: DataFrame) -> DataF
 def load_typed_details(warehouse: Warehouse, details: DataFrame) -> DataFrame:
     """Store the tracked list with its dates as instants, counting per line those that are none."""
     instants = {typed: parse_instant(text) for text, typed in _TYPED_DATES.items()}
-    misfits = [(F.isnotnull(text) & F.isnull(typed)).cast("int") for text, typed in _TYPED_DATES.items()]
+    misfits = [
+        (F.isnotnull(text) & F.isnull(typed)).cast("int") for text, typed in _TYPED_DATES.items()
+    ]
     typed_lines = (
         empty_text_to_null(details)
         .withColumns(instants)

@@ -45,7 +45,8 @@ def adopt_raw_tables(warehouse: Warehouse, path: str) -> DataFrame:
 def validate_downloads(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
     """Judge the downloads and put the unsound ones, with text and verdict, into quarantine."""
     is_unsound = F.col("verdict") != SOUND
-    inspected = materialize(inspect(downloads).withColumn("body", F.when(is_unsound, F.col("body"))))
+    rejected_body = F.when(is_unsound, F.col("body"))
+    inspected = materialize(inspect(downloads).withColumn("body", rejected_body))
     rejected = inspected.where(is_unsound).select(*downloads.columns, "verdict")
     warehouse.table(QUARANTINED_DOWNLOADS).append_new(rejected, ["download_id"])
     return inspected.drop("body")
@@ -82,7 +83,8 @@ def load_delivered_cells(warehouse: Warehouse, downloads: DataFrame, cells: Data
     Cells of an unknown or unsound download go into quarantine, as do those with a bad key.
     """
     delivered = materialize(cells.select("download_id").distinct())
-    inspected = validate_downloads(warehouse, lookup_join(downloads, delivered, "download_id", "semi"))
+    downloads = lookup_join(downloads, delivered, "download_id", "semi")
+    inspected = validate_downloads(warehouse, downloads)
     reason = F.when(F.isnull("verdict"), "unknown_download").otherwise("unsound_download")
     unusable = (
         delivered.join(inspected, "download_id", "left")
@@ -103,9 +105,13 @@ def merge_downloads(
     Returns one row per table with the `action` taken and its totals before and after.
     """
     inspected = validate_downloads(warehouse, downloads)
-    candidates = newest_sound(inspected.withColumn("table_name", table_name("dataset_id")), "table_name")
-    before = warehouse.raw.index.read().groupBy("table_name")
-    before = before.agg(F.max("loaded_at").alias("last_load"), F.sum("row_count").alias("rows_before"))
+    named = inspected.withColumn("table_name", table_name("dataset_id"))
+    candidates = newest_sound(named, per="table_name")
+    before = (
+        warehouse.raw.index.read()
+        .groupBy("table_name")
+        .agg(F.max("loaded_at").alias("last_load"), F.sum("row_count").alias("rows_before"))
+    )
     is_newer = F.isnull("last_load") | (F.col("fetched_at") > F.col("last_load"))
     chosen = materialize(candidates.join(before, "table_name", "left").where(is_newer))
     _store(warehouse, chosen, Decoder(downloads, chosen).all(cells), replace_by="table_name")
@@ -129,13 +135,17 @@ def merge_downloads(
 
 
 def _store(
-    warehouse: Warehouse, chosen: DataFrame, decoded: DataFrame, replace_by: str = "source_dataset_id"
+    warehouse: Warehouse,
+    chosen: DataFrame,
+    decoded: DataFrame,
+    replace_by: str = "source_dataset_id",
 ) -> DataFrame:
     """Write the decoded cells of the chosen downloads, then switch their tables over to them."""
     batch, stored = warehouse.raw.write_batch(decoded.drop("dimension_ids"))
-    _quarantine_cells(warehouse, stored.where("linear_index IS NULL").select("download_id", "dropped.*"))
+    is_dropped = F.isnull("linear_index")
+    _quarantine_cells(warehouse, stored.where(is_dropped).select("download_id", "dropped.*"))
     totals = stored.groupBy("source_dataset_id").agg(
-        *control_totals(), F.count_if(F.isnull("linear_index")).alias("dropped_count")
+        *control_totals(), F.count_if(is_dropped).alias("dropped_count")
     )
     newest = F.max(F.struct("fetched_at", "download_id"))
     datasets = (
@@ -151,7 +161,7 @@ def _store(
     entries = datasets.join(totals, "source_dataset_id", "left")
     entries = entries.fillna(0, ["row_count", "value_count", "dropped_count"])
     warehouse.raw.index.upsert(entries, datasets.select(replace_by))
-    return stored.where(F.isnotnull("linear_index")).drop("dropped")
+    return stored.where(~is_dropped).drop("dropped")
 
 
 def _quarantine_cells(warehouse: Warehouse, cells: DataFrame) -> None:

@@ -41,7 +41,8 @@ def poll_feeds(warehouse: Warehouse, polls: DataFrame, catalog_files: DataFrame)
         lambda: parse_feeds(warehouse, polls),
         lambda: materialize(monitored_datasets(catalog_files)),
     )
-    decisions = materialize(judge_announced(announced_datasets(parsed), monitored, warehouse.log.read()))
+    announced = announced_datasets(parsed)
+    decisions = materialize(judge_announced(announced, monitored, warehouse.log.read()))
     due = decisions.where("to_process").select("dataset_id", "remark")
     warehouse.table(DATASETS_TO_PROCESS).replace(due)
     return decisions

@@ -98,7 +98,11 @@ def _outcomes(warehouse: Warehouse, load: Load, topic_lines: DataFrame) -> DataF
 
 
 def _log_loaded(
-    warehouse: Warehouse, loaded: DataFrame, remarks: DataFrame | None, run_id: str, run_at: datetime
+    warehouse: Warehouse,
+    loaded: DataFrame,
+    remarks: DataFrame | None,
+    run_id: str,
+    run_at: datetime,
 ) -> None:
     remark = F.lit(f"Successfully processed in run {run_id}.")
     if remarks is not None:

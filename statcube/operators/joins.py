@@ -36,7 +36,7 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, **measures: Column) -> Lookup:
-        """Materialize `table`, taking its size as JSON text and any further aggregates on the way."""
+        """Materialize `table`, taking its size as JSON text and any other aggregates on the way."""
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         named = [aggregate.alias(name) for name, aggregate in measures.items()]
         stored, measured = materialize_and_measure(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import ColumnOrName
@@ -14,6 +14,18 @@ from statcube.session import materialize
 _ROWS_PER_ID_RANGE = 1 << 33
 
 
+def group_window(
+    partition_by: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName]
+) -> WindowSpec:
+    """A window over each group that is quick to sort for.
+
+    Spark sorts on the first eight bytes of the first key and compares whole rows on a tie. Ids
+    mostly start alike, so a hash of the keys goes first.
+    """
+    keys = [F.xxhash64(*partition_by), *partition_by] if partition_by else []
+    return Window.partitionBy(*keys).orderBy(*order_by)
+
+
 def top_rows(
     rows: DataFrame,
     partition_by: Sequence[ColumnOrName],
@@ -26,7 +38,7 @@ def top_rows(
     Spark applies the limit in every input partition before it shuffles, so a hot group sends at
     most `limit` rows from each. That holds up to `spark.sql.optimizer.windowGroupLimitThreshold`.
     """
-    window = Window.partitionBy(*partition_by).orderBy(*order_by)
+    window = group_window(partition_by, order_by)
     return rows.withColumn(number_as, F.row_number().over(window)).where(F.col(number_as) <= limit)
 
 
@@ -88,7 +100,7 @@ def with_previous(
     `small_groups` where the size of a group has a known bound, to save that work.
     """
     if small_groups:
-        window = Window.partitionBy(*partition_by).orderBy(*order_by)
+        window = group_window(partition_by, order_by)
         return rows.withColumn(previous_as, F.lag(column).over(window))
 
     ranges = _sorted_ranges(rows, [*partition_by, *order_by])

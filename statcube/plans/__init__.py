@@ -1,6 +1,7 @@
 """Ready-made queries, each a function of a session and a data folder that returns a DataFrame.
 
-A data folder holds the tables of `sources.tables`. A query that runs a writing job gives it a new
-warehouse in the session's shared scratch space. `sql/` states most queries again in DuckDB SQL,
-which the tests compare them with.
+`sources.data_folder` says what a data folder holds; documents and lists may be tables or files. A
+query that runs a writing job gives it a new warehouse in the session's shared scratch space; to
+keep the output, call the job in `jobs` or its command. `sql/` states most queries again in DuckDB
+SQL, which the tests compare them with.
 """

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from statcube.catalog import tree
 from statcube.jobs import lists
 from statcube.serving.pages import offered_datasets
-from statcube.sources.csv_lists import DETAILS_HEADER, read_details
-from statcube.sources.landing import read_catalog
-from statcube.sources.tables import read_table, table_path
+from statcube.sources.csv_lists import DETAILS_HEADER
+from statcube.sources.data_folder import DataFolder
 from statcube.topics import links
 from statcube.topics.definitions import define_topics, skipped_lines, topic_listings
 from statcube.topics.suggestion import suggest_topics
@@ -19,57 +18,58 @@ from statcube.warehouse import Warehouse
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the tracked list by the health datasets of the newest catalog, and return it."""
-    tracked = lists.refresh_catalog(Warehouse.scratch(spark), _catalog(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    tracked = lists.refresh_catalog(Warehouse.scratch(spark), data.catalog_files)
     return tracked.select(*DETAILS_HEADER)
 
 
 def catalog_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the tracked list and the topic file from the newest catalog; return the topics."""
-    return lists.topics_from_catalog(Warehouse.scratch(spark), _catalog(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return lists.topics_from_catalog(Warehouse.scratch(spark), data.catalog_files)
 
 
 def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health datasets that each weekly snapshot added, removed, retitled or redated."""
-    return tree.snapshot_changes(_catalog(spark, data_dir))
+    return tree.snapshot_changes(DataFolder(spark, data_dir).catalog_files)
 
 
 def catalog_folder_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every folder of the newest catalog with the number of health datasets beneath it."""
-    return tree.folder_counts(tree.with_nodes(tree.newest_snapshot(_catalog(spark, data_dir))))
+    data = DataFolder(spark, data_dir)
+    return tree.folder_counts(tree.with_nodes(tree.newest_snapshot(data.catalog_files)))
 
 
 def catalog_flat_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datasets at the top level of the newest catalog, and whether each is processed."""
-    return offered_datasets(_catalog(spark, data_dir), read_table(spark, data_dir, "source_columns"))
+    data = DataFolder(spark, data_dir)
+    return offered_datasets(data.catalog_files, data.listing)
 
 
 def topic_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the tracked datasets by the subject of their titles, and write the topic file."""
-    details = read_details(spark, table_path(data_dir, "dataset_details"))
-    return lists.write_topic_file(Warehouse.scratch(spark), details)
+    return lists.write_topic_file(Warehouse.scratch(spark), DataFolder(spark, data_dir).details)
 
 
 def topic_file_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the hand-kept topic file that define no topic, and why."""
-    return skipped_lines(read_table(spark, data_dir, "topic_groups"))
+    return skipped_lines(DataFolder(spark, data_dir).topic_lines)
 
 
 def topics_touched(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, the topics whose marts its downloads put out of date."""
-    fetched = read_table(spark, data_dir, "cube_files").where(F.isnotnull("body"))
-    return links.topics_touched(define_topics(read_table(spark, data_dir, "topic_groups")), fetched)
+    data = DataFolder(spark, data_dir)
+    fetched = data.table("cube_files").where(F.isnotnull("body"))
+    return links.topics_touched(define_topics(data.topic_lines), fetched)
 
 
 def topic_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics split into families that share no dataset and can be rebuilt apart."""
-    return links.topic_families(topic_listings(read_table(spark, data_dir, "topic_groups")))
+    return links.topic_families(topic_listings(DataFolder(spark, data_dir).topic_lines))
 
 
 def topic_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic for each tracked dataset that has none, learnt from those that have one."""
-    listings = topic_listings(read_table(spark, data_dir, "topic_groups"))
-    return suggest_topics(read_table(spark, data_dir, "dataset_details"), listings)
-
-
-def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_catalog(spark, table_path(data_dir, "catalog_files"))
+    data = DataFolder(spark, data_dir)
+    listings = topic_listings(data.topic_lines)
+    return suggest_topics(data.details, listings)

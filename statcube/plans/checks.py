@@ -20,7 +20,7 @@ from statcube.quality.expectations import (
     placeholders,
 )
 from statcube.quality.suite import run_checks
-from statcube.sources.tables import read_table
+from statcube.sources.data_folder import DataFolder
 from statcube.star import listing
 from statcube.star.conventions import LOAD, dimension_codes, key_columns, stems_of
 from statcube.star.loads import last_two_loads
@@ -32,42 +32,44 @@ _PERIOD = ("source_dataset_id", "time_key")
 
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result row for each declared check of the hand-kept lists and the log."""
-    return run_checks(spark, LIST_CHECKS, lambda name: read_table(spark, data_dir, name))
+    return run_checks(spark, LIST_CHECKS, DataFolder(spark, data_dir).table)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in each dataset that their stored dimension lacks."""
-    raw = _raw(spark, data_dir)
+    data = DataFolder(spark, data_dir)
+    raw = data.raw
     codes = dimension_codes(raw, stems_of(raw.columns), "source_dataset_id", labelled=False)
     counted = codes.groupBy(codes.columns).agg(F.count("*").alias("failing_rows"))
-    stored = read_table(spark, data_dir, "stored_dimensions")
-    return rows.relationships(counted, stored, {"stem": "stem", "code": "code"})
+    return rows.relationships(counted, data.dimensions, {"stem": "stem", "code": "code"})
 
 
 def check_relationships_where(
     spark: SparkSession, data_dir: str, loaded_before: datetime = datetime(2024, 9, 1)
 ) -> DataFrame:
     """The rows loaded long enough ago whose dataset still has no dated log entry."""
-    settled = _raw(spark, data_dir).where(F.col("loaded_at") < instant(loaded_before))
-    dated = read_table(spark, data_dir, "processed_log").dropna(subset="source_data_updated_at")
+    data = DataFolder(spark, data_dir)
+    settled = data.raw.where(F.col("loaded_at") < instant(loaded_before))
+    dated = data.log.dropna(subset="source_data_updated_at")
     return rows.relationships(settled.select(*_ROW), dated, {"source_dataset_id": "dataset_id"})
 
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that a raw table holds more than once."""
-    raw = _raw(spark, data_dir)
+    raw = DataFolder(spark, data_dir).raw
     return groups.unique_combination(raw, ["source_dataset_id", *key_columns(raw)])
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes outside their accepted list, and the placeholders that loads left behind."""
-    raw = _raw(spark, data_dir)
+    raw = DataFolder(spark, data_dir).raw
     return rows.accepted_values(raw, ACCEPTED_CODES, not_accepted=placeholders(raw))
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentages outside 0 to 100, and the head counts that are not above 0."""
-    raw, unit = _raw(spark, data_dir).select(*_ROW, "unit_key", "value"), F.col("unit_key")
+    data = DataFolder(spark, data_dir)
+    raw, unit = data.raw.select(*_ROW, "unit_key", "value"), F.col("unit_key")
     percentages = rows.accepted_range(raw.where(unit == "PCT"), "value", 0, 100)
     head_counts = rows.accepted_range(raw.where(unit == "CNT"), "value", 0, inclusive=False)
     return percentages.union(head_counts)
@@ -75,9 +77,9 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break a rule across columns, once for each rule."""
-    raw = _raw(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     failing = {
-        name: rows.expression_is_true(raw.where(applies_to), rule).select(*_ROW, "value")
+        name: rows.expression_is_true(data.raw.where(applies_to), rule).select(*_ROW, "value")
         for name, (applies_to, rule) in ROW_RULES.items()
     }
     return union_relations(failing, source_column="rule_name")
@@ -85,39 +87,41 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_empty_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """The empty and blank fields of the tracked list."""
-    details = read_table(spark, data_dir, "dataset_details")
+    details = DataFolder(spark, data_dir).details
     blank = rows.not_empty_string(details, column_names(details, exclude=["line_no"]))
     return blank.select("line_no", "column_name", (F.col("text") == "").alias("fails_untrimmed"))
 
 
 def check_columns_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in which a period's label is not its code."""
-    periods = _raw(spark, data_dir).select(*_ROW, "time_key", "time_label")
+    periods = DataFolder(spark, data_dir).raw.select(*_ROW, "time_key", "time_label")
     return rows.columns_equal(periods, "time_key", "time_label")
 
 
 def check_column_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that a raw table lacks or should not have."""
-    columns = listing.raw_table_columns(read_table(spark, data_dir, "source_columns"))
-    failing = rows.column_set(listing.tables_with_columns(columns), "names", listing.expected_columns())
+    columns = listing.raw_table_columns(DataFolder(spark, data_dir).listing)
+    tables = listing.tables_with_columns(columns)
+    failing = rows.column_set(tables, "names", listing.expected_columns())
     return failing.select("table_name", "column_name", "problem")
 
 
 def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods whose number of rows a dataset's last reload changed."""
-    changed = _reloads(_raw(spark, data_dir)).equal_rowcount(_PERIOD)
+    changed = _reloads(DataFolder(spark, data_dir).raw).equal_rowcount(_PERIOD)
     return changed.toDF(*_PERIOD, "previous_rows", "newest_rows")
 
 
 def check_fewer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of a dataset in which at least half of the rows carry a status."""
-    flagged_and_plain = Comparison(_raw(spark, data_dir), is_left=F.isnotnull("status_code"))
+    data = DataFolder(spark, data_dir)
+    flagged_and_plain = Comparison(data.raw, is_left=F.isnotnull("status_code"))
     return flagged_and_plain.fewer_rows(_PERIOD).toDF(*_PERIOD, "flagged_rows", "plain_rows")
 
 
 def check_equality(spark: SparkSession, data_dir: str, precision: int = 4) -> DataFrame:
     """The rows that only one of a dataset's last two loads has."""
-    raw = _raw(spark, data_dir)
+    raw = DataFolder(spark, data_dir).raw
     content = [*key_columns(raw), "status_code", "value"]
     differing = _reloads(raw).equality(["source_dataset_id", *content], precision=precision)
     side = F.when(F.col("left_rows") > 0, "previous").otherwise("newest")
@@ -126,10 +130,11 @@ def check_equality(spark: SparkSession, data_dir: str, precision: int = 4) -> Da
 
 def check_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the topic file and the tracked list do not hold equally often."""
-    in_topics = read_table(spark, data_dir, "topic_groups").select(
+    data = DataFolder(spark, data_dir)
+    in_topics = data.topic_lines.select(
         F.explode(split_list("dataset_ids")).alias("id")
     )
-    tracked = read_table(spark, data_dir, "dataset_details").select(trimmed("dataset_id").alias("id"))
+    tracked = data.details.select(trimmed("dataset_id").alias("id"))
     unequal = Comparison.of(in_topics, tracked.where(F.col("id") != "")).equal_cardinality("id")
     return unequal.toDF("dataset_id", "topic_count", "detail_count")
 
@@ -138,23 +143,24 @@ def check_recency(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 10, 1, 12), days: int = 90
 ) -> DataFrame:
     """The datasets that were last loaded more than `days` before `as_of`."""
-    raw = _raw(spark, data_dir)
-    return groups.recency(raw, "loaded_at", as_of, days, group_by=["source_dataset_id"])
+    data = DataFolder(spark, data_dir)
+    return groups.recency(data.raw, "loaded_at", as_of, days, group_by=["source_dataset_id"])
 
 
 def check_at_least_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of a dataset that have rows but not a single value."""
-    return groups.at_least_one(_raw(spark, data_dir), "value", _PERIOD)
+    return groups.at_least_one(DataFolder(spark, data_dir).raw, "value", _PERIOD)
 
 
 def check_not_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas of a dataset whose value never varies."""
-    return groups.not_constant(_raw(spark, data_dir), "value", ["source_dataset_id", "geo_key"])
+    data = DataFolder(spark, data_dir)
+    return groups.not_constant(data.raw, "value", ["source_dataset_id", "geo_key"])
 
 
 def check_not_null_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads in which fewer than 95 per cent of the rows have a value."""
-    return groups.not_null_proportion(_raw(spark, data_dir), "value", 0.95, group_by=LOAD)
+    return groups.not_null_proportion(DataFolder(spark, data_dir).raw, "value", 0.95, group_by=LOAD)
 
 
 def check_exclusive_ranges(
@@ -165,7 +171,7 @@ def check_exclusive_ranges(
 ) -> DataFrame:
     """The age bands of a dataset that are empty, overlap the next or stop short of it."""
     return sequences.mutually_exclusive_ranges(
-        age_bands(_raw(spark, data_dir)),
+        age_bands(DataFolder(spark, data_dir).raw),
         "lower_bound",
         "upper_bound",
         partition_by=["source_dataset_id"],
@@ -178,7 +184,7 @@ def check_exclusive_ranges(
 
 def check_sequential_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skipped and repeated years in the annual series of each load."""
-    raw = _raw(spark, data_dir)
+    raw = DataFolder(spark, data_dir).raw
     series = [*LOAD, *key_columns(raw, without="time")]
     years = raw.select(*series, parse_year("time_key").alias("this_year"))
     # Years have four digits, which bounds the distinct rows of a series.
@@ -188,14 +194,10 @@ def check_sequential_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sequential_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls that did not follow their feed's previous poll after exactly twelve hours."""
-    polls = read_table(spark, data_dir, "feed_polls").drop("body")
+    polls = DataFolder(spark, data_dir).table("feed_polls").drop("body")
     failing = sequences.sequential_values(polls, "polled_at", timedelta(hours=12), ["feed_url"])
     return failing.withColumnRenamed("previous_value", "previous_polled_at")
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_observations")
-
-
 def _reloads(raw: DataFrame) -> Comparison:
     return Comparison(last_two_loads(raw), is_left=~F.col("is_newest"))

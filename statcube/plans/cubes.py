@@ -9,69 +9,65 @@ from statcube.cubes.documents import inspect
 from statcube.cubes.revisions import revised_cells
 from statcube.jobs import exporting, loading, measuring
 from statcube.session import scratch_path
-from statcube.sources.landing import read_download_sizes, read_downloads
-from statcube.sources.tables import read_table, table_path
+from statcube.sources.data_folder import DataFolder
+from statcube.sources.landing import read_download_sizes
 from statcube.warehouse import Warehouse
 
 
 def cube_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each dataset's newest sound document, and return the decoded rows as stored."""
-    load = loading.load_cubes(Warehouse.scratch(spark), _downloads(spark, data_dir))
+    load = loading.load_cubes(Warehouse.scratch(spark), DataFolder(spark, data_dir).downloads)
     return _flattened(load.rows).drop("download_id")
 
 
 def large_cube_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the separately delivered cells of very large cubes, and return them as stored."""
-    cells = read_table(spark, data_dir, "cube_cells")
-    load = loading.load_delivered_cells(Warehouse.scratch(spark), _downloads(spark, data_dir), cells)
+    data = DataFolder(spark, data_dir)
+    load = loading.load_delivered_cells(Warehouse.scratch(spark), data.downloads, data.cells)
     return _flattened(load.rows)
 
 
 def raw_reload_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the downloads into the existing raw tables, and say what became of each table."""
+    data = DataFolder(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    warehouse.raw.adopt(table_path(data_dir, "raw_observations"))
-    cells = read_table(spark, data_dir, "cube_cells")
-    return loading.merge_downloads(warehouse, _downloads(spark, data_dir), cells)
+    warehouse.raw.adopt(data.place("raw_observations"))
+    return loading.merge_downloads(warehouse, data.downloads, data.cells)
 
 
 def cube_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every download; the rejected ones go into quarantine."""
-    inspected = loading.validate_downloads(Warehouse.scratch(spark), _downloads(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    inspected = loading.validate_downloads(Warehouse.scratch(spark), data.downloads)
     return inspected.select("download_id", "dataset_id", "verdict", "capacity")
 
 
 def cube_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and the publisher's update date of every download."""
-    inspected = inspect(_downloads(spark, data_dir))
+    inspected = inspect(DataFolder(spark, data_dir).downloads)
     return inspected.select("download_id", "dataset_id", "title", "update_date", "date_source")
 
 
 def cube_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that differ between the two newest versions of each cube."""
-    return revised_cells(_downloads(spark, data_dir))
+    return revised_cells(DataFolder(spark, data_dir).downloads)
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sound download, how many cells load, are dropped or lose their value."""
-    cells = read_table(spark, data_dir, "cube_cells")
-    return measuring.measure_load(Warehouse.scratch(spark), _downloads(spark, data_dir), cells)
+    data = DataFolder(spark, data_dir)
+    return measuring.measure_load(Warehouse.scratch(spark), data.downloads, data.cells)
 
 
 def download_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each run downloaded, and how many of its downloads failed."""
-    sizes = read_download_sizes(spark, table_path(data_dir, "cube_files"))
+    sizes = read_download_sizes(spark, DataFolder(spark, data_dir).place("cube_files"))
     return measuring.size_downloads(Warehouse.scratch(spark), sizes)
 
 
 def cube_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each dataset's newest load back as a sparse cube, and return its indexed cells."""
-    raw = read_table(spark, data_dir, "raw_observations")
-    return exporting.export_cubes(raw, scratch_path(spark, "cubes"))
-
-
-def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_downloads(spark, table_path(data_dir, "cube_files"))
+    return exporting.export_cubes(DataFolder(spark, data_dir).raw, scratch_path(spark, "cubes"))
 
 
 def _flattened(rows: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from statcube.jobs import modelling
 from statcube.quality.model_tests import mart_results
 from statcube.session import concurrently
-from statcube.sources.csv_lists import read_topic_lines
-from statcube.sources.tables import read_table, table_path
+from statcube.sources.data_folder import DataFolder
 from statcube.star import conventions, dimensions, marts
 from statcube.topics.definitions import topic_listings
 from statcube.warehouse import Warehouse
@@ -20,62 +19,64 @@ from statcube.warehouse import Warehouse
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the dimensions and facts over all raw tables, and list the models."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.raw.adopt(table_path(data_dir, "raw_observations"))
+    warehouse.raw.adopt(DataFolder(spark, data_dir).place("raw_observations"))
     return modelling.build_star_schema(warehouse)
 
 
 def topic_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the mart of every topic, and return the rows of all marts as stored."""
+    data = DataFolder(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     concurrently(
         spark,
-        lambda: warehouse.raw.adopt(table_path(data_dir, "raw_observations")),
-        lambda: modelling.extend_dimensions(warehouse, _raw(spark, data_dir)),
+        lambda: warehouse.raw.adopt(data.place("raw_observations")),
+        lambda: modelling.extend_dimensions(warehouse, data.raw),
     )
-    topic_lines = read_topic_lines(spark, table_path(data_dir, "topic_groups"))
-    rows = modelling.build_marts(warehouse, topic_lines)
+    rows = modelling.build_marts(warehouse, data.topic_lines)
     # A dimension that no listed dataset has is in no mart, but still gets its column here.
-    facts = conventions.fact_view(_raw(spark, data_dir)).drop("source_dataset_id")
+    facts = conventions.fact_view(data.raw).drop("source_dataset_id")
     complete = rows.unionByName(facts.limit(0), allowMissingColumns=True)
     return complete.select("group_name", *facts.columns, "source_dataset_code")
 
 
 def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard tests of all facts and of the stored dimensions, with their failures."""
-    stored = read_table(spark, data_dir, "stored_dimensions")
-    return modelling.run_model_tests(Warehouse.scratch(spark), _raw(spark, data_dir), stored)
+    data = DataFolder(spark, data_dir)
+    return modelling.run_model_tests(Warehouse.scratch(spark), data.raw, data.dimensions)
 
 
 def mart_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard tests of every topic's mart against the stored dimensions."""
-    listings = topic_listings(read_table(spark, data_dir, "topic_groups"))
-    rows = marts.mart_rows(listings, _raw(spark, data_dir))
-    return mart_results(rows, read_table(spark, data_dir, "stored_dimensions"))
+    data = DataFolder(spark, data_dir)
+    listings = topic_listings(data.topic_lines)
+    rows = marts.mart_rows(listings, data.raw)
+    return mart_results(rows, data.dimensions)
 
 
 def dimension_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append missing codes to the stored dimensions, and return all rows with the new marked."""
+    data = DataFolder(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    stored = warehouse.dimensions.replace(read_table(spark, data_dir, "stored_dimensions"))
-    added = modelling.extend_dimensions(warehouse, _raw(spark, data_dir))
+    stored = warehouse.dimensions.replace(data.dimensions)
+    added = modelling.extend_dimensions(warehouse, data.raw)
     return stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 
 
 def conformed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name for every code in the raw tables."""
-    return dimensions.conform(_raw(spark, data_dir))
+    return dimensions.conform(DataFolder(spark, data_dir).raw)
 
 
 def staging_view(
     spark: SparkSession, data_dir: str, staged_at: datetime = datetime(2025, 1, 1)
 ) -> DataFrame:
     """The raw rows that carry information, with standard column names and audit columns."""
-    return conventions.staging_view(_raw(spark, data_dir), staged_at)
+    return conventions.staging_view(DataFolder(spark, data_dir).raw, staged_at)
 
 
 def labelled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts with the conformed names of their area, unit and condition."""
-    raw, named = _raw(spark, data_dir), ("geo", "unit", "cause")
+    raw, named = DataFolder(spark, data_dir).raw, ("geo", "unit", "cause")
     codes = [f"{stem}_code" for stem in conventions.dimension_stems_of(raw.columns)]
     facts = dimensions.with_names(conventions.fact_view(raw), dimensions.conform(raw, named), named)
     return facts.select("source_dataset_id", *codes, *(f"{stem}_name" for stem in named), "value")
@@ -83,15 +84,13 @@ def labelled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mart's table name, caption, code columns and size, without building any."""
-    listings = topic_listings(read_table(spark, data_dir, "topic_groups"))
-    return marts.inventory(marts.mart_entries(listings, marts.table_summaries(_raw(spark, data_dir))))
+    data = DataFolder(spark, data_dir)
+    listings = topic_listings(data.topic_lines)
+    return marts.inventory(marts.mart_entries(listings, marts.table_summaries(data.raw)))
 
 
 def approx_topic_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct series in every mart, to size it before it is built."""
-    listings = topic_listings(read_table(spark, data_dir, "topic_groups"))
-    return marts.estimate_series(listings, _raw(spark, data_dir))
-
-
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_observations")
+    data = DataFolder(spark, data_dir)
+    listings = topic_listings(data.topic_lines)
+    return marts.estimate_series(listings, data.raw)

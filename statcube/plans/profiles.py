@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from statcube.cubes import profile
 from statcube.cubes.documents import inspect, newest_sound_downloads
 from statcube.jobs import documenting
-from statcube.sources.landing import read_downloads
-from statcube.sources.tables import read_table, table_path
+from statcube.sources.data_folder import DataFolder
 from statcube.star import listing
 from statcube.warehouse import Warehouse
 
 
 def schema_profile_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every dataset, write its configuration and a report, and return the profiles."""
-    downloads = read_downloads(spark, table_path(data_dir, "cube_files"))
-    return documenting.profile_downloads(Warehouse.scratch(spark), downloads).select(
+    data = DataFolder(spark, data_dir)
+    return documenting.profile_downloads(Warehouse.scratch(spark), data.downloads).select(
         "dataset_id",
         "label",
         "dimension_count",
@@ -64,28 +63,27 @@ def dimension_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimensions and standard columns that each table's column names show."""
-    return listing.column_patterns(read_table(spark, data_dir, "source_columns"))
+    return listing.column_patterns(DataFolder(spark, data_dir).listing)
 
 
 def dimension_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conformed dimensions that the raw tables' column names imply."""
-    return listing.discover_dimensions(read_table(spark, data_dir, "source_columns"))
+    return listing.discover_dimensions(DataFolder(spark, data_dir).listing)
 
 
 def source_documentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document every column of the raw tables, and return the documentation as stored."""
-    columns = read_table(spark, data_dir, "source_columns")
-    raw = read_table(spark, data_dir, "raw_observations")
-    return documenting.document_sources(Warehouse.scratch(spark), columns, raw)
+    data = DataFolder(spark, data_dir)
+    return documenting.document_sources(Warehouse.scratch(spark), data.listing, data.raw)
 
 
 def raw_column_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each raw table has, worked out from its rows."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.raw.adopt(table_path(data_dir, "raw_observations"))
+    warehouse.raw.adopt(DataFolder(spark, data_dir).place("raw_observations"))
     return warehouse.raw.column_listing()
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    downloads = read_downloads(spark, table_path(data_dir, "cube_files"))
+    downloads = DataFolder(spark, data_dir).downloads
     return profile.profile_cubes(newest_sound_downloads(downloads, inspect(downloads)))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statcube.serving import areas, charts, coverage, pages, values
-from statcube.sources.landing import read_catalog
-from statcube.sources.tables import read_table, table_path
+from statcube.sources.data_folder import DataFolder
 from statcube.topics.definitions import define_topics, topic_listings
 
 
@@ -14,18 +13,19 @@ def latest_period_chart(
     spark: SparkSession, data_dir: str, dataset_id: str | None = None, period: str | None = None
 ) -> DataFrame:
     """Each dataset's mean value per area in its newest period, or in `period`, in bar order."""
-    return charts.dataset_charts(_raw(spark, data_dir), dataset_id, period)
+    return charts.dataset_charts(DataFolder(spark, data_dir).raw, dataset_id, period)
 
 
 def topic_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's mean value per period and area, with the period to show first marked."""
-    listings = topic_listings(read_table(spark, data_dir, "topic_groups"))
-    return charts.topic_charts(listings, _raw(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    listings = topic_listings(data.topic_lines)
+    return charts.topic_charts(listings, data.raw)
 
 
 def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that can be charted for each dataset, newest first."""
-    return charts.available_periods(_raw(spark, data_dir))
+    return charts.available_periods(DataFolder(spark, data_dir).raw)
 
 
 def dataset_search_pages(
@@ -36,9 +36,8 @@ def dataset_search_pages(
     page_size: int = 20,
 ) -> DataFrame:
     """The tracked datasets whose title or id holds `term`, cut into pages."""
-    details = read_table(spark, data_dir, "dataset_details")
-    listing = read_table(spark, data_dir, "source_columns")
-    return pages.search_datasets(details, listing, term, page, page_size)
+    data = DataFolder(spark, data_dir)
+    return pages.search_datasets(data.details, data.listing, term, page, page_size)
 
 
 def topic_search_pages(
@@ -49,79 +48,70 @@ def topic_search_pages(
     page_size: int = 50,
 ) -> DataFrame:
     """The topics whose name holds `term`, cut into pages."""
-    topics = define_topics(read_table(spark, data_dir, "topic_groups"))
+    topics = define_topics(DataFolder(spark, data_dir).topic_lines)
     return pages.search_topics(topics, term, page, page_size)
 
 
 def topic_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked datasets of each topic, with title and processed flag."""
-    return pages.topic_members(
-        topic_listings(read_table(spark, data_dir, "topic_groups")),
-        read_table(spark, data_dir, "dataset_details"),
-        read_table(spark, data_dir, "source_columns"),
-    )
+    data = DataFolder(spark, data_dir)
+    return pages.topic_members(topic_listings(data.topic_lines), data.details, data.listing)
 
 
 def dataset_detail_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail page of every dataset that is tracked or that the catalog offers."""
-    return pages.dataset_pages(
-        read_table(spark, data_dir, "dataset_details"),
-        read_catalog(spark, table_path(data_dir, "catalog_files")),
-        read_table(spark, data_dir, "source_columns"),
-        _raw(spark, data_dir),
-    )
+    data = DataFolder(spark, data_dir)
+    return pages.dataset_pages(data.details, data.catalog_files, data.listing, data.raw)
 
 
 def dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many datasets are tracked and how many health tables are loaded."""
-    details = read_table(spark, data_dir, "dataset_details")
-    return pages.dashboard_figures(details, read_table(spark, data_dir, "source_columns"))
+    data = DataFolder(spark, data_dir)
+    return pages.dashboard_figures(data.details, data.listing)
 
 
 def table_preview(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Up to `limit` rows of every fact. `Warehouse.preview` shows one relation by name."""
-    return pages.fact_previews(_raw(spark, data_dir), limit)
+    return pages.fact_previews(DataFolder(spark, data_dir).raw, limit)
 
 
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart means rolled up the hierarchy of reporting areas."""
-    return areas.roll_up(_raw(spark, data_dir), read_table(spark, data_dir, "geo_areas"))
+    data = DataFolder(spark, data_dir)
+    return areas.roll_up(data.raw, data.areas)
 
 
 def nearest_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each area of a dataset, the closest other area of that dataset to compare it with."""
-    return areas.nearest_areas(_raw(spark, data_dir), read_table(spark, data_dir, "geo_areas"))
+    data = DataFolder(spark, data_dir)
+    return areas.nearest_areas(data.raw, data.areas)
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histograms of the values of each dataset and unit."""
-    return values.histograms(_raw(spark, data_dir))
+    return values.histograms(DataFolder(spark, data_dir).raw)
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the values of each dataset and unit, for axes and range checks."""
-    return values.quantiles(_raw(spark, data_dir))
+    return values.quantiles(DataFolder(spark, data_dir).raw)
 
 
 def sex_gap_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Women's, men's and total figures set against each other, cell by cell."""
-    return values.sex_gaps(_raw(spark, data_dir))
+    return values.sex_gaps(DataFolder(spark, data_dir).raw)
 
 
 def series_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear trend of every annual series, and its value in the year not yet published."""
-    return values.trend_forecasts(_raw(spark, data_dir))
+    return values.trend_forecasts(DataFolder(spark, data_dir).raw)
 
 
 def daily_load_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads and rows per calendar day, with zeros for days without any."""
-    return coverage.loads_per_day(_raw(spark, data_dir))
+    return coverage.loads_per_day(DataFolder(spark, data_dir).raw)
 
 
 def year_coverage_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and values per dataset, area and year, with zeros for missing years."""
-    return coverage.years_per_area(_raw(spark, data_dir))
-
-
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_observations")
+    return coverage.years_per_area(DataFolder(spark, data_dir).raw)

@@ -11,7 +11,7 @@ from statcube.functions.numbers import finite
 from statcube.functions.urls import url_host, url_parameter, url_path
 from statcube.operators import relations, reshape
 from statcube.serving.values import SEX_CODES
-from statcube.sources.tables import read_table
+from statcube.sources.data_folder import DataFolder
 from statcube.star.conventions import LOAD, key_columns
 from statcube.star.listing import raw_table_columns, stack_listed_tables, tables_like
 from statcube.star.loads import latest_cells
@@ -20,15 +20,16 @@ from statcube.topics.grouping import BREAKDOWN_SEPARATOR
 
 def deduplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cell, the most recently loaded, which repairs appended reloads."""
-    raw = read_table(spark, data_dir, "raw_observations")
+    raw = DataFolder(spark, data_dir).raw
     kept = ("linear_index", "value", "status_code", "loaded_at")
     return latest_cells(raw).select("source_dataset_id", *key_columns(raw), *kept)
 
 
 def union_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated entries of the log and of the queued writes as one history, without remarks."""
+    data = DataFolder(spark, data_dir)
     return relations.union_relations(
-        {name: read_table(spark, data_dir, name) for name in ("processed_log", "log_writes")},
+        {name: data.table(name) for name in ("processed_log", "log_writes")},
         exclude=["REMARKS", "Processing_Remarks"],
         column_types={"write_id": "string"},
         where="source_data_updated_at IS NOT NULL",
@@ -37,37 +38,38 @@ def union_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area, period, sex and value from all raw health tables other than those on care."""
-    listing = raw_table_columns(read_table(spark, data_dir, "source_columns"))
+    data = DataFolder(spark, data_dir)
+    listing = raw_table_columns(data.listing)
     picked = tables_like(listing, "%", r"HLTH\_%", exclude=r"%\_CARE\_%")
-    raw = read_table(spark, data_dir, "raw_observations")
-    return stack_listed_tables(picked, raw, ["geo_key", "time_key", "sex_key", "value"])
+    return stack_listed_tables(picked, data.raw, ["geo_key", "time_key", "sex_key", "value"])
 
 
 def pivot_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset, unit, area and period: a total for each sex and a count for each main status."""
-    totals = reshape.pivot("sex_key", SEX_CODES, then=F.zeroifnull(finite("value")), suffix="_total")
+    value = F.zeroifnull(finite("value"))
+    totals = reshape.pivot("sex_key", SEX_CODES, then=value, suffix="_total")
     statuses = reshape.pivot("status_code", ["p", "e", "c"], prefix="status_")
-    raw = read_table(spark, data_dir, "raw_observations")
-    return raw.groupBy("source_dataset_id", "unit_key", "geo_key", "time_key").agg(*totals, *statuses)
+    group = ("source_dataset_id", "unit_key", "geo_key", "time_key")
+    return DataFolder(spark, data_dir).raw.groupBy(*group).agg(*totals, *statuses)
 
 
 def unpivot_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked list in long form: its dates, and whether the title names breakdowns."""
-    details = read_table(spark, data_dir, "dataset_details")
-    flagged = details.withColumn("has_breakdown", F.col("label").contains(BREAKDOWN_SEPARATOR))
+    data = DataFolder(spark, data_dir)
+    flagged = data.details.withColumn("has_breakdown", F.col("label").contains(BREAKDOWN_SEPARATOR))
     return reshape.unpivot(flagged, keep=["line_no", "dataset_id"], remove=["label"])
 
 
 def column_values(spark: SparkSession, data_dir: str, max_records: int = 50) -> DataFrame:
     """The most frequent codes of each dimension among the rows with a value."""
-    raw = read_table(spark, data_dir, "raw_observations").where(F.isnotnull("value"))
+    raw = DataFolder(spark, data_dir).raw.where(F.isnotnull("value"))
     ranked = reshape.column_values(raw, key_columns(raw), max_records)
     return ranked.select("column_name", "rank_no", "column_value", "row_count")
 
 
 def column_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maximum of every column but labels and index, grouped by the first three columns."""
-    raw = read_table(spark, data_dir, "raw_observations")
+    raw = DataFolder(spark, data_dir).raw
     labels = [name for name in raw.columns if name.endswith("_label")]
     narrow = raw.select(relations.star(raw, exclude=[*labels, "LINEAR_INDEX"]))
     maxima = [F.max(name).alias(f"max_{name}") for name in narrow.columns[3:]]
@@ -76,12 +78,12 @@ def column_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queued log writes with null in place of every empty text."""
-    return relations.empty_text_to_null(read_table(spark, data_dir, "log_writes"))
+    return relations.empty_text_to_null(DataFolder(spark, data_dir).log_writes)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hashed key for every raw row that is the same for its cell in every load."""
-    raw = read_table(spark, data_dir, "raw_observations")
+    raw = DataFolder(spark, data_dir).raw
     cell = ["source_dataset_id", *key_columns(raw)]
     return raw.select(
         *LOAD,
@@ -93,7 +95,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host, path, format and language of every download's address."""
-    return read_table(spark, data_dir, "cube_files").select(
+    return DataFolder(spark, data_dir).table("cube_files").select(
         "download_id",
         url_host("url").alias("host"),
         url_path("url").alias("path"),
@@ -104,5 +106,5 @@ def url_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic name as an identifier that is safe as a column name."""
-    lines = read_table(spark, data_dir, "topic_groups")
-    return lines.select("line_no", "group_name", slug("group_name").alias("slug"))
+    data = DataFolder(spark, data_dir)
+    return data.topic_lines.select("line_no", "group_name", slug("group_name").alias("slug"))

@@ -1,7 +1,7 @@
 """The queries stated a second time, in DuckDB SQL over views named after the input tables.
 
-`<query>.sql` states the query of that name. `{{part}}` in a statement stands for `parts/<part>.sql`,
-and `{{part argument}}` also puts the argument wherever that part says `@`.
+`<query>.sql` states the query of that name. In a statement, `{{part}}` stands for the text of
+`parts/<part>.sql`, and `{{part argument}}` also puts the argument wherever that part says `@`.
 """
 
 from __future__ import annotations

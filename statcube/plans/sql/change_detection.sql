@@ -9,9 +9,11 @@ SELECT line_no, dataset_id,
     CASE decision
         WHEN 'NEW' THEN 'New dataset from RSS feed.'
         WHEN 'MISSING_STORED_DATE' THEN 'Reprocessing to capture source update date.'
-        WHEN 'UNPARSABLE_STORED_DATE' THEN 'Reprocessing due to unparsable stored source update date.'
+        WHEN 'UNPARSABLE_STORED_DATE' THEN
+            'Reprocessing due to unparsable stored source update date.'
         WHEN 'UPDATED' THEN
-            'Source updated (New: ' || update_data_date || ', Old: ' || source_data_updated_at || ')'
+            'Source updated (New: ' || update_data_date
+            || ', Old: ' || source_data_updated_at || ')'
     END AS remark
 FROM dataset_details LEFT JOIN processed_log stored USING (dataset_id)
 WHERE {{trimmed dataset_id}} <> '' AND {{instant update_data_date}} IS NOT NULL

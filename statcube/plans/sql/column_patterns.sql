@@ -11,6 +11,7 @@ SELECT table_schema, table_name,
     list_contains(names, 'source_dataset_id') AS has_source_dataset,
     len(names) AS column_count
 FROM (
-    SELECT table_schema, table_name, list(column_name ORDER BY ordinal_position, column_name) AS names
+    SELECT table_schema, table_name,
+        list(column_name ORDER BY ordinal_position, column_name) AS names
     FROM source_columns GROUP BY ALL
 )

@@ -17,7 +17,7 @@ WITH marts AS (
 SELECT group_name, mart_name,
     coalesce(array_to_string([
         if(regexp_matches(run, '^\pL'), upper(run[1]) || run[2:], run)
-        FOR run IN regexp_extract_all(replace(replace(mart_name, 'mart_', ''), '_', ' '), '\pL+|\PL+')
+        FOR run IN mart_name.replace('mart_', '').replace('_', ' ').regexp_extract_all('\pL+|\PL+')
     ], ''), '') AS display_name,
     count(*) OVER (PARTITION BY mart_name) > 1 AS name_clash, code_columns, row_count
 FROM marts

@@ -1,7 +1,9 @@
 (
     WITH last_writes AS (
         SELECT * FROM log_writes
-        QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY written_at DESC, write_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY dataset_id ORDER BY written_at DESC, write_id DESC
+        ) = 1
     ), applied AS (
         SELECT dataset_id,
             CASE WHEN {{trimmed w.source_data_updated_at}} <> '' THEN w.source_data_updated_at END

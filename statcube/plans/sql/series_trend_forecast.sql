@@ -1,6 +1,7 @@
 WITH years AS (
     SELECT source_dataset_id, {{series_keys}}, time_key::INT AS x, avg(value) AS y
-    FROM {{newest_loads}} WHERE isfinite(value) AND regexp_full_match(time_key, '\d{4}') GROUP BY ALL
+    FROM {{newest_loads}} WHERE isfinite(value) AND regexp_full_match(time_key, '\d{4}')
+    GROUP BY ALL
 ), fits AS (
     SELECT source_dataset_id, {{series_keys}}, count(*) AS points, max(x) + 1 AS forecast_year,
         regr_slope(y, x) AS b, avg(y) + regr_slope(y, x) * (max(x) + 1 - avg(x)) AS next_y,

@@ -4,7 +4,8 @@ WITH addresses AS (
         string_split(array_to_string(halves[2:], '?'), '&') AS parameters
     FROM cube_files
 )
-SELECT download_id, nullif(steps[1], '') AS host, nullif(array_to_string(steps[2:], '/'), '') AS path,
+SELECT download_id, nullif(steps[1], '') AS host,
+    nullif(array_to_string(steps[2:], '/'), '') AS path,
     nullif([p[8:] FOR p IN parameters IF prefix(p, 'format=')][1], '') AS format_param,
     nullif([p[6:] FOR p IN parameters IF prefix(p, 'lang=')][1], '') AS lang_param
 FROM addresses

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.plans.updates import warehouse_with_log
-from statcube.sources.landing import read_catalog, stream_downloads, stream_polls
-from statcube.sources.tables import read_table, stream_parquet, table_path
+from statcube.sources.data_folder import DataFolder
+from statcube.sources.landing import stream_downloads, stream_polls
+from statcube.sources.tables import stream_parquet
 from statcube.star.dimensions import MEMBER_KEY
 from statcube.streaming import feeds, loads
 from statcube.updates.log import ENTRY_COLUMNS
@@ -16,10 +17,10 @@ from statcube.warehouse import Warehouse
 
 def feed_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log after monitoring all polls, with why and how often each dataset was triggered."""
-    warehouse = warehouse_with_log(spark, data_dir)
-    polls = stream_polls(spark, table_path(data_dir, "feed_polls"))
-    catalog_files = read_catalog(spark, table_path(data_dir, "catalog_files"))
-    feeds.monitor_feeds(warehouse, polls, catalog_files).awaitTermination()
+    data = DataFolder(spark, data_dir)
+    warehouse = warehouse_with_log(data)
+    polls = stream_polls(spark, data.place("feed_polls"))
+    feeds.monitor_feeds(warehouse, polls, data.catalog_files).awaitTermination()
     triggered = (
         feeds.triggers(warehouse)
         .read()
@@ -33,7 +34,7 @@ def feed_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each dataset was mentioned and announced per day."""
     warehouse = Warehouse.scratch(spark)
-    polls = stream_polls(spark, table_path(data_dir, "feed_polls"))
+    polls = stream_polls(spark, DataFolder(spark, data_dir).place("feed_polls"))
     feeds.count_feed_activity(warehouse, polls).awaitTermination()
     return feeds.feed_activity(warehouse).rows()
 
@@ -41,34 +42,34 @@ def feed_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def cube_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw tables hold of each dataset once all its downloads have landed."""
     warehouse = Warehouse.scratch(spark)
-    downloads = stream_downloads(spark, table_path(data_dir, "cube_files"))
+    downloads = stream_downloads(spark, DataFolder(spark, data_dir).place("cube_files"))
     loads.land_cubes(warehouse, downloads).awaitTermination()
     return loads.landing_status(warehouse)
 
 
 def log_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log once all queued writes have streamed into it."""
-    warehouse = warehouse_with_log(spark, data_dir)
-    loads.upsert_log(warehouse, _stream(spark, data_dir, "log_writes")).awaitTermination()
+    data = DataFolder(spark, data_dir)
+    warehouse = warehouse_with_log(data)
+    loads.upsert_log(warehouse, _stream(data, "log_writes")).awaitTermination()
     return warehouse.log.read().select(*ENTRY_COLUMNS)
 
 
 def dimension_append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that streaming all raw rows appends to the stored dimensions."""
-    warehouse = Warehouse.scratch(spark)
-    stored = warehouse.dimensions.replace(read_table(spark, data_dir, "stored_dimensions"))
-    raw = _stream(spark, data_dir, "raw_observations")
-    loads.append_dimensions(warehouse, raw).awaitTermination()
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    stored = warehouse.dimensions.replace(data.dimensions)
+    loads.append_dimensions(warehouse, _stream(data, "raw_observations")).awaitTermination()
     members = warehouse.dimensions.read().dropna(subset="code")
     return members.join(stored.select(MEMBER_KEY).distinct(), MEMBER_KEY, "anti")
 
 
 def chart_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's chart, from its newest load, once all raw rows have streamed in."""
-    warehouse = Warehouse.scratch(spark)
-    loads.refresh_charts(warehouse, _stream(spark, data_dir, "raw_observations")).awaitTermination()
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    loads.refresh_charts(warehouse, _stream(data, "raw_observations")).awaitTermination()
     return loads.current_charts(warehouse)
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), name)
+def _stream(data: DataFolder, name: str) -> DataFrame:
+    return stream_parquet(data.spark, data.place(name), name)

@@ -11,8 +11,7 @@ from statcube.functions.text import trimmed
 from statcube.functions.times import instant
 from statcube.jobs import monitoring, processing
 from statcube.operators.relations import single_value
-from statcube.sources.landing import read_catalog, read_downloads, read_polls
-from statcube.sources.tables import read_table, table_path
+from statcube.sources.data_folder import DataFolder
 from statcube.topics.grouping import has_id
 from statcube.updates import feeds
 from statcube.updates.decisions import SKIPPED, decide
@@ -21,47 +20,40 @@ from statcube.warehouse import Warehouse
 
 def feed_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of every poll, each with the dataset that it announces."""
-    polls = read_polls(spark, table_path(data_dir, "feed_polls"))
-    items = feeds.feed_items(monitoring.parse_feeds(Warehouse.scratch(spark), polls))
+    data = DataFolder(spark, data_dir)
+    items = feeds.feed_items(monitoring.parse_feeds(Warehouse.scratch(spark), data.polls))
     return items.select("poll_id", "item_no", "title", "link", "dataset_id", "id_source")
 
 
 def tracked_in_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked datasets that any feed has announced, and when it last did."""
-    details = read_table(spark, data_dir, "dataset_details")
-    tracked = details.select(trimmed("dataset_id").alias("dataset_id")).distinct()
-    announced = feeds.announced_datasets(feeds.with_items(read_polls(spark, table_path(data_dir, "feed_polls"))))
+    data = DataFolder(spark, data_dir)
+    tracked = data.details.select(trimmed("dataset_id").alias("dataset_id")).distinct()
+    announced = feeds.announced_datasets(feeds.with_items(data.polls))
     return announced.join(tracked, "dataset_id")
 
 
 def change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and why each dated line of the tracked list needs processing."""
-    details = read_table(spark, data_dir, "dataset_details").where(has_id())
-    decisions = decide(details, "update_data_date", read_table(spark, data_dir, "processed_log"))
+    data = DataFolder(spark, data_dir)
+    details = data.details.where(has_id())
+    decisions = decide(details, "update_data_date", data.log)
     judged = decisions.where(F.col("decision") != SKIPPED)
     return judged.select("line_no", "dataset_id", "decision", "remark")
 
 
 def feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll the feeds once: the decision on every announced health dataset."""
-    decisions = monitoring.poll_feeds(
-        warehouse_with_log(spark, data_dir),
-        read_polls(spark, table_path(data_dir, "feed_polls")),
-        read_catalog(spark, table_path(data_dir, "catalog_files")),
-    )
+    data = DataFolder(spark, data_dir)
+    decisions = monitoring.poll_feeds(warehouse_with_log(data), data.polls, data.catalog_files)
     return decisions.select("dataset_id", "title", "catalog_date", "decision", "to_process")
 
 
 def full_processing_run(spark: SparkSession, data_dir: str, run_id: str = "run_1") -> DataFrame:
     """Process all downloads, and return each dataset's outcome with its log entry afterwards."""
-    warehouse = warehouse_with_log(spark, data_dir)
-    outcomes = processing.process(
-        warehouse,
-        run_id,
-        read_downloads(spark, table_path(data_dir, "cube_files")),
-        read_table(spark, data_dir, "topic_groups"),
-        read_table(spark, data_dir, "cube_cells"),
-    )
+    data = DataFolder(spark, data_dir)
+    warehouse = warehouse_with_log(data)
+    outcomes = processing.process(warehouse, run_id, data.downloads, data.topic_lines, data.cells)
     return processing.with_outcomes(warehouse.log.read(), outcomes, "full").select(
         *outcomes.columns,
         "dataset_title",
@@ -71,40 +63,44 @@ def full_processing_run(spark: SparkSession, data_dir: str, run_id: str = "run_1
     )
 
 
-def monitor_triggered_refresh(spark: SparkSession, data_dir: str, run_id: str = "run_1") -> DataFrame:
+def monitor_triggered_refresh(
+    spark: SparkSession, data_dir: str, run_id: str = "run_1"
+) -> DataFrame:
     """Process only the datasets that the feeds show to be due, and judge them again."""
+    data = DataFolder(spark, data_dir)
     return monitoring.refresh_announced(
-        warehouse_with_log(spark, data_dir),
+        warehouse_with_log(data),
         run_id,
-        read_polls(spark, table_path(data_dir, "feed_polls")),
-        read_catalog(spark, table_path(data_dir, "catalog_files")),
-        read_downloads(spark, table_path(data_dir, "cube_files")),
-        read_table(spark, data_dir, "topic_groups"),
-        read_table(spark, data_dir, "cube_cells"),
+        data.polls,
+        data.catalog_files,
+        data.downloads,
+        data.topic_lines,
+        data.cells,
     )
 
 
 def log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the queued writes into the log, and return it with the action taken on each entry."""
-    writes = read_table(spark, data_dir, "log_writes")
-    return processing.apply_log_writes(warehouse_with_log(spark, data_dir), writes)
+    data = DataFolder(spark, data_dir)
+    return processing.apply_log_writes(warehouse_with_log(data), data.log_writes)
 
 
 def unprocessed_downloads(
     spark: SparkSession, data_dir: str, default_cutoff: datetime = datetime(2020, 1, 1)
 ) -> DataFrame:
     """Every download, flagged if it came after the newest entry of the log."""
-    newest_entry = read_table(spark, data_dir, "processed_log").select(F.max("last_processed_at_utc"))
+    data = DataFolder(spark, data_dir)
+    newest_entry = data.log.select(F.max("last_processed_at_utc"))
     return (
-        read_table(spark, data_dir, "cube_files")
+        data.table("cube_files")
         .select("download_id", "dataset_id", "fetched_at")
         .withColumn("cutoff", single_value(newest_entry, instant(default_cutoff)))
         .withColumn("is_unprocessed", F.col("fetched_at") > F.col("cutoff"))
     )
 
 
-def warehouse_with_log(spark: SparkSession, data_dir: str) -> Warehouse:
+def warehouse_with_log(data: DataFolder) -> Warehouse:
     """A scratch warehouse that starts from the data folder's processed log."""
-    warehouse = Warehouse.scratch(spark)
-    processing.import_log(warehouse, read_table(spark, data_dir, "processed_log"))
+    warehouse = Warehouse.scratch(data.spark)
+    processing.import_log(warehouse, data.log)
     return warehouse

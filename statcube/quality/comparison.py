@@ -26,8 +26,8 @@ class Comparison:
     @classmethod
     def of(cls, left: DataFrame, right: DataFrame) -> Comparison:
         """Compare two separate tables, matching their columns by name."""
-        sides = [left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))]
-        return cls(stack(sides), "_is_left")
+        left = left.withColumn("_is_left", F.lit(True))
+        return cls(stack([left, right.withColumn("_is_left", F.lit(False))]), "_is_left")
 
     def counts(self, group_by: Sequence[ColumnOrName] = ()) -> DataFrame:
         """The `left_rows` and `right_rows` of each group that either side has."""

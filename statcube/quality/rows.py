@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +54,9 @@ def accepted_range(
 
 def not_empty_string(table: DataFrame, columns: Sequence[str], trim: bool = True) -> DataFrame:
     """A row for each of its given columns that is empty, with `column_name` and its `text`."""
-    fields = [F.struct(F.lit(name).alias("column_name"), F.col(name).alias("text")) for name in columns]
+    fields = [
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("text")) for name in columns
+    ]
     text = trimmed("text") if trim else F.col("text")
     return table.select("*", F.inline(F.array(*fields))).where(text == "")
 
@@ -67,13 +71,11 @@ def accepted_values(
     All lists are checked in one pass, and nulls pass. The result has `test_name`, `column_name`,
     the `bad_value` as text and its `row_count`.
     """
-    offences = [
-        *(("accepted_values", name, ~F.col(name).isin(*ok)) for name, ok in (accepted or {}).items()),
-        *(
-            ("not_accepted_values", name, F.col(name).isin(*bad))
-            for name, bad in (not_accepted or {}).items()
-        ),
-    ]
+    offences = []
+    for name, values in (accepted or {}).items():
+        offences.append(("accepted_values", name, ~F.col(name).isin(*values)))
+    for name, values in (not_accepted or {}).items():
+        offences.append(("not_accepted_values", name, F.col(name).isin(*values)))
     if not offences:
         raise ValueError("give at least one list of values")
     findings = [
@@ -85,7 +87,7 @@ def accepted_values(
         for test_name, name, offends in offences
     ]
     return (
-        table.where(F.array_contains(F.array(*(offends for *_, offends in offences)), True))
+        table.where(reduce(or_, (offends for *_, offends in offences)))
         .select(F.inline(F.array(*findings)))
         .where(F.isnotnull("bad_value"))
         .groupBy("test_name", "column_name", "bad_value")
@@ -122,5 +124,5 @@ def column_set(tables: DataFrame, actual: ColumnOrName, expected: ColumnOrName)
 
 def columns_match_set(table: DataFrame, expected: Sequence[str]) -> DataFrame:
     """`column_set` for the columns of one DataFrame."""
-    actual, wanted = (F.lit(list(names)).cast("array<string>") for names in (table.columns, expected))
-    return column_set(table.sparkSession.range(1), actual, wanted).drop("id")
+    arrays = (F.lit(list(names)).cast("array<string>") for names in (table.columns, expected))
+    return column_set(table.sparkSession.range(1), *arrays).drop("id")

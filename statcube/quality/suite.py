@@ -91,8 +91,9 @@ def run_column_tests(
         return _with_errors(spark, [], errors)
 
     # Rows shrink to one per model, test and distinct value before anything is shuffled or joined.
+    observed = F.posexplode(F.array(*map(_observe, runnable))).alias("test_no", "seen")
     seen = (
-        rows.select("model", F.posexplode(F.array(*map(_observe, runnable))).alias("test_no", "seen"))
+        rows.select("model", observed)
         .groupBy("model", "test_no", "seen.code")
         .agg(F.count_if("seen.counts").alias("rows"))
         .withColumn("test", F.array(*map(_declare, runnable))[F.col("test_no")])
@@ -112,9 +113,10 @@ def run_column_tests(
         .when((name == "relationships") & F.isnull("known"), count)
         .otherwise(0)
     )
+    status = _status(failures, F.col("warn_above"), F.col("fail_above"))
     results = (
         seen.groupBy("model", "test_no", "column_name", "test_name", "warn_above", "fail_above")
-        .agg(failures.alias("failures"), _status(failures, F.col("warn_above"), F.col("fail_above")))
+        .agg(failures.alias("failures"), status)
         .drop("test_no", "warn_above", "fail_above")
     )
     return _with_errors(spark, [results], errors)

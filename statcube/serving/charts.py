@@ -69,7 +69,8 @@ def dataset_charts(
         raw = raw.where(F.col("time_key") == period)
     totals = keep_newest(area_totals(raw, "source_dataset_id"), ["time_code"])
     # Rounding keeps the order of equal means independent of the order of summation.
-    bar_order = Window.partitionBy("source_dataset_id").orderBy(F.round("mean_value", 6), "geo_code")
+    height = F.round("mean_value", 6)
+    bar_order = Window.partitionBy("source_dataset_id").orderBy(height, "geo_code")
     return (
         totals.where(is_bar())
         .select("source_dataset_id", "geo_code", "time_code", mean_value(), "value_count")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statcube.catalog.entries import first_entries, top_level_entries
-from statcube.functions.text import contains_ignoring_case, or_empty
+from statcube.functions.text import contains_ignoring_case
 from statcube.functions.times import display_day
 from statcube.operators.joins import lookup_join
 from statcube.operators.ordering import deduplicate, paginate, top_rows
@@ -58,7 +58,7 @@ def topic_members(listings: DataFrame, details: DataFrame, listing: DataFrame) -
 def offered_datasets(catalog_files: DataFrame, listing: DataFrame) -> DataFrame:
     """Every dataset at the top level of the newest catalog, and whether it has been processed."""
     offered = top_level_entries(catalog_files).where("is_dataset")
-    shown = offered.withColumn("dataset_id", or_empty("dataset_id")).drop("is_dataset", "catalog_date")
+    shown = offered.drop("is_dataset", "catalog_date").fillna({"dataset_id": ""})
     return with_processed_flag(shown, listing, "dataset_id")
 
 

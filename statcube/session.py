@@ -71,14 +71,14 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, observation.get["measure"]
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a source whose rows are costly to process.
 
-    Compressed documents pack much work into few input splits. A large source has enough splits
-    already and is not shuffled.
+    Compression packs much work into few input splits. A large source has enough splits already and
+    is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *by)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

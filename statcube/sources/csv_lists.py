@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statcube.operators.ordering import numbered
-from statcube.sources.tables import PARQUET_SUFFIX, SCHEMAS, read_parquet
+from statcube.sources.tables import SCHEMAS, is_parquet, read_parquet
 from statcube.warehouse.table import Table
 
 # The columns of the list of tracked datasets, and what its header calls them.
@@ -36,8 +36,8 @@ class CsvExport(Table):
     def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
         return read_csv(self.spark, folders, schema)
 
-    def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.csv(folder, **_DIALECT)
+    def _save(self, rows: DataFrame, folder: str, **options: str) -> None:
+        rows.write.save(folder, "csv", **_DIALECT, **options)
 
 
 def text_schema(*names: str) -> str:
@@ -69,7 +69,7 @@ def read_topic_lines(spark: SparkSession, place: str) -> DataFrame:
 
 def _read_lines(spark: SparkSession, place: str, table: str, schema: str) -> DataFrame:
     """Give each CSV line a `line_no`, by file name and then by its place in the file."""
-    if place.endswith(PARQUET_SUFFIX):
+    if is_parquet(place):
         return read_parquet(spark, place, table)
     lines = read_csv(spark, CsvExport(spark, place).folders() or place, schema)
     # A multi-line file is read by one task from start to end, so the ids rise along it.

@@ -72,4 +72,5 @@ class Fetcher:
 def _is_transient(error: Exception) -> bool:
     if isinstance(error, HTTPError):
         return error.code in _TRANSIENT_STATUSES
-    return isinstance(getattr(error, "reason", error), TimeoutError | ConnectionError | HTTPException)
+    cause = getattr(error, "reason", error)
+    return isinstance(cause, TimeoutError | ConnectionError | HTTPException)

@@ -11,23 +11,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.functions.times import in_utc
+from statcube.operators.joins import lookup_join
 from statcube.operators.ordering import numbered
 from statcube.session import spread
-from statcube.sources.tables import PARQUET_SUFFIX, read_parquet, stream_options, stream_parquet
+from statcube.sources.tables import is_parquet, read_parquet, stream_options, stream_parquet
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_downloads(spark: SparkSession, place: str, pattern: str = "*.json") -> DataFrame:
-    """Cube downloads. Files are named `<run id>/<dataset id>.json` and dated by their last change."""
-    if _is_table(place):
+    """Cube downloads. A file is named `<run id>/<dataset id>.json` and dated by its last change."""
+    if is_parquet(place):
         return spread(read_parquet(spark, place, "cube_files"))
     return _as_downloads(_read_files(spark, place, pattern)).drop("bytes")
 
 
 def read_download_sizes(spark: SparkSession, place: str, pattern: str = "*.json") -> DataFrame:
     """The `run_id` and `bytes` of each download, null if it failed. Files are listed, not read."""
-    if _is_table(place):
+    if is_parquet(place):
         downloads = read_parquet(spark, place, "cube_files")
         return downloads.select("run_id", F.octet_length("body").alias("bytes"))
     return _as_downloads(_read_files(spark, place, pattern)).select("run_id", "bytes")
@@ -37,37 +38,34 @@ def stream_downloads(
     spark: SparkSession, place: str, pattern: str = "*.json", files_per_batch: int | None = None
 ) -> DataFrame:
     """`read_downloads` as a stream of the files that land."""
-    if _is_table(place):
+    if is_parquet(place):
         return stream_parquet(spark, place, "cube_files", files_per_batch)
     return _as_downloads(_stream_files(spark, place, pattern, files_per_batch)).drop("bytes")
 
 
 def read_polls(spark: SparkSession, place: str) -> DataFrame:
     """Feed polls. Each feed has a folder of XML files, dated by their last change."""
-    if _is_table(place):
+    if is_parquet(place):
         return spread(read_parquet(spark, place, "feed_polls"))
     return _as_polls(_read_files(spark, place, "*.xml"))
 
 
 def stream_polls(spark: SparkSession, place: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_polls` as a stream of the files that land."""
-    if _is_table(place):
+    if is_parquet(place):
         return stream_parquet(spark, place, "feed_polls", files_per_batch)
     return _as_polls(_stream_files(spark, place, "*.xml", files_per_batch))
 
 
 def read_catalog(spark: SparkSession, place: str) -> DataFrame:
     """Catalog files. A folder's JSON files, in name order, are a snapshot dated by the newest."""
-    if _is_table(place):
+    if is_parquet(place):
         return spread(read_parquet(spark, place, "catalog_files"))
     files = _read_files(spark, place, "*.json").withColumn("folder", _folder())
     snapshots = files.groupBy("folder").agg(in_utc(F.max("modificationTime")).alias("snapshot_at"))
-    listing = numbered(files.select("path", "folder"), ["path"], "file_id").join(snapshots, "folder")
-    return files.join(listing, "path").select("file_id", "snapshot_at", _body())
-
-
-def _is_table(place: str) -> bool:
-    return place.endswith(PARQUET_SUFFIX)
+    listing = numbered(files.select("path", "folder"), ["path"], "file_id")
+    dated = lookup_join(listing, snapshots, "folder")
+    return lookup_join(files, dated, "path").select("file_id", "snapshot_at", _body())
 
 
 def _file_options(pattern: str) -> dict[str, str]:

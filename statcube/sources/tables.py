@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 PARQUET_SUFFIX = ".parquet"
@@ -39,6 +41,11 @@ SCHEMAS = {
 }
 
 
+def is_parquet(place: str) -> bool:
+    """Whether a path names a Parquet table rather than files of another format."""
+    return place.rstrip("/").endswith(PARQUET_SUFFIX)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, be it one Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}{PARQUET_SUFFIX}"
@@ -68,4 +75,4 @@ def stream_parquet(
     schema = read_parquet(spark, path, name).schema
     reader = spark.readStream.schema(schema).options(**stream_options(files_per_batch))
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    return reader.parquet(re.sub(r"([^/])/*\Z", r"[\1]", path))

@@ -16,9 +16,11 @@ MEMBER_KEY = ["stem", "code"]
 
 def greatest_label(labelled_codes: DataFrame, *per: str) -> DataFrame:
     """Name each code by its greatest `label`, so that the choice is the same in every build."""
-    # Repeats are removed by hashing first, as the maximum of a text makes Spark sort its input.
-    spellings = labelled_codes.select(*per, *MEMBER_KEY, "label").distinct()
-    return spellings.groupBy(*per, *MEMBER_KEY).agg(F.max("label").alias("name"))
+    # The maximum of a text makes Spark sort its input, so repeats are first counted away by
+    # hashing. The count takes part in the maximum, or the optimizer would drop that step.
+    spellings = labelled_codes.groupBy(*per, *MEMBER_KEY, "label").count()
+    greatest = F.max(F.struct("label", "count"))["label"]
+    return spellings.groupBy(*per, *MEMBER_KEY).agg(greatest.alias("name"))
 
 
 def conform(raw: DataFrame, stems: Sequence[str] | None = None) -> DataFrame:

@@ -44,8 +44,8 @@ def tables_like(
     listing: DataFrame, schema_pattern: str, table_pattern: str, exclude: str | None = None
 ) -> DataFrame:
     """The part of a listing whose tables match the `LIKE` patterns, case ignored."""
-    name = F.col("table_name")
-    matching = listing.where(F.col("table_schema").ilike(schema_pattern) & name.ilike(table_pattern))
+    schema, name = F.col("table_schema"), F.col("table_name")
+    matching = listing.where(schema.ilike(schema_pattern) & name.ilike(table_pattern))
     return matching if exclude is None else matching.where(~name.ilike(exclude))
 
 

@@ -40,7 +40,8 @@ def monitor_feeds(
 
     def handle(batch: DataFrame, tag: str) -> None:
         announced = announced_datasets(parse_feeds(warehouse, spread(batch)))
-        due = materialize(judge_announced(announced, monitored, warehouse.log.read())).where("to_process")
+        decisions = judge_announced(announced, monitored, warehouse.log.read())
+        due = materialize(decisions.where("to_process"))
         # Triggers go first: a replay finds the same datasets due until the log has them.
         records = due.select("dataset_id", "catalog_date", "decision", "remark")
         triggers(warehouse).append_new(records, ["dataset_id", "catalog_date"])
@@ -61,7 +62,8 @@ def count_feed_activity(
 
     def handle(batch: DataFrame, tag: str) -> None:
         items = feed_items(with_items(spread(batch))).where(F.isnotnull("dataset_id"))
-        dated = items.withColumns({"poll_day": F.col("polled_at").cast("date"), "mentions": F.lit(1)})
+        poll_day = F.col("polled_at").cast("date")
+        dated = items.withColumns({"poll_day": poll_day, "mentions": F.lit(1)})
         days = announcements.fold(add_up(dated), add_up, tag)
         counts = days.groupBy("poll_day", "dataset_id").agg(
             F.sum("mentions").alias("mentions"), F.count("*").alias("announcements")

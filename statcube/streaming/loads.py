@@ -22,11 +22,15 @@ _CHART_SCHEMA = """
 """
 
 
-def land_cubes(warehouse: Warehouse, downloads: DataFrame, interval: str | None = None) -> StreamingQuery:
+def land_cubes(
+    warehouse: Warehouse, downloads: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep each dataset's raw table at its newest sound download."""
-    return start_stream(
-        warehouse, "cube_landing", downloads, lambda batch, _: load_newer_cubes(warehouse, spread(batch)), interval
-    )
+
+    def handle(batch: DataFrame, _tag: str) -> None:
+        load_newer_cubes(warehouse, spread(batch))
+
+    return start_stream(warehouse, "cube_landing", downloads, handle, interval)
 
 
 def landing_status(warehouse: Warehouse) -> DataFrame:
@@ -41,21 +45,31 @@ def landing_status(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def upsert_log(warehouse: Warehouse, writes: DataFrame, interval: str | None = None) -> StreamingQuery:
+def upsert_log(
+    warehouse: Warehouse, writes: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep the processed log current from writes that may come late or twice."""
-    return start_stream(
-        warehouse, "log_upsert", writes, lambda batch, _: apply_log_writes(warehouse, batch), interval
-    )
 
+    def handle(batch: DataFrame, _tag: str) -> None:
+        apply_log_writes(warehouse, batch)
+
+    return start_stream(warehouse, "log_upsert", writes, handle, interval)
 
-def append_dimensions(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
+
+def append_dimensions(
+    warehouse: Warehouse, raw: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Append each new code to its dimension, named as in the batch that first brings it."""
-    return start_stream(
-        warehouse, "dimension_append", raw, lambda batch, _: extend_dimensions(warehouse, batch), interval
-    )
+
+    def handle(batch: DataFrame, _tag: str) -> None:
+        extend_dimensions(warehouse, batch)
+
+    return start_stream(warehouse, "dimension_append", raw, handle, interval)
 
 
-def refresh_charts(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
+def refresh_charts(
+    warehouse: Warehouse, raw: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep each dataset's chart at the newest period of its newest load.
 
     Only that period's sums are kept: whatever it has superseded can never become the newest again.

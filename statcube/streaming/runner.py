@@ -15,7 +15,7 @@ def start_stream(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], object],
+    handle: Callable[[DataFrame, str], None],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Call `handle(rows, tag)` for every micro-batch that the stream `name` has not finished.

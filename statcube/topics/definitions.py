@@ -35,4 +35,5 @@ def _judged(lines: DataFrame) -> DataFrame:
         .when(~matches(or_empty("dataset_count"), "[0-9]+"), "bad_count")
         .when(F.size("ids") == 0, "no_ids")
     )
-    return lines.withColumn("ids", split_list(or_empty("dataset_ids"))).withColumn("problem", problem)
+    listed = lines.withColumn("ids", split_list(or_empty("dataset_ids")))
+    return listed.withColumn("problem", problem)

@@ -13,7 +13,7 @@ from statcube.star.marts import listed_tables
 
 
 def topics_touched(topics: DataFrame, run_datasets: DataFrame) -> DataFrame:
-    """Per `run_id`, the topics that list one of its datasets and whose marts are thus out of date."""
+    """Per `run_id`, the topics that list one of its datasets, whose marts are thus out of date."""
     distinct_ids = F.array_distinct("ids")
     listings = topics.select(
         "group_name",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statcube.catalog.entries import first_entries, top_level_entries
 from statcube.catalog.tree import HEALTH_KEYWORD
+from statcube.functions.columns import evaluated_once
 from statcube.functions.text import or_empty
 from statcube.functions.times import parse_instant
 from statcube.operators.joins import lookup_join
@@ -27,28 +28,30 @@ def decide(datasets: DataFrame, source_date: str, log: DataFrame) -> DataFrame:
     Adds the `logged_date`, the `decision`, its `remark` and whether it means `to_process`. Dates
     are compared as instants, and a dataset whose source date cannot be read is skipped.
     """
-    entries = log.select("dataset_id", F.struct("source_data_updated_at").alias("_entry"))
-    logged_date = F.col("_entry.source_data_updated_at")
-    current, logged, decision = F.col("_current"), F.col("_logged"), F.col("decision")
+    entries = log.select(
+        "dataset_id",
+        F.col("source_data_updated_at").alias("logged_date"),
+        parse_instant("source_data_updated_at").alias("_logged"),
+        F.lit(True).alias("_has_entry"),
+    )
+    decision = (
+        F.when(F.isnull("_current"), SKIPPED)
+        .when(F.isnull("_has_entry"), "NEW")
+        .when(or_empty("logged_date") == "", "MISSING_STORED_DATE")
+        .when(F.isnull("_logged"), "UNPARSABLE_STORED_DATE")
+        .when(F.col("_current") > F.col("_logged"), "UPDATED")
+        .otherwise("UP_TO_DATE")
+    )
     remarks = [
-        F.when(decision == name, F.format_string(remark, source_date, "logged_date"))
+        F.when(F.col("decision") == name, F.format_string(remark, source_date, "logged_date"))
         for name, remark in REMARKS.items()
     ]
     return (
         lookup_join(datasets, entries, "dataset_id", "left")
-        .withColumns({"_current": parse_instant(source_date), "_logged": parse_instant(logged_date)})
-        .select(
-            *datasets.columns,
-            logged_date.alias("logged_date"),
-            F.when(F.isnull(current), SKIPPED)
-            .when(F.isnull("_entry"), "NEW")
-            .when(or_empty(logged_date) == "", "MISSING_STORED_DATE")
-            .when(F.isnull(logged), "UNPARSABLE_STORED_DATE")
-            .when(current > logged, "UPDATED")
-            .otherwise("UP_TO_DATE")
-            .alias("decision"),
-        )
-        .withColumns({"remark": F.coalesce(*remarks), "to_process": decision.isin(*REMARKS)})
+        .withColumn("_current", parse_instant(source_date))
+        .select(*datasets.columns, "logged_date", evaluated_once(decision).alias("decision"))
+        .withColumn("remark", F.coalesce(*remarks))
+        .withColumn("to_process", F.col("decision").isin(*REMARKS))
     )
 
 

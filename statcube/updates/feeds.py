@@ -26,8 +26,13 @@ _XML_OPTIONS = {
 _ID_IN_TITLE = r"\A([A-Z0-9_]+)\p{IsWhite_Space}+-"
 _ID_IN_LINK = r"(?:\A|/)([A-Z0-9_]+)\z"
 
-_NOT_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|(<!\[)CDATA\[.*?\]\]>"
-_ROOT_THEN_MORE = r"(?s)\A(?>.*?<([^\s!/>]+))(?>.*?</\1\s*>)\s*+."
+_COMMENT_OR_INSTRUCTION = r"<!--.*?-->|<\?.*?\?>"
+_ENDS_WITH_ROOT = rf"""(?sx) \A
+    (?: [^<]++ | {_COMMENT_OR_INSTRUCTION} | <! )*+
+    < (?<root> [^\s/>]++ )
+    (?: [^<]++ | {_COMMENT_OR_INSTRUCTION} | <!\[CDATA\[.*?\]\]> | <(?! /\k<root>\s*> ) )*+
+    (?: </[^>]*> (?: \s++ | {_COMMENT_OR_INSTRUCTION} )*+ )? \z
+"""
 
 
 def with_items(polls: DataFrame) -> DataFrame:
@@ -38,7 +43,7 @@ def with_items(polls: DataFrame) -> DataFrame:
         return F.when(F.isnull(feed["unreadable"]), F.coalesce(of_channels, F.array()))
 
     # `from_xml` stops at the end of the root element and would not notice anything after it.
-    ends_with_root = ~F.regexp_replace("body", _NOT_MARKUP, "$1").rlike(_ROOT_THEN_MORE)
+    ends_with_root = F.col("body").rlike(_ENDS_WITH_ROOT)
     feed = F.from_xml(F.ltrim("body", F.lit("\N{BYTE ORDER MARK}")), FEED_SCHEMA, _XML_OPTIONS)
     return polls.withColumn("items", evaluated_once(F.when(ends_with_root, let(feed, items))))
 

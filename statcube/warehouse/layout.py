@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statcube.functions.names import MART_PREFIX
+from statcube.paths import find_paths
 from statcube.session import scratch_path
 from statcube.star.conventions import DIMENSION_PREFIX, FACT_PREFIX, fact_view
 from statcube.star.dimensions import DIMENSION_SCHEMA, dimension_table
 from statcube.updates.log import LOG_SCHEMA
 from statcube.warehouse.raw_tables import RawTables
 from statcube.warehouse.table import Table
-from statcube.warehouse.table_set import TableSet
+from statcube.warehouse.table_set import TableSet, unused_in_table_set
 
 _MODEL_SCHEMA = """
     model string, kind string, column_names string, row_count bigint, null_count bigint,
@@ -28,6 +30,17 @@ class UnknownRelationError(LookupError):
     """The warehouse holds no relation of the requested name, or more than one."""
 
 
+class _Dimensions(Table):
+    """The dimension tables, each in a folder of its own but all written and read as one."""
+
+    def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
+        return self.spark.read.load(folders, "parquet", schema, recursiveFileLookup=True)
+
+    def _save(self, rows: DataFrame, folder: str, **options: str) -> None:
+        named = rows.withColumn("table", F.concat(F.lit(DIMENSION_PREFIX), "stem"))
+        named.write.save(folder, "parquet", partitionBy="table", **options)
+
+
 class Warehouse:
     """The tables under `root`, which may be any path that Spark can write to."""
 
@@ -38,7 +51,7 @@ class Warehouse:
         self.marts = TableSet(
             spark, self.path("marts"), "group_name", _MART_ROW_SCHEMA, _MART_INDEX_SCHEMA
         )
-        self.dimensions = self.table("dimensions", DIMENSION_SCHEMA)
+        self.dimensions = _Dimensions(spark, self.path("dimensions"), DIMENSION_SCHEMA)
         self.models = self.table("models", _MODEL_SCHEMA)
         self.log = self.table("processed_log", LOG_SCHEMA)
 
@@ -84,6 +97,16 @@ class Warehouse:
         """Up to `limit` rows of the relation called `name`."""
         return self.relation(name).limit(limit)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no table needs any more, which may be removed while no job runs."""
+        unused = []
+        for path in find_paths(self.spark, self.root, "*"):
+            if find_paths(self.spark, path, "batches"):
+                unused += unused_in_table_set(self.spark, path)
+            else:
+                unused += Table(self.spark, path).unused_folders()
+        return unused
+
     def _mart(self, column: str, name: str) -> DataFrame:
         entries = self.marts.index.read().where(F.col(column) == name)
         found = entries.take(2)

@@ -76,11 +76,11 @@ class RawTables(TableSet):
         return entries if tables is None else entries.join(tables, "table_name", "semi")
 
     def stacked(self, entries: DataFrame | None = None) -> DataFrame:
-        """The rows of the given index entries, or of all, with a key and a label column per stem."""
-        wanted = self._wanted(entries, "stems", stems=stems_of_group())
+        """The rows of the given index entries, or of all, with key and label columns per stem."""
+        wanted = self._wanted(entries, "stems")
         batches = wanted.measures["batches"]
         written = self._load([batch for batch in batches if "/" not in batch])
-        widened = _widen(written, wanted.measures["stems"])
+        widened = _widen(written, _stems_in(wanted.table))
         adopted = [
             self.spark.read.parquet(batch).withColumn("batch", F.lit(batch))
             for batch in batches
@@ -120,6 +120,13 @@ class RawTables(TableSet):
         return super()._load(batches).where(F.isnotnull("linear_index"))
 
 
+def _stems_in(entries: DataFrame) -> list[str]:
+    """The distinct stems of the entries, in order: one per pair of columns of the stacked rows."""
+    placed = entries.select(F.posexplode("stems").alias("place", "stem"))
+    firsts = placed.groupBy("stem").agg(F.min("place").alias("place")).select("place", "stem")
+    return [stem for _, stem in sorted(firsts.collect())]
+
+
 def _widen(rows: DataFrame, stems: Sequence[str]) -> DataFrame:
     """Spread the arrays of loaded rows over a key and a label column per stem."""
     dimensions = [

@@ -11,19 +11,20 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statcube.operators.relations import no_rows
+from statcube.paths import find_paths
 
 _REPLACE, _APPEND = "replace", "append"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
-    tag: str
     folder: str
 
 
@@ -49,6 +50,11 @@ class Table:
         start = max((write.number for write in writes if write.kind == _REPLACE), default=0)
         return [write.folder for write in writes if write.number >= start]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and of unfinished writes."""
+        begun = find_paths(self.spark, self.path, _folder_pattern("*"))
+        return sorted(set(begun) - set(self.folders()))
+
     def read(self) -> DataFrame:
         """The present content. Later writes do not change the returned DataFrame."""
         folders = self.folders()
@@ -81,29 +87,30 @@ class Table:
         """
         if replacing is not None and self.exists():
             kept = self.read().join(replacing, replacing.columns, "anti")
-            rows = rows.unionByName(kept)
+            rows = rows.unionByName(kept, allowMissingColumns=True)
         return self.replace(rows, tag)
 
     def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
         return self.spark.read.load(folders, "parquet", schema)
 
-    def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.parquet(folder)
+    def _save(self, rows: DataFrame, folder: str, **options: str) -> None:
+        rows.write.save(folder, "parquet", **options)
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         number = max((write.number for write in self._writes()), default=0) + 1
         folder = f"{self.path}/{number:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        self._save(marked, folder)
+        self._save(rows, folder, **_MARK_SUCCESS)
         return self._load([folder], self.schema or rows.schema)
 
     def _writes(self, tag: str = "*") -> list[_Write]:
-        """The completed writes in order, listed through Hadoop so that any file system will do."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*-*-{tag}-*/_SUCCESS")
-        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        """The completed writes in order."""
         writes = []
-        for marker in markers or ():
-            folder = marker.getPath().getParent().toString()
-            number, kind, write_tag, _ = folder.rpartition("/")[2].split("-")
-            writes.append(_Write(int(number), kind, write_tag, folder))
+        for marker in find_paths(self.spark, self.path, f"{_folder_pattern(tag)}/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            number, kind, *_ = folder.rpartition("/")[2].split("-")
+            writes.append(_Write(int(number), kind, folder))
         return sorted(writes)
+
+
+def _folder_pattern(tag: str) -> str:
+    return f"[0-9]*-{{{_REPLACE},{_APPEND}}}-{tag}-*"

@@ -11,11 +11,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.operators.joins import Lookup
 from statcube.operators.relations import no_rows
+from statcube.paths import find_paths
 from statcube.session import materialize
 from statcube.warehouse.table import Table
 
@@ -70,11 +71,11 @@ class TableSet:
             return held
         return self.replace_tables(combine(rows.unionByName(held)), tag)
 
-    def _wanted(self, entries: DataFrame | None, *keep: str, **measures: Column) -> Lookup:
+    def _wanted(self, entries: DataFrame | None, *keep: str) -> Lookup:
         """The entries as a lookup that knows its `batches`: one name per run that wrote any."""
         entries = self.index.read() if entries is None else entries
         batches = F.sort_array(F.collect_set("batch"))
-        return Lookup.of(entries.select(self.key, "batch", *keep), batches=batches, **measures)
+        return Lookup.of(entries.select(self.key, "batch", *keep), batches=batches)
 
     def _select(self, wanted: Lookup, loaded: DataFrame) -> DataFrame:
         """Of the rows of whole batches, those that belong to the wanted entries."""
@@ -92,3 +93,11 @@ class TableSet:
 
     def _folder(self, batch: str) -> str:
         return f"{self._batches}/batch={batch}"
+
+
+def unused_in_table_set(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table set's earlier indexes, and of batches that hold no table any more."""
+    index = Table(spark, f"{path}/index", "batch string")
+    used = index.read().agg(F.collect_set("batch")).first()[0]
+    batches = find_paths(spark, path, "batches/batch=*")
+    return index.unused_folders() + [one for one in batches if one.rpartition("=")[2] not in used]

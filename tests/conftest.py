@@ -54,14 +54,19 @@ def data_dir(request) -> str:
 @pytest.fixture
 def table(spark):
     """Make a DataFrame with the columns of an input table from a few rows."""
-    return lambda name, *rows: spark.createDataFrame(arrow_table(name, list(rows)), ALL_SCHEMAS[name])
+
+    def make(name: str, *rows: dict | tuple):
+        return spark.createDataFrame(arrow_table(name, list(rows)), ALL_SCHEMAS[name])
+
+    return make
 
 
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     """An empty Derby database embedded in the session's JVM; Spark ships its library."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return Database(spark, f"jdbc:derby:memory:{tmp_path};create=true", text_type="VARCHAR(1000)")
+    url = f"jdbc:derby:memory:{tmp_path};create=true"
+    return Database(spark, url, text_type="VARCHAR(1000)", finite_only=True)
 
 
 @pytest.fixture

@@ -110,7 +110,8 @@ def catalog_folder_rollup(data_dir):
         found = [(entry, folders(above)) for entry, above in _objects(root) if folders([entry])]
         for folder_no, (folder, around) in enumerate(found, 1):
             path = " > ".join(first_present(member(f, "label"), "?") for f in (*around, folder))
-            depths = [len(folders(above)) for e, above in _objects(folder) if above and _listed_id(e)]
+            listings = [above for entry, above in _objects(folder) if above and _listed_id(entry)]
+            depths = [len(folders(above)) for above in listings]
             yield file_id, folder_no, len(around), path, depths.count(1), len(depths)
 
 
@@ -119,7 +120,8 @@ def catalog_flat_listing(data_dir):
     for file_id, entry_no, entry in top_level_entries(data_dir):
         if entry.get("class") == "dataset":
             dataset_id, description, updated = (
-                member(entry, "extension", name) or "" for name in ("id", "description", "last_update")
+                member(entry, "extension", name) or ""
+                for name in ("id", "description", "last_update")
             )
             title = first_present(member(entry, "label"), dataset_id)
             processed = dataset_id.lower() in tables

@@ -78,7 +78,8 @@ class Download:
             for name, size in zip(reversed(self.doc["id"]), reversed(self.doc["size"])):
                 rest, position = divmod(rest, size)
                 places = member(self.doc, "dimension", name, "category", "index", kind=dict)
-                code = next((c for c, p in places.items() if type(p) is int and p == position), None)
+                matching = (c for c, at in places.items() if type(at) is int and at == position)
+                code = next(matching, None)
                 label = member(self.labels(name), code)
                 codes.insert(0, first_present(code, "Unknown Key"))
                 labels.insert(0, first_present(label, f"Unknown Label (Index: {position})"))
@@ -175,9 +176,12 @@ def cube_revision_diff(data_dir):
         if len(found) > 1:
             old, new = map(cells, found[-2:])
             for place in old.keys() | new.keys():
-                change = "added" if place not in old else "removed" if place not in new else "revised"
-                if change != "revised" or old[place] != new[place]:
-                    yield dataset_id, place, change, old.get(place), new.get(place)
+                if place not in old:
+                    yield dataset_id, place, "added", None, new[place]
+                elif place not in new:
+                    yield dataset_id, place, "removed", old[place], None
+                elif old[place] != new[place]:
+                    yield dataset_id, place, "revised", old[place], new[place]
 
 
 def raw_reload_merge(data_dir):
@@ -188,7 +192,8 @@ def raw_reload_merge(data_dir):
     for name in stored.keys() | candidates.keys():
         rows, candidate = stored[name], candidates.get(name)
         if candidate and all(candidate.fetched_at > row["loaded_at"] for row in rows):
-            action, source, values = "replace" if rows else "insert", candidate.id, candidate.values()
+            action = "replace" if rows else "insert"
+            source, values = candidate.id, candidate.values()
         else:
             action, source, values = "keep", None, [row["value"] for row in rows]
         yield name, action, source, len(rows), len(values), _total(values)

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All content, also the corrupted text, is made up for the tests."""
+"""Small tables full of edge cases. All of it, the corrupted text too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -39,7 +39,9 @@ def _cube_files() -> list[tuple]:
             extension={"status": {"label": {"p": "provisional", "e": None}}},
         )),
         ("HLTH_A", DECEMBER + timedelta(1), sound[:-1]),
-        ("hlth_a", JULY, cube({"1": 8}, {"time_format": ["P1Y"], "geo": ["AA", "BB"]}, updated=" ")),
+        ("hlth_a", JULY, cube(
+            {"1": 8}, {"time_format": ["P1Y"], "geo": ["AA", "BB"]}, updated=" "
+        )),
         ("HLTH_B", DECEMBER, cube({"1": 5, "2": 6}, {"geo": ["AA", "BB"], "sex": ["F", "M"]})),
         ("HLTH_B", DECEMBER, cube({"1": 6, "3": 7}, {"sex": ["F", "M"], "geo": ["AA", "BB"]})),
         ("HLTH_GAPS", DECEMBER, cube(
@@ -66,7 +68,8 @@ def _cube_files() -> list[tuple]:
         None, "", "null", "[]", f"[{sound}]", "<html>Busy</html>", sound + " x", sound + sound,
         f"{sound},{sound}", sound + "]", sound.replace('"', "'"), cube({"0": math.nan}),
         cube({}, id=[]), cube({}, id=["a", "a", "b"]), cube({}, id=["a", None, "b"]),
-        cube({}, id="geo"), cube({}, id=["a", 1, "b"]), cube({}, size=[]), cube({}, size=[2, -3, 2]),
+        cube({}, id="geo"), cube({}, id=["a", 1, "b"]), cube({}, size=[]),
+        cube({}, size=[2, -3, 2]), cube({}, size=[2, None, 2]), cube({}, size=[2, 3.0, 2]),
         cube({}, size=[2, "3", 2]), cube({}, size=[2, 3.5, 2]), cube({}, size=[2, True, 2]),
         cube({}, size=[2**32, 2**31, 1]), cube({}, size=[2, 3], label="Too short"),
         cube({}, dimension={}), cube({}, dimension=[1]), cube([1, 2], updated="2024-01-01"),
@@ -122,7 +125,9 @@ def _catalog_files() -> list[tuple]:
         {"link": {"item": []}, "dataset": [entry("HLTH_SHADOWED")]},
         "just text",
     ]
-    older = [folder("Root", entry("HLTH_A", "Old title"), entry("HLTH_GONE"), entry("HLTH_NESTED", ""))]
+    older = [
+        folder("Root", entry("HLTH_A", "Old title"), entry("HLTH_GONE"), entry("HLTH_NESTED", ""))
+    ]
     bodies = [(MAY, json.dumps(older)), (JULY, None), (JULY + timedelta(7), json.dumps(older))]
     bodies += [(DECEMBER, json.dumps(root)) for root in newest]
     lost = json.dumps([entry("HLTH_LOST")])
@@ -145,8 +150,10 @@ def _feed_polls() -> list[tuple]:
             "<title>null</title><link>007</link>",
             "",
         ),
-        feed(), "<rss><channel/></rss>", "<rss/>", "<html><item><title>HLTH_A - x</title></item></html>",
-        None, "", lost[:-6], lost + "junk", lost + lost, lost.replace("updated", "&nbsp;"), " " + lost,
+        feed(), "<rss><channel/></rss>", "<rss/>",
+        "<html><item><title>HLTH_A - x</title></item></html>",
+        None, "", lost[:-6], lost + "junk", lost + lost,
+        lost.replace("updated", "&nbsp;"), " " + lost,
     ]
     hours = [0, 12, 12, 24, 48, 60, 60, 60, 72.001, 84.001, 0, 12, 25, 37]
     return [
@@ -166,7 +173,8 @@ def _raw_observations() -> list[dict]:
         "geo": ["AA", "BB", "CC", "LOOP1", "UNDER", "EAST", "WEST", "NOWHERE", "??", None],
         "time": [*map(str, range(2014, 2022)), "2021-Q3", "2019\n", " 2020", None],
     }
-    values = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, 5.0, 100.0, 1.00004, 1.00006, 1e4]
+    values = [None, math.nan, math.inf, -math.inf, 0.0, -0.0]
+    values += [-1.0, 5.0, 100.0, 1.00004, 1.00006, 1e4]
     labels = [None, "", "Zoo", "zoo", "\N{FULLWIDTH TILDE}", "\N{SLIGHTLY SMILING FACE}"]
     loads = [
         ("HLTH_A", MAY, ("unit", "sex", "geo", "time"), 60),
@@ -197,7 +205,9 @@ def _source_columns() -> list[tuple]:
     standard = ["linear_index", "value", "status_code", "status_label", "source_dataset_id"]
     tables = {
         ("hlth_a", "public"): [f"{s}_{p}" for s in STEMS for p in ("key", "label")] + standard,
-        ("hlth_b", "public"): ["TIME_KEY", "geo_key", "geo_name", "Value", "dataset_id", "loaded_at"],
+        ("hlth_b", "public"): [
+            "TIME_KEY", "geo_key", "geo_name", "Value", "dataset_id", "loaded_at",
+        ],
         ("hlth_care_x", "public"): ["_key", "_label", "a_key_key", "a_key_label", "lone_key"],
         ("hlth", "public"): ["status_key", "status_label", "time_format_key", "time_format_label"],
         ("HLTH_BARE", "public"): ["geo_key", "geo_label", "geo_name"],
@@ -226,7 +236,8 @@ TABLES = {
         (50, "HLTH_A", "Home CARE by sex", "2024", "2024-12-01T00:00:00.5Z", "2024-02-30"),
         (2, "HLTH_A", None, "", "2024-12-01 01:00:00+01:00", None),
         (3, f" HLTH_B{NBSP}", " Home CARE  by age by sex", " ", "2024-01-01", "2024-01-01Z"),
-        (4, "HLTH_B", 'Say "care", \\ or\r\nnot\\', "2024-01-01T24:00:00", "2024-01-01T10:00:00-0030"),
+        (4, "HLTH_B", 'Say "care", \\ or\r\nnot\\',
+         "2024-01-01T24:00:00", "2024-01-01T10:00:00-0030"),
         (5, None, "care\rwithout\nan id", None, "2024-01-01"),
         (6, "\t", "\\", None, "2024-01-01"),
         (7, "HLTH_CARE_X", NBSP, None, "2024-1-1"),
@@ -270,7 +281,8 @@ TABLES = {
         ("sex", "F", "Women"), ("sex", "BB", "Wrong stem"), ("retired", "X", None),
     ],
     "geo_areas": [
-        ("TOP", None, "Top", 0.0, 0.0), ("AA", "TOP", "A", 10.0, 10.0), ("BB", "AA", "B", 10.0, 10.0),
+        ("TOP", None, "Top", 0.0, 0.0), ("AA", "TOP", "A", 10.0, 10.0),
+        ("BB", "AA", "B", 10.0, 10.0),
         ("CC", "MISSING", "C", 10.0, 10.0), ("LOOP1", "LOOP2", None, -10.0, -170.0),
         ("LOOP2", "LOOP3"), ("LOOP3", "LOOP1"), ("UNDER", "LOOP3", "Under", 90.0, 0.0),
         ("EAST", "EAST", "East", -40.0, 179.9), ("WEST", "BB", "West", -40.0, -179.9),

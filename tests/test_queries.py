@@ -1,47 +1,19 @@
-"""Every ready-made query against its SQL or a brute-force version, on dirty, odd and empty tables."""
+"""The ready-made queries against SQL or brute force, on dirty, odd and empty tables."""
 
 from __future__ import annotations
 
 import bisect
-import inspect
 from collections import Counter, defaultdict
 
 import pytest
 
-from statcube.plans import (
-    catalog,
-    checks,
-    cubes,
-    models,
-    profiles,
-    serving,
-    shaping,
-    sql,
-    streams,
-    updates,
-)
-from tests.support.brute_force import catalog as slow_catalog
+from statcube.plans import models, profiles, serving, sql, streams
 from tests.support.brute_force import cubes as slow_cubes
-from tests.support.brute_force import updates as slow_updates
 from tests.support.compare import assert_same_rows
+from tests.support.queries import BRUTE_FORCE, QUERIES
 from tests.support.tables import run_sql
 
 
-def public_functions(*modules) -> dict:
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-QUERIES = public_functions(
-    catalog, checks, cubes, models, profiles, serving, shaping, streams, updates
-)
-BRUTE_FORCE = public_functions(slow_catalog, slow_cubes, slow_updates)
-
-
 @pytest.mark.parametrize("name", sql.names())
 def test_query_agrees_with_its_sql(spark, data_dir, name):
     columns, expected = run_sql(data_dir, sql.statement(name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 from datetime import datetime
 from urllib.error import HTTPError
 
@@ -105,6 +106,12 @@ def test_a_transfer_replaces_the_rows_of_its_keys(spark, database):
     assert database.read("copies").rdd.getNumPartitions() == database.connections
 
 
+def test_numbers_that_the_database_lacks_come_back(spark, database):
+    rows = spark.createDataFrame([(math.nan,), (-math.inf,), (None,), (0.5,)], "value double")
+    database.write(rows, "numbers")
+    assert_same_rows(database.read("numbers"), rows)
+
+
 def test_tasks_that_run_twice_double_no_row(spark, database, monkeypatch):
     writer = Database._writer
     monkeypatch.setattr(Database, "_writer", lambda self, rows: writer(self, rows.union(rows)))

@@ -57,3 +57,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_unused_folders_are_those_that_no_read_touches(spark, warehouse):
+    for _ in range(2):
+        warehouse.table("numbers").replace(spark.range(1))
+        marts = spark.createDataFrame([("Topic", 1.0, "a")], warehouse.marts.row_schema)
+        warehouse.marts.replace_tables(marts)
+    unused = tuple(folder.removeprefix("file:") for folder in warehouse.unused_folders())
+    assert len(unused) == 3
+    reads = warehouse.table("numbers").read(), warehouse.marts.index.read(), warehouse.marts.rows()
+    files = [file.removeprefix("file://") for rows in reads for file in rows.inputFiles()]
+    assert files and not any(file.startswith(unused) for file in files)
