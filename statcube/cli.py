@@ -27,6 +27,7 @@ from statcube.jobs import (
     monitoring,
     processing,
 )
+from statcube.plans.registry import QUERIES, run_query
 from statcube.serving import charts, pages
 from statcube.session import build_session
 from statcube.sources import csv_lists, landing
@@ -48,6 +49,7 @@ class Option:
     open_stream: Opener | None = None
     type: type = str
     nargs: str | None = None
+    choices: Sequence[str] | None = None
 
 
 def _table(name: str, of_warehouse: Callable[[Warehouse], DataFrame] | None = None) -> Opener:
@@ -105,7 +107,8 @@ OPTIONS = {
         _table("source_columns", lambda warehouse: warehouse.raw.column_listing()),
     ),
     "path": Option("a Parquet table of stacked raw rows"),
-    "data_dir": Option("the data folder to write"),
+    "data_dir": Option("the data folder"),
+    "query": Option("the name of the query", choices=sorted(QUERIES)),
     "run_id": Option("the name of this run"),
     "dataset_ids": Option("only these datasets", nargs="+"),
     "dataset_id": Option("only this dataset"),
@@ -155,8 +158,10 @@ BATCH_COMMANDS: dict[str, Callable[..., Any]] = {
     "preview": Warehouse.preview,
     "unused-folders": Warehouse.unused_folders,
     "chart": charts.dataset_charts,
+    "chart-model": charts.model_chart,
     "search-datasets": pages.search_datasets,
     "search-topics": pages.search_topics,
+    "query": run_query,
 }
 STREAM_COMMANDS: dict[str, Callable[..., StreamingQuery]] = {
     "stream-cubes": loads.land_cubes,
@@ -174,13 +179,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="statcube")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not name one")
     parser.add_argument("--show", type=int, default=100, help="how many result rows to print")
+    parser.add_argument("--save", help="a new folder to write the whole result to, as Parquet")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command, function in COMMANDS.items():
         about = inspect.getdoc(function)
         subparser = commands.add_parser(command, help=about.splitlines()[0], description=about)
         for name, parameter in _parameters(function).items():
             option = OPTIONS[name]
-            shape = {"type": option.type, "nargs": option.nargs}
+            shape = {"type": option.type, "nargs": option.nargs, "choices": option.choices}
             subparser.add_argument(
                 f"--{name.replace('_', '-')}",
                 help=option.help,
@@ -193,7 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command, and print the start of its result or wait for its stream."""
+    """Run a command, and save or print its result, or wait for its stream."""
     arguments = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
     try:
@@ -202,7 +208,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"statcube: {error}") from None
     if isinstance(result, loading.Load):
         result = result.rows
-    if isinstance(result, DataFrame):
+    if isinstance(result, DataFrame) and arguments.save:
+        result.write.parquet(arguments.save)
+    elif isinstance(result, DataFrame):
         result.show(arguments.show)
     elif isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -214,7 +222,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> Any:
     function, values = COMMANDS[arguments.command], {}
     for name, parameter in _parameters(function).items():
         option, value = OPTIONS[name], getattr(arguments, name)
-        opener = arguments.command in STREAM_COMMANDS and option.open_stream or option.open
+        streams = option.open_stream and arguments.command in STREAM_COMMANDS
+        opener = option.open_stream if streams else option.open
         if name == "downloads":
             opener = partial(opener, pattern=arguments.files)
         if value is not None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcube.cubes.cells import CELL_COLUMNS, inline_cells, with_linear_index
@@ -68,23 +70,28 @@ class Decoder:
 
     def _decode(self, cells: DataFrame) -> DataFrame:
         """Decode cells that carry their layout."""
-        status = non_empty("status_code")
-        status_label = F.coalesce(F.try_element_at("status_labels", status), F.lit(UNKNOWN_STATUS))
-        is_dropped = F.isnull("linear_index")
-        dropped = F.struct(*CELL_COLUMNS, F.col("key_problem").alias("reason"))
-        located = with_categories(with_linear_index(cells), self._chosen.measures["max_rank"] or 1)
-        return located.select(
-            F.col("dataset_id").alias("source_dataset_id"),
-            "download_id",
-            "linear_index",
-            "dimension_ids",
-            "dimensions",
-            "stems",
-            "codes",
-            "labels",
-            parse_number(F.when(~is_dropped, F.col("cell_value"))).alias("value"),
-            status.alias("status_code"),
-            F.when(F.isnotnull(status), status_label).alias("status_label"),
-            F.col("fetched_at").alias("loaded_at"),
-            F.when(is_dropped, dropped).alias("dropped"),
-        )
+        max_rank = self._chosen.measures["max_rank"] or 1
+        return with_categories(with_linear_index(cells), max_rank).select(*_raw_row())
+
+
+@cache
+def _raw_row() -> tuple[Column | str, ...]:
+    status = non_empty("status_code")
+    status_label = F.coalesce(F.try_element_at("status_labels", status), F.lit(UNKNOWN_STATUS))
+    is_dropped = F.isnull("linear_index")
+    dropped = F.struct(*CELL_COLUMNS, F.col("key_problem").alias("reason"))
+    return (
+        F.col("dataset_id").alias("source_dataset_id"),
+        "download_id",
+        "linear_index",
+        "dimension_ids",
+        "dimensions",
+        "stems",
+        "codes",
+        "labels",
+        parse_number(F.when(~is_dropped, F.col("cell_value"))).alias("value"),
+        status.alias("status_code"),
+        F.when(F.isnotnull(status), status_label).alias("status_label"),
+        F.col("fetched_at").alias("loaded_at"),
+        F.when(is_dropped, dropped).alias("dropped"),
+    )

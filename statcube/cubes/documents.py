@@ -5,7 +5,9 @@ A download is a row with `download_id`, `dataset_id`, `fetched_at` and the JSON
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import evaluated_once
@@ -30,8 +32,8 @@ _SKIMMED_SCHEMA = f"struct<{_HEADER}, value struct<>>"
 
 
 def parse_documents(downloads: DataFrame, schema: str = DOCUMENT_SCHEMA) -> DataFrame:
-    """Replace `body` by the parsed `doc`, its `dimension_ids` and their `sizes`."""
-    return _with_shape(with_json(downloads, "body", schema, "doc")).drop("body")
+    """Replace `body` by the parsed `doc`, its `dimension_ids`, their `sizes` and `capacity`."""
+    return with_json(downloads, "body", schema, "doc").withColumns(_shape()).drop("body")
 
 
 def inspect(downloads: DataFrame) -> DataFrame:
@@ -46,41 +48,18 @@ def inspect(downloads: DataFrame) -> DataFrame:
     failed_body = F.when(F.isnull("skimmed"), F.col("body"))
     retried = with_json(skimmed, failed_body, HEADER_SCHEMA, "header")
     doc = evaluated_once(F.coalesce(F.col("skimmed").dropFields("value"), "header"))
-
-    ids, sizes = F.col("dimension_ids"), F.col("sizes")
-    requirements = {
-        "no_body": F.isnotnull("body"),
-        "not_json_object": F.isnotnull("doc"),
-        "bad_id": (F.size(ids) > 0) & (F.array_distinct(F.array_compact(ids)) == ids),
-        "bad_size": (F.array_min(sizes) >= 0)
-        & (F.array_compact(sizes) == sizes)
-        & F.isnotnull(product(sizes)),
-        "size_mismatch": F.size(ids) == F.size(sizes),
-        "no_dimension": F.size(members_at("doc.dimension")) > 0,
-        "bad_value": F.isnotnull("skimmed"),
-    }
-    defects = [F.when(~met.eqNullSafe(True), defect) for defect, met in requirements.items()]
-
-    annotated = annotation_dates(list_at("doc.extension", "$.annotation"), "UPDATE_DATA")
-    dates = {
-        "updated": non_empty(text_at("doc.updated")),
-        "lastUpdate": non_empty(text_at("doc.lastUpdate")),
-        "annotation": F.get(F.filter(annotated, lambda date: date != ""), 0),
-    }
-    date_sources = [F.when(F.isnotnull(date), source) for source, date in dates.items()]
     return (
-        _with_shape(retried.withColumn("doc", doc))
-        .withColumn("verdict", evaluated_once(F.coalesce(*defects, F.lit(SOUND))))
+        retried.withColumn("doc", doc)
+        .withColumns(_shape())
+        .withColumn("verdict", evaluated_once(_verdict()))
         .select(
             *downloads.columns,
             "verdict",
             F.octet_length("body").alias("bytes"),
-            F.when(F.col("verdict") == SOUND, product(sizes)).alias("capacity"),
+            F.when(F.col("verdict") == SOUND, F.col("capacity")).alias("capacity"),
             "dimension_ids",
             F.isnotnull("skimmed.value").alias("has_values"),
-            text_at("doc.label").alias("title"),
-            F.coalesce(*dates.values()).alias("update_date"),
-            F.coalesce(*date_sources).alias("date_source"),
+            *_title_and_date(),
         )
     )
 
@@ -100,10 +79,44 @@ def newest_sound_downloads(downloads: DataFrame, inspected: DataFrame) -> DataFr
     return lookup_join(downloads, chosen, "download_id", "semi")
 
 
-def _with_shape(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumns(
-        {
-            "dimension_ids": F.transform(list_at("doc.id"), lambda entry: text_at(entry)),
-            "sizes": F.transform(list_at("doc.size"), lambda entry: integer_at(entry)),
-        }
+@cache
+def _shape() -> dict[str, Column]:
+    sizes = F.transform(list_at("doc.size"), lambda entry: integer_at(entry))
+    return {
+        "dimension_ids": F.transform(list_at("doc.id"), lambda entry: text_at(entry)),
+        "sizes": sizes,
+        "capacity": product(sizes),
+    }
+
+
+@cache
+def _verdict() -> Column:
+    ids, sizes = F.col("dimension_ids"), F.col("sizes")
+    all_counts = (F.array_compact(sizes) == sizes) & (F.array_min(sizes) >= 0)
+    requirements = {
+        "no_body": F.isnotnull("body"),
+        "not_json_object": F.isnotnull("doc"),
+        "bad_id": (F.size(ids) > 0) & (F.array_distinct(F.array_compact(ids)) == ids),
+        "bad_size": all_counts & F.isnotnull("capacity"),
+        "size_mismatch": F.size(ids) == F.size(sizes),
+        "no_dimension": F.size(members_at("doc.dimension")) > 0,
+        "bad_value": F.isnotnull("skimmed"),
+    }
+    defects = [F.when(~met.eqNullSafe(True), defect) for defect, met in requirements.items()]
+    return F.coalesce(*defects, F.lit(SOUND))
+
+
+@cache
+def _title_and_date() -> tuple[Column, ...]:
+    annotated = annotation_dates(list_at("doc.extension", "$.annotation"), "UPDATE_DATA")
+    dates = {
+        "updated": non_empty(text_at("doc.updated")),
+        "lastUpdate": non_empty(text_at("doc.lastUpdate")),
+        "annotation": F.get(F.filter(annotated, lambda date: date != ""), 0),
+    }
+    sources = [F.when(F.isnotnull(date), source) for source, date in dates.items()]
+    return (
+        text_at("doc.label").alias("title"),
+        F.coalesce(*dates.values()).alias("update_date"),
+        F.coalesce(*sources).alias("date_source"),
     )

@@ -8,6 +8,8 @@ list of codes; the rare categories beyond it are in `far`.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,21 @@ LAYOUT_COLUMNS = ("dimension_ids", "dimensions", "stems", "capacity", "axes", "s
 
 
 def with_layout(documents: DataFrame) -> DataFrame:
-    """Add `LAYOUT_COLUMNS` to parsed, sound documents."""
+    """Give parsed, sound documents all of `LAYOUT_COLUMNS`."""
+    return documents.withColumns(_layout())
+
+
+def with_categories(cells: DataFrame, max_rank: int) -> DataFrame:
+    """Add the arrays `codes` and `labels` to cells that have a layout and a `linear_index`."""
+    # Spark compiles an expression that is used twice into a method of its own, which keeps each
+    # small enough for the JIT. The generator stops later steps from pruning or inlining either use.
+    arrays = _category_arrays(max_rank)
+    both = F.inline(F.array(F.struct(*arrays))).alias("codes", "labels")
+    return cells.withColumns(arrays).select("*", both).drop(*arrays)
+
+
+@cache
+def _layout() -> dict[str, Column]:
     sizes = F.col("sizes")
 
     def axes(described: Column) -> Column:
@@ -38,32 +54,25 @@ def with_layout(documents: DataFrame) -> DataFrame:
         return F.transform("dimension_ids", axis)
 
     status_labels = members_at("doc.extension", "$.status.label")
-    return documents.withColumns(
-        {
-            "dimensions": F.array_join("dimension_ids", "|"),
-            "stems": F.array_join(F.transform("dimension_ids", column_stem), ","),
-            "capacity": product(sizes),
-            "axes": let(members_at("doc.dimension"), axes),
-            "status_labels": F.transform_values(status_labels, lambda _, label: text_at(label)),
-        }
-    )
+    return {
+        "dimensions": F.array_join("dimension_ids", "|"),
+        "stems": F.array_join(F.transform("dimension_ids", column_stem), ","),
+        "axes": let(members_at("doc.dimension"), axes),
+        "status_labels": F.transform_values(status_labels, lambda _, label: text_at(label)),
+    }
 
 
-def with_categories(cells: DataFrame, max_rank: int) -> DataFrame:
-    """Add the arrays `codes` and `labels` to cells that have a layout and a `linear_index`.
+@cache
+def _category_arrays(max_rank: int) -> dict[str, Column]:
+    """A cell's codes and labels, with an expression per axis instead of a `transform` over `axes`.
 
-    Each axis gets an expression of its own instead of a `transform` over `axes`: lambdas fall out
-    of generated code, and outside it Spark would copy the layout once per cell.
+    Lambdas fall out of generated code, and outside it Spark would copy the layout once per cell.
     """
     categories = [_category_at(place) for place in range(max_rank)]
-    arrays = {
+    return {
         f"_{part}s": F.slice(F.array(*(one[part] for one in categories)), 1, F.size("axes"))
         for part in ("code", "label")
     }
-    # Spark compiles an expression that is used twice into a method of its own, which keeps each
-    # small enough for the JIT. The generator stops later steps from pruning or inlining either use.
-    both = F.inline(F.array(F.struct(*arrays))).alias("codes", "labels")
-    return cells.withColumns(arrays).select(*cells.columns, both)
 
 
 def _category_at(place: int) -> Column:

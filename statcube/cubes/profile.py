@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,35 +28,8 @@ GEOGRAPHIC_DATASET_IDS = ("geo", "country", "region")
 
 def profile_cubes(downloads: DataFrame) -> DataFrame:
     """Profile sound downloads, one per dataset. A profile holds its `dimensions` as an array."""
-    chosen = downloads.withColumn("unit_codes", _unit_codes_in_order())
-    # Zipping the map with itself leaves one entry of a key that the document repeats.
-    distinct_entries = F.map_zip_with("doc.value", "doc.value", lambda _, value, __: value)
-    values = F.coalesce(F.map_values(distinct_entries), F.array())
-    status_labels = members_at("doc.extension", "$.status.label")
-    described = parse_documents(chosen).select(
-        "dataset_id",
-        F.coalesce(text_at("doc.label"), F.lit("Unknown Dataset")).alias("label"),
-        text_at("doc.source").alias("source"),
-        text_at("doc.updated").alias("updated"),
-        text_at("doc.extension", "$.version").alias("version"),
-        text_at("doc.extension", "$.lang").alias("language"),
-        let(members_at("doc.dimension"), _dimensions).alias("dimensions"),
-        F.size(values).cast("bigint").alias("observations"),
-        F.when(F.forall(values, is_number), "numeric").otherwise("mixed").alias("value_type"),
-        _value_unit().alias("value_unit"),
-        sorted_list(F.map_keys(status_labels)).alias("status_codes"),
-    )
-    ids = F.col("dimensions.dim_id")
-    return described.withColumns(
-        {
-            "dimension_count": F.size("dimensions"),
-            "signature": sorted_list(ids),
-            "has_temporal": F.arrays_overlap(ids, F.lit(list(TEMPORAL_DATASET_IDS))),
-            "has_geographic": F.arrays_overlap(ids, F.lit(list(GEOGRAPHIC_DATASET_IDS))),
-            "time_periods": _coverage(KIND_BY_ID["temporal"]),
-            "geo_coverage": _coverage(KIND_BY_ID["geographic"]),
-        }
-    )
+    documents = parse_documents(downloads.withColumn("unit_codes", _unit_codes_in_order()))
+    return documents.select("dataset_id", *_document_facts()).withColumns(_dimension_facts())
 
 
 def dimension_rows(profiles: DataFrame) -> DataFrame:
@@ -124,6 +98,39 @@ def processing_configuration(profiles: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _document_facts() -> tuple[Column, ...]:
+    # Zipping the map with itself leaves one entry of a key that the document repeats.
+    distinct_entries = F.map_zip_with("doc.value", "doc.value", lambda _, value, __: value)
+    values = F.coalesce(F.map_values(distinct_entries), F.array())
+    status_labels = members_at("doc.extension", "$.status.label")
+    return (
+        F.coalesce(text_at("doc.label"), F.lit("Unknown Dataset")).alias("label"),
+        text_at("doc.source").alias("source"),
+        text_at("doc.updated").alias("updated"),
+        text_at("doc.extension", "$.version").alias("version"),
+        text_at("doc.extension", "$.lang").alias("language"),
+        let(members_at("doc.dimension"), _dimensions).alias("dimensions"),
+        F.size(values).cast("bigint").alias("observations"),
+        F.when(F.forall(values, is_number), "numeric").otherwise("mixed").alias("value_type"),
+        _value_unit().alias("value_unit"),
+        sorted_list(F.map_keys(status_labels)).alias("status_codes"),
+    )
+
+
+@cache
+def _dimension_facts() -> dict[str, Column]:
+    ids = F.col("dimensions.dim_id")
+    return {
+        "dimension_count": F.size("dimensions"),
+        "signature": sorted_list(ids),
+        "has_temporal": F.arrays_overlap(ids, F.lit(list(TEMPORAL_DATASET_IDS))),
+        "has_geographic": F.arrays_overlap(ids, F.lit(list(GEOGRAPHIC_DATASET_IDS))),
+        "time_periods": _coverage(KIND_BY_ID["temporal"]),
+        "geo_coverage": _coverage(KIND_BY_ID["geographic"]),
+    }
+
+
 def _group_id() -> Column:
     return F.concat(F.lit("group_"), F.md5("signature"))
 

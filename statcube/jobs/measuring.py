@@ -25,7 +25,7 @@ def measure_load(
     sound = inspect(downloads).where(F.col("verdict") == SOUND)
     sound = Lookup.of(sound.select("download_id", "dataset_id", "capacity"))
     capacities = sound.narrowed(lambda table: table.drop("dataset_id"))
-    documents = parse_documents(capacities.join(downloads, "download_id"))
+    documents = parse_documents(sound.join(downloads, "download_id", "semi"))
     all_cells = inline_cells(documents, "download_id", "capacity")
     if cells is not None:
         all_cells = all_cells.unionByName(capacities.join(cells.distinct(), "download_id"))

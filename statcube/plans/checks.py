@@ -11,7 +11,7 @@ from statcube.functions.text import split_list, trimmed
 from statcube.functions.times import instant, parse_year
 from statcube.operators.relations import column_names, union_relations
 from statcube.quality import groups, rows, sequences
-from statcube.quality.comparison import Comparison
+from statcube.quality.comparison import Comparison, column_set
 from statcube.quality.expectations import (
     ACCEPTED_CODES,
     LIST_CHECKS,
@@ -101,9 +101,7 @@ def check_columns_equal(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_column_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that a raw table lacks or should not have."""
     columns = listing.raw_table_columns(DataFolder(spark, data_dir).listing)
-    tables = listing.tables_with_columns(columns)
-    failing = rows.column_set(tables, "names", listing.expected_columns())
-    return failing.select("table_name", "column_name", "problem")
+    return column_set(columns, listing.expected_columns(columns))
 
 
 def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:

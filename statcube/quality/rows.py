@@ -104,25 +104,3 @@ def relationships(table: DataFrame, parent: DataFrame, references: Mapping[str,
     keys = list(references)
     known = parent.select(*references.values()).toDF(*keys).distinct()
     return lookup_join(table.dropna(subset=keys), known, keys, "anti").select(table.columns)
-
-
-def column_set(tables: DataFrame, actual: ColumnOrName, expected: ColumnOrName) -> DataFrame:
-    """For rows that describe tables, each `column_name` that is missing or unexpected.
-
-    `actual` and `expected` are arrays of column names.
-    """
-
-    def findings(names: Column, problem: str) -> Column:
-        return F.transform(
-            names, lambda name: F.struct(name.alias("column_name"), F.lit(problem).alias("problem"))
-        )
-
-    missing = findings(F.array_except(expected, actual), "missing")
-    unexpected = findings(F.array_except(actual, expected), "unexpected")
-    return tables.select("*", F.inline(F.concat(missing, unexpected)))
-
-
-def columns_match_set(table: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """`column_set` for the columns of one DataFrame."""
-    arrays = (F.lit(list(names)).cast("array<string>") for names in (table.columns, expected))
-    return column_set(table.sparkSession.range(1), *arrays).drop("id")

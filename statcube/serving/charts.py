@@ -17,6 +17,7 @@ from statcube.operators.joins import lookup_join
 from statcube.session import materialize
 from statcube.star.conventions import table_name
 from statcube.star.marts import listed_tables
+from statcube.warehouse import Warehouse
 
 _POINT = ("time_code", "geo_code")
 
@@ -63,21 +64,28 @@ def dataset_charts(
     raw: DataFrame, dataset_id: str | None = None, period: str | None = None
 ) -> DataFrame:
     """The bars of one dataset or of all, for a given period or else each dataset's newest."""
+    totals = area_totals(raw, "source_dataset_id")
     if dataset_id is not None:
-        raw = raw.where(F.col("source_dataset_id") == dataset_id)
+        totals = totals.where(F.col("source_dataset_id") == dataset_id)
     if period is not None:
-        raw = raw.where(F.col("time_key") == period)
-    totals = keep_newest(area_totals(raw, "source_dataset_id"), ["time_code"])
+        totals = totals.where(F.col("time_code") == period)
     # Rounding keeps the order of equal means independent of the order of summation.
     height = F.round("mean_value", 6)
     bar_order = Window.partitionBy("source_dataset_id").orderBy(height, "geo_code")
     return (
-        totals.where(is_bar())
+        keep_newest(totals, ["time_code"])
+        .where(is_bar())
         .select("source_dataset_id", "geo_code", "time_code", mean_value(), "value_count")
         .withColumn("bar_no", F.row_number().over(bar_order))
     )
 
 
+def model_chart(warehouse: Warehouse, name: str, period: str | None = None) -> DataFrame:
+    """The bars of the fact or mart called `name`, for a given period or else its newest."""
+    as_one_dataset = warehouse.relation(name).withColumn("source_dataset_id", F.lit(name))
+    return dataset_charts(as_one_dataset, period=period).drop("source_dataset_id")
+
+
 def topic_charts(listings: DataFrame, raw: DataFrame) -> DataFrame:
     """The bars of every topic's mart for every period; `is_default` marks the newest period."""
     per_table = area_totals(raw.where(F.isnotnull("value")), "source_dataset_id")

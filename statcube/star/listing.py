@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import ColumnOrName
+from statcube.functions.text import list_in_order, or_empty
 from statcube.operators.joins import lookup_join
 from statcube.star.conventions import NON_DIMENSION_STEMS, table_name
 
 RAW_SCHEMA = "public"
+_TABLE = ("table_schema", "table_name")
 # The dimensions that raw tables may have, and the other columns that each of them must have.
 STANDARD_STEMS = ("freq", "unit", "sex", "age", "cause", "care_type", "geo", "time")
 STANDARD_COLUMNS = (
@@ -49,12 +51,6 @@ def tables_like(
     return matching if exclude is None else matching.where(~name.ilike(exclude))
 
 
-def tables_with_columns(listing: DataFrame) -> DataFrame:
-    """One row per table, with its column `names` in order."""
-    columns = F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name")))
-    return listing.groupBy("table_schema", "table_name").agg(columns["column_name"].alias("names"))
-
-
 def with_processed_flag(rows: DataFrame, listing: DataFrame, dataset_id: ColumnOrName) -> DataFrame:
     """Add `processed`: whether the row's dataset has a raw table."""
     tables = raw_table_columns(listing).select(F.col("table_name").alias("_table")).distinct()
@@ -65,49 +61,46 @@ def with_processed_flag(rows: DataFrame, listing: DataFrame, dataset_id: ColumnO
 
 def column_patterns(listing: DataFrame) -> DataFrame:
     """Per table, the dimensions and standard columns that its column names show."""
-    names = F.col("names")
-    dimensions = F.filter(_keyed_stems(), lambda stem: _has_column(stem, "_label"))
-    statuses = F.filter(names, lambda name: name.contains("status"))
-    return tables_with_columns(listing).select(
-        "table_schema",
-        "table_name",
-        F.array_join(dimensions, ",").alias("dimensions"),
-        F.array_join(statuses, ",").alias("status_columns"),
-        (F.size(statuses) > 0).alias("has_status"),
-        F.array_contains(names, "value").alias("has_value"),
-        F.array_contains(names, "linear_index").alias("has_linear_index"),
-        F.array_contains(names, "source_dataset_id").alias("has_source_dataset"),
-        F.size(names).cast("bigint").alias("column_count"),
+    name = F.col("column_name")
+    is_status = name.contains("status")
+    tables = listing.groupBy(*_TABLE).agg(
+        list_in_order(F.when(is_status, name), "ordinal_position").alias("status_columns"),
+        F.bool_or(is_status).alias("has_status"),
+        F.bool_or(name == "value").alias("has_value"),
+        F.bool_or(name == "linear_index").alias("has_linear_index"),
+        F.bool_or(name == "source_dataset_id").alias("has_source_dataset"),
+        F.count("*").alias("column_count"),
+    )
+    dimensions = (
+        _keyed_stems(listing)
+        .where("has_label")
+        .groupBy(*_TABLE)
+        .agg(list_in_order("stem", "key_position", "key_column").alias("dimensions"))
+    )
+    return tables.join(dimensions, list(_TABLE), "left").select(
+        *_TABLE, or_empty("dimensions").alias("dimensions"), *tables.drop(*_TABLE).columns
     )
 
 
 def discover_dimensions(listing: DataFrame) -> DataFrame:
     """The conformed dimensions that the raw tables imply, and how many tables share each."""
-    stem = F.col("stem")
-    label = F.coalesce(
-        *(F.when(_has_column(stem, end), F.concat(stem, F.lit(end))) for end in ("_label", "_name"))
-    )
+    suffix = F.when(F.min_by("has_label", "table_name"), "_label").otherwise("_name")
     return (
-        tables_with_columns(raw_table_columns(listing))
-        .withColumn("stem", F.explode(_keyed_stems()))
-        .withColumn("label_column", label)
-        .where(F.isnotnull("label_column") & ~stem.isin(*NON_DIMENSION_STEMS))
-        .groupBy("stem")
-        .agg(
-            F.concat(stem, F.lit("_key")).alias("key_column"),
-            F.min_by("label_column", "table_name").alias("label_column"),
-            F.count("*").alias("tables_count"),
-        )
+        _keyed_stems(raw_table_columns(listing))
+        .where(F.col("has_label") | F.col("has_name"))
+        .where(~F.col("stem").isin(*NON_DIMENSION_STEMS))
+        .groupBy("stem", "key_column")
+        .agg(F.concat("stem", suffix).alias("label_column"), F.count("*").alias("tables_count"))
     )
 
 
-def expected_columns() -> Column:
-    """For a row of `tables_with_columns`, the names that a standard raw table would have."""
-    keyed = F.filter(F.lit(list(STANDARD_STEMS)), lambda stem: _has_column(stem, "_key"))
-    pairs = F.transform(
-        keyed, lambda stem: F.array(F.concat(stem, F.lit("_key")), F.concat(stem, F.lit("_label")))
-    )
-    return F.concat(F.lit(list(STANDARD_COLUMNS)), F.flatten(pairs))
+def expected_columns(listing: DataFrame) -> DataFrame:
+    """The `column_name`s that each `table_name` would have as a standard raw table."""
+    keyed = _keyed_stems(listing).where(F.col("stem").isin(*STANDARD_STEMS))
+    pairs = F.array("key_column", F.concat("stem", F.lit("_label")))
+    tables = listing.select("table_name").distinct()
+    common = tables.withColumn("column_name", F.explode(F.lit(list(STANDARD_COLUMNS))))
+    return common.union(keyed.select("table_name", F.explode(pairs)))
 
 
 def row_counts(raw: DataFrame) -> DataFrame:
@@ -142,13 +135,22 @@ def stack_listed_tables(listing: DataFrame, raw: DataFrame, columns: Sequence[st
     )
 
 
-def _keyed_stems() -> Column:
-    keys = F.filter("names", lambda name: name.endswith("_key"))
-    return F.transform(keys, lambda name: F.regexp_replace(name, r"_key\z", ""))
-
-
-def _has_column(stem: Column, suffix: str) -> Column:
-    return F.array_contains("names", F.concat(stem, F.lit(suffix)))
+def _keyed_stems(listing: DataFrame) -> DataFrame:
+    """One row per table and `<stem>_key` column, saying which of its sibling columns exist."""
+    name = F.col("column_name")
+    stem = F.regexp_replace(name, r"_(key|label|name)\z", "")
+    return (
+        listing.withColumn("stem", stem)
+        .where(F.col("stem") != name)
+        .groupBy(*_TABLE, "stem")
+        .agg(
+            F.concat("stem", F.lit("_key")).alias("key_column"),
+            F.min(F.when(name.endswith("_key"), F.col("ordinal_position"))).alias("key_position"),
+            F.bool_or(name.endswith("_label")).alias("has_label"),
+            F.bool_or(name.endswith("_name")).alias("has_name"),
+        )
+        .where(F.isnotnull("key_position"))
+    )
 
 
 def _description(name: Column) -> Column:

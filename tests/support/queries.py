@@ -1,41 +1,20 @@
-"""The ready-made queries by name, and the rows that each should return."""
+"""The rows that each ready-made query should return."""
 
 from __future__ import annotations
 
-import inspect
 from collections.abc import Iterable
 
-from statcube.plans import (
-    catalog,
-    checks,
-    cubes,
-    models,
-    profiles,
-    serving,
-    shaping,
-    sql,
-    streams,
-    updates,
-)
-from tests.support.brute_force import catalog as slow_catalog
-from tests.support.brute_force import cubes as slow_cubes
-from tests.support.brute_force import updates as slow_updates
+from statcube.plans import sql
+from statcube.plans.registry import QUERIES
+from tests.support.brute_force import catalog, cubes, updates
 from tests.support.tables import run_sql
 
-
-def _public_functions(*modules) -> dict:
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-QUERIES = _public_functions(
-    catalog, checks, cubes, models, profiles, serving, shaping, streams, updates
-)
-BRUTE_FORCE = _public_functions(slow_catalog, slow_cubes, slow_updates)
+BRUTE_FORCE = {
+    name: getattr(module, name)
+    for module in (catalog, cubes, updates)
+    for name in QUERIES
+    if hasattr(module, name)
+}
 
 
 def expected_rows(name: str, data_dir: str) -> Iterable[tuple]:

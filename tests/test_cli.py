@@ -7,7 +7,9 @@ import inspect
 import pytest
 
 from statcube import cli
+from tests.support.compare import assert_same_rows
 from tests.support.documents import announcing, catalog_of, cube
+from tests.support.queries import expected_rows
 from tests.support.tables import write_files
 
 
@@ -40,6 +42,7 @@ def test_from_landed_files_to_a_chart(spark, tmp_path, capsys):
     assert "43.5" in run("preview --warehouse ./store --name mart_hlth_a")
     assert "42.25" in run("chart --raw ./store --dataset-id HLTH_A")
     assert "42.25" not in run("chart --raw ./store --period 2020")
+    assert "42.25" in run("chart-model --warehouse ./store --name mart_hlth_a")
     found = run(
         "search-datasets --details ./store/tracked_datasets_csv --listing ./store"
         " --page 2 --page-size 1"
@@ -51,3 +54,9 @@ def test_from_landed_files_to_a_chart(spark, tmp_path, capsys):
         run("preview --warehouse ./store --name hlth_b")
     run("stream-cubes --warehouse ./store --downloads ./cubes")
     assert "Name of AA" in run("preview --warehouse ./store --name hlth_b")
+
+
+def test_a_query_result_can_be_saved(spark, odd_dir, tmp_path):
+    target = str(tmp_path / "result")
+    cli.main(["--save", target, "query", "--query", "check_recency", "--data-dir", odd_dir])
+    assert_same_rows(spark.read.parquet(target), expected_rows("check_recency", odd_dir))

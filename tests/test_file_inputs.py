@@ -9,8 +9,9 @@ from pathlib import Path
 
 import pytest
 
+from statcube.plans.registry import QUERIES
 from tests.support.compare import assert_same_rows
-from tests.support.queries import QUERIES, expected_rows
+from tests.support.queries import expected_rows
 from tests.support.tables import table_rows, write_files, write_table
 
 

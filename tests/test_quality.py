@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statcube.quality import groups, rows, sequences
-from statcube.quality.comparison import Comparison
+from statcube.quality.comparison import Comparison, columns_match_set
 from statcube.quality.suite import Check, ColumnTest, run_checks, run_column_tests
 from tests.support.compare import assert_same_rows
 
@@ -42,9 +42,9 @@ def test_range_bounds_may_be_columns(spark):
 
 def test_columns_of_a_table_against_an_expected_set(spark):
     table = spark.createDataFrame([], "a int, b int")
-    failing = rows.columns_match_set(table, ["b", "c"])
+    failing = columns_match_set(table, ["b", "c"])
     assert_same_rows(failing, [("c", "missing"), ("a", "unexpected")])
-    assert rows.columns_match_set(table, ["b", "a"]).isEmpty()
+    assert columns_match_set(table, ["b", "a"]).isEmpty()
 
 
 def test_recency_can_ignore_the_time_of_day(spark):

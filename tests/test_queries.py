@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from statcube.plans import models, profiles, serving, sql, streams
+from statcube.plans.registry import QUERIES
 from tests.support.brute_force import cubes as slow_cubes
 from tests.support.compare import assert_same_rows
-from tests.support.queries import BRUTE_FORCE, QUERIES
+from tests.support.queries import BRUTE_FORCE
 from tests.support.tables import run_sql
 
 
@@ -22,7 +23,7 @@ def test_query_agrees_with_its_sql(spark, data_dir, name):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", sorted(BRUTE_FORCE.keys() & QUERIES.keys()))
+@pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
 def test_query_agrees_with_brute_force(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, data_dir), BRUTE_FORCE[name](data_dir))
 

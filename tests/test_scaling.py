@@ -8,10 +8,11 @@ import pytest
 
 from statcube.cubes import decode
 from statcube.cubes.documents import inspect, newest_sound
+from statcube.plans.registry import QUERIES
 from statcube.plans.serving import latest_period_chart
 from tests.support.compare import assert_same_rows
 from tests.support.documents import cube
-from tests.support.queries import QUERIES, expected_rows
+from tests.support.queries import expected_rows
 from tests.support.tables import download
 
 
