@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statcube.functions.numbers import is_integer_text, parse_integer, parse_number
 from statcube.functions.text import trimmed
-from statcube.functions.variants import members_at, no_members, text_at
+from statcube.functions.variants import no_members, text_at
 
 BAD_KEY, OUT_OF_RANGE = "bad_key", "out_of_range"
 CELL_COLUMNS = ("cell_key", "cell_value", "status_code")
@@ -21,7 +21,7 @@ MISSING_VALUE_FLAGS = (":", "z", "c", "u", "n/a", "na", "-")
 
 def inline_cells(documents: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per entry of each parsed document's `value`, with the columns in `keep`."""
-    statuses = F.coalesce(members_at("doc.status"), no_members())
+    statuses = F.coalesce(F.from_json("doc.status", "map<string,variant>"), no_members())
     # Zipping matches keys by hash, whereas looking each key up would scan the map every time.
     zipped = F.map_zip_with(
         "doc.value",

@@ -26,7 +26,8 @@ _HEADER = """
     dimension variant, extension variant
 """
 HEADER_SCHEMA = f"struct<{_HEADER}>"
-DOCUMENT_SCHEMA = f"struct<{_HEADER}, source variant, value map<string,variant>, status variant>"
+# A variant holds at most 128 MiB, so neither `value` nor `status` is read as a single one.
+DOCUMENT_SCHEMA = f"struct<{_HEADER}, source variant, value map<string,variant>, status string>"
 # Requires `value` to be an object, but keeps none of its entries.
 _SKIMMED_SCHEMA = f"struct<{_HEADER}, value struct<>>"
 

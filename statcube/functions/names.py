@@ -52,8 +52,10 @@ def column_stem(dimension_id: ColumnOrName) -> Column:
     """The stem of the columns that hold a cube's dimension.
 
     A plain lower-case id is its own stem. Any other id gets a digest appended to its slug, because
-    Spark ignores case in column names and `geo` must not collide with `GEO`.
+    Spark ignores case in column names and `geo` must not collide with `GEO`. So does `status`,
+    as every raw table has a `status_label` already.
     """
     plain = slug(dimension_id)
+    is_plain = F.equal_null(plain, dimension_id) & ~plain.isin("", "status")
     marked = F.concat(plain, F.lit("_"), F.substring(F.md5(dimension_id), 1, 8))
-    return F.when(F.equal_null(plain, dimension_id) & (plain != ""), plain).otherwise(marked)
+    return F.when(is_plain, plain).otherwise(marked)

@@ -52,6 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = edges.toDF("node", "component")
     for merge in reversed(merges):
+        # A later pass has fewer nodes than this one, so its labels are small if this merge is.
         labels = _relabel(merge.table, "component", Lookup(labels, merge.is_small))
     return labels
 

@@ -38,8 +38,8 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in each dataset that their stored dimension lacks."""
     data = DataFolder(spark, data_dir)
-    raw = data.raw
-    codes = dimension_codes(raw, stems_of(raw.columns), "source_dataset_id", labelled=False)
+    stems = stems_of(data.raw.columns)
+    codes = dimension_codes(data.raw, stems, "source_dataset_id", labelled=False)
     counted = codes.groupBy(codes.columns).agg(F.count("*").alias("failing_rows"))
     return rows.relationships(counted, data.dimensions, {"stem": "stem", "code": "code"})
 
@@ -68,8 +68,8 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentages outside 0 to 100, and the head counts that are not above 0."""
-    data = DataFolder(spark, data_dir)
-    raw, unit = data.raw.select(*_ROW, "unit_key", "value"), F.col("unit_key")
+    raw = DataFolder(spark, data_dir).raw.select(*_ROW, "unit_key", "value")
+    unit = F.col("unit_key")
     percentages = rows.accepted_range(raw.where(unit == "PCT"), "value", 0, 100)
     head_counts = rows.accepted_range(raw.where(unit == "CNT"), "value", 0, inclusive=False)
     return percentages.union(head_counts)
@@ -129,9 +129,7 @@ def check_equality(spark: SparkSession, data_dir: str, precision: int = 4) -> Da
 def check_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the topic file and the tracked list do not hold equally often."""
     data = DataFolder(spark, data_dir)
-    in_topics = data.topic_lines.select(
-        F.explode(split_list("dataset_ids")).alias("id")
-    )
+    in_topics = data.topic_lines.select(F.explode(split_list("dataset_ids")).alias("id"))
     tracked = data.details.select(trimmed("dataset_id").alias("id"))
     unequal = Comparison.of(in_topics, tracked.where(F.col("id") != "")).equal_cardinality("id")
     return unequal.toDF("dataset_id", "topic_count", "detail_count")

@@ -95,12 +95,12 @@ def accepted_values(
     )
 
 
-def relationships(table: DataFrame, parent: DataFrame, references: Mapping[str, str]) -> DataFrame:
+def relationships(table: DataFrame, parent: DataFrame, parent_keys: Mapping[str, str]) -> DataFrame:
     """The rows whose key is not null and has no row in `parent`.
 
-    `references` maps each key column to the parent's. Filter either table first to check only a
+    `parent_keys` maps each key column to the parent's. Filter either table first to check only a
     part of it. Null and repeated parent keys neither hide nor multiply failures.
     """
-    keys = list(references)
-    known = parent.select(*references.values()).toDF(*keys).distinct()
+    keys = list(parent_keys)
+    known = parent.select(*parent_keys.values()).toDF(*keys).distinct()
     return lookup_join(table.dropna(subset=keys), known, keys, "anti").select(table.columns)

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from statcube.functions.numbers import finite
 from statcube.operators.relations import stack
-from statcube.star.conventions import LOAD, stems_of, stems_of_group, stems_present, table_name
+from statcube.star.conventions import (
+    LOAD,
+    label_column,
+    stems_of,
+    stems_of_group,
+    stems_present,
+    table_name,
+)
 from statcube.star.listing import RAW_SCHEMA
 from statcube.warehouse.table_set import TableSet
 
@@ -56,7 +63,7 @@ class RawTables(TableSet):
         The table has a `<stem>_key` and a `<stem>_label` column per dimension and must stay where
         it is; its path serves as the batch name.
         """
-        if "/" not in path:
+        if not _is_path(path):
             raise ValueError(f"give the full path of the table to adopt, not {path!r}")
         raw = self.spark.read.parquet(path)
         entries = raw.groupBy("source_dataset_id").agg(
@@ -79,13 +86,9 @@ class RawTables(TableSet):
         """The rows of the given index entries, or of all, with key and label columns per stem."""
         wanted = self._wanted(entries, "stems")
         batches = wanted.measures["batches"]
-        written = self._load([batch for batch in batches if "/" not in batch])
+        written = self._load([batch for batch in batches if not _is_path(batch)])
         widened = _widen(written, _stems_in(wanted.table))
-        adopted = [
-            self.spark.read.parquet(batch).withColumn("batch", F.lit(batch))
-            for batch in batches
-            if "/" in batch
-        ]
+        adopted = [self._load_adopted(batch) for batch in batches if _is_path(batch)]
         return self._select(wanted, stack([widened, *adopted]).select(widened.columns))
 
     def column_listing(self) -> DataFrame:
@@ -119,6 +122,16 @@ class RawTables(TableSet):
         """Leave out the cells that a load dropped; they lie in its batch without an index."""
         return super()._load(batches).where(F.isnotnull("linear_index"))
 
+    def _load_adopted(self, path: str) -> DataFrame:
+        raw = self.spark.read.parquet(path)
+        stems = stems_of(raw.columns)
+        labels = {label_column(raw.columns, stem): f"{stem}_label" for stem in stems}
+        return raw.withColumnsRenamed(labels).withColumn("batch", F.lit(path))
+
+
+def _is_path(batch: str) -> bool:
+    return "/" in batch
+
 
 def _stems_in(entries: DataFrame) -> list[str]:
     """The distinct stems of the entries, in order: one per pair of columns of the stacked rows."""

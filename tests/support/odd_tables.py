@@ -46,7 +46,7 @@ def _cube_files() -> list[tuple]:
         ("HLTH_B", DECEMBER, cube({"1": 6, "3": 7}, {"sex": ["F", "M"], "geo": ["AA", "BB"]})),
         ("HLTH_GAPS", DECEMBER, cube(
             {str(n): n for n in (0, 1, 2, 7, 2**34 + 1, 2**41 - 1, 2**41)},
-            id=["measure", "geo", "GEO", "undescribed", "unit", "a.b `c`"],
+            id=["measure", "geo", "GEO", "status", "unit", "a.b `c`"],
             size=[1, 2**40, 2, 1, 1, 1],
             dimension=gappy,
             status=["p"],
