@@ -24,16 +24,24 @@ DEFAULT_SETTINGS = {
     # A processing run or a micro-batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# For small data on one machine: finer input splits, smaller memory pages and less JVM overhead.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the library's defaults; `spark-submit` names the master if omitted."""
-    builder = SparkSession.builder.appName("statcube")
+    builder = SparkSession.builder.appName("statcube").config(map=DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,7 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="statcube-")
     if not context.getCheckpointDir():
@@ -89,3 +97,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

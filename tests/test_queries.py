@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,17 +16,33 @@ from tests.support.queries import BRUTE_FORCE
 from tests.support.tables import run_sql
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The columns and rows of the selected queries, run a few at a time to keep the cores busy."""
+
+    def run(name: str) -> tuple[list[str], list]:
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sql.names())
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    columns, expected = run_sql(data_dir, sql.statement(name))
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+def test_query_agrees_with_its_sql(results, data_dir, name):
+    columns, rows = results[name].result()
+    expected_columns, expected_rows = run_sql(data_dir, sql.statement(name))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
-def test_query_agrees_with_brute_force(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), BRUTE_FORCE[name](data_dir))
+def test_query_agrees_with_brute_force(results, data_dir, name):
+    _, rows = results[name].result()
+    assert_same_rows(rows, BRUTE_FORCE[name](data_dir))
 
 
 def test_schema_groups_partition_the_datasets_by_signature(spark, data_dir):
