@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statcube.operators.joins import Lookup
-from statcube.session import materialize_and_measure
+from statcube.session import materialize, materialize_and_measure, prepare_python_workers
+
+EDGES_PER_TASK_SETTING = "spark.statcube.edgesPerTask"
+DEFAULT_EDGES_PER_TASK = 500_000
 
 
 def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -39,24 +46,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has the columns `a` and `b`. Every pass merges each node into its neighbour of lowest
     priority and contracts the edges accordingly. Priorities are hashes that change with the pass,
     which shrinks any graph by a constant factor in expectation (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    "In-database connected component analysis", 2020). Once no more than
+    `spark.statcube.edgesPerTask` edges are left, a task does the remaining passes in memory.
     """
+    spark = edges.sparkSession
+    per_task = int(spark.conf.get(EDGES_PER_TASK_SETTING, str(DEFAULT_EDGES_PER_TASK)))
     merges: list[Lookup] = []
     while True:
         ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges, remaining = materialize_and_measure(ordered.where("a != b").distinct(), F.count("*"))
-        if not remaining:
+        if remaining <= per_task:
             break
         merges.append(Lookup.of(_lowest_neighbours(edges, seed=len(merges))))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
     labels = edges.toDF("node", "component")
+    if remaining:
+        prepare_python_workers(spark)
+        labels = materialize(edges.repartition(1).mapInArrow(_label_remainder, labels.schema))
     for merge in reversed(merges):
         # A later pass has fewer nodes than this one, so its labels are small if this merge is.
         labels = _relabel(merge.table, "component", Lookup(labels, merge.is_small))
     return labels
 
 
+def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the nodes at positions `a` and `b`; a label is its component's first position."""
+    labels = labels.copy()
+    while (apart := labels[a] != labels[b]).any():
+        a, b = labels[a[apart]], labels[b[apart]]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(shortened := labels[labels], labels):
+            labels = shortened
+    return labels
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = pa.Table.from_batches(batches)
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    nodes = ends.dictionary
+    labels = merge_labels(np.arange(len(nodes)), *ends.indices.to_numpy().reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "component": nodes.take(labels)})
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Each `node` with the `component` it merges into: the lowest of it and its neighbours."""
     ranked = [

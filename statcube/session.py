@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -79,6 +82,27 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, observation.get["measure"]
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as Parquet: smaller on disk, and readers take only their columns."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def prepare_python_workers(spark: SparkSession) -> None:
+    """Let functions defined from now on import this package, and keep their input batches small.
+
+    The workers of a local session find the package where this process found it. A cluster needs it
+    installed or passed with `--py-files`. A batch size that the session already sets is respected.
+    """
+    home, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if home not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, home])
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "4m")
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a source whose rows are costly to process.
 
