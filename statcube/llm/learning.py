@@ -137,7 +137,7 @@ class SparseRows:
 
     def transposed_times(self, factors: np.ndarray, width: int) -> np.ndarray:
         """The transposed matrix times a vector with a factor per row."""
-        products = np.repeat(factors, np.diff(self.bounds))
+        products = np.repeat(factors.astype(float), np.diff(self.bounds))
         products *= self.values
         return np.bincount(self.columns, products, width)
 
