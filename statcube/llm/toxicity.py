@@ -2,12 +2,17 @@
 
 A sentence offends with the probability sigmoid(bias + the weights of its distinct terms). A
 document is toxic if any sentence offends, or for a reason that the model cannot see (a leaky
-noisy-or). Weights are positive and pay an L1 penalty, so few terms keep one.
+noisy-or).
+
+One offending term explains a whole document, so the likelihood alone would not care about the
+others in it. Each term's weight therefore has a prior, set by how clearly the term goes with toxic
+labels.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +26,10 @@ DEFAULT_BOUND = SampleBound(documents=8_000, characters=24_000_000)
 
 # A sentence ends at a stop that white space follows, and at every break.
 _STOPS, _BREAKS = ".!?…", "\n。！？"
-# The prior for the bias keeps even a very long clean text from adding up to a toxic score.
-_BIAS_PRIOR, _BIAS_PRECISION = -14.0, 1.0
-_L1_PENALTY = 0.2
+# So low that even a very long clean text does not add up to a toxic score.
+BIAS = -14.0
+# The log-likelihood ratio from which on a term that is commoner in toxic documents gets a weight.
+_LEAST_EVIDENCE = 5.0
 
 _SENTENCE_TERMS = pa.list_(pa.list_(pa.int64()))
 _SENTENCE = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
@@ -38,13 +44,12 @@ class ToxicityModel:
 
     terms: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
     def margins(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The logit of each sentence, whose terms lie between two `bounds`."""
         sentences, columns = _occurrences(self.terms, terms, bounds)
-        return self.bias + np.bincount(sentences, self.weights[columns], len(bounds) - 1)
+        return BIAS + np.bincount(sentences, self.weights[columns], len(bounds) - 1)
 
 
 class _Sentences:
@@ -73,39 +78,33 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on a sample, within `bound`, of `labels` (`doc_id`, `label` 1 for toxic).
 
-    No sentence is labelled: the likelihood of the documents' labels under the noisy-or is
-    maximized. Without a toxic example no term gets a weight, and every score is near 0.
+    No sentence is labelled: the posterior of the weights under the noisy-or is maximized. Copies of
+    a document count once. Without a toxic example no term gets a weight, and every score is near 0.
     """
     drawn = learning.draw_labels(docs, labels, bound.documents)
     doc_ids, features = learning.sample_features(
         docs, drawn.doc_ids, _sentence_terms, _SENTENCE_TERMS, bound.characters
     )
     toxic = drawn.of(doc_ids) == 1
-    text_bounds = offsets(features.value_lengths().to_numpy())
-    term_bounds = offsets(features.flatten().value_lengths().to_numpy())
-    terms = features.flatten().flatten().to_numpy()
-    suspects, evidence = _suspect_terms(terms, term_bounds[text_bounds], toxic)
+    originals = _without_copies(features, toxic)
+    toxic, (terms, term_bounds, text_bounds) = toxic[originals], _flat(features.take(originals))
+    suspects, expected = _suspect_terms(terms, term_bounds[text_bounds], toxic)
     sentences, columns = _occurrences(suspects, terms, term_bounds)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        # Weights are squares: that keeps them positive and makes their L1 penalty smooth.
-        roots, (bias, leak) = point[:-2], point[-2:]
-        margins = bias + np.bincount(sentences, (roots**2)[columns], text_bounds[-1])
+        # Weights are squares, as no term makes a sentence less offensive.
+        roots, leak = point[:-1], point[-1]
+        margins = BIAS + np.bincount(sentences, (roots**2)[columns], text_bounds[-1])
         hazards = softplus(leak) + learning.run_sums(softplus(margins), text_bounds) + 1e-12
-        chances = -np.expm1(-hazards)
-        misfit = np.where(toxic, -np.log(chances), hazards).sum()
+        chances, surprises = -np.expm1(-hazards), roots**2 - expected
+        misfit = np.where(toxic, -np.log(chances), hazards).sum() + surprises @ surprises / 2
         by_hazard = np.where(toxic, 1 - 1 / chances, 1.0)
         by_margin = np.repeat(by_hazard, np.diff(text_bounds)) * sigmoid(margins)
-        by_root = 2 * roots * (np.bincount(columns, by_margin[sentences], len(roots)) + _L1_PENALTY)
-        by_bias = by_margin.sum() + _BIAS_PRECISION * (bias - _BIAS_PRIOR)
-        penalty = _L1_PENALTY * (roots @ roots) + _BIAS_PRECISION / 2 * (bias - _BIAS_PRIOR) ** 2
-        return misfit + penalty, np.append(by_root, [by_bias, by_hazard.sum() * sigmoid(leak)])
+        by_root = 2 * roots * (np.bincount(columns, by_margin[sentences], len(roots)) + surprises)
+        return misfit, np.append(by_root, by_hazard.sum() * sigmoid(leak))
 
-    start = np.append(np.sqrt(evidence), [_BIAS_PRIOR / 2, -4.0])
-    point = learning.minimize(loss, start, steps=300, tolerance=1e-7)
-    weights, (bias, leak) = point[:-2] ** 2, point[-2:]
-    used = weights > 0.01
-    return ToxicityModel(suspects[used], weights[used], bias, softplus(leak))
+    point = learning.minimize(loss, np.append(np.sqrt(expected), -4.0), steps=300, tolerance=1e-7)
+    return ToxicityModel(suspects, point[:-1] ** 2, softplus(point[-1]))
 
 
 def score_toxicity(
@@ -139,17 +138,41 @@ def _sentence_terms(texts: list[str]) -> pa.Array:
     return pa.ListArray.from_arrays(sentences.text_bounds, terms)
 
 
+def _flat(features: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All terms, the bounds of sentences among them, and the bounds of texts among sentences."""
+    sentences = features.flatten()
+    bounds = (offsets(lists.value_lengths().to_numpy()) for lists in (sentences, features))
+    return sentences.flatten().to_numpy(), *bounds
+
+
+def _without_copies(features: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """One position for all texts that share their label and two smallest hashes of triples."""
+    terms, term_bounds, text_bounds = _flat(features)
+    kept = {}
+    for position, (start, end) in enumerate(pairwise(term_bounds[text_bounds])):
+        own = terms[start:end]
+        triples = own + 3 * np.roll(own, 1) + 5 * np.roll(own, 2)
+        kept.setdefault((toxic[position], *np.sort(triples)[:2]), position)
+    return np.array(list(kept.values()), np.int64)
+
+
 def _suspect_terms(
     terms: np.ndarray, bounds: np.ndarray, toxic: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that recur in toxic documents and are commoner there, with the log ratio."""
+    """The terms that are clearly commoner in toxic documents, and the weight expected for each.
+
+    A term whose evidence no chance among so many terms explains should by itself bring a sentence
+    to even odds; one with less evidence falls short of that by as much.
+    """
     vocabulary = np.unique(terms)
     texts, columns = _occurrences(vocabulary, terms, bounds)
-    in_toxic = np.bincount(columns[toxic[texts]], minlength=len(vocabulary))
-    in_clean = np.bincount(columns[~toxic[texts]], minlength=len(vocabulary))
-    ratio = in_toxic / (toxic.sum() + 1) * ((~toxic).sum() + 1) / (in_clean + 0.1)
-    suspect = (in_toxic >= 2) & (ratio >= 2)
-    return vocabulary[suspect], np.log(ratio[suspect])
+    counts = np.bincount(2 * columns + toxic[texts], minlength=2 * len(vocabulary)).reshape(-1, 2)
+    by_chance = np.outer(counts.sum(axis=1), (counts.sum(axis=0) + 1) / (counts.sum() + 2))
+    lifts = counts / by_chance
+    evidence = (counts * np.log(np.where(counts, lifts, 1))).sum(axis=1)
+    suspect = (evidence >= _LEAST_EVIDENCE) & (counts[:, 1] > 1) & (lifts[:, 1] > 2 * lifts[:, 0])
+    shortfall = np.log1p((counts.sum(axis=1) > 1).sum()) - 1 - evidence[suspect]
+    return vocabulary[suspect], -BIAS - np.maximum(shortfall, 0)
 
 
 def _occurrences(
