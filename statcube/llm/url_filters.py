@@ -3,6 +3,9 @@
 A host's share of bad pages has a beta prior centred on that of its registered domain, whose prior
 is centred on that of its public suffix, and that on the share among all labelled pages. How tightly
 a level follows the one above is estimated from the data (empirical Bayes, by moments).
+
+However many pages a host has, it is only one example of its domain's hosts. So its counts are
+discounted on their way up, and are taken out again of the prior that comes back down to it.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcube.operators.joins import Lookup
-from statcube.session import materialize, materialize_and_measure
+from statcube.session import materialize
 
 # Common public suffixes of two labels; every other suffix is a host's last label.
 COMPOUND_SUFFIXES = (
@@ -64,26 +67,30 @@ def fit_reputation(
     Rows with a null outcome or without a host are ignored; repeated rows each count. Pages are
     counted per host before anything is shuffled.
     """
-    counted = (
+    members = (
         outcomes.where(F.col("bad").isNotNull())
-        .groupBy(_site(url_host(F.col("url"))).alias("host"))
+        .groupBy(_site(url_host(F.col("url"))).alias("member"))
         .agg(F.count("*").alias("seen"), F.count_if("bad").alias("bad"))
-        .where(F.col("host") != "")
+        .where(F.col("member") != "")
     )
-    smoothed = (F.coalesce(F.sum("bad"), F.lit(0)) + 1) / (F.coalesce(F.sum("seen"), F.lit(0)) + 2)
-    hosts, overall = materialize_and_measure(counted, smoothed)
-    names = _level_names(F.col("host"), compound_suffixes)
-
-    levels: dict[str, Level] = {}
-    for above, level in zip((None, *LEVELS), LEVELS):
-        members = hosts.groupBy(
-            names[level].alias("member"), names.get(above, F.lit("")).alias("name")
-        ).agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
-        if above:
-            members = levels[above].posteriors.join(members, "name")
-        else:
-            members = members.withColumn("bad_share", F.lit(overall))
-        levels[level] = _shrink(materialize(members))
+    names, upwards = _level_names(F.col("member"), compound_suffixes), []
+    for parent in (names["domain"], names["suffix"], F.lit("")):
+        members = materialize(members.withColumn("name", parent))
+        weight = _prior_pages(members)
+        discount = (weight + 1) / (weight + F.col("seen"))
+        passed = {f"{count}_up": F.col(count) * discount for count in ("seen", "bad")}
+        upwards.append((members := members.withColumns(passed), weight))
+        members = members.groupBy(F.col("name").alias("member")).agg(
+            F.sum("seen_up").alias("seen"), F.sum("bad_up").alias("bad")
+        )
+
+    # All pages together have a uniform prior.
+    above = Lookup.of(_posteriors(members, F.lit(0.5), 2.0), bad_share=F.max("bad_share"))
+    overall, levels = above.measures["bad_share"] or 0.5, {}
+    others = F.expr("(pages * bad_share - bad_up) / (pages - seen_up)")
+    for level, (members, weight) in zip(LEVELS, reversed(upwards)):
+        above = Lookup.of(_posteriors(above.join(members, "name"), others, weight))
+        levels[level] = Level(above, weight)
     return Reputation(levels, overall, compound_suffixes)
 
 
@@ -129,29 +136,39 @@ def judge_urls(
     )
 
 
-def _shrink(members: DataFrame) -> Level:
-    """The posteriors of members that have `bad` of `seen` pages and their parent's `bad_share`.
+def _prior_pages(members: DataFrame) -> float:
+    """How many pages a parent's prior is worth, from how much the members of one parent differ.
 
-    Under a prior worth k pages, a member's squared standardized deviation from its parent has the
-    mean 1 + (seen - 1) / (k + 1). Members count in proportion to 1 - 1 / seen when that is solved
-    for k, so that one huge host does not decide it.
+    A beta prior worth k pages gives two pages of one member the correlation 1 / (k + 1), which an
+    analysis of variance estimates.
     """
-    seen, bad, prior = F.col("seen"), F.col("bad"), F.col("bad_share")
-    deviation = (bad - seen * prior) ** 2 / (seen * prior * (1 - prior))
-    [(dispersion,)] = (
-        members.where(seen > 1)
-        .agg(F.try_divide(F.sum((deviation - 1) / seen), F.sum((seen - 1) / seen)))
-        .collect()
+    families = members.groupBy("name").agg(
+        F.count("*").alias("members"),
+        F.sum("seen").alias("seen"),
+        F.sum("bad").alias("bad"),
+        F.sum(F.pow("bad", 2) / F.col("seen")).alias("explained"),
+        F.sum(F.pow("seen", 2)).alias("squared_sizes"),
     )
-    weight = _USUAL_PRIOR
-    if dispersion is not None:
-        weight = max(1 / max(dispersion, 1 / (_STRONGEST_PRIOR + 1)) - 1, _WEAKEST_PRIOR)
-    posteriors = members.select(
-        F.col("member").alias("name"),
-        ((weight * prior + bad) / (weight + seen)).alias("bad_share"),
-        (weight + seen).alias("pages"),
+    [(between, within, size)] = (
+        families.where("members > 1")
+        .selectExpr(
+            "sum(explained - pow(bad, 2) / seen) / sum(members - 1)",
+            "try_divide(sum(bad - explained), sum(seen - members))",
+            "sum(seen - squared_sizes / seen) / sum(members - 1)",
+        )
+        .collect()
     )
-    return Level(Lookup.of(posteriors), weight)
+    if within is None:
+        return _USUAL_PRIOR
+    if between <= within:
+        return _STRONGEST_PRIOR
+    return min(max(size * within / (between - within), _WEAKEST_PRIOR), _STRONGEST_PRIOR)
+
+
+def _posteriors(members: DataFrame, prior_share: Column, prior_pages: float) -> DataFrame:
+    pages = prior_pages + F.col("seen")
+    share = (prior_pages * prior_share + F.col("bad")) / pages
+    return members.select("member", share, pages).toDF("name", "bad_share", "pages")
 
 
 def _longest_rule(rules: Mapping[str, str]) -> Column:
