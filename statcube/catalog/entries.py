@@ -5,38 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcube.catalog.tree import newest_snapshot
+from statcube.catalog import walk
+from statcube.catalog.tree import annotated_dates, newest_snapshot
+from statcube.functions.columns import evaluated_once
 from statcube.functions.text import non_empty, or_empty
-from statcube.functions.variants import annotation_dates, is_object, list_at, text_at
 from statcube.operators.ordering import deduplicate
-from statcube.operators.parsing import with_json
 
-# Where a file may keep its list of entries, in order of preference.
-_ENTRY_LIST_PATHS = ("$.link.item", "$", "$.dataset")
+
+def with_entries(files: DataFrame) -> DataFrame:
+    """Add each file's top-level objects as the array `nodes`, null if it cannot be read."""
+    entries = walk.flattened(files, walk.top_level, walk.ENTRY)
+    return files.withColumn("nodes", evaluated_once(entries))
 
 
 def top_level_entries(files: DataFrame) -> DataFrame:
     """One row per top-level object of the newest snapshot, numbered per file by `entry_no`."""
-    listed = F.coalesce(*(list_at("root", path) for path in _ENTRY_LIST_PATHS))
-    entries = with_json(newest_snapshot(files), "body", "variant", "root").select(
-        "file_id", F.posexplode(F.filter(listed, is_object)).alias("place", "entry")
-    )
-    annotated = annotation_dates(list_at("entry", "$.extension.annotation"), "UPDATE_DATA")
-    catalog_date = F.coalesce(
-        non_empty(F.get(annotated, 0)),
-        text_at("entry", "$.updated"),
-        text_at("entry", "$.lastUpdate"),
-    )
-    dataset_id = text_at("entry", "$.extension.id")
-    return entries.select(
+    return entry_rows(with_entries(newest_snapshot(files)))
+
+
+def entry_rows(walked: DataFrame) -> DataFrame:
+    """One row for each of the entries that `with_entries` found."""
+    annotated = F.get(annotated_dates("UPDATE_DATA"), 0)
+    entries = walked.select("file_id", F.posexplode("nodes").alias("place", "entry"))
+    return entries.select("file_id", "place", "entry.*").select(
         "file_id",
         (F.col("place") + 1).alias("entry_no"),
-        (text_at("entry", "$.class") == "dataset").alias("is_dataset"),
-        dataset_id.alias("dataset_id"),
-        F.coalesce(text_at("entry", "$.label"), dataset_id, F.lit("")).alias("title"),
-        or_empty(text_at("entry", "$.extension.description")).alias("description"),
-        or_empty(text_at("entry", "$.extension.last_update")).alias("last_updated"),
-        catalog_date.alias("catalog_date"),
+        (F.col("class") == "dataset").alias("is_dataset"),
+        F.col("id").alias("dataset_id"),
+        F.coalesce("label", "id", F.lit("")).alias("title"),
+        or_empty("description").alias("description"),
+        or_empty("last_update").alias("last_updated"),
+        F.coalesce(non_empty(annotated), "updated", "lastUpdate").alias("catalog_date"),
     )
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from statcube.catalog.walk import NODES_TYPE, nodes_of_files
+from statcube.catalog import walk
+from statcube.functions.columns import evaluated_once
 from statcube.operators.joins import lookup_join
 from statcube.operators.ordering import deduplicate
 
@@ -26,49 +28,30 @@ def newest_snapshot(files: DataFrame) -> DataFrame:
     return files.where(F.col("snapshot_at") == files.select(F.max("snapshot_at")).scalar())
 
 
-def with_nodes(files: DataFrame) -> DataFrame:
-    """Add each file's folders and listings as the array `nodes`, null if it cannot be read."""
-    walk = F.arrow_udf(nodes_of_files, from_arrow_type(NODES_TYPE))
-    return files.withColumn("nodes", walk("body"))
-
+def with_listings(files: DataFrame, keyword: str = HEALTH_KEYWORD) -> DataFrame:
+    """Add as `nodes` each file's listings of ids that hold `keyword`; null if it cannot be read."""
+    listings = partial(walk.listings, keyword=keyword)
+    return files.withColumn("nodes", evaluated_once(walk.flattened(files, listings, walk.LISTING)))
 
-def listed_datasets(walked: DataFrame, keyword: str = HEALTH_KEYWORD) -> DataFrame:
-    """Per snapshot, each dataset whose id holds `keyword`, as its first listing describes it.
 
-    A listing without a label inherits the nearest one above it.
-    """
-    dates = [_last_date(kind).alias(name) for name, kind in DATE_ANNOTATIONS.items()]
-    listings = _nodes(walked).where(_is_listing(keyword))
-    described = listings.select("snapshot_at", *CATALOG_ORDER, "dataset_id", "label", *dates)
-    return deduplicate(described, ["snapshot_at", "dataset_id"], CATALOG_ORDER)
+def listed_datasets(walked: DataFrame) -> DataFrame:
+    """Per snapshot, each dataset that `with_listings` found, as its first listing describes it."""
+    dates = [
+        F.try_element_at(annotated_dates(kind), F.lit(-1)).alias(name)
+        for name, kind in DATE_ANNOTATIONS.items()
+    ]
+    listings = (
+        walked.select("snapshot_at", "file_id", F.posexplode("nodes").alias("node_no", "node"))
+        .select("*", "node.*")
+        .select("snapshot_at", *CATALOG_ORDER, "dataset_id", "label", *dates)
+    )
+    return deduplicate(listings, ["snapshot_at", "dataset_id"], CATALOG_ORDER)
 
 
-def folder_counts(walked: DataFrame, keyword: str = HEALTH_KEYWORD) -> DataFrame:
+def folder_counts(files: DataFrame, keyword: str = HEALTH_KEYWORD) -> DataFrame:
     """Every folder with its path and the number of listings directly in it and anywhere below."""
-    depth = F.size("enclosing")
-    labels = F.array_append("enclosing.label", F.col("folder.label"))
-
-    def share(folder: Column, level: Column, path: Column, direct: Column) -> Column:
-        fields = {"folder_no": folder["folder_no"], "depth": level, "path": path, "direct": direct}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    # A folder describes itself, and a listing counts towards each folder that encloses it.
-    itself = share(F.col("folder"), depth, F.array_join(labels, " > ", "?"), F.lit(None))
-    counted_in = F.transform(
-        F.when(_is_listing(keyword), F.col("enclosing")).otherwise(F.array()),
-        lambda folder, level: share(folder, level, F.lit(None), level == depth - 1),
-    )
-    return (
-        _nodes(walked)
-        .select("file_id", F.inline(F.concat(F.array(itself), counted_in)))
-        .where(F.isnotnull("folder_no"))
-        .groupBy("file_id", "folder_no", "depth")
-        .agg(
-            F.max("path").alias("path"),
-            F.count_if("direct").alias("direct_listings"),
-            F.count("direct").alias("total_listings"),
-        )
-    )
+    folders = walk.flattened(files, partial(walk.folders, keyword=keyword), walk.FOLDER)
+    return files.select("file_id", F.inline(folders))
 
 
 def snapshot_changes(files: DataFrame, keyword: str = HEALTH_KEYWORD) -> DataFrame:
@@ -85,7 +68,7 @@ def snapshot_changes(files: DataFrame, keyword: str = HEALTH_KEYWORD) -> DataFra
         )
     )
     # Each listing takes part in two comparisons: as the new side and as the old side.
-    listings = listed_datasets(with_nodes(files), keyword)
+    listings = listed_datasets(with_listings(files, keyword))
     sides = lookup_join(listings, snapshots, "snapshot_at").select(
         F.posexplode(F.array("old_in", "new_in")).alias("side", "compared_at"),
         "dataset_id",
@@ -109,16 +92,6 @@ def snapshot_changes(files: DataFrame, keyword: str = HEALTH_KEYWORD) -> DataFra
     )
 
 
-def _nodes(walked: DataFrame) -> DataFrame:
-    nodes = walked.select("*", F.posexplode_outer("nodes").alias("node_no", "node"))
-    return nodes.select("snapshot_at", *CATALOG_ORDER, "node.*")
-
-
-def _is_listing(keyword: str) -> Column:
-    """Ids with a `$` name extracts of a dataset rather than datasets."""
-    return F.col("dataset_id").contains(keyword) & ~F.col("dataset_id").contains("$")
-
-
-def _last_date(annotation_type: str) -> Column:
-    of_type = F.filter("annotations", lambda entry: entry["type"] == annotation_type)
-    return F.try_element_at(of_type, F.lit(-1))["date"]
+def annotated_dates(annotation_type: str) -> Column:
+    """The dates of a node's `annotations` of one type, in list order."""
+    return F.filter("annotations", lambda entry: entry["type"] == annotation_type)["date"]

@@ -1,85 +1,138 @@
-"""Flattening one catalog file into its folders and listings.
+"""Flattening one catalog file into its folders and listings, or into its top-level entries.
 
-This step runs in Python because nothing in Spark visits JSON of unknown depth in document order: a
-schema has a fixed depth, and a variant sorts its members by name.
+This step runs in Python because nothing in Spark visits JSON of unknown depth and size in document
+order: a schema has a fixed depth, and a variant sorts its members and holds at most 128 MiB.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Ship this module with the task, so that executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-NODES_TYPE = pa.list_(
-    pa.struct(
-        {
-            "dataset_id": pa.string(),
-            "label": pa.string(),
-            "annotations": pa.list_(pa.struct({"type": pa.string(), "date": pa.string()})),
-            "folder": pa.struct({"folder_no": pa.int32(), "label": pa.string()}),
-            "enclosing": pa.list_(pa.struct({"folder_no": pa.int32(), "label": pa.string()})),
-        }
-    )
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from statcube.operators.parsing import decode_json
+from statcube.session import prepare_python_workers
+
+_ANNOTATIONS = pa.list_(pa.struct({"type": pa.string(), "date": pa.string()}))
+LISTING = pa.struct({"dataset_id": pa.string(), "label": pa.string(), "annotations": _ANNOTATIONS})
+FOLDER = pa.struct(
+    {
+        "folder_no": pa.int32(),
+        "depth": pa.int32(),
+        "path": pa.string(),
+        "direct_listings": pa.int64(),
+        "total_listings": pa.int64(),
+    }
+)
+_ENTRY_TEXTS = ("class", "label", "updated", "lastUpdate")
+_EXTENSION_TEXTS = ("id", "description", "last_update")
+ENTRY = pa.struct(
+    dict.fromkeys(_ENTRY_TEXTS + _EXTENSION_TEXTS, pa.string()) | {"annotations": _ANNOTATIONS}
 )
 
 
-def nodes_of_files(bodies: pa.Array) -> pa.Array:
-    """The nodes of each file, or null for a file that is not valid JSON."""
-    return pa.array(map(_nodes_of_file, bodies.to_pylist()), NODES_TYPE)
-
-
-def _nodes_of_file(body: str | None) -> list[tuple] | None:
-    if body is None:
-        return None
-    try:
-        root = json.loads(body, parse_int=float, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return None
-    return list(_walk(root))
-
-
-def _walk(root: Any) -> Iterator[tuple]:
-    """Yield every object that is a folder or has an id, each before its contents."""
-    pending = [(root, None, ())]
+def flattened(files: DataFrame, flatten: Callable[[Any], Iterator], record: pa.DataType) -> Column:
+    """The records that `flatten` finds in each file's `body`; null if that is not valid JSON."""
+
+    def of_file(body: str | None) -> list | None:
+        try:
+            root = decode_json(body or "")
+        except ValueError:
+            return None
+        return list(flatten(root))
+
+    def of_files(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(of_file, bodies.to_pylist()), pa.list_(record))
+
+    prepare_python_workers(files.sparkSession)
+    return F.arrow_udf(of_files, from_arrow_type(pa.list_(record)))("body")
+
+
+def listings(root: Any, keyword: str) -> Iterator[tuple]:
+    """Every object that lists a dataset, with its own label or else the nearest one above it."""
+    for node, label, _ in _objects(root):
+        if _is_listing(node, keyword):
+            yield _text(node["extension"], "id"), label, _annotations(node["extension"])
+
+
+def folders(root: Any, keyword: str) -> Iterator[dict]:
+    """Every folder with its path and the number of listings directly in it and anywhere below."""
+    found: list[dict] = []
+    parents: list[int | None] = []
+    for node, _, parent in _objects(root):
+        if parent is not None and _is_listing(node, keyword):
+            found[parent]["direct_listings"] += 1
+        if _is_folder(node):
+            label = _text(node, "label")
+            name = "?" if label is None else label
+            folder = {"folder_no": len(found) + 1, "depth": 0, "path": name}
+            if parent is not None:
+                folder["depth"] = found[parent]["depth"] + 1
+                folder["path"] = f"{found[parent]['path']} > {name}"
+            found.append(folder | {"direct_listings": 0, "total_listings": 0})
+            parents.append(parent)
+    for folder, parent in zip(reversed(found), reversed(parents)):
+        folder["total_listings"] += folder["direct_listings"]
+        if parent is not None:
+            found[parent]["total_listings"] += folder["total_listings"]
+        yield folder
+
+
+def top_level(root: Any) -> Iterator[tuple]:
+    """The objects in the root's `link.item` list, else in the root, else in its `dataset` list."""
+    places = (_member(_member(root, "link"), "item"), root, _member(root, "dataset"))
+    for entry in next((place for place in places if isinstance(place, list)), ()):
+        if isinstance(entry, dict):
+            extension = entry.get("extension")
+            texts = [_text(entry, name) for name in _ENTRY_TEXTS]
+            texts += [_text(extension, name) for name in _EXTENSION_TEXTS]
+            yield *texts, _annotations(extension)
+
+
+def _objects(root: Any) -> Iterator[tuple[dict, str | None, int | None]]:
+    """Each object before its contents, with the nearest label and its folder's place among all."""
+    pending = [(root, None, None)]
     folders_seen = 0
     while pending:
-        value, label, enclosing = pending.pop()
+        value, label, parent = pending.pop()
         if isinstance(value, dict):
-            own_label, folder = _text(value, "label"), None
+            own_label = _text(value, "label")
             label = label if own_label is None else own_label
-            if value.get("class") == "collection":
-                folders_seen += 1
-                folder = (folders_seen, own_label)
-            extension = value.get("extension")
-            dataset_id = _text(extension, "id")
-            if folder or dataset_id is not None:
-                yield dataset_id, label, _annotations(extension), folder, enclosing
-            enclosing = (*enclosing, folder) if folder else enclosing
+            yield value, label, parent
+            if _is_folder(value):
+                parent, folders_seen = folders_seen, folders_seen + 1
             value = list(value.values())
         if isinstance(value, list):
             containers = (inner for inner in reversed(value) if isinstance(inner, dict | list))
-            pending.extend((inner, label, enclosing) for inner in containers)
+            pending.extend((inner, label, parent) for inner in containers)
+
+
+def _is_folder(node: dict) -> bool:
+    return node.get("class") == "collection"
+
+
+def _is_listing(node: dict, keyword: str) -> bool:
+    """Ids with a `$` name extracts of a dataset rather than datasets."""
+    dataset_id = _text(node.get("extension"), "id")
+    return dataset_id is not None and keyword in dataset_id and "$" not in dataset_id
 
 
 def _annotations(extension: Any) -> list[tuple]:
-    entries = extension.get("annotation") if isinstance(extension, dict) else None
+    entries = _member(extension, "annotation")
     if not isinstance(entries, list):
         return []
     return [(_text(entry, "type"), _text(entry, "date")) for entry in entries]
 
 
-def _text(holder: Any, member: str) -> str | None:
-    """A string member of an object, with any lone surrogate replaced so that it can be stored."""
-    value = holder.get(member) if isinstance(holder, dict) else None
-    return value.encode(errors="replace").decode() if isinstance(value, str) else None
+def _member(holder: Any, name: str) -> Any:
+    return holder.get(name) if isinstance(holder, dict) else None
 
 
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _text(holder: Any, name: str) -> str | None:
+    """A string member of an object, with any lone surrogate replaced so that it can be stored."""
+    value = _member(holder, name)
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None

@@ -10,26 +10,26 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statcube.functions.columns import evaluated_once
+from statcube.cubes.oversized import LONG_NAMES, within_limits
+from statcube.functions.columns import ColumnOrName, evaluated_once
 from statcube.functions.numbers import product
 from statcube.functions.text import non_empty
 from statcube.functions.variants import annotation_dates, integer_at, list_at, members_at, text_at
-from statcube.operators.joins import lookup_join
+from statcube.operators.joins import Lookup
 from statcube.operators.ordering import top_rows
 from statcube.operators.parsing import with_json
 
 SOUND = "sound"
 
 # Members are read as variants, so that one of the wrong type spoils nothing but itself.
-_HEADER = """
+HEADER_SCHEMA = f"""
     label variant, updated variant, lastUpdate variant, id variant, size variant,
-    dimension variant, extension variant
+    dimension variant, extension variant, {LONG_NAMES} map<string,string>
 """
-HEADER_SCHEMA = f"struct<{_HEADER}>"
 # A variant holds at most 128 MiB, so neither `value` nor `status` is read as a single one.
-DOCUMENT_SCHEMA = f"struct<{_HEADER}, source variant, value map<string,variant>, status string>"
+DOCUMENT_SCHEMA = f"{HEADER_SCHEMA}, source variant, value map<string,variant>, status string"
 # Requires `value` to be an object, but keeps none of its entries.
-_SKIMMED_SCHEMA = f"struct<{_HEADER}, value struct<>>"
+_SKIMMED_SCHEMA = f"{HEADER_SCHEMA}, value struct<>"
 
 
 def parse_documents(downloads: DataFrame, schema: str = DOCUMENT_SCHEMA) -> DataFrame:
@@ -37,35 +37,45 @@ def parse_documents(downloads: DataFrame, schema: str = DOCUMENT_SCHEMA) -> Data
     return with_json(downloads, "body", schema, "doc").withColumns(_shape()).drop("body")
 
 
-def inspect(downloads: DataFrame) -> DataFrame:
+def inspect(downloads: DataFrame, for_parsing: bool = False) -> DataFrame:
     """Judge each download, skipping over its cells.
 
     Adds the `verdict`, which is `sound` or the first defect found; the `capacity`, which is the
     number of cells that a sound cube has room for; its `bytes` and `dimension_ids`; whether it
     `has_values`; and its `title`, `update_date` and `date_source`, which any JSON object may have.
+
+    A document beyond the limits of Spark's parser `is_oversized`, and is judged by an equal one
+    within them. With `for_parsing`, that one also becomes its `body`.
     """
-    skimmed = with_json(downloads, "body", _SKIMMED_SCHEMA, "skimmed")
-    # Only the few documents that fail are read again, to see whether `value` alone is to blame.
-    failed_body = F.when(F.isnull("skimmed"), F.col("body"))
-    retried = with_json(skimmed, failed_body, HEADER_SCHEMA, "header")
+    skimmed = with_json(downloads, "body", _SKIMMED_SCHEMA, "first_try")
+    # Only the few documents that fail are read again, to see if a limit or `value` is to blame.
+    failed_body = F.when(F.isnull("first_try"), F.col("body"))
+    retried = skimmed.withColumn("rewritten", within_limits(downloads.sparkSession, failed_body))
+    retried = with_json(retried, "rewritten", _SKIMMED_SCHEMA, "second_try")
+    retried = with_json(retried, "rewritten", HEADER_SCHEMA, "header")
+    body = F.coalesce("rewritten", "body").alias("body") if for_parsing else "body"
     doc = evaluated_once(F.coalesce(F.col("skimmed").dropFields("value"), "header"))
     return (
-        retried.withColumn("doc", doc)
+        retried.withColumn("skimmed", F.coalesce("first_try", "second_try"))
+        .withColumn("doc", doc)
         .withColumns(_shape())
         .withColumn("verdict", evaluated_once(_verdict()))
         .select(
-            *downloads.columns,
+            *(body if name == "body" else name for name in downloads.columns),
             "verdict",
             F.octet_length("body").alias("bytes"),
             F.when(F.col("verdict") == SOUND, F.col("capacity")).alias("capacity"),
             "dimension_ids",
             F.isnotnull("skimmed.value").alias("has_values"),
+            F.isnotnull("second_try").alias("is_oversized"),
             *_title_and_date(),
         )
     )
 
 
-def newest_sound(inspected: DataFrame, per: str = "dataset_id", count: int = 1) -> DataFrame:
+def newest_sound(
+    inspected: DataFrame, per: ColumnOrName = "dataset_id", count: int = 1
+) -> DataFrame:
     """The newest sound downloads for each value of `per`, without their text.
 
     `recency` numbers them from 1. Of two fetched at the same time, the greater id is the newer.
@@ -76,8 +86,38 @@ def newest_sound(inspected: DataFrame, per: str = "dataset_id", count: int = 1)
 
 def newest_sound_downloads(downloads: DataFrame, inspected: DataFrame) -> DataFrame:
     """Each dataset's newest sound download. The choice is made on ids, so no text is sorted."""
-    chosen = newest_sound(inspected).select("download_id")
-    return lookup_join(downloads, chosen, "download_id", "semi")
+    return chosen_downloads(downloads, choose(newest_sound(inspected)))
+
+
+def choose(inspected: DataFrame, *keep: str, **measures: Column) -> Lookup:
+    """Some inspected downloads as a lookup of their ids and the columns in `keep`."""
+    ids = inspected.select("download_id", "is_oversized", *keep)
+    return Lookup.of(ids, any_oversized=F.max("is_oversized"), **measures)
+
+
+def chosen_downloads(downloads: DataFrame, chosen: Lookup) -> DataFrame:
+    """The downloads that `choose` was given, each with a `body` that Spark can parse."""
+    rows = chosen.join_unique(downloads, "download_id")
+    if not chosen.measures["any_oversized"]:
+        return rows
+    rewritten = within_limits(rows.sparkSession, F.when(F.col("is_oversized"), F.col("body")))
+    return rows.withColumn("body", F.coalesce(rewritten, "body"))
+
+
+def full_name(name: Column, long_names: Column) -> Column:
+    """A member name as the publisher wrote it, also if it had to be replaced by a stand-in."""
+    return F.coalesce(F.try_element_at(long_names, name), name)
+
+
+def named_members(json: ColumnOrName, path: str = "$") -> Column:
+    """`members_at` for a part of a parsed `doc`, by their full names."""
+    long_names = F.col(f"doc.{LONG_NAMES}")
+    return F.transform_keys(members_at(json, path), lambda name, _: full_name(name, long_names))
+
+
+def described_dimensions() -> Column:
+    """What a parsed `doc` says about each dimension, by its id."""
+    return named_members("doc.dimension")
 
 
 @cache
@@ -96,7 +136,8 @@ def _verdict() -> Column:
     all_counts = (F.array_compact(sizes) == sizes) & (F.array_min(sizes) >= 0)
     requirements = {
         "no_body": F.isnotnull("body"),
-        "not_json_object": F.isnotnull("doc"),
+        "not_json_object": F.isnotnull("doc") | F.isnotnull("rewritten"),
+        "header_too_large": F.isnotnull("doc"),
         "bad_id": (F.size(ids) > 0) & (F.array_distinct(F.array_compact(ids)) == ids),
         "bad_size": all_counts & F.isnotnull("capacity"),
         "size_mismatch": F.size(ids) == F.size(sizes),

@@ -13,10 +13,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statcube.cubes.documents import described_dimensions, named_members
 from statcube.functions.columns import let
 from statcube.functions.names import column_stem
 from statcube.functions.numbers import product
-from statcube.functions.variants import integer_at, members_at, no_members, text_at
+from statcube.functions.variants import integer_at, no_members, text_at
 
 # What stands in for a code and for a label that the document does not give.
 UNKNOWN_KEY = "Unknown Key"
@@ -53,11 +54,11 @@ def _layout() -> dict[str, Column]:
 
         return F.transform("dimension_ids", axis)
 
-    status_labels = members_at("doc.extension", "$.status.label")
+    status_labels = named_members("doc.extension", "$.status.label")
     return {
         "dimensions": F.array_join("dimension_ids", "|"),
         "stems": F.array_join(F.transform("dimension_ids", column_stem), ","),
-        "axes": let(members_at("doc.dimension"), axes),
+        "axes": let(described_dimensions(), axes),
         "status_labels": F.transform_values(status_labels, lambda _, label: text_at(label)),
     }
 
@@ -106,8 +107,8 @@ def _categories(dimension: Column) -> Column:
             F.coalesce(text_at(label), stand_in).alias("label"),
         )
 
-    labels = F.coalesce(members_at(dimension, "$.category.label"), no_members())
-    by_code = F.map_zip_with(members_at(dimension, "$.category.index"), labels, category)
+    labels = F.coalesce(named_members(dimension, "$.category.label"), no_members())
+    by_code = F.map_zip_with(named_members(dimension, "$.category.index"), labels, category)
     return F.sort_array(F.filter(F.map_values(by_code), lambda entry: entry["position"] >= 0))
 
 

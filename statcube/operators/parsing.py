@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import json
+import math
+import secrets
+from json.decoder import WHITESPACE
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import ColumnOrName, evaluated_once, let
 
+# Spark builds variants by recursion, so its parser must not go deeper. `decode_json` has no limits.
+JSON_LIMITS = {"maxNestingDepth": "500"}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNestingDepth": "2000",
     "columnNameOfCorruptRecord": "unreadable",
+    **JSON_LIMITS,
 }
+# A member name that no document can know.
+_SEAL = f"seal_{secrets.token_hex(16)}"
 
 
 def allow_repeated_members(spark: SparkSession) -> None:
@@ -20,18 +30,87 @@ def allow_repeated_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def with_json(rows: DataFrame, text: ColumnOrName, sql_type: str, parsed_as: str) -> DataFrame:
-    """Add `text` parsed as `sql_type`, or null if it is invalid or any part does not fit."""
+def with_json(rows: DataFrame, text: ColumnOrName, fields: str, parsed_as: str) -> DataFrame:
+    """Add `text` parsed as an object with `fields`.
+
+    That is null if the text is invalid, a part does not fit, or it is beyond the parser's limits.
+    """
     allow_repeated_members(rows.sparkSession)
-    # `from_json` ignores whatever follows a value, so the text is parsed inside an envelope.
+    # `from_json` ignores whatever follows a value. So the text is parsed in a list, in which the
+    # seal comes second only if the text is exactly one value.
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}')),
-        f"content array<{sql_type}>, complete boolean, unreadable string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, unreadable string",
         _STRICT_JSON,
     )
 
     def content(parsed: Column) -> Column:
-        is_whole = parsed["complete"] & F.isnull(parsed["unreadable"])
-        return F.when(is_whole & (F.size(parsed["content"]) == 1), parsed["content"][0])
+        values = parsed[_SEAL]
+        is_whole = F.get(values, 1)[_SEAL] & F.isnull(parsed["unreadable"])
+        return F.when(is_whole, values[0].dropFields(_SEAL))
 
     return rows.withColumn(parsed_as, evaluated_once(let(envelope, content)))
+
+
+def decode_json(text: str) -> Any:
+    """Decode JSON of any depth, with names and numbers of any length, or raise `ValueError`."""
+    try:
+        return _DECODER.decode(text)
+    except RecursionError:
+        return _decode_without_recursion(text)
+
+
+def _decode_without_recursion(text: str) -> Any:
+    position, top = 0, []
+    open_containers: list[list | dict] = [top]
+
+    def take(sign: str) -> bool:
+        nonlocal position
+        position = WHITESPACE.match(text, position).end()
+        found = text.startswith(sign, position)
+        position += len(sign) * found
+        return found
+
+    def start_of_value() -> Any:
+        nonlocal position
+        if take("["):
+            return []
+        if take("{"):
+            return {}
+        scalar, position = _DECODER.raw_decode(text, position)
+        return scalar
+
+    while True:
+        holder, value = open_containers[-1], start_of_value()
+        if isinstance(holder, list):
+            holder.append(value)
+        elif isinstance(name := value, str) and take(":"):
+            holder[name] = value = start_of_value()
+        else:
+            raise ValueError(f"no member at {position}")
+        if just_opened := isinstance(value, list | dict):
+            open_containers.append(value)
+        while (inner := open_containers[-1]) is not top and take("]}"[isinstance(inner, dict)]):
+            open_containers.pop()
+            just_opened = False
+        if inner is top and WHITESPACE.fullmatch(text, position):
+            return top[0]
+        if inner is top or not (just_opened or take(",")):
+            raise ValueError(f"unexpected text at {position}")
+
+
+def _number(written: str) -> float | int:
+    """The nearest double; beyond their range an integer that is too, as JSON has no infinity."""
+    number = float(written)
+    return number if math.isfinite(number) else int(math.copysign(1, number)) * 10**400
+
+
+def _reject_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+_DECODER = json.JSONDecoder(
+    parse_float=_number,
+    parse_int=lambda written: int(written) if len(written) < 40 else _number(written),
+    parse_constant=_reject_constant,
+)

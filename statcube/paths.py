@@ -2,11 +2,48 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    system, path = _located(spark, f"{folder}/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(path) or ()]
+
+
+def exists(spark: SparkSession, place: str) -> bool:
+    """Whether there is a file or folder at `place`."""
+    system, path = _located(spark, place)
+    return system.exists(path)
+
+
+def changed_at_millis(spark: SparkSession, place: str) -> int:
+    """When a file was last changed."""
+    system, path = _located(spark, place)
+    return system.getFileStatus(path).getModificationTime()
+
+
+def read_text(spark: SparkSession, place: str) -> str:
+    """The content of a small file."""
+    system, path = _located(spark, place)
+    with closing(system.open(path)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, place: str, text: str) -> None:
+    """Create a small file that nobody sees before it is complete."""
+    system, draft = _located(spark, f"{place}.{uuid.uuid4().hex}.draft")
+    with closing(system.create(draft, False)) as file:
+        file.write(text.encode())
+    _, path = _located(spark, place)
+    if system.exists(path) or not system.rename(draft, path):
+        raise FileExistsError(f"{place} has been written by another job")
+
+
+def _located(spark: SparkSession, place: str) -> tuple[Any, Any]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(place)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,9 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statcube.paths import find_paths
+from statcube.operators.relations import no_rows
+from statcube.paths import exists, find_paths
 from statcube.sources import csv_lists, landing
-from statcube.sources.tables import read_table, table_path
+from statcube.sources.tables import SCHEMAS, is_parquet, read_table, table_path
 
 
 @dataclass
@@ -28,7 +29,10 @@ class DataFolder:
         return max(forms, default=table_path(self.path, name))
 
     def table(self, name: str) -> DataFrame:
-        """An input's Parquet table as it is, not prepared for parsing its documents."""
+        """An input as it lies, not spread over the cores for parsing its documents."""
+        readers = {"cube_files": landing.read_downloads, "feed_polls": landing.read_polls}
+        if name in readers and not is_parquet(place := self.place(name)):
+            return readers[name](self.spark, place)
         return read_table(self.spark, self.path, name)
 
     @cached_property
@@ -38,7 +42,9 @@ class DataFolder:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """`cube_cells`: the separately delivered cells of very large cubes."""
+        """`cube_cells`: the separately delivered cells of very large cubes, if there are any."""
+        if not exists(self.spark, table_path(self.path, "cube_cells")):
+            return no_rows(self.spark, SCHEMAS["cube_cells"])
         return self.table("cube_cells")
 
     @cached_property

@@ -7,12 +7,16 @@ every job takes either.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.functions.times import in_utc
-from statcube.operators.joins import lookup_join
+from statcube.operators.joins import Lookup, lookup_join
 from statcube.operators.ordering import numbered
+from statcube.paths import changed_at_millis
 from statcube.session import spread
 from statcube.sources.tables import is_parquet, read_parquet, stream_options, stream_parquet
 
@@ -26,6 +30,11 @@ def read_downloads(spark: SparkSession, place: str, pattern: str = "*.json") ->
     return _as_downloads(_read_files(spark, place, pattern)).drop("bytes")
 
 
+def read_empty_downloads(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+    """The downloads of zero bytes in a folder of files. No other file is opened."""
+    return _as_downloads(_read_files(spark, folder, pattern).where("length = 0")).drop("bytes")
+
+
 def read_download_sizes(spark: SparkSession, place: str, pattern: str = "*.json") -> DataFrame:
     """The `run_id` and `bytes` of each download, null if it failed. Files are listed, not read."""
     if is_parquet(place):
@@ -37,7 +46,7 @@ def read_download_sizes(spark: SparkSession, place: str, pattern: str = "*.json"
 def stream_downloads(
     spark: SparkSession, place: str, pattern: str = "*.json", files_per_batch: int | None = None
 ) -> DataFrame:
-    """`read_downloads` as a stream of the files that land."""
+    """`read_downloads` as a stream of the files that land, but for those of zero bytes."""
     if is_parquet(place):
         return stream_parquet(spark, place, "cube_files", files_per_batch)
     return _as_downloads(_stream_files(spark, place, pattern, files_per_batch)).drop("bytes")
@@ -65,7 +74,7 @@ def read_catalog(spark: SparkSession, place: str) -> DataFrame:
     snapshots = files.groupBy("folder").agg(in_utc(F.max("modificationTime")).alias("snapshot_at"))
     listing = numbered(files.select("path", "folder"), ["path"], "file_id")
     dated = lookup_join(listing, snapshots, "folder")
-    return lookup_join(files, dated, "path").select("file_id", "snapshot_at", _body())
+    return Lookup.of(dated).join_unique(files, "path").select("file_id", "snapshot_at", _body())
 
 
 def _file_options(pattern: str) -> dict[str, str]:
@@ -73,7 +82,28 @@ def _file_options(pattern: str) -> dict[str, str]:
 
 
 def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_file_options(pattern))
+    files = spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_file_options(pattern))
+    empty = _empty_files(files)
+    return files if empty is None else files.unionByName(empty)
+
+
+def _empty_files(files: DataFrame) -> DataFrame | None:
+    """The files of zero bytes, the usual trace of a broken download. Spark lists but skips them."""
+    spark = files.sparkSession
+    # Spark's listing comes over as one text; `inputFiles()` would call the JVM once per file.
+    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", files._jdf.inputFiles())
+    addresses = pa.array(listing.replace(":///", ":/").split(), pa.string())
+    listed = spark.createDataFrame(pa.table({"address": addresses}))
+    skipped = listed.subtract(files.select("_metadata.file_path")).collect()
+    found = [(path := unquote(address), changed_at_millis(spark, path)) for (address,) in skipped]
+    if not found:
+        return None
+    return spark.createDataFrame(found, "path string, millis bigint").select(
+        "path",
+        F.timestamp_millis("millis").alias("modificationTime"),
+        F.lit(0).alias("length"),
+        F.lit(b"").alias("content"),
+    )
 
 
 def _stream_files(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcube.catalog.entries import first_entries, top_level_entries
+from statcube.catalog.entries import first_entries
 from statcube.catalog.tree import HEALTH_KEYWORD
 from statcube.functions.columns import evaluated_once
 from statcube.functions.text import or_empty
@@ -55,10 +55,9 @@ def decide(datasets: DataFrame, source_date: str, log: DataFrame) -> DataFrame:
     )
 
 
-def monitored_datasets(catalog_files: DataFrame, prefix: str = HEALTH_KEYWORD) -> DataFrame:
-    """The `title` and `catalog_date` of every dataset whose announcements are acted upon."""
+def monitored_datasets(entries: DataFrame, prefix: str = HEALTH_KEYWORD) -> DataFrame:
+    """The `title` and `catalog_date` of every catalog entry whose announcements count."""
     dataset_id = F.col("dataset_id")
-    entries = top_level_entries(catalog_files)
     watched = entries.where(dataset_id.startswith(prefix) & dataset_id.contains("_"))
     return first_entries(watched).select("dataset_id", "title", "catalog_date")
 

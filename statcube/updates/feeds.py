@@ -5,11 +5,15 @@ A poll is a row with `poll_id`, `polled_at` and the feed's text in `body`.
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import evaluated_once, let
 from statcube.functions.text import extract, non_empty, or_empty, trimmed
+from statcube.session import prepare_python_workers
 
 FEED_SCHEMA = """
     channel array<struct<
@@ -33,6 +37,9 @@ _ENDS_WITH_ROOT = rf"""(?sx) \A
     (?: [^<]++ | {_COMMENT_OR_INSTRUCTION} | <!\[CDATA\[.*?\]\]> | <(?! /\k<root>\s*> ) )*+
     (?: </[^>]*> (?: \s++ | {_COMMENT_OR_INSTRUCTION} )*+ )? \z
 """
+# A tag that differs from one of the schema's only in case, unless it lies in a CDATA section.
+_ELEMENTS = r"(?:channel|item|title|link|pubDate)(?=[\s/>])"
+_MISCASED_TAG = rf"(?s)(<!\[CDATA\[.*?\]\]>)|(</?)(?!{_ELEMENTS})((?i){_ELEMENTS})"
 
 
 def with_items(polls: DataFrame) -> DataFrame:
@@ -42,10 +49,17 @@ def with_items(polls: DataFrame) -> DataFrame:
         of_channels = F.flatten(F.array_compact(feed["channel"]["item"]))
         return F.when(F.isnull(feed["unreadable"]), F.coalesce(of_channels, F.array()))
 
-    # `from_xml` stops at the end of the root element and would not notice anything after it.
-    ends_with_root = F.col("body").rlike(_ENDS_WITH_ROOT)
-    feed = F.from_xml(F.ltrim("body", F.lit("\N{BYTE ORDER MARK}")), FEED_SCHEMA, _XML_OPTIONS)
-    return polls.withColumn("items", evaluated_once(F.when(ends_with_root, let(feed, items))))
+    prepare_python_workers(polls.sparkSession)
+    declares_entities = F.col("body").contains("<!ENTITY")
+    expanded = F.arrow_udf(_expand_entities, "string")(F.when(declares_entities, F.col("body")))
+    text = F.when(declares_entities, expanded).otherwise(F.col("body"))
+    texts = polls.withColumn("items", evaluated_once(F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))))
+    # `from_xml` ignores case, so the name of a miscased tag is doubled to make it an unknown one.
+    exact = F.regexp_replace("items", _MISCASED_TAG, "$1$2$3$3")
+    feed = F.from_xml(exact, FEED_SCHEMA, _XML_OPTIONS)
+    # It also stops at the end of the root element and would not notice anything after it.
+    ends_with_root = F.col("items").rlike(_ENDS_WITH_ROOT)
+    return texts.withColumn("items", evaluated_once(F.when(ends_with_root, let(feed, items))))
 
 
 def feed_items(parsed_polls: DataFrame) -> DataFrame:
@@ -70,3 +84,19 @@ def announced_datasets(parsed_polls: DataFrame) -> DataFrame:
     """Each announced `dataset_id`, with the time of the last poll that showed it."""
     items = feed_items(parsed_polls).where(F.isnotnull("dataset_id"))
     return items.groupBy("dataset_id").agg(F.max("polled_at").alias("last_polled_at"))
+
+
+def _expand_entities(bodies: pa.Array) -> pa.Array:
+    """Write out the entities that a feed declares itself, which `from_xml` does not know.
+
+    External entities are never loaded; a feed that uses one, or that grows out of all proportion,
+    is ill-formed.
+    """
+
+    def expanded(body: str | None) -> str | None:
+        try:
+            return body and ElementTree.canonicalize(body)
+        except ElementTree.ParseError:
+            return None
+
+    return pa.array(map(expanded, bodies.to_pylist()), pa.string())

@@ -43,7 +43,7 @@ def as_files(as_tables, tmp_path_factory) -> str:
             writer = csv.DictWriter(file, list(lines[0])[1:], extrasaction="ignore")
             writer.writeheader()
             writer.writerows(lines)
-    for name in ("processed_log", "raw_observations"):
+    for name in ("processed_log", "raw_observations", "source_columns"):
         write_table(folder / f"{name}.parquet", name, table_rows(as_tables, name))
     return str(folder)
 
@@ -63,3 +63,22 @@ def as_files(as_tables, tmp_path_factory) -> str:
 )
 def test_files_give_the_rows_that_tables_give(spark, as_tables, as_files, name):
     assert_same_rows(QUERIES[name](spark, as_files), expected_rows(name, as_tables))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "check_relationships_where",
+        "check_sequential_polls",
+        "cube_landing_stream",
+        "full_processing_run",
+        "large_cube_load",
+        "load_metrics",
+        "raw_reload_merge",
+        "topics_touched",
+        "unprocessed_downloads",
+        "url_components",
+    ],
+)
+def test_no_query_insists_on_a_table_of_documents_or_cells(spark, as_files, name):
+    assert QUERIES[name](spark, as_files).count() or name == "large_cube_load"
