@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.numbers import finite, product
-from statcube.operators.joins import lookup_join
-from statcube.session import concurrently, materialize
+from statcube.operators.joins import Lookup
+from statcube.session import materialize
 from statcube.star.conventions import LOAD, dimension_codes, key_columns, stems_of
 from statcube.star.dimensions import greatest_label
 from statcube.star.loads import newest_loads
@@ -32,24 +33,19 @@ def encode_cubes(raw: DataFrame) -> EncodedCubes:
     """
     stems, rows = stems_of(raw.columns), newest_loads(raw)
     merged = rows.groupBy(*LOAD, *key_columns(raw)).agg(F.max(finite("value")).alias("value"))
-    headers, cells = concurrently(
-        raw.sparkSession,
-        lambda: materialize(_headers(rows, stems)),
-        lambda: materialize(merged.withColumn("cell_id", F.monotonically_increasing_id())),
-    )
-    # One join serves all dimensions: a cell is split into its codes, whose offsets are added up.
-    parts = dimension_codes(cells, stems, "cell_id", *LOAD, "value", labelled=False)
-    indexed = (
-        lookup_join(parts, _offsets(headers), ["source_dataset_id", "stem", "code"])
-        .groupBy("cell_id", *LOAD, "rank")
-        .agg(
-            F.sum("offset").alias("cell_index"),
-            F.max("value").alias("value"),
-            F.count("*").alias("parts"),
-        )
-        .where(F.col("parts") == F.col("rank"))
-    )
-    return EncodedCubes(headers, indexed.select(*LOAD, "cell_index", "value"))
+    headers = materialize(_headers(rows, stems))
+    offsets = Lookup.of(_offsets(headers))
+    cells = merged.withColumns({"cell_index": F.lit(0), "parts": F.lit(0), "axes": F.lit(None)})
+    for stem in stems:
+        axis = offsets.narrowed(partial(_offsets_on_axis, stem=stem))
+        added = {
+            "cell_index": F.col("cell_index") + F.zeroifnull("offset"),
+            "parts": F.col("parts") + F.isnotnull("offset").cast("int"),
+            "axes": F.coalesce("axes", "rank"),
+        }
+        cells = axis.join(cells, ["source_dataset_id", f"{stem}_key"], "left")
+        cells = cells.withColumns(added).drop("offset", "rank")
+    return EncodedCubes(headers, cells.where("parts = axes").select(*LOAD, "cell_index", "value"))
 
 
 def axis_sizes() -> Column:
@@ -108,6 +104,11 @@ def _headers(rows: DataFrame, stems: list[str]) -> DataFrame:
     return axes.groupBy(*LOAD).agg(in_order.alias("axes"))
 
 
+def _offsets_on_axis(offsets: DataFrame, stem: str) -> DataFrame:
+    own = offsets.where(F.col("stem") == stem).drop("stem")
+    return own.withColumnRenamed("code", f"{stem}_key")
+
+
 def _offsets(headers: DataFrame) -> DataFrame:
     """What each code adds to a cell's index: its position times the sizes of the later axes."""
     too_large = F.raise_error(F.concat("source_dataset_id", F.lit(" has 2^63 cells or more")))

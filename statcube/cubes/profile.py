@@ -8,12 +8,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statcube.cubes.documents import parse_documents
+from statcube.cubes.documents import described_dimensions, named_members, parse_documents
 from statcube.functions.columns import let
 from statcube.functions.numbers import parse_number
 from statcube.functions.text import sorted_list
 from statcube.functions.variants import is_number, members_at, text_at
-from statcube.operators.ordering import numbered
+from statcube.operators.ordering import listed_in_order, numbered
+from statcube.operators.parsing import JSON_LIMITS
 
 # The dimension ids that settle a dimension's kind by themselves.
 KIND_BY_ID = {
@@ -39,11 +40,9 @@ def dimension_rows(profiles: DataFrame) -> DataFrame:
 
 def processing_groups(profiles: DataFrame) -> DataFrame:
     """The datasets that have the same set of dimensions, by `signature`."""
-    return profiles.groupBy("signature").agg(
-        _group_id().alias("group_id"),
-        F.count("*").alias("dataset_count"),
-        sorted_list(F.collect_list("dataset_id")).alias("dataset_ids"),
-    )
+    groups = listed_in_order(profiles, "signature", "dataset_id", ["dataset_id"])
+    named = groups.select("signature", _group_id(), "size", "items")
+    return named.toDF("signature", "group_id", "dataset_count", "dataset_ids")
 
 
 def report_totals(profiles: DataFrame) -> DataFrame:
@@ -103,14 +102,14 @@ def _document_facts() -> tuple[Column, ...]:
     # Zipping the map with itself leaves one entry of a key that the document repeats.
     distinct_entries = F.map_zip_with("doc.value", "doc.value", lambda _, value, __: value)
     values = F.coalesce(F.map_values(distinct_entries), F.array())
-    status_labels = members_at("doc.extension", "$.status.label")
+    status_labels = named_members("doc.extension", "$.status.label")
     return (
         F.coalesce(text_at("doc.label"), F.lit("Unknown Dataset")).alias("label"),
         text_at("doc.source").alias("source"),
         text_at("doc.updated").alias("updated"),
         text_at("doc.extension", "$.version").alias("version"),
         text_at("doc.extension", "$.lang").alias("language"),
-        let(members_at("doc.dimension"), _dimensions).alias("dimensions"),
+        let(described_dimensions(), _dimensions).alias("dimensions"),
         F.size(values).cast("bigint").alias("observations"),
         F.when(F.forall(values, is_number), "numeric").otherwise("mixed").alias("value_type"),
         _value_unit().alias("value_unit"),
@@ -139,7 +138,7 @@ def _dimensions(described: Column) -> Column:
     """Profile the entries of `id` that the document's `dimension` describes."""
 
     def profile(dim_id: Column, place: Column) -> Column:
-        labels = members_at(described[dim_id], "$.category.label")
+        labels = named_members(described[dim_id], "$.category.label")
         return F.struct(
             dim_id.alias("dim_id"),
             place.alias("dim_position"),
@@ -181,7 +180,7 @@ def _unit_codes_in_order() -> Column:
     ids = KIND_BY_ID["unit"]
     fields = ", ".join(f"{name} struct<category struct<label string>>" for name in ids)
     return let(
-        F.from_json("body", f"dimension struct<{fields}>")["dimension"],
+        F.from_json("body", f"dimension struct<{fields}>", JSON_LIMITS)["dimension"],
         lambda units: F.struct(
             *(F.json_object_keys(units[name]["category"]["label"]).alias(name) for name in ids)
         ),

@@ -60,8 +60,13 @@ def sorted_list(items: ColumnOrName) -> Column:
     return F.concat_ws(",", F.sort_array(items))
 
 
-def list_in_order(item: ColumnOrName, *order_by: ColumnOrName) -> Column:
-    """Aggregate the non-null items of a group into a comma-separated list in the given order."""
+def array_in_order(item: ColumnOrName, *order_by: ColumnOrName) -> Column:
+    """Aggregate the non-null items of a group of bounded size into an array in the given order."""
     item = as_column(item)
     entries = F.collect_list(F.when(item.isNotNull(), F.struct(*order_by, item.alias("item"))))
-    return F.concat_ws(",", F.sort_array(entries)["item"])
+    return F.sort_array(entries)["item"]
+
+
+def list_in_order(item: ColumnOrName, *order_by: ColumnOrName) -> Column:
+    """`array_in_order` as a comma-separated list."""
+    return F.concat_ws(",", array_in_order(item, *order_by))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
+from statcube.functions.columns import quoted
 from statcube.session import materialize, materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.statcube.broadcastLimitBytes"
@@ -37,17 +40,16 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, **measures: Column) -> Lookup:
         """Materialize `table`, taking its size as JSON text and any other aggregates on the way."""
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         named = [aggregate.alias(name) for name, aggregate in measures.items()]
         stored, measured = materialize_and_measure(
             table.withColumn("_bytes", F.octet_length(F.to_json(F.struct("*")))),
             F.struct(F.sum("_bytes").alias("bytes"), *named),
         )
-        return cls(stored.drop("_bytes"), (measured["bytes"] or 0) <= int(limit), measured)
+        return cls(stored.drop("_bytes"), (measured["bytes"] or 0) <= _limit(table), measured)
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
         """The lookup after a filter or projection, which cannot make it larger."""
-        return Lookup(narrow(self.table), self.is_small)
+        return replace(self, table=narrow(self.table))
 
     def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows` to the lookup: by broadcast if it is small, else with hot keys salted."""
@@ -58,6 +60,19 @@ class Lookup:
             return rows.join(F.broadcast(self.table), keys, how)
         return _salted_join(rows, self.table, keys, how)
 
+    def join_unique(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """`join` for wide rows, such as documents, and a key that identifies them.
+
+        No key can be hot, so none is looked for. A large lookup is cut into pieces no larger than
+        one that is broadcast and is hashed, so that the rows are never sorted.
+        """
+        if self.is_small:
+            return self.join(rows, key, how)
+        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = max(usual, math.ceil((self.measures["bytes"] or 0) / DEFAULT_BROADCAST_LIMIT))
+        lookup = self.table.repartition(pieces, key).hint("shuffle_hash")
+        return rows.repartition(pieces, key).join(lookup, key, how)
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -66,13 +81,24 @@ def lookup_join(
     return Lookup.of(lookup).join(rows, on, how)
 
 
+def _limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that cuts each hot key into task-sized pieces and copies its lookup rows."""
+    """A shuffle join that cuts each hot key into task-sized pieces and copies its lookup rows.
+
+    A key is as hot as the number of rows that it gives: its own times its matches.
+    """
     per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     key_hash = F.xxhash64(*keys).alias("_key_hash")
+    is_match = F.col("is_match")
+    own, matches = F.count_if(~is_match), F.greatest(F.count_if(is_match), F.lit(1))
     hot_keys = materialize(
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / per_task).alias("_pieces"))
+        rows.select(key_hash, F.lit(False).alias("is_match"))
+        .union(lookup.select(key_hash, F.lit(True)))
+        .groupBy("_key_hash")
+        .agg(F.least(F.ceil(own / per_task * matches), own).alias("_pieces"))
         .where(F.col("_pieces") > 1)
         .orderBy(F.desc("_pieces"), "_key_hash")
         .limit(_HOT_KEY_LIST_SIZE)
@@ -82,8 +108,14 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     def with_pieces(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
 
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    salted = with_pieces(rows).withColumn("_salt", F.spark_partition_id() % pieces)
+    # A row's values and its input partition stay the same when a task is retried.
+    values = [
+        quoted(field.name)
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), pieces)
+    salted = with_pieces(rows).withColumn("_salt", salt)
     copied = with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return (
         salted.drop("_key_hash", "_pieces")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import ColumnOrName
+from statcube.functions.text import list_in_order
 from statcube.session import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
@@ -86,6 +87,21 @@ def numbered(
     )
 
 
+def listed_in_order(rows: DataFrame, group: str, item: str, order_by: Sequence[str]) -> DataFrame:
+    """Each `group` with its `size` and its `items` as one comma-separated text in the given order.
+
+    A large group is sorted and joined range by range in many tasks; only the pieces meet in one.
+    """
+    needed = rows.select(*dict.fromkeys([group, item, *order_by]))
+    return (
+        _sorted_ranges(needed, [group, *order_by])
+        .groupBy(group, "_range")
+        .agg(F.count("*").alias("size"), list_in_order(item, "_place").alias("items"))
+        .groupBy(group)
+        .agg(F.sum("size").alias("size"), list_in_order("items", "_range").alias("items"))
+    )
+
+
 def with_previous(
     rows: DataFrame,
     column: str,

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import ColumnOrName
-from statcube.functions.text import list_in_order, non_empty, or_empty, trimmed
+from statcube.functions.text import non_empty, or_empty, trimmed
+from statcube.operators.ordering import listed_in_order
 
 BREAKDOWN_SEPARATOR = " by "
 UNTITLED_GROUP = "dataset_with_empty_label"
@@ -27,11 +28,8 @@ def has_id() -> Column:
 def group_by_subject(datasets: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """One line of the topic file per subject, listing its datasets in the given order."""
     group_name = F.coalesce(subject("label"), F.lit(UNTITLED_GROUP))
-    return (
-        datasets.where(has_id())
-        .groupBy(group_name.alias("group_name"))
-        .agg(
-            F.count("*").alias("dataset_count"),
-            list_in_order(trimmed("dataset_id"), *order_by).alias("dataset_ids"),
-        )
+    lines = datasets.where(has_id()).withColumns(
+        {"group_name": group_name, "dataset_id": trimmed("dataset_id")}
     )
+    groups = listed_in_order(lines, "group_name", "dataset_id", order_by)
+    return groups.toDF("group_name", "dataset_count", "dataset_ids")

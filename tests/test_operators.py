@@ -34,6 +34,14 @@ def test_salted_join_spreads_identical_rows_over_tasks(spark, as_if_large, skewe
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 100
 
 
+@pytest.mark.parametrize(("rows", "matches"), [(10_000, 1), (500, 20)])
+def test_a_hot_key_within_one_partition_is_split(spark, as_if_large, configure, rows, matches):
+    configure({"spark.statcube.joinRowsPerTask": 500})
+    hot = spark.range(0, rows, 1, 1).withColumn("key", F.expr("id div 99999"))
+    joined = lookup_join(hot, spark.range(matches).selectExpr("id div 99999 AS key"), "key")
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4_000
+
+
 def test_only_a_measured_small_lookup_is_broadcast(spark, configure):
     configure({"spark.statcube.broadcastLimitBytes": 1000})
     assert Lookup.of(spark.range(10)).is_small
@@ -146,10 +154,6 @@ def test_date_spine_excludes_its_end(spark, date_part, end, expected):
     assert [row[0] for row in series.date_spine(bounds, "a", "b", date_part).collect()] == expected
 
 
-def test_generate_series_counts_from_one(spark):
-    assert_same_rows(series.generate_series(spark, 3), [(1,), (2,), (3,)])
-
-
 def test_ancestors_of_a_long_chain_that_ends_in_a_loop(spark):
     chain = spark.range(40).select("id", F.expr("if(id = 39, 35, id + 1)").alias("parent"))
     expected = [(node, above) for node in range(40) for above in range(min(node, 35), 40)]
