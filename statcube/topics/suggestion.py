@@ -5,8 +5,8 @@ from the titles of assigned datasets and from the topics' own names. A title's t
 term points to one topic only, applying the rules is a plain lookup: no title is ever compared with
 a list of topics, however common its words are.
 
-The tracked list follows the catalog, in which related datasets stand together. So the stretches of
-the list that a line lies in count as terms too, and settle between topics on the same subject.
+Terms are a title's words and pairs of words, its subject (what precedes " by ") and the whole
+title. Breakdowns such as "sex" recur under all topics, so the subject's terms have the larger vote.
 """
 
 from __future__ import annotations
@@ -21,9 +21,10 @@ from statcube.operators.ordering import deduplicate
 from statcube.session import materialize
 from statcube.star.conventions import table_name
 from statcube.star.marts import listed_tables
-from statcube.topics.grouping import has_id
+from statcube.topics.grouping import has_id, subject
 
-_LINES_PER_STRETCH = 3
+# The vote of a whole subject or title, of a part of the subject, and of a part of the title.
+_WHOLE_VOTE, _SUBJECT_VOTE, _TITLE_VOTE = 4.0, 0.75, 0.25
 
 
 def suggest_topics(details: DataFrame, listings: DataFrame) -> DataFrame:
@@ -33,29 +34,29 @@ def suggest_topics(details: DataFrame, listings: DataFrame) -> DataFrame:
     """
     titles = materialize(tracked_titles(details))
     members = materialize(listed_tables(listings).distinct())
-    assigned = lookup_join(members, titles, "table_name").select("group_name", "terms")
-    names = members.select("group_name").distinct().withColumn("terms", _words("group_name"))
+    assigned = lookup_join(members, titles, "table_name").select("group_name", "label")
+    names = members.select("group_name", F.col("group_name").alias("label")).distinct()
     unassigned = titles.join(members.select("table_name").distinct(), "table_name", "anti")
-    return apply_rules(unassigned.drop("table_name"), learn_rules(assigned.unionByName(names)))
+    shown = deduplicate(unassigned, ["table_name"], [F.isnull("label"), "label", "dataset_id"])
+    suggestions = apply_rules(unassigned, learn_rules(assigned.unionByName(names)))
+    return shown.join(suggestions, "table_name", "left").drop("table_name")
 
 
 def tracked_titles(details: DataFrame) -> DataFrame:
-    """The `label` and `terms` of each tracked dataset, from its first line that has a label."""
+    """Every distinct `label` of each tracked dataset; where its lines stand plays no part."""
     lines = details.where(has_id()).select(
-        "line_no", trimmed("dataset_id").alias("dataset_id"), non_blank("label").alias("label")
+        trimmed("dataset_id").alias("dataset_id"), non_blank("label").alias("label")
     )
-    named = lines.withColumn("table_name", table_name("dataset_id"))
-    first_lines = deduplicate(named, ["table_name"], [F.isnull("label"), "line_no"])
-    terms = F.concat(_words(or_empty("label")), _stretches("line_no"))
-    return first_lines.withColumn("terms", terms).drop("line_no")
+    return lines.distinct().withColumn("table_name", table_name("dataset_id"))
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:
-    """For each of the examples' `terms`, its most frequent topic and the rule's `precision`.
+    """For each term of the examples' `label`, its most frequent topic and the rule's `precision`.
 
     The precision counts one imaginary counterexample, so a term seen once is not taken as certain.
     """
-    counts = examples.select("group_name", F.explode("terms").alias("term"))
+    terms = F.array_distinct(_terms()["term"])
+    counts = examples.select("group_name", F.explode(terms).alias("term"))
     best = F.min(F.struct(-F.col("count"), "group_name"))
     return (
         counts.groupBy("term", "group_name")
@@ -69,37 +70,42 @@ def learn_rules(examples: DataFrame) -> DataFrame:
 
 
 def apply_rules(titles: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the `suggested_topic`, and the `evidence` and `confidence` of its strongest rule.
+    """Per table, the `suggested_topic` with the `evidence` and `confidence` of its strongest rule.
 
-    Votes are squared precisions, so that one telling term outweighs many vague ones.
+    Votes are scaled by squared precisions, so that one telling term outweighs many vague ones.
     """
-    terms = titles.select("dataset_id", F.explode("terms").alias("term"))
+    terms = titles.select("table_name", F.inline(_terms()))
     strongest = F.max(F.struct("precision", "term"))
     votes = (
         lookup_join(terms, rules, "term")
-        .groupBy("dataset_id", F.col("group_name").alias("suggested_topic"))
+        .groupBy("table_name", F.col("group_name").alias("suggested_topic"))
         .agg(
-            F.round(F.sum(F.pow("precision", 2)), 9).alias("score"),
+            F.round(F.sum(F.col("vote") * F.pow("precision", 2)), 9).alias("score"),
             strongest["precision"].alias("confidence"),
             strongest["term"].alias("evidence"),
         )
     )
-    winners = deduplicate(votes, ["dataset_id"], [F.desc("score"), "suggested_topic"])
-    return titles.drop("terms").join(winners.drop("score"), "dataset_id", "left")
+    return deduplicate(votes, ["table_name"], [F.desc("score"), "suggested_topic"]).drop("score")
 
 
-def _stretches(line_no: str) -> Column:
-    """The overlapping stretches of the list that hold a line, such as "lines 7-9"."""
-    span = _LINES_PER_STRETCH - 1
-    starts = F.sequence(F.col(line_no) - span, line_no)
-    return F.transform(starts, lambda start: F.format_string("lines %d-%d", start, start + span))
-
-
-def _words(text: ColumnOrName) -> Column:
-    """The distinct words of a text and its pairs of neighbouring words, in lower case."""
+def _terms() -> Column:
+    """The `term`s of a `label` with the `vote` of each; one may come several times."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
         return F.array_union(words, F.array_compact(pairs))
 
-    return let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), with_pairs)
+    def voting(terms: Column, vote: float) -> Column:
+        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(vote).alias("vote")))
+
+    title, head = _words("label"), _words(subject("label"))
+    wholes = F.array_remove(F.array(F.array_join(head, " "), F.array_join(title, " ")), "")
+    return F.concat(
+        voting(wholes, _WHOLE_VOTE),
+        voting(let(head, with_pairs), _SUBJECT_VOTE),
+        voting(let(title, with_pairs), _TITLE_VOTE),
+    )
+
+
+def _words(text: ColumnOrName) -> Column:
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
