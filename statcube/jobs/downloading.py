@@ -39,14 +39,19 @@ def download_tracked(
     catalog_urls: Sequence[str] = (),
     feed_urls: Sequence[str] = (),
     dataset_ids: DatasetIds = None,
+    tasks: int = Fetcher.tasks,
+    threads_per_task: int = Fetcher.threads_per_task,
 ) -> DataFrame:
-    """Fetch the catalog, the feeds and the selected tracked datasets into a data folder."""
+    """Fetch the catalog, the feeds and the selected tracked datasets into a data folder.
+
+    The publisher sees at most `tasks * threads_per_task` requests at a time.
+    """
     catalog, feeds = (
         details.sparkSession.createDataFrame(list(enumerate(urls, 1)), "file_id bigint, url string")
         for urls in (catalog_urls, feed_urls)
     )
     cubes = only_datasets(dataset_addresses(details, dataset_url), dataset_ids)
-    return download(data_dir, run_id, cubes, catalog, feeds)
+    return download(data_dir, run_id, cubes, catalog, feeds, Fetcher(tasks, threads_per_task))
 
 
 def download(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -13,11 +12,9 @@ from urllib.error import HTTPError
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Ship this module with the task, so that executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from statcube.session import prepare_python_workers
 
 # The HTTP statuses after which the same request may well succeed a little later.
 _TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
@@ -39,6 +36,7 @@ class Fetcher:
 
         Every evaluation of the result fetches again, so store it before using it twice.
         """
+        prepare_python_workers(requests.sparkSession)
         schema = f"{requests.schema.toDDL()}, body string, error string, fetched_at timestamp_ntz"
         return requests.repartition(self.tasks, "url").mapInArrow(self._fetch_batches, schema)
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from statcube.operators.graphs import EDGES_PER_TASK_SETTING
 from statcube.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
 from statcube.session import build_session
 from statcube.sources.database import Database
@@ -66,7 +67,7 @@ def database(spark, tmp_path) -> Database:
     """An empty Derby database embedded in the session's JVM; Spark ships its library."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:{tmp_path};create=true"
-    return Database(spark, url, text_type="VARCHAR(1000)", finite_only=True)
+    return Database(spark, url, finite_only=True)
 
 
 @pytest.fixture
@@ -99,6 +100,7 @@ def as_if_large(configure) -> None:
         {
             BROADCAST_LIMIT_SETTING: -1,
             ROWS_PER_TASK_SETTING: 3,
+            EDGES_PER_TASK_SETTING: 1,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }

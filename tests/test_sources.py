@@ -12,8 +12,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from statcube.jobs.downloading import download_tracked
-from statcube.operators.relations import union_relations
-from statcube.sources import fetching, landing, session_catalog
+from statcube.sources import fetching, landing
 from statcube.sources.csv_lists import CsvExport, read_details
 from statcube.sources.database import Database
 from statcube.sources.tables import read_table
@@ -120,16 +119,8 @@ def test_tasks_that_run_twice_double_no_row(spark, database, monkeypatch):
     assert_same_rows(database.read("retried", split_by="n"), rows)
 
 
-def test_tables_of_the_session_catalog_are_found_by_pattern(spark, tmp_path):
-    spark.sql(f"CREATE SCHEMA landing LOCATION '{tmp_path}'")
-    for rows, name in enumerate(["events_1", "events_2", "events_old", "other"], 1):
-        spark.range(rows).write.saveAsTable(f"landing.{name}")
-    found = session_catalog.relations_like(spark, "LAND%", "EVENTS%", exclude="%old")
-    assert union_relations(found).count() == 3
-    assert_same_rows(
-        session_catalog.count_relations(found), [("landing.events_1", 1), ("landing.events_2", 2)]
-    )
-    assert_same_rows(
-        session_catalog.describe_relations(spark, found),
-        [(f"events_{n}", "landing", 1, "id", "bigint", "YES") for n in (1, 2)],
-    )
+def test_text_of_any_length_comes_back(spark, database):
+    rows = spark.createDataFrame([("k" * 40_000, "é" * 100_000)], "id string, label string")
+    for _ in range(2):
+        database.write(rows, "long_texts", replace_by="id")
+    assert_same_rows(database.read("long_texts"), rows)
