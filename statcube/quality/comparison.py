@@ -83,12 +83,3 @@ def column_set(actual: DataFrame, expected: DataFrame) -> DataFrame:
     differing = Comparison.of(actual, expected).equality(expected.columns)
     problem = F.when(F.col("left_rows") == 0, "missing").otherwise("unexpected")
     return differing.select(*expected.columns, problem.alias("problem"))
-
-
-def columns_match_set(table: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """`column_set` for the columns of one DataFrame."""
-
-    def listed(names: Sequence[str]) -> DataFrame:
-        return table.sparkSession.createDataFrame(list(zip(names)), "column_name string")
-
-    return column_set(listed(table.columns), listed(expected))

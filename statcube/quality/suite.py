@@ -122,6 +122,12 @@ def run_column_tests(
     return _with_errors(spark, [results], errors)
 
 
+def counted_results(failures: DataFrame) -> DataFrame:
+    """Results from `model`, `column_name`, `test_name` and `failures`; none is tolerated."""
+    columns = ("model", "column_name", "test_name", "failures")
+    return failures.select(*columns, _status(F.col("failures"), 0, 0))
+
+
 def _fits(test: ColumnTest, rows: DataFrame) -> bool:
     try:
         rows.where(test.where or "true").select(test.column_name)

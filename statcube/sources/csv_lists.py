@@ -36,8 +36,8 @@ class CsvExport(Table):
     def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
         return read_csv(self.spark, folders, schema)
 
-    def _save(self, rows: DataFrame, folder: str, **options: str) -> None:
-        rows.write.save(folder, "csv", **_DIALECT, **options)
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.save(folder, "csv", **_DIALECT)
 
 
 def text_schema(*names: str) -> str:

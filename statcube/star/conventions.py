@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from statcube.functions.columns import ColumnOrName
 from statcube.functions.times import instant
 
-DIMENSION_PREFIX, FACT_PREFIX = "dim_", "fct_"
+STAGING_PREFIX, DIMENSION_PREFIX, FACT_PREFIX = "stg_", "dim_", "fct_"
 # The columns that identify one load of a dataset.
 LOAD = ("source_dataset_id", "loaded_at")
 # Stems that look like dimensions in a raw table but get none in the star schema.
@@ -61,9 +61,9 @@ def stems_present(stems: Sequence[str], suffix: str = "key") -> Column:
     return F.array_compact(F.array(*present).cast("array<string>"))
 
 
-def stems_of_group() -> Column:
+def stems_of_group(stems: str = "stems") -> Column:
     """Aggregate the `stems` arrays of a group of tables into their union, in a stable order."""
-    return F.array_distinct(F.flatten(F.sort_array(F.collect_set("stems"))))
+    return F.array_distinct(F.flatten(F.sort_array(F.collect_set(stems))))
 
 
 def dimension_stems(stems: ColumnOrName) -> Column:
@@ -91,15 +91,25 @@ def dimension_codes(
     return raw.select(*keep, F.inline(entries)).where(F.isnotnull("code"))
 
 
-def staging_view(raw: DataFrame, staged_at: datetime) -> DataFrame:
-    """Raw rows that have a value or a status, with standard names and audit columns."""
+def is_staged() -> Column:
+    """Whether a raw row carries information: a value or a status."""
+    return F.isnotnull("value") | F.isnotnull("status_code")
+
+
+def staging_names(columns: Sequence[str]) -> dict[str, str]:
+    """What the columns of a raw table are called once staged, where that differs."""
     renamed = {"status_label": "status_description"}
-    for stem in stems_of(raw.columns):
+    for stem in stems_of(columns):
         renamed |= {f"{stem}_key": f"{stem}_code", f"{stem}_label": f"{stem}_name"}
+    return renamed
+
+
+def staging_view(raw: DataFrame, staged_at: datetime) -> DataFrame:
+    """Raw rows that have a value or a status, with standard names and audit columns."""
     dimensions = [f"{stem}_{part}" for stem in stems_of(raw.columns) for part in ("code", "name")]
     return (
-        raw.where(F.isnotnull("value") | F.isnotnull("status_code"))
-        .withColumnsRenamed(renamed)
+        raw.where(is_staged())
+        .withColumnsRenamed(staging_names(raw.columns))
         .select(
             "linear_index",
             *dimensions,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import ColumnOrName
-from statcube.functions.text import list_in_order, or_empty
+from statcube.functions.text import array_in_order
 from statcube.operators.joins import lookup_join
 from statcube.star.conventions import NON_DIMENSION_STEMS, table_name
 
@@ -60,11 +60,17 @@ def with_processed_flag(rows: DataFrame, listing: DataFrame, dataset_id: ColumnO
 
 
 def column_patterns(listing: DataFrame) -> DataFrame:
+    """`table_shapes` with its arrays as comma-separated lists."""
+    lists = {name: F.array_join(name, ",") for name in ("dimensions", "status_columns")}
+    return table_shapes(listing).withColumns(lists)
+
+
+def table_shapes(listing: DataFrame) -> DataFrame:
     """Per table, the dimensions and standard columns that its column names show."""
     name = F.col("column_name")
     is_status = name.contains("status")
     tables = listing.groupBy(*_TABLE).agg(
-        list_in_order(F.when(is_status, name), "ordinal_position").alias("status_columns"),
+        array_in_order(F.when(is_status, name), "ordinal_position").alias("status_columns"),
         F.bool_or(is_status).alias("has_status"),
         F.bool_or(name == "value").alias("has_value"),
         F.bool_or(name == "linear_index").alias("has_linear_index"),
@@ -75,10 +81,12 @@ def column_patterns(listing: DataFrame) -> DataFrame:
         _keyed_stems(listing)
         .where("has_label")
         .groupBy(*_TABLE)
-        .agg(list_in_order("stem", "key_position", "key_column").alias("dimensions"))
+        .agg(array_in_order("stem", "key_position", "key_column").alias("dimensions"))
     )
     return tables.join(dimensions, list(_TABLE), "left").select(
-        *_TABLE, or_empty("dimensions").alias("dimensions"), *tables.drop(*_TABLE).columns
+        *_TABLE,
+        F.coalesce("dimensions", F.array()).alias("dimensions"),
+        *tables.drop(*_TABLE).columns,
     )
 
 

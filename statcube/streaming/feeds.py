@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from statcube.jobs.monitoring import parse_feeds
-from statcube.session import materialize, spread
+from statcube.jobs.monitoring import parse_feeds, watched_datasets
+from statcube.session import materialize_and_measure, spread
 from statcube.streaming.runner import start_stream
-from statcube.updates.decisions import judge_announced, monitored_datasets
+from statcube.updates.decisions import judge_announced
 from statcube.updates.feeds import announced_datasets, feed_items, with_items
 from statcube.updates.log import entries_of_run
 from statcube.warehouse import Warehouse
@@ -36,12 +36,14 @@ def monitor_feeds(
     warehouse: Warehouse, polls: DataFrame, catalog_files: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Trigger each announced dataset that is new or changed, and log it so that it is not again."""
-    monitored = materialize(monitored_datasets(catalog_files))
+    monitored = watched_datasets(warehouse, catalog_files)
 
     def handle(batch: DataFrame, tag: str) -> None:
         announced = announced_datasets(parse_feeds(warehouse, spread(batch)))
         decisions = judge_announced(announced, monitored, warehouse.log.read())
-        due = materialize(decisions.where("to_process"))
+        due, count = materialize_and_measure(decisions.where("to_process"), F.count("*"))
+        if not count:
+            return
         # Triggers go first: a replay finds the same datasets due until the log has them.
         records = due.select("dataset_id", "catalog_date", "decision", "remark")
         triggers(warehouse).append_new(records, ["dataset_id", "catalog_date"])
@@ -65,6 +67,8 @@ def count_feed_activity(
         poll_day = F.col("polled_at").cast("date")
         dated = items.withColumns({"poll_day": poll_day, "mentions": F.lit(1)})
         days = announcements.fold(add_up(dated), add_up, tag)
+        if days is None:
+            return
         counts = days.groupBy("poll_day", "dataset_id").agg(
             F.sum("mentions").alias("mentions"), F.count("*").alias("announcements")
         )
@@ -75,6 +79,4 @@ def count_feed_activity(
 
 def _by_day(warehouse: Warehouse, name: str, figures: str) -> TableSet:
     row_schema = f"poll_day date, dataset_id string, {figures}"
-    return TableSet(
-        warehouse.spark, warehouse.path(name), "poll_day", row_schema, "poll_day date, batch string"
-    )
+    return TableSet(warehouse.spark, warehouse.path(name), "poll_day", row_schema, "poll_day date")

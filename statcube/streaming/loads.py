@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from statcube.jobs.loading import QUARANTINED_DOWNLOADS, load_newer_cubes
 from statcube.jobs.modelling import extend_dimensions
-from statcube.jobs.processing import apply_log_writes
+from statcube.jobs.processing import merge_log_writes
 from statcube.serving.charts import add_up, area_totals, is_bar, keep_newest, mean_value
 from statcube.session import spread
 from statcube.star.conventions import LOAD
@@ -51,7 +51,7 @@ def upsert_log(
     """Keep the processed log current from writes that may come late or twice."""
 
     def handle(batch: DataFrame, _tag: str) -> None:
-        apply_log_writes(warehouse, batch)
+        merge_log_writes(warehouse, batch)
 
     return start_stream(warehouse, "log_upsert", writes, handle, interval)
 
@@ -94,6 +94,4 @@ def current_charts(warehouse: Warehouse) -> DataFrame:
 
 def _chart_totals(warehouse: Warehouse) -> TableSet:
     key = "source_dataset_id"
-    return TableSet(
-        warehouse.spark, warehouse.path("charts"), key, _CHART_SCHEMA, f"{key} string, batch string"
-    )
+    return TableSet(warehouse.spark, warehouse.path("charts"), key, _CHART_SCHEMA, f"{key} string")

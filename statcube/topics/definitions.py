@@ -23,6 +23,14 @@ def topic_listings(lines: DataFrame) -> DataFrame:
     return define_topics(lines).select("group_name", F.explode("ids").alias("dataset_id"))
 
 
+def dated_listings(lines: DataFrame) -> DataFrame:
+    """`topic_listings` with the `first_line` that counts for each topic, which orders topics."""
+    valid = _judged(lines).where(F.isnull("problem"))
+    firsts = valid.groupBy("group_name").agg(F.min("line_no").alias("first_line"))
+    topics = define_topics(lines).join(firsts, "group_name")
+    return topics.select("group_name", F.explode("ids").alias("dataset_id"), "first_line")
+
+
 def skipped_lines(lines: DataFrame) -> DataFrame:
     """The lines that define no topic, each with the `problem` that explains why."""
     skipped = _judged(lines).join(define_topics(lines), "line_no", "anti")

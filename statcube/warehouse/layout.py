@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statcube.functions.names import MART_PREFIX
 from statcube.paths import find_paths
+from statcube.quality.suite import RESULT_SCHEMA
 from statcube.session import scratch_path
-from statcube.star.conventions import DIMENSION_PREFIX, FACT_PREFIX, fact_view
+from statcube.star.conventions import DIMENSION_PREFIX, FACT_PREFIX, STAGING_PREFIX, fact_view
 from statcube.star.dimensions import DIMENSION_SCHEMA, dimension_table
+from statcube.star.staging import BUILT, STAGING_SCHEMA, staging_model
 from statcube.updates.log import LOG_SCHEMA
+from statcube.warehouse.mart_tables import MartTables
 from statcube.warehouse.raw_tables import RawTables
-from statcube.warehouse.table import Table
-from statcube.warehouse.table_set import TableSet, unused_in_table_set
+from statcube.warehouse.table import KeyedTable, Table
+from statcube.warehouse.table_set import unused_in_table_set
 
 _MODEL_SCHEMA = """
     model string, kind string, column_names string, row_count bigint, null_count bigint,
     source_count bigint
 """
-_MART_ROW_SCHEMA = "group_name string, value double, source_dataset_code string"
-_MART_INDEX_SCHEMA = (
-    "group_name string, mart_name string, stems array<string>, row_count bigint, batch string"
-)
+_USAGE_SCHEMA = "table_name string, stem string, code string, label string, rows bigint"
+_VERSION_SCHEMA = "table_name string, batch string"
+_LOAD_REPORT_SCHEMA = """
+    run_id string, table_name string, outcome string, download_id bigint, file_size_mb double,
+    rows_loaded bigint, run_rows bigint, run_mb double, run_seconds double,
+    run_rows_per_second double
+"""
 
 
 class UnknownRelationError(LookupError):
@@ -36,9 +44,9 @@ class _Dimensions(Table):
     def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
         return self.spark.read.load(folders, "parquet", schema, recursiveFileLookup=True)
 
-    def _save(self, rows: DataFrame, folder: str, **options: str) -> None:
+    def _save(self, rows: DataFrame, folder: str) -> None:
         named = rows.withColumn("table", F.concat(F.lit(DIMENSION_PREFIX), "stem"))
-        named.write.save(folder, "parquet", partitionBy="table", **options)
+        named.write.parquet(folder, partitionBy="table")
 
 
 class Warehouse:
@@ -48,12 +56,16 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.raw = RawTables(spark, self.path("raw"))
-        self.marts = TableSet(
-            spark, self.path("marts"), "group_name", _MART_ROW_SCHEMA, _MART_INDEX_SCHEMA
-        )
+        self.marts = MartTables(spark, self.path("marts"))
         self.dimensions = _Dimensions(spark, self.path("dimensions"), DIMENSION_SCHEMA)
-        self.models = self.table("models", _MODEL_SCHEMA)
-        self.log = self.table("processed_log", LOG_SCHEMA)
+        self.code_usage = self._keyed("code_usage", _USAGE_SCHEMA, "table_name")
+        self.staging_models = self._keyed("staging_models", STAGING_SCHEMA, "table_name")
+        self.models = self._keyed("models", _MODEL_SCHEMA, "model")
+        self.model_test_results = self._keyed("model_test_results", RESULT_SCHEMA, "model")
+        self.mart_test_results = self._keyed("mart_test_results", RESULT_SCHEMA, "model")
+        self.modelled_versions = self._keyed("modelled_versions", _VERSION_SCHEMA, "table_name")
+        self.load_reports = self._keyed("load_reports", _LOAD_REPORT_SCHEMA, "run_id")
+        self.log = self._keyed("processed_log", LOG_SCHEMA, "dataset_id")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -69,7 +81,12 @@ class Warehouse:
         return Table(self.spark, self.path(name), schema)
 
     def relation(self, name: str) -> DataFrame:
-        """A dimension, fact, mart or raw table by name, with only the columns that it uses."""
+        """A raw table or any model by name, with only the columns that it uses."""
+        if name.startswith(STAGING_PREFIX):
+            built = self.staging_models.read().where(F.col("outcome") == BUILT)
+            if model := built.where(F.col("model") == name).head():
+                entries = self.raw.index.read().where(F.col("table_name") == model["table_name"])
+                return staging_model(self.raw.stacked(entries), model["columns"], datetime.now(UTC))
         if name.startswith(MART_PREFIX):
             return self._mart("mart_name", name)
         if name.startswith(FACT_PREFIX) and self.models.read().where(F.col("model") == name).head():
@@ -83,11 +100,9 @@ class Warehouse:
     def raw_table(self, name: str) -> DataFrame:
         """The raw table of a dataset; its name is the dataset's id in lower case."""
         entries = self.raw.index.read().where(F.col("table_name") == name)
-        spellings = entries.agg(F.collect_set("source_dataset_id")).first()[0]
-        if not spellings:
+        if entries.isEmpty():
             raise UnknownRelationError(f"{self.root} holds no table named {name!r}")
-        # The filter reaches Parquet, which then skips the row groups of other datasets.
-        return self.raw.stacked(entries).where(F.col("source_dataset_id").isin(spellings))
+        return self.raw.stacked(entries)
 
     def mart(self, topic: str) -> DataFrame:
         """The mart of a topic, also if its table name clashes with that of another."""
@@ -107,6 +122,9 @@ class Warehouse:
                 unused += Table(self.spark, path).unused_folders()
         return unused
 
+    def _keyed(self, name: str, schema: str, key: str) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, key)
+
     def _mart(self, column: str, name: str) -> DataFrame:
         entries = self.marts.index.read().where(F.col(column) == name)
         found = entries.take(2)
@@ -115,6 +133,4 @@ class Warehouse:
         if len(found) > 1:
             topics = [entry["group_name"] for entry in found]
             raise UnknownRelationError(f"{name!r} is the mart of several topics, such as {topics}")
-        codes = sorted(f"{stem}_code" for stem in found[0]["stems"])
-        rows = self.marts.rows(entries).where(F.col("group_name") == found[0]["group_name"])
-        return rows.select(*codes, "value", "source_dataset_code")
+        return self.marts.stacked(entries).drop("group_name")

@@ -2,33 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.functions.numbers import finite
+from statcube.operators.joins import Lookup
 from statcube.operators.relations import stack
-from statcube.star.conventions import (
-    LOAD,
-    label_column,
-    stems_of,
-    stems_of_group,
-    stems_present,
-    table_name,
-)
+from statcube.star.conventions import LOAD, stems_of, stems_of_group, stems_present, table_name
 from statcube.star.listing import RAW_SCHEMA
+from statcube.star.packed import RAW_PARTS, pack_raw, stems_in, unpack
 from statcube.warehouse.table_set import TableSet
 
-# Loaded rows keep their dimensions in arrays, so that cubes of any shape share one batch.
+# Loaded rows are packed, so that cubes of any shape share one batch.
 _ROW_SCHEMA = """
     source_dataset_id string, download_id bigint, linear_index bigint, dimensions string,
     stems string, codes array<string>, labels array<string>, value double, status_code string,
     status_label string, loaded_at timestamp_ntz
 """
 _INDEX_SCHEMA = """
-    source_dataset_id string, table_name string, batch string, download_id bigint,
-    loaded_at timestamp_ntz, stems array<string>, row_count bigint, value_count bigint,
+    source_dataset_id string, table_name string, download_id bigint, loaded_at timestamp_ntz,
+    stems array<string>, dimension_ids array<string>, row_count bigint, value_count bigint,
     value_sum double, dropped_count bigint
 """
 # What every raw table has after its dimensions.
@@ -55,7 +48,7 @@ class RawTables(TableSet):
     """Raw rows by dataset: those that loads wrote, and those adopted from an existing table."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, "source_dataset_id", _ROW_SCHEMA, _INDEX_SCHEMA)
+        super().__init__(spark, path, "source_dataset_id", _ROW_SCHEMA, _INDEX_SCHEMA, "table_name")
 
     def adopt(self, path: str) -> None:
         """Register the datasets of a Parquet table of stacked raw rows, without copying them.
@@ -72,24 +65,31 @@ class RawTables(TableSet):
             F.lit(None).cast("bigint").alias("download_id"),
             F.max("loaded_at").alias("loaded_at"),
             stems_present(stems_of(raw.columns)).alias("stems"),
+            stems_present(stems_of(raw.columns)).alias("dimension_ids"),
             *control_totals(),
             F.lit(None).cast("bigint").alias("dropped_count"),
         )
-        self.index.upsert(entries, entries.select("source_dataset_id"))
+        self.index.upsert(entries, entries.select("table_name", "source_dataset_id"))
 
     def entries(self, tables: DataFrame | None) -> DataFrame:
         """The index entries of the tables in the column `table_name`, or all entries."""
         entries = self.index.read()
         return entries if tables is None else entries.join(tables, "table_name", "semi")
 
+    def packed(self, entries: DataFrame | None = None) -> DataFrame:
+        """The rows of the given index entries, or of all, each with only its own dimensions."""
+        wanted = self._wanted(entries)
+        columns = ("stems", *RAW_PARTS, *_COMMON_COLUMNS, "batch")
+        parts = (self._load(wanted), *self._load_adopted(wanted))
+        return self._select(wanted, stack([part.select(*columns) for part in parts]))
+
     def stacked(self, entries: DataFrame | None = None) -> DataFrame:
-        """The rows of the given index entries, or of all, with key and label columns per stem."""
+        """The same rows with a key and a label column for each stem that any of them has."""
         wanted = self._wanted(entries, "stems")
-        batches = wanted.measures["batches"]
-        written = self._load([batch for batch in batches if not _is_path(batch)])
-        widened = _widen(written, _stems_in(wanted.table))
-        adopted = [self._load_adopted(batch) for batch in batches if _is_path(batch)]
-        return self._select(wanted, stack([widened, *adopted]).select(widened.columns))
+        dimensions = unpack(stems_in(wanted.table), RAW_PARTS)
+        loaded = self._load(wanted).select(*dimensions, *_COMMON_COLUMNS, "batch")
+        rows = stack([loaded, *self._load_adopted(wanted)])
+        return self._select(wanted, rows.select(loaded.columns))
 
     def column_listing(self) -> DataFrame:
         """The columns of all raw tables, as `star.listing` expects them, from the index alone."""
@@ -115,36 +115,19 @@ class RawTables(TableSet):
             F.when(is_required, "NO").otherwise("YES").alias("is_nullable"),
         )
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(f"{self.row_schema}, batch string")
+    def _own_batches(self, wanted: Lookup) -> list[str]:
+        return [batch for batch in wanted.measures["batches"] if not _is_path(batch)]
 
-    def _load(self, batches: Sequence[str]) -> DataFrame:
+    def _load(self, wanted: Lookup) -> DataFrame:
         """Leave out the cells that a load dropped; they lie in its batch without an index."""
-        return super()._load(batches).where(F.isnotnull("linear_index"))
+        return super()._load(wanted).where(F.isnotnull("linear_index"))
 
-    def _load_adopted(self, path: str) -> DataFrame:
-        raw = self.spark.read.parquet(path)
-        stems = stems_of(raw.columns)
-        labels = {label_column(raw.columns, stem): f"{stem}_label" for stem in stems}
-        return raw.withColumnsRenamed(labels).withColumn("batch", F.lit(path))
+    def _load_adopted(self, wanted: Lookup) -> list[DataFrame]:
+        return [
+            pack_raw(self.spark.read.parquet(path)).withColumn("batch", F.lit(path))
+            for path in filter(_is_path, wanted.measures["batches"])
+        ]
 
 
 def _is_path(batch: str) -> bool:
     return "/" in batch
-
-
-def _stems_in(entries: DataFrame) -> list[str]:
-    """The distinct stems of the entries, in order: one per pair of columns of the stacked rows."""
-    placed = entries.select(F.posexplode("stems").alias("place", "stem"))
-    firsts = placed.groupBy("stem").agg(F.min("place").alias("place")).select("place", "stem")
-    return [stem for _, stem in sorted(firsts.collect())]
-
-
-def _widen(rows: DataFrame, stems: Sequence[str]) -> DataFrame:
-    """Spread the arrays of loaded rows over a key and a label column per stem."""
-    dimensions = [
-        F.expr(f"get({array}, find_in_set('{stem}', stems) - 1)").alias(f"{stem}_{part}")
-        for stem in stems
-        for array, part in (("codes", "key"), ("labels", "label"))
-    ]
-    return rows.select(*dimensions, *_COMMON_COLUMNS, "batch")

@@ -1,31 +1,34 @@
-"""A stored table whose writes take effect completely or not at all.
+"""Stored tables whose writes take effect completely or not at all.
 
-Every write goes to a new, numbered folder and counts only once Spark has put its `_SUCCESS` marker
-there. Nothing is overwritten or deleted, so a stopped job leaves the earlier content readable and a
-table can be rewritten from its own rows. A table expects one writer at a time.
+Every write goes to a new folder and counts only once a numbered commit file names it, together with
+the other folders that are still in use. Readers need only the newest of these files. Nothing is
+overwritten or deleted, so a stopped job leaves the earlier content readable and a table can be
+rewritten from its own rows. A table expects one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statcube import paths
 from statcube.operators.relations import no_rows
-from statcube.paths import find_paths
+from statcube.session import materialize, materialize_and_measure
 
-_REPLACE, _APPEND = "replace", "append"
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+KEY_BUCKETS = 256
 
 
-class _Write(NamedTuple):
+class _Commit(NamedTuple):
     number: int
-    kind: str
-    folder: str
+    tag: str
+    folders: list[str]
 
 
 class Table:
@@ -38,79 +41,158 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._writes())
+        return self._is_committed(1)
 
     def has_write(self, tag: str) -> bool:
-        """Whether a write with this tag has completed, as after a replayed micro-batch."""
-        return bool(self._writes(tag))
+        """Whether the last completed write has this tag, as when a micro-batch is replayed."""
+        return self._newest().tag == tag
 
     def folders(self) -> list[str]:
-        """The folders that hold the present content: the last replacement and later appends."""
-        writes = self._writes()
-        start = max((write.number for write in writes if write.kind == _REPLACE), default=0)
-        return [write.folder for write in writes if write.number >= start]
+        """The folders that hold the present content, oldest first."""
+        return [f"{self.path}/{name}" for name in sorted(set(self._newest().folders))]
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and of unfinished writes."""
-        begun = find_paths(self.spark, self.path, _folder_pattern("*"))
-        return sorted(set(begun) - set(self.folders()))
+        used, begun = self._newest().folders, paths.find_paths(self.spark, self.path, "[0-9]*-*")
+        return sorted(folder for folder in begun if folder.rpartition("/")[2] not in used)
 
     def read(self) -> DataFrame:
         """The present content. Later writes do not change the returned DataFrame."""
         folders = self.folders()
-        if folders:
-            return self._load(folders, self.schema)
-        if self.schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return no_rows(self.spark, self.schema)
+        return self._load(folders, self.schema) if folders else self._no_rows()
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
-        return self._write(rows, _REPLACE, tag)
+        return self._write(rows, tag, lambda _, new: [new])
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, and return them as stored."""
-        return self._write(rows, _APPEND, "")
+        return self._write(rows, "", lambda earlier, new: [*earlier, new])
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the rows whose `key` is not stored yet, so that a repeat of the call adds nothing."""
-        if self.exists():
-            identity = F.struct(*key).alias("_identity")
-            stored = self.read().select(identity).distinct()
-            rows = rows.select("*", identity).join(stored, "_identity", "anti").drop("_identity")
-        return self.append(rows)
+        """Add the rows whose `key` is not stored yet; a repeat of the call writes nothing."""
+        if not self.exists():
+            return self.append(rows)
+        identity = F.struct(*key).alias("_identity")
+        stored = self.read().select(identity).distinct()
+        rows = rows.select("*", identity).join(stored, "_identity", "anti").drop("_identity")
+        rows, count = materialize_and_measure(rows, F.count("*"))
+        return self.append(rows) if count else rows
+
+    def _no_rows(self) -> DataFrame:
+        if self.schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return no_rows(self.spark, self.schema)
+
+    def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
+        return self.spark.read.load(folders, "parquet", schema)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _write(
+        self, rows: DataFrame, tag: str, in_use: Callable[[list[str], str], list[str]]
+    ) -> DataFrame:
+        """Save rows, then commit the folders that `in_use` makes of the earlier and the new one."""
+        last = self._newest()
+        name = f"{last.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        self._save(rows, f"{self.path}/{name}")
+        commit = json.dumps({"tag": tag, "folders": in_use(last.folders, name)})
+        paths.publish_text(self.spark, self._commit_file(last.number + 1), commit)
+        return self._load([f"{self.path}/{name}"], self.schema or rows.schema)
+
+    def _newest(self) -> _Commit:
+        """The last commit, found by doubling and bisection so that history is never listed."""
+        beyond = 1
+        while self._is_committed(beyond):
+            beyond *= 2
+        if beyond == 1:
+            return _Commit(0, "", [])
+        missing = bisect_left(
+            range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._is_committed(n)
+        )
+        commit = paths.read_text(self.spark, self._commit_file(missing - 1))
+        return _Commit(missing - 1, **json.loads(commit))
+
+    def _is_committed(self, number: int) -> bool:
+        return paths.exists(self.spark, self._commit_file(number))
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:08d}.json"
+
+
+class KeyedTable(Table):
+    """A table whose changes cost only the hash buckets of `key` that they touch.
+
+    Its commits name a folder for each bucket. Files are sorted by bucket, so that Parquet skips the
+    others, among them those that a later write has taken over.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str) -> None:
+        super().__init__(spark, path, schema)
+        self.key = key
+
+    def read(self) -> DataFrame:
+        return self._read_buckets(range(KEY_BUCKETS))
+
+    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        return self._write(rows, tag, lambda _, new: [new] * KEY_BUCKETS)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        self.update(rows, rows.unionByName)
+        return rows
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None, tag: str = "") -> DataFrame:
         """Put `rows` in place of the stored rows that match `replacing`, or of all if it is None.
 
-        Returns the whole table afterwards.
+        `replacing` has `key` among its columns. Returns the whole table afterwards.
         """
-        if replacing is not None and self.exists():
-            kept = self.read().join(replacing, replacing.columns, "anti")
-            rows = rows.unionByName(kept, allowMissingColumns=True)
-        return self.replace(rows, tag)
-
-    def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
-        return self.spark.read.load(folders, "parquet", schema)
-
-    def _save(self, rows: DataFrame, folder: str, **options: str) -> None:
-        rows.write.save(folder, "parquet", **options)
+        if replacing is None or not self.exists():
+            return self.replace(rows, tag)
+        rows = materialize(rows)
+
+        def replaced(held: DataFrame) -> DataFrame:
+            kept = held.join(replacing, replacing.columns, "anti")
+            return rows.unionByName(kept, allowMissingColumns=True)
+
+        self.update(rows.select(self.key).union(replacing.select(self.key)), replaced, tag)
+        return self.read()
+
+    def update(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], tag: str = ""
+    ) -> None:
+        """Rewrite the buckets of `keys` as what `change` makes of their rows; no key, no write."""
+        touched = set(keys.agg(F.collect_set(self._bucket())).collect()[0][0])
+        if not touched:
+            return
+
+        def in_use(earlier: list[str], new: str) -> list[str]:
+            return [new if n in touched or not earlier else earlier[n] for n in range(KEY_BUCKETS)]
+
+        self._write(change(self._read_buckets(sorted(touched))), tag, in_use)
+
+    def _read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        holders = self._newest().folders
+        if not holders:
+            return self._no_rows()
+        folders = [f"{self.path}/{name}" for name in sorted({holders[n] for n in buckets})]
+        if len(folders) == 1 and len(buckets) == KEY_BUCKETS:
+            return self._load(folders, self.schema)
+        writes = ", ".join(str(_write_number(name)) for name in holders)
+        return (
+            self._load(folders, f"{self.schema}, _bucket int, _write int")
+            .where(f"_bucket IN ({', '.join(map(str, buckets))})")
+            .where(f"_write = array({writes})[_bucket]")
+            .drop("_bucket", "_write")
+        )
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        folder = f"{self.path}/{number:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
-        self._save(rows, folder, **_MARK_SUCCESS)
-        return self._load([folder], self.schema or rows.schema)
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        marks = {"_bucket": self._bucket(), "_write": F.lit(_write_number(folder))}
+        rows.withColumns(marks).sortWithinPartitions("_bucket").write.parquet(folder)
 
-    def _writes(self, tag: str = "*") -> list[_Write]:
-        """The completed writes in order."""
-        writes = []
-        for marker in find_paths(self.spark, self.path, f"{_folder_pattern(tag)}/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, *_ = folder.rpartition("/")[2].split("-")
-            writes.append(_Write(int(number), kind, folder))
-        return sorted(writes)
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key), KEY_BUCKETS)
 
 
-def _folder_pattern(tag: str) -> str:
-    return f"[0-9]*-{{{_REPLACE},{_APPEND}}}-{tag}-*"
+def _write_number(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])

@@ -4,25 +4,43 @@ A folder and a Spark job per table would mean millions of small files and jobs.
 writes the rows of all its tables as one batch, and an index names the batch that holds each table
 now. Replacing a table changes only its index entry, which also covers a table that becomes empty,
 and leaves the files of every other table untouched.
+
+A batch has a folder per hash bucket of the key, with files sorted by key; a large bucket spans many
+files. The index also names each table's bucket, so a reader opens only the folders that it needs.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.operators.joins import Lookup
 from statcube.operators.relations import no_rows
 from statcube.paths import find_paths
-from statcube.session import materialize
-from statcube.warehouse.table import Table
+from statcube.session import materialize, materialize_and_measure
+from statcube.warehouse.table import KeyedTable
+
+BUCKETS_SETTING = "spark.statcube.bucketsPerBatch"
+DEFAULT_BUCKETS = 16
+PLACE_SCHEMA = "batch string, bucket int"
+
+
+class Batch(NamedTuple):
+    """Rows as stored, and the columns that tell an index entry where its table lies."""
+
+    rows: DataFrame
+    place: dict[str, Column]
 
 
 class TableSet:
-    """Tables under `path` that the column `key` tells apart. The index has `key` and `batch`."""
+    """Tables under `path` that the column `key` tells apart.
+
+    An entry of the index has `key`, any `index_schema`, and the table's `batch` and `bucket`.
+    """
 
     def __init__(
         self,
@@ -31,65 +49,87 @@ class TableSet:
         key: str,
         row_schema: str,
         index_schema: str,
+        index_key: str | None = None,
     ) -> None:
         self.spark = spark
         self.key = key
         self.row_schema = row_schema
-        self.index = Table(spark, f"{path}/index", index_schema)
+        self.index = KeyedTable(
+            spark, f"{path}/index", f"{index_schema}, {PLACE_SCHEMA}", index_key or key
+        )
         self._batches = f"{path}/batches"
 
-    def write_batch(self, rows: DataFrame) -> tuple[str, DataFrame]:
-        """Write rows that stay unseen until the index names them; return the batch and its rows."""
+    def write_batch(self, rows: DataFrame) -> Batch:
+        """Write rows that stay unseen until the index names them."""
         batch = f"b{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder(batch))
-        return batch, self.spark.read.schema(rows.schema).parquet(self._folder(batch))
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        bucket = F.pmod(F.hash(self.key), buckets)
+        (
+            rows.withColumn("bucket", bucket)
+            .hint("rebalance", "bucket")
+            .sortWithinPartitions("bucket", self.key)
+            .write.parquet(self._folder(batch), partitionBy="bucket")
+        )
+        stored = self.spark.read.schema(rows.schema).parquet(self._folder(batch))
+        return Batch(stored.drop("bucket"), {"batch": F.lit(batch), "bucket": bucket})
 
     def rows(self, entries: DataFrame | None = None) -> DataFrame:
         """The rows of the given index entries, or of all tables."""
         wanted = self._wanted(entries)
-        return self._select(wanted, self._load(wanted.measures["batches"]))
+        return self._select(wanted, self._load(wanted))
 
     def replace_tables(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make `rows` the content of the tables that they belong to, and return them as stored."""
-        batch, stored = self.write_batch(rows)
-        keys = stored.select(self.key).distinct()
-        self.index.upsert(keys.withColumn("batch", F.lit(batch)), keys, tag)
-        return stored
+        batch = self.write_batch(rows)
+        keys = materialize(batch.rows.select(self.key).distinct())
+        self.index.upsert(keys.withColumns(batch.place), keys, tag)
+        return batch.rows
 
     def fold(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str
-    ) -> DataFrame:
+    ) -> DataFrame | None:
         """Replace the tables that `rows` touch by `combine` of their stored rows and `rows`.
 
-        A tag is applied only once. Returns the rows of the touched tables afterwards.
+        A tag is applied only once. Returns the rows of the touched tables afterwards, or None if
+        there are no `rows`, in which case nothing is written.
         """
+        rows, count = materialize_and_measure(rows, F.count("*"))
+        if not count:
+            return None
         if not self.index.exists():
             return self.replace_tables(combine(rows), tag)
-        rows = materialize(rows)
         held = self.rows(self.index.read().join(rows.select(self.key).distinct(), self.key, "semi"))
         if self.index.has_write(tag):
             return held
         return self.replace_tables(combine(rows.unionByName(held)), tag)
 
     def _wanted(self, entries: DataFrame | None, *keep: str) -> Lookup:
-        """The entries as a lookup that knows its `batches`: one name per run that wrote any."""
+        """The entries as a lookup that knows the folders and the range of keys that it needs."""
         entries = self.index.read() if entries is None else entries
-        batches = F.sort_array(F.collect_set("batch"))
-        return Lookup.of(entries.select(self.key, "batch", *keep), batches=batches)
+        return Lookup.of(
+            entries.select(self.key, "batch", "bucket", *keep),
+            batches=F.sort_array(F.collect_set("batch")),
+            buckets=F.collect_set("bucket"),
+            first=F.min(self.key),
+            last=F.max(self.key),
+        )
 
     def _select(self, wanted: Lookup, loaded: DataFrame) -> DataFrame:
-        """Of the rows of whole batches, those that belong to the wanted entries."""
-        return wanted.join(loaded, [self.key, "batch"], "semi").select(loaded.drop("batch").columns)
+        """Of loaded rows, those of the wanted entries. The range lets Parquet skip row groups."""
+        near = loaded.where(F.col(self.key).between(wanted.measures.first, wanted.measures.last))
+        return wanted.join(near, [self.key, "batch"], "semi").select(loaded.drop("batch").columns)
 
-    def _load(self, batches: Sequence[str]) -> DataFrame:
-        """All rows of the batches, each with its `batch`."""
+    def _load(self, wanted: Lookup) -> DataFrame:
+        """All rows in the wanted buckets of the wanted batches, each with its `batch`."""
+        schema, batches = f"{self.row_schema}, {PLACE_SCHEMA}", self._own_batches(wanted)
         if not batches:
-            return no_rows(self.spark, f"{self.row_schema}, batch string")
-        return self._reader().option("basePath", self._batches).parquet(*map(self._folder, batches))
+            return no_rows(self.spark, schema).drop("bucket")
+        reader = self.spark.read.schema(schema).option("basePath", self._batches)
+        rows = reader.parquet(*map(self._folder, batches))
+        return rows.where(F.col("bucket").isin(wanted.measures["buckets"])).drop("bucket")
 
-    def _reader(self) -> DataFrameReader:
-        """Batches may differ in their columns."""
-        return self.spark.read.option("mergeSchema", True)
+    def _own_batches(self, wanted: Lookup) -> list[str]:
+        return wanted.measures["batches"]
 
     def _folder(self, batch: str) -> str:
         return f"{self._batches}/batch={batch}"
@@ -97,7 +137,7 @@ class TableSet:
 
 def unused_in_table_set(spark: SparkSession, path: str) -> list[str]:
     """The folders of a table set's earlier indexes, and of batches that hold no table any more."""
-    index = Table(spark, f"{path}/index", "batch string")
+    index = KeyedTable(spark, f"{path}/index", "batch string", "batch")
     used = index.read().agg(F.collect_set("batch")).first()[0]
     batches = find_paths(spark, path, "batches/batch=*")
     return index.unused_folders() + [one for one in batches if one.rpartition("=")[2] not in used]

@@ -7,9 +7,12 @@ import re
 import pytest
 
 from statcube.cubes import decode
-from statcube.cubes.documents import inspect, newest_sound
+from statcube.cubes.documents import inspect, newest_sound, newest_sound_downloads
+from statcube.jobs import loading, modelling
 from statcube.plans.registry import QUERIES
 from statcube.plans.serving import latest_period_chart
+from statcube.sources.data_folder import DataFolder
+from statcube.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.documents import cube
 from tests.support.queries import expected_rows
@@ -36,10 +39,12 @@ def plan_of(capsys):
         "cube_revision_diff",
         "dataset_search_pages",
         "full_processing_run",
+        "incremental_mart_refresh",
         "labelled_facts",
         "large_cube_load",
         "model_test_suite",
         "topic_families",
+        "topic_grouping",
         "topic_mart_build",
     ],
 )
@@ -72,7 +77,7 @@ def test_codes_are_reduced_by_hashing_before_anything_is_sorted(spark, odd_dir,
 @pytest.mark.parametrize(
     ("name", "parser"),
     [
-        ("catalog_flat_listing", "from_json("),
+        ("catalog_flat_listing", "ArrowEvalPython"),
         ("tracked_in_feed", "from_xml("),
         ("catalog_snapshot_diff", "ArrowEvalPython"),
     ],
@@ -89,3 +94,37 @@ def test_decoding_compiles_to_methods_that_the_jit_accepts(configure, table, pla
     code = plan_of(decoded, "codegen")
     assert "Unknown Key" in code.partition("Generated code:")[2]
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_no_document_is_sorted_in_a_large_join(spark, as_if_large, odd_dir, plan_of):
+    downloads = DataFolder(spark, odd_dir).downloads
+    plan = plan_of(newest_sound_downloads(downloads, inspect(downloads)), "simple")
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_builds_give_a_row_only_its_own_dimensions(warehouse, table):
+    ids = [f"D{n}" for n in range(200)]
+    cubes = [cube({"0": 1}, {"geo": ["AA"], f"own_{n}": ["X"]}) for n in range(200)]
+    loading.load_cubes(warehouse, table("cube_files", *map(download, range(200), ids, cubes)))
+    lines = table("topic_groups", (1, "All", "200", ",".join(ids)))
+    rows = modelling.build_models(warehouse, lines)
+    assert len(rows.columns) < 10 and rows.where("size(codes) = 2").count() == 200
+    assert warehouse.code_usage.read().count() == 400
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the Parquet reader hands on while `rows` are computed."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [n for n in map(leaves.apply, range(leaves.size())) if "parquet" in n.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_one_table_is_read_without_the_rest_of_its_batch(spark, configure, large_sample_dir):
+    data, warehouse = DataFolder(spark, large_sample_dir), Warehouse.scratch(spark)
+    loading.load_cubes(warehouse, data.downloads)
+    modelling.build_marts(warehouse, data.topic_lines)
+    configure({"spark.sql.adaptive.enabled": False})
+    for tables in (warehouse.raw, warehouse.marts):
+        one = tables.index.read().where("row_count > 0").orderBy("row_count", tables.key).limit(1)
+        assert 0 < rows_scanned(tables.rows(one)) < tables.rows().count() / 10

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from statcube.session import checkpoint_root
 from statcube.warehouse import UnknownRelationError
+from statcube.warehouse.table import KeyedTable
 from tests.support.compare import assert_same_rows
 from tests.support.stopping import stopped_while_writing
 
@@ -41,6 +43,35 @@ def test_appending_new_rows_matches_null_keys_too(spark, warehouse):
     assert_same_rows(warehouse.table("pairs").read(), rows)
 
 
+def test_the_newest_of_many_writes_is_found(spark, warehouse):
+    numbers = warehouse.table("numbers")
+    for number in range(9):
+        numbers.replace(spark.range(1), tag=str(number))
+        assert numbers.has_write(str(number))
+
+
+def test_a_write_of_one_key_leaves_the_other_buckets_alone(spark, tmp_path):
+    pairs = KeyedTable(spark, str(tmp_path), "id bigint, version int", "id")
+    pairs.replace(spark.range(5_000).selectExpr("id", "0 AS version"))
+    (first,) = pairs.folders()
+    for version in (1, 2):
+        changed = spark.range(7, 8).selectExpr("id", f"{version} AS version")
+        pairs.upsert(changed, changed.select("id"))
+    assert_same_rows(pairs.read(), [(n, 2 * (n == 7)) for n in range(5_000)])
+    kept, rewritten = pairs.folders()
+    assert kept == first and spark.read.parquet(rewritten).count() < 50
+
+
+def test_an_empty_change_writes_nothing(spark, warehouse):
+    nothing = warehouse.log.replace(warehouse.log.read())
+    warehouse.table("numbers").append_new(spark.range(1), ["id"])
+    files = set(Path(warehouse.root).rglob("*"))
+    warehouse.log.upsert(nothing, nothing.select("dataset_id"))
+    warehouse.table("numbers").append_new(spark.range(1), ["id"])
+    warehouse.marts.fold(warehouse.marts.rows(), lambda rows: rows, "tag")
+    assert set(Path(warehouse.root).rglob("*")) == files
+
+
 def test_an_unwritten_table_is_empty_only_if_it_has_a_schema(warehouse):
     assert warehouse.log.read().isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -62,10 +93,11 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_unused_folders_are_those_that_no_read_touches(spark, warehouse):
     for _ in range(2):
         warehouse.table("numbers").replace(spark.range(1))
-        marts = spark.createDataFrame([("Topic", 1.0, "a")], warehouse.marts.row_schema)
+        marts = spark.createDataFrame([("Topic", 1.0)], "group_name string, value double")
         warehouse.marts.replace_tables(marts)
     unused = tuple(folder.removeprefix("file:") for folder in warehouse.unused_folders())
-    assert len(unused) == 3
+    # The first folder of the index stays in use for the buckets that the second write left alone.
+    assert sorted(Path(folder).parent.name for folder in unused) == ["batches", "numbers"]
     reads = warehouse.table("numbers").read(), warehouse.marts.index.read(), warehouse.marts.rows()
     files = [file.removeprefix("file://") for rows in reads for file in rows.inputFiles()]
     assert files and not any(file.startswith(unused) for file in files)
