@@ -28,7 +28,7 @@ from statcube.jobs import (
     processing,
 )
 from statcube.plans.registry import QUERIES, run_query
-from statcube.serving import charts, pages
+from statcube.serving import charts, named_models, pages
 from statcube.session import build_session
 from statcube.sources import csv_lists, landing
 from statcube.sources.database import Database
@@ -117,13 +117,15 @@ OPTIONS = {
     "feed_urls": Option("the addresses of the update feeds", nargs="+"),
     "tables": Option("only these tables", nargs="+"),
     "pattern": Option("only tables whose name is like this"),
-    "name": Option("the name of a raw table, dimension, fact or mart"),
+    "name": Option("the name of a raw table or model; for a chart, without its prefix"),
     "keyword": Option("what an id must contain"),
     "period": Option("this period instead of the newest"),
     "term": Option("the text to search for"),
     "page": Option("only this page", type=int),
     "page_size": Option("rows per page", type=int),
     "limit": Option("at most this many", type=int),
+    "tasks": Option("how many tasks fetch at a time", type=int),
+    "threads_per_task": Option("how many requests each task makes at a time", type=int),
     "full_refresh": Option("build anew instead of appending", type=bool),
     "interval": Option("keep running, with a batch this often, such as '10 minutes'"),
 }
@@ -132,6 +134,7 @@ BATCH_COMMANDS: dict[str, Callable[..., Any]] = {
     "download": downloading.download_tracked,
     "size-downloads": measuring.size_downloads,
     "refresh-catalog": lists.refresh_catalog,
+    "export-catalog": lists.export_filtered_catalog,
     "load-details": lists.load_typed_details,
     "group-topics": lists.write_topic_file,
     "topics-from-catalog": lists.topics_from_catalog,
@@ -139,13 +142,19 @@ BATCH_COMMANDS: dict[str, Callable[..., Any]] = {
     "profile": documenting.profile_downloads,
     "measure-load": measuring.measure_load,
     "load-cubes": loading.load_cubes,
+    "load-and-report": measuring.load_and_report,
+    "quarantine-cells": loading.quarantine_dropped_cells,
     "load-cells": loading.load_delivered_cells,
     "adopt-raw": loading.adopt_raw_tables,
     "merge": loading.merge_downloads,
     "document": documenting.document_sources,
+    "build-staging": modelling.build_staging_models,
     "build-star": modelling.build_star_schema,
     "extend-dimensions": modelling.extend_dimensions,
     "build-marts": modelling.build_marts,
+    "build-models": modelling.build_models,
+    "refresh-marts": processing.refresh_marts,
+    "list-marts": modelling.list_marts,
     "test-models": modelling.run_model_tests,
     "process": processing.process,
     "import-log": processing.import_log,
@@ -158,7 +167,7 @@ BATCH_COMMANDS: dict[str, Callable[..., Any]] = {
     "preview": Warehouse.preview,
     "unused-folders": Warehouse.unused_folders,
     "chart": charts.dataset_charts,
-    "chart-model": charts.model_chart,
+    "chart-model": named_models.named_chart,
     "search-datasets": pages.search_datasets,
     "search-topics": pages.search_topics,
     "query": run_query,
@@ -208,6 +217,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"statcube: {error}") from None
     if isinstance(result, loading.Load):
         result = result.rows
+    elif isinstance(result, named_models.Chart):
+        print(f"{result.table_type} {result.model} in {result.period}; periods:", *result.periods)
+        result = result.bars
     if isinstance(result, DataFrame) and arguments.save:
         result.write.parquet(arguments.save)
     elif isinstance(result, DataFrame):

@@ -1,6 +1,7 @@
 """A cube's cells as delivered: `cell_key`, `cell_value` and `status_code`, all of them text.
 
-Cells come either inside the document or, for very large cubes, as rows of a table of their own.
+Their `origin` is either the document or, for very large cubes, a table of their own. `is_text`
+tells a value that came as text from a JSON number or other value.
 """
 
 from __future__ import annotations
@@ -8,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statcube.cubes.documents import SOUND, full_name
+from statcube.cubes.oversized import LONG_NAMES
 from statcube.functions.numbers import is_integer_text, parse_integer, parse_number
-from statcube.functions.text import trimmed
+from statcube.functions.text import non_empty, trimmed
 from statcube.functions.variants import no_members, text_at
+from statcube.operators.parsing import JSON_LIMITS
 
 BAD_KEY, OUT_OF_RANGE = "bad_key", "out_of_range"
-CELL_COLUMNS = ("cell_key", "cell_value", "status_code")
+DROPPED_CELL_COLUMNS = ("origin", "cell_key", "value_text", "value", "status_code", "reason")
 
 # What publishers write in place of a value that is missing, withheld or not applicable.
 MISSING_VALUE_FLAGS = (":", "z", "c", "u", "n/a", "na", "-")
@@ -21,27 +25,59 @@ MISSING_VALUE_FLAGS = (":", "z", "c", "u", "n/a", "na", "-")
 
 def inline_cells(documents: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per entry of each parsed document's `value`, with the columns in `keep`."""
-    statuses = F.coalesce(F.from_json("doc.status", "map<string,variant>"), no_members())
+    statuses = F.from_json("doc.status", "map<string,variant>", JSON_LIMITS)
     # Zipping matches keys by hash, whereas looking each key up would scan the map every time.
     zipped = F.map_zip_with(
         "doc.value",
-        statuses,
+        F.coalesce(statuses, no_members()),
         lambda _, value, status: F.struct(value.alias("value"), status.alias("status")),
     )
-    prepared = documents.select(*keep, zipped.alias("_cells"))
-    kept = prepared.columns[:-1]
+    prepared = documents.select(*keep, f"doc.{LONG_NAMES}", zipped.alias("_cells"))
+    kept = prepared.columns[:-2]
     return (
-        prepared.select(*kept, F.explode_outer("_cells").alias("cell_key", "_cell"))
+        prepared.select(*kept, LONG_NAMES, F.explode_outer("_cells").alias("_key", "_cell"))
         .where(F.isnotnull("_cell.value"))
         .select(
             *kept,
-            "cell_key",
+            full_name(F.col("_key"), F.col(LONG_NAMES)).alias("cell_key"),
             F.col("_cell.value").cast("string").alias("cell_value"),
             text_at("_cell.status").alias("status_code"),
+            F.lit("document").alias("origin"),
+            F.isnotnull(text_at("_cell.value")).alias("is_text"),
         )
     )
 
 
+def delivered_cells(rows: DataFrame) -> DataFrame:
+    """The rows of the table of separately delivered cells, as cells."""
+    return rows.withColumns({"origin": F.lit("delivered"), "is_text": F.lit(True)})
+
+
+def as_dropped(reason: Column) -> Column:
+    """What a quarantine keeps of a cell: a struct of `DROPPED_CELL_COLUMNS`."""
+    fields = (
+        F.col("origin"),
+        F.col("cell_key"),
+        F.when(F.col("is_text"), F.col("cell_value")),
+        parse_number("cell_value"),
+        non_empty("status_code"),
+        reason,
+    )
+    return F.struct(*(field.alias(name) for field, name in zip(fields, DROPPED_CELL_COLUMNS)))
+
+
+def dropped_cells(cells: DataFrame) -> DataFrame:
+    """Of cells with their download's `verdict` and `capacity`, those that no load would keep."""
+    reason = (
+        F.when(F.isnull("verdict"), "unknown_download")
+        .when(F.col("verdict") != SOUND, "unsound_download")
+        .otherwise(F.col("key_problem"))
+    )
+    dropped = with_linear_index(cells).where(F.isnotnull(reason))
+    described = dropped.withColumn("cell", as_dropped(reason))
+    return described.select("download_id", "dataset_id", "cell.*")
+
+
 def with_linear_index(cells: DataFrame) -> DataFrame:
     """Add the `linear_index` that a key within `capacity` spells, or else its `key_problem`."""
     index = F.col("linear_index")

@@ -7,8 +7,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statcube.cubes.cells import CELL_COLUMNS, inline_cells, with_linear_index
-from statcube.cubes.documents import HEADER_SCHEMA, parse_documents
+from statcube.cubes.cells import as_dropped, delivered_cells, inline_cells, with_linear_index
+from statcube.cubes.documents import HEADER_SCHEMA, choose, chosen_downloads, parse_documents
 from statcube.cubes.layout import LAYOUT_COLUMNS, with_categories, with_layout
 from statcube.functions.numbers import parse_number
 from statcube.functions.text import non_empty
@@ -33,13 +33,12 @@ class Decoder:
     """
 
     def __init__(self, downloads: DataFrame, chosen: DataFrame) -> None:
-        shapes = chosen.select(
-            "download_id",
-            F.size("dimension_ids").alias("rank"),
-            (F.col("bytes") > LARGE_DOCUMENT_BYTES).alias("is_large"),
+        is_large = F.col("bytes") > LARGE_DOCUMENT_BYTES
+        shapes = chosen.withColumns({"rank": F.size("dimension_ids"), "is_large": is_large})
+        self._chosen = choose(
+            shapes, "rank", "is_large", max_rank=F.max("rank"), any_large=F.max("is_large")
         )
-        self._chosen = Lookup.of(shapes, max_rank=F.max("rank"), any_large=F.max("is_large"))
-        self._downloads = self._chosen.join(downloads, "download_id")
+        self._downloads = chosen_downloads(downloads, self._chosen)
 
     def inline(self) -> DataFrame:
         """The cells inside the documents. Only those of a large document are shuffled."""
@@ -53,12 +52,12 @@ class Decoder:
         cells = inline_cells(parse_documents(large), "download_id").repartition(cores, "cell_key")
         return decoded.unionByName(self._decode_against(cells, large))
 
-    def separate(self, cells: DataFrame) -> DataFrame:
-        """The distinct rows of `cells` that belong to the downloads."""
-        delivered = cells.select("download_id").distinct()
+    def separate(self, cells: DataFrame, delivered: Lookup | None = None) -> DataFrame:
+        """The distinct rows of `cells` that belong to the downloads; `delivered` has their ids."""
+        delivered = delivered or Lookup.of(cells.select("download_id").distinct())
         own_cells = self._chosen.join(spread(cells, *cells.columns), "download_id", "semi")
-        headers = lookup_join(self._downloads, delivered, "download_id", "semi")
-        return self._decode_against(own_cells.distinct(), headers)
+        headers = delivered.join_unique(self._downloads, "download_id", "semi")
+        return self._decode_against(delivered_cells(own_cells.distinct()), headers)
 
     def all(self, cells: DataFrame | None) -> DataFrame:
         """The cells inside the documents and, if there are any, those delivered separately."""
@@ -79,7 +78,6 @@ def _raw_row() -> tuple[Column | str, ...]:
     status = non_empty("status_code")
     status_label = F.coalesce(F.try_element_at("status_labels", status), F.lit(UNKNOWN_STATUS))
     is_dropped = F.isnull("linear_index")
-    dropped = F.struct(*CELL_COLUMNS, F.col("key_problem").alias("reason"))
     return (
         F.col("dataset_id").alias("source_dataset_id"),
         "download_id",
@@ -93,5 +91,5 @@ def _raw_row() -> tuple[Column | str, ...]:
         status.alias("status_code"),
         F.when(F.isnotnull(status), status_label).alias("status_label"),
         F.col("fetched_at").alias("loaded_at"),
-        F.when(is_dropped, dropped).alias("dropped"),
+        F.when(is_dropped, as_dropped(F.col("key_problem"))).alias("dropped"),
     )

@@ -13,7 +13,7 @@ from statcube.catalog.tree import (
     HEALTH_KEYWORD,
     listed_datasets,
     newest_snapshot,
-    with_nodes,
+    with_listings,
 )
 from statcube.functions.times import parse_instant
 from statcube.jobs.selection import DatasetIds, only_datasets
@@ -26,6 +26,7 @@ from statcube.warehouse import Warehouse
 
 QUARANTINED_CATALOG_FILES = "quarantined_catalog_files"
 TRACKED_DATASETS, TRACKED_DATASETS_CSV = "tracked_datasets", "tracked_datasets_csv"
+FILTERED_DATASETS_CSV = "tracked_datasets_filtered_csv"
 TYPED_DETAILS = "typed_details"
 TOPICS_CSV, UNGROUPED_LINES = "topics_csv", "ungrouped_lines"
 
@@ -40,23 +41,34 @@ _logger = logging.getLogger(__name__)
 
 
 def refresh_catalog(
+    warehouse: Warehouse, catalog_files: DataFrame, keyword: str = HEALTH_KEYWORD
+) -> DataFrame:
+    """Replace the tracked list, and its CSV export, by the newest catalog's ids with `keyword`."""
+    datasets = _catalog_datasets(warehouse, catalog_files, keyword)
+    tracked = warehouse.table(TRACKED_DATASETS).replace(datasets)
+    _export_details(warehouse, TRACKED_DATASETS_CSV, tracked)
+    return tracked
+
+
+def export_filtered_catalog(
     warehouse: Warehouse,
     catalog_files: DataFrame,
     keyword: str = HEALTH_KEYWORD,
     dataset_ids: DatasetIds = None,
     limit: int | None = None,
 ) -> DataFrame:
-    """Replace the tracked list, and its CSV export, by the datasets of the newest catalog.
+    """Export some datasets of the newest catalog to a CSV of their own, next to the full list.
 
-    Keeps the ids that hold `keyword`; of these only `dataset_ids`, or else only the first `limit`.
+    Of the ids that hold `keyword`, it takes `dataset_ids`, or else the first `limit`. The tracked
+    list and its export stay as they are, and nothing is written if nothing matches.
     """
-    datasets = listed_datasets(_walk_catalog(warehouse, catalog_files), keyword)
+    datasets = _catalog_datasets(warehouse, catalog_files, keyword)
     if dataset_ids is None and limit is not None:
         datasets = numbered(datasets, CATALOG_ORDER, "n").where(F.col("n") <= limit).drop("n")
-    tracked = warehouse.table(TRACKED_DATASETS).replace(only_datasets(datasets, dataset_ids))
-    lines = tracked.orderBy(*CATALOG_ORDER).select(*DETAILS_HEADER)
-    _export(warehouse, TRACKED_DATASETS_CSV, lines.withColumnsRenamed(DETAILS_HEADER))
-    return tracked
+    matching, count = materialize_and_measure(only_datasets(datasets, dataset_ids), F.count("*"))
+    if count:
+        _export_details(warehouse, FILTERED_DATASETS_CSV, matching)
+    return matching
 
 
 def write_topic_file(
@@ -88,20 +100,29 @@ def load_typed_details(warehouse: Warehouse, details: DataFrame) -> DataFrame:
     return warehouse.table(TYPED_DETAILS).replace(typed_lines)
 
 
-def _walk_catalog(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Walk the newest snapshot once, and put the files that cannot be read into quarantine."""
+def set_unreadable_aside(warehouse: Warehouse, walked: DataFrame) -> DataFrame:
+    """Store walked catalog files once, and put those without `nodes` into quarantine."""
     is_unreadable = F.isnull("nodes")
     walked, unreadable = materialize_and_measure(
-        with_nodes(newest_snapshot(files)).withColumn("body", F.when(is_unreadable, F.col("body"))),
-        F.count_if(is_unreadable),
+        walked.withColumn("body", F.when(is_unreadable, F.col("body"))), F.count_if(is_unreadable)
     )
     if unreadable:
         _logger.warning("%d catalog files cannot be read and are left out", unreadable)
     reason = F.when(F.isnull("body"), "no_body").otherwise("not_json")
-    rejected = walked.where(is_unreadable).select(*files.columns, reason.alias("reason"))
+    rejected = walked.where(is_unreadable).drop("nodes").withColumn("reason", reason)
     warehouse.table(QUARANTINED_CATALOG_FILES).append_new(rejected, ["snapshot_at", "file_id"])
     return walked
 
 
+def _catalog_datasets(warehouse: Warehouse, files: DataFrame, keyword: str) -> DataFrame:
+    walked = with_listings(newest_snapshot(files), keyword)
+    return listed_datasets(set_unreadable_aside(warehouse, walked))
+
+
+def _export_details(warehouse: Warehouse, name: str, datasets: DataFrame) -> None:
+    lines = datasets.orderBy(*CATALOG_ORDER).select(*DETAILS_HEADER)
+    _export(warehouse, name, lines.withColumnsRenamed(DETAILS_HEADER))
+
+
 def _export(warehouse: Warehouse, name: str, lines: DataFrame) -> None:
     CsvExport(warehouse.spark, warehouse.path(name), text_schema(*lines.columns)).replace(lines)

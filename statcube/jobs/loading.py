@@ -5,18 +5,19 @@ Loaded rows carry the time of their download as `loaded_at`, so loading one twic
 
 from __future__ import annotations
 
+import time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcube.cubes.cells import CELL_COLUMNS
+from statcube.cubes.cells import DROPPED_CELL_COLUMNS, delivered_cells, dropped_cells, inline_cells
 from statcube.cubes.decode import Decoder
-from statcube.cubes.documents import SOUND, inspect, newest_sound
+from statcube.cubes.documents import SOUND, inspect, newest_sound, parse_documents
 from statcube.functions.names import column_stem
 from statcube.jobs.selection import DatasetIds, only_datasets
-from statcube.operators.joins import lookup_join
-from statcube.session import materialize
+from statcube.operators.joins import Lookup, lookup_join
+from statcube.session import concurrently, materialize
 from statcube.star.conventions import stems_of_group, table_name
 from statcube.warehouse import Warehouse
 from statcube.warehouse.raw_tables import control_totals
@@ -34,6 +35,8 @@ class Load(NamedTuple):
     """The downloads that were loaded."""
     rows: DataFrame
     """Their rows as stored."""
+    seconds: float
+    """The time from reading the first download to storing the last table."""
 
 
 def adopt_raw_tables(warehouse: Warehouse, path: str) -> DataFrame:
@@ -57,44 +60,65 @@ def load_cubes(
     downloads: DataFrame,
     cells: DataFrame | None = None,
     dataset_ids: DatasetIds = None,
+    whole_tables: bool = False,
 ) -> Load:
-    """Replace each selected dataset's raw table by its newest sound download."""
+    """Replace each selected dataset's raw table by its newest sound download.
+
+    Ids that differ only in case share a table. With `whole_tables` they count as one dataset.
+    """
+    started = time.perf_counter()
     downloads = only_datasets(downloads, dataset_ids)
     inspected = validate_downloads(warehouse, downloads)
-    chosen = materialize(newest_sound(inspected))
-    return Load(inspected, chosen, _store(warehouse, chosen, Decoder(downloads, chosen).all(cells)))
+    per = table_name("dataset_id") if whole_tables else "dataset_id"
+    chosen = materialize(newest_sound(inspected, per))
+    rows = _store(warehouse, chosen, Decoder(downloads, chosen).all(cells), whole_tables)
+    return Load(inspected, chosen, rows, time.perf_counter() - started)
 
 
-def load_newer_cubes(warehouse: Warehouse, downloads: DataFrame) -> Load:
+def load_newer_cubes(warehouse: Warehouse, downloads: DataFrame) -> None:
     """Like `load_cubes`, but a download never displaces a newer one, however late it comes."""
     inspected = validate_downloads(warehouse, downloads)
-    held = warehouse.raw.index.read().select(
-        F.col("source_dataset_id").alias("dataset_id"),
-        F.struct("loaded_at", "download_id").alias("held"),
-    )
-    is_newer = F.isnull("held") | (F.struct("fetched_at", "download_id") > F.col("held"))
-    chosen = materialize(newest_sound(inspected).join(held, "dataset_id", "left").where(is_newer))
-    return Load(inspected, chosen, _store(warehouse, chosen, Decoder(downloads, chosen).inline()))
+    chosen = materialize(_with_lead(warehouse, newest_sound(inspected)).where("lead > 0"))
+    if not chosen.isEmpty():
+        _store(warehouse, chosen, Decoder(downloads, chosen).inline())
 
 
 def load_delivered_cells(warehouse: Warehouse, downloads: DataFrame, cells: DataFrame) -> Load:
     """Load the separately delivered cells of very large cubes, each download as a load of its own.
 
-    Cells of an unknown or unsound download go into quarantine, as do those with a bad key.
+    All decoded rows are returned, but a table that holds a newer download stays as it is. Cells of
+    an unknown or unsound download go into quarantine, as do those with a bad key.
     """
-    delivered = materialize(cells.select("download_id").distinct())
-    downloads = lookup_join(downloads, delivered, "download_id", "semi")
+    started = time.perf_counter()
+    delivered = Lookup.of(cells.select("download_id").distinct())
+    downloads = delivered.join_unique(downloads, "download_id", "semi")
     inspected = validate_downloads(warehouse, downloads)
-    reason = F.when(F.isnull("verdict"), "unknown_download").otherwise("unsound_download")
-    unusable = (
-        delivered.join(inspected, "download_id", "left")
-        .where(~F.col("verdict").eqNullSafe(SOUND))
-        .select("download_id", reason.alias("reason"))
-    )
-    _quarantine_cells(warehouse, lookup_join(cells, unusable, "download_id").distinct())
     chosen = inspected.where(F.col("verdict") == SOUND)
-    rows = _store(warehouse, chosen, Decoder(downloads, chosen).separate(cells))
-    return Load(inspected, chosen, rows)
+    unusable = delivered.table.join(inspected, "download_id", "left").where(F.isnull("capacity"))
+    owners = unusable.select("download_id", "dataset_id", "verdict", "capacity")
+    strays = lookup_join(cells, owners, "download_id").distinct()
+    _quarantine_cells(warehouse, dropped_cells(delivered_cells(strays)))
+    decoded = Decoder(downloads, chosen).separate(cells, delivered)
+    rows = _store(warehouse, chosen, decoded, keep_newer=True)
+    return Load(inspected, chosen, rows, time.perf_counter() - started)
+
+
+def quarantine_dropped_cells(
+    warehouse: Warehouse, downloads: DataFrame, cells: DataFrame | None = None
+) -> DataFrame:
+    """Put every cell that a load of its download would drop into quarantine, and list them.
+
+    All downloads count, newest or not, and so do the cells of unsound and unknown ones.
+    """
+    owner = ("download_id", "dataset_id", "verdict", "capacity")
+    inspected = inspect(downloads, for_parsing=True)
+    found = inline_cells(parse_documents(inspected.where("has_values")), *owner)
+    if cells is not None:
+        owned = lookup_join(cells.distinct(), inspected.select(*owner), "download_id", "left")
+        found = found.unionByName(delivered_cells(owned))
+    dropped = materialize(dropped_cells(found))
+    _quarantine_cells(warehouse, dropped)
+    return dropped
 
 
 def merge_downloads(
@@ -114,7 +138,7 @@ def merge_downloads(
     )
     is_newer = F.isnull("last_load") | (F.col("fetched_at") > F.col("last_load"))
     chosen = materialize(candidates.join(before, "table_name", "left").where(is_newer))
-    _store(warehouse, chosen, Decoder(downloads, chosen).all(cells), replace_by="table_name")
+    _store(warehouse, chosen, Decoder(downloads, chosen).all(cells), whole_tables=True)
 
     action = F.when(F.isnull("download_id"), "keep").when(F.isnull("last_load"), "insert")
     return (
@@ -134,35 +158,58 @@ def merge_downloads(
     )
 
 
+def _with_lead(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
+    """Add `lead`: 1, 0 or -1 as a download is newer than, is, or is older than its table's."""
+    held = warehouse.raw.index.read().select(
+        F.col("source_dataset_id").alias("dataset_id"),
+        F.struct("loaded_at", "download_id").alias("held"),
+    )
+    own = F.struct("fetched_at", "download_id")
+    lead = F.when(own < F.col("held"), -1).when(own == F.col("held"), 0).otherwise(1)
+    return downloads.join(held, "dataset_id", "left").withColumn("lead", lead).drop("held")
+
+
 def _store(
     warehouse: Warehouse,
     chosen: DataFrame,
     decoded: DataFrame,
-    replace_by: str = "source_dataset_id",
+    whole_tables: bool = False,
+    keep_newer: bool = False,
 ) -> DataFrame:
-    """Write the decoded cells of the chosen downloads, then switch their tables over to them."""
-    batch, stored = warehouse.raw.write_batch(decoded.drop("dimension_ids"))
-    is_dropped = F.isnull("linear_index")
-    _quarantine_cells(warehouse, stored.where(is_dropped).select("download_id", "dropped.*"))
-    totals = stored.groupBy("source_dataset_id").agg(
-        *control_totals(), F.count_if(is_dropped).alias("dropped_count")
-    )
-    newest = F.max(F.struct("fetched_at", "download_id"))
+    """Write the decoded cells of the chosen downloads, then switch their datasets over to them.
+
+    With `whole_tables`, they also replace the datasets whose ids differ only in case.
+    """
+    batch = warehouse.raw.write_batch(decoded.drop("dimension_ids"))
+    is_dropped, newest = F.isnull("linear_index"), F.max(F.struct("fetched_at", "download_id"))
+    shape = ("stems", "dimension_ids")
     datasets = (
         chosen.withColumn("stems", F.transform("dimension_ids", column_stem))
-        .groupBy(F.col("dataset_id").alias("source_dataset_id"))
-        .agg(
-            newest["download_id"].alias("download_id"),
-            newest["fetched_at"].alias("loaded_at"),
-            stems_of_group().alias("stems"),
-        )
-        .withColumns({"table_name": table_name(), "batch": F.lit(batch)})
+        .groupBy("dataset_id")
+        .agg(newest.alias("newest"), *(stems_of_group(name).alias(name) for name in shape))
+        .select("dataset_id", "newest.*", *shape)
+    )
+    if keep_newer:
+        datasets = _with_lead(warehouse, datasets).where("lead >= 0").drop("lead")
+    datasets = datasets.withColumnsRenamed(
+        {"dataset_id": "source_dataset_id", "fetched_at": "loaded_at"}
+    ).withColumns({"table_name": table_name(), **batch.place})
+    totals = batch.rows.groupBy("source_dataset_id").agg(
+        *control_totals(), F.count_if(is_dropped).alias("dropped_count")
     )
     entries = datasets.join(totals, "source_dataset_id", "left")
-    entries = entries.fillna(0, ["row_count", "value_count", "dropped_count"])
-    warehouse.raw.index.upsert(entries, datasets.select(replace_by))
-    return stored.where(~is_dropped).drop("dropped")
+    dataset_id = F.col("source_dataset_id").alias("dataset_id")
+    dropped = batch.rows.where(is_dropped).select("download_id", dataset_id, "dropped.*")
+    entries, _ = concurrently(
+        warehouse.spark,
+        lambda: materialize(entries.fillna(0, ["row_count", "value_count", "dropped_count"])),
+        lambda: _quarantine_cells(warehouse, dropped),
+    )
+    replaced = ["table_name"] if whole_tables else ["table_name", "source_dataset_id"]
+    warehouse.raw.index.upsert(entries, entries.select(replaced))
+    return batch.rows.where(~is_dropped).drop("dropped")
 
 
 def _quarantine_cells(warehouse: Warehouse, cells: DataFrame) -> None:
-    warehouse.table(QUARANTINED_CELLS).append_new(cells, ["download_id", *CELL_COLUMNS])
+    columns = ("download_id", "dataset_id", *DROPPED_CELL_COLUMNS)
+    warehouse.table(QUARANTINED_CELLS).append_new(cells.select(*columns), columns)

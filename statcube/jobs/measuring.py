@@ -7,9 +7,13 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcube.cubes.cells import inline_cells, tally_cells
+from statcube.cubes.cells import delivered_cells, inline_cells, tally_cells
 from statcube.cubes.documents import SOUND, inspect, parse_documents
+from statcube.jobs.loading import Load, load_cubes
+from statcube.jobs.selection import DatasetIds
 from statcube.operators.joins import Lookup
+from statcube.session import materialize_and_measure
+from statcube.star.conventions import table_name
 from statcube.warehouse import Warehouse
 
 LOAD_METRICS, LOAD_THROUGHPUT = "load_metrics", "load_throughput"
@@ -17,18 +21,62 @@ DOWNLOAD_SIZES, DOWNLOAD_TOTAL = "download_sizes", "download_total"
 _MEGABYTE, _GIGABYTE = 2**20, 2**30
 
 
+def load_and_report(
+    warehouse: Warehouse,
+    run_id: str,
+    downloads: DataFrame,
+    cells: DataFrame | None = None,
+    dataset_ids: DatasetIds = None,
+) -> DataFrame:
+    """Load each table's newest sound download, and store and return the figures of that load."""
+    load = load_cubes(warehouse, downloads, cells, dataset_ids, whole_tables=True)
+    return record_load(warehouse, run_id, load)
+
+
+def record_load(warehouse: Warehouse, run_id: str, load: Load) -> DataFrame:
+    """Store under `run_id` what a load did to each table, with its totals and speed in each row."""
+    rows_loaded = F.col("row_count").alias("rows_loaded")
+    stored = warehouse.raw.index.read().select("download_id", rows_loaded)
+    name = table_name("dataset_id").alias("table_name")
+    loaded = load.chosen.join(stored, "download_id").select(
+        name,
+        F.lit("loaded").alias("outcome"),
+        "download_id",
+        (F.col("bytes") / _MEGABYTE).alias("file_size_mb"),
+        "rows_loaded",
+    )
+    tables = load.inspected.select(name).distinct().join(loaded, "table_name", "left")
+    tables, (rows, megabytes) = materialize_and_measure(
+        tables.fillna({"outcome": "failed", "rows_loaded": 0}),
+        F.struct(F.zeroifnull(F.sum("rows_loaded")), F.zeroifnull(F.sum("file_size_mb"))),
+    )
+    run = {
+        "run_id": F.lit(run_id),
+        "run_rows": F.lit(rows).cast("bigint"),
+        "run_mb": F.lit(megabytes),
+        "run_seconds": F.lit(load.seconds),
+        "run_rows_per_second": F.lit(rows / load.seconds),
+    }
+    this_run = warehouse.spark.range(1).select(F.lit(run_id).alias("run_id"))
+    reports = warehouse.load_reports.upsert(tables.withColumns(run), this_run)
+    return reports.where(F.col("run_id") == run_id).drop("run_id")
+
+
 def measure_load(
     warehouse: Warehouse, downloads: DataFrame, cells: DataFrame | None = None
 ) -> DataFrame:
-    """Store the fate of every sound download's cells, and the rows per second of doing so."""
+    """Store the fate of every sound download's cells, and the rows per second of doing so.
+
+    Documents are judged and tallied where they are read, so no text is shuffled.
+    """
     started = time.monotonic()
-    sound = inspect(downloads).where(F.col("verdict") == SOUND)
-    sound = Lookup.of(sound.select("download_id", "dataset_id", "capacity"))
-    capacities = sound.narrowed(lambda table: table.drop("dataset_id"))
-    documents = parse_documents(sound.join(downloads, "download_id", "semi"))
-    all_cells = inline_cells(documents, "download_id", "capacity")
+    documents = inspect(downloads, for_parsing=True).where(F.col("verdict") == SOUND)
+    sound = Lookup.of(documents.select("download_id", "dataset_id", "capacity"))
+    all_cells = inline_cells(parse_documents(documents), "download_id", "capacity")
     if cells is not None:
-        all_cells = all_cells.unionByName(capacities.join(cells.distinct(), "download_id"))
+        capacities = sound.narrowed(lambda table: table.drop("dataset_id"))
+        separate = capacities.join(delivered_cells(cells.distinct()), "download_id")
+        all_cells = all_cells.unionByName(separate)
     tallies = sound.table.drop("capacity").join(tally_cells(all_cells), "download_id", "left")
     metrics = warehouse.table(LOAD_METRICS).replace(tallies.fillna(0))
 

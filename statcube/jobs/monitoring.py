@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statcube.catalog.entries import entry_rows, with_entries
+from statcube.catalog.tree import newest_snapshot
+from statcube.jobs.lists import set_unreadable_aside
 from statcube.jobs.processing import process, with_outcomes
 from statcube.operators.relations import no_rows
 from statcube.session import concurrently, materialize
@@ -30,6 +33,12 @@ def parse_feeds(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
     return parsed.drop("body")
 
 
+def watched_datasets(warehouse: Warehouse, catalog_files: DataFrame) -> DataFrame:
+    """The monitored datasets of the newest catalog; its unreadable files go into quarantine."""
+    walked = set_unreadable_aside(warehouse, with_entries(newest_snapshot(catalog_files)))
+    return materialize(monitored_datasets(entry_rows(walked)))
+
+
 def poll_feeds(warehouse: Warehouse, polls: DataFrame, catalog_files: DataFrame) -> DataFrame:
     """Decide on every announced health dataset, and hand over those that need processing.
 
@@ -39,7 +48,7 @@ def poll_feeds(warehouse: Warehouse, polls: DataFrame, catalog_files: DataFrame)
     parsed, monitored = concurrently(
         warehouse.spark,
         lambda: parse_feeds(warehouse, polls),
-        lambda: materialize(monitored_datasets(catalog_files)),
+        lambda: watched_datasets(warehouse, catalog_files),
     )
     announced = announced_datasets(parsed)
     decisions = materialize(judge_announced(announced, monitored, warehouse.log.read()))

@@ -7,13 +7,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statcube.functions.names import mart_caption
+from statcube.functions.numbers import finite
 from statcube.functions.times import instant
-from statcube.jobs.loading import Load, load_cubes
+from statcube.jobs.loading import Load, load_cubes, merge_downloads
+from statcube.jobs.measuring import record_load
 from statcube.jobs.modelling import build_models
 from statcube.jobs.selection import DatasetIds
 from statcube.session import concurrently, materialize
-from statcube.star.marts import listed_tables
-from statcube.topics.definitions import topic_listings
+from statcube.star.conventions import code_columns
 from statcube.updates.log import as_stored, entries_of_run, merge_actions, merge_writes
 from statcube.warehouse import Warehouse
 
@@ -43,11 +45,12 @@ def process(
     run_at = datetime.now(UTC)
     try:
         load = load_cubes(warehouse, downloads, cells, dataset_ids)
-        _, outcomes = concurrently(
+        mart_rows, _ = concurrently(
             warehouse.spark,
             lambda: build_models(warehouse, topic_lines, load.chosen),
-            lambda: materialize(_outcomes(warehouse, load, topic_lines)),
+            lambda: record_load(warehouse, run_id, load),
         )
+        outcomes = materialize(_outcomes(warehouse, load, mart_rows))
         _log_loaded(warehouse, load.chosen, remarks, run_id, run_at)
     except Exception as error:
         failure = warehouse.spark.range(1).select(F.lit(str(error)).alias("error"))
@@ -62,6 +65,54 @@ def process(
     return outcomes
 
 
+def refresh_marts(
+    warehouse: Warehouse,
+    downloads: DataFrame,
+    topic_lines: DataFrame,
+    cells: DataFrame | None = None,
+) -> DataFrame:
+    """Merge new downloads, rebuild only the models that they affect, and list the stored marts.
+
+    What is out of date is judged by the version of each raw table that the marts were built from,
+    not by what this run merged, so a stopped refresh is completed by the next.
+    """
+    before = warehouse.marts.index.read().select(
+        "group_name", F.col("batch").alias("batch_before"), F.col("row_count").alias("rows_before")
+    )
+    merge_downloads(warehouse, downloads, cells)
+    versions = warehouse.modelled_versions.read()
+    changed = warehouse.raw.index.read().join(versions, versions.columns, "anti")
+    changed = materialize(changed.select(F.col("table_name").alias("dataset_id")))
+    if not changed.isEmpty():
+        build_models(warehouse, topic_lines, changed)
+
+    after = warehouse.marts.index.read()
+    totals = (
+        warehouse.marts.rows(after)
+        .groupBy("group_name")
+        .agg(F.count("*").alias("row_count"), F.sum(finite("value")).alias("value_sum"))
+    )
+    action = (
+        F.when(F.isnull("batch_before"), "created")
+        .when(F.col("batch") == F.col("batch_before"), "kept")
+        .otherwise("rebuilt")
+    )
+    return (
+        after.drop("row_count")
+        .join(before, "group_name", "left")
+        .join(totals, "group_name", "left")
+        .select(
+            "group_name",
+            "mart_name",
+            mart_caption("mart_name").alias("display_name"),
+            action.alias("action"),
+            F.array_join(code_columns("dimension_ids"), ",").alias("code_columns"),
+            *(F.zeroifnull(count).alias(count) for count in ("rows_before", "row_count")),
+            "value_sum",
+        )
+    )
+
+
 def with_outcomes(datasets: DataFrame, outcomes: DataFrame, how: str = "left") -> DataFrame:
     """Join the result of `process` to a list of datasets; those it never saw are `untouched`."""
     joined = datasets.join(outcomes, "dataset_id", how)
@@ -76,21 +127,28 @@ def import_log(warehouse: Warehouse, entries: DataFrame) -> None:
 def apply_log_writes(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     """Merge queued writes into the log, and return it with the `action` taken on each entry."""
     before = warehouse.log.read()
-    return merge_actions(before, warehouse.log.replace(merge_writes(before, writes)))
+    merge_log_writes(warehouse, writes)
+    return merge_actions(before, warehouse.log.read())
+
+
+def merge_log_writes(warehouse: Warehouse, writes: DataFrame) -> None:
+    """Merge writes into the log, rewriting only the part of it that they touch."""
+    warehouse.log.update(writes, lambda held: merge_writes(held, writes))
 
 
-def _outcomes(warehouse: Warehouse, load: Load, topic_lines: DataFrame) -> DataFrame:
-    listings = listed_tables(topic_listings(topic_lines)).groupBy("table_name").count()
+def _outcomes(warehouse: Warehouse, load: Load, mart_rows: DataFrame) -> DataFrame:
+    """Every mart that lists a loaded dataset has been rebuilt, so `mart_rows` has all its rows."""
+    in_marts = mart_rows.groupBy("source_dataset_id").agg(F.count("*").alias("mart_rows"))
     loaded = (
         warehouse.raw.index.read()
         .join(load.chosen, "download_id", "semi")
-        .join(listings, "table_name", "left")
+        .join(in_marts, "source_dataset_id", "left")
         .select(
             F.col("source_dataset_id").alias("dataset_id"),
             F.lit("loaded").alias("outcome"),
             F.col("row_count").alias("rows_loaded"),
             (F.col("row_count") - F.col("value_count")).alias("null_values"),
-            (F.col("value_count") * F.col("count")).alias("mart_rows"),
+            "mart_rows",
         )
     )
     seen = load.inspected.select("dataset_id").distinct().join(loaded, "dataset_id", "left")

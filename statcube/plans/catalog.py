@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.catalog import tree
+from statcube.functions.text import trimmed
 from statcube.jobs import lists
+from statcube.operators.relations import stack
 from statcube.serving.pages import offered_datasets
-from statcube.sources.csv_lists import DETAILS_HEADER
+from statcube.sources.csv_lists import DETAILS_HEADER, read_details
 from statcube.sources.data_folder import DataFolder
 from statcube.topics import links
 from statcube.topics.definitions import define_topics, skipped_lines, topic_listings
@@ -23,6 +25,21 @@ def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracked.select(*DETAILS_HEADER)
 
 
+def catalog_filtered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all health datasets, then only those of the hand-kept list; read both CSVs back."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    lists.refresh_catalog(warehouse, data.catalog_files)
+    requested = data.details.select(trimmed("dataset_id").alias("dataset_id"))
+    lists.export_filtered_catalog(warehouse, data.catalog_files, dataset_ids=requested)
+    exports = {"full": lists.TRACKED_DATASETS_CSV, "filtered": lists.FILTERED_DATASETS_CSV}
+    records = [
+        read_details(spark, warehouse.path(export)).select(F.lit(name).alias("list_name"), "*")
+        for name, export in exports.items()
+        if warehouse.table(export).exists()
+    ]
+    return stack(records).withColumnRenamed("line_no", "row_no")
+
+
 def catalog_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the tracked list and the topic file from the newest catalog; return the topics."""
     data = DataFolder(spark, data_dir)
@@ -37,7 +54,7 @@ def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_folder_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every folder of the newest catalog with the number of health datasets beneath it."""
     data = DataFolder(spark, data_dir)
-    return tree.folder_counts(tree.with_nodes(tree.newest_snapshot(data.catalog_files)))
+    return tree.folder_counts(tree.newest_snapshot(data.catalog_files))
 
 
 def catalog_flat_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,18 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return measuring.measure_load(Warehouse.scratch(spark), data.downloads, data.cells)
 
 
+def load_run_report(spark: SparkSession, data_dir: str, run_id: str = "run_1") -> DataFrame:
+    """Load all downloads into an empty warehouse, and report that load's rows, size and speed."""
+    data = DataFolder(spark, data_dir)
+    return measuring.load_and_report(Warehouse.scratch(spark), run_id, data.downloads, data.cells)
+
+
+def quarantined_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell that a load drops, with its download and the reason."""
+    data = DataFolder(spark, data_dir)
+    return loading.quarantine_dropped_cells(Warehouse.scratch(spark), data.downloads, data.cells)
+
+
 def download_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each run downloaded, and how many of its downloads failed."""
     sizes = read_download_sizes(spark, DataFolder(spark, data_dir).place("cube_files"))

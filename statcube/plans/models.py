@@ -7,13 +7,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statcube.jobs import modelling
+from statcube.functions.names import MART_PREFIX, mart_name
+from statcube.jobs import modelling, processing
 from statcube.quality.model_tests import mart_results
+from statcube.serving.named_models import model_periods
 from statcube.session import concurrently
 from statcube.sources.data_folder import DataFolder
 from statcube.star import conventions, dimensions, marts
-from statcube.topics.definitions import topic_listings
+from statcube.star.packed import pack_raw
+from statcube.topics.definitions import dated_listings, define_topics, topic_listings
 from statcube.warehouse import Warehouse
+from statcube.warehouse.mart_tables import with_code_columns
+
+
+def staging_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every raw table of the column listing a staging model, or say why it can have none."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.raw.adopt(data.place("raw_observations"))
+    return modelling.build_staging_models(warehouse, data.listing)
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +45,23 @@ def topic_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = modelling.build_marts(warehouse, data.topic_lines)
     # A dimension that no listed dataset has is in no mart, but still gets its column here.
-    facts = conventions.fact_view(data.raw).drop("source_dataset_id")
-    complete = rows.unionByName(facts.limit(0), allowMissingColumns=True)
-    return complete.select("group_name", *facts.columns, "source_dataset_code")
+    return with_code_columns(rows, conventions.dimension_stems_of(data.raw.columns))
+
+
+def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the downloads into a standing warehouse, and list what became of each mart."""
+    data = DataFolder(spark, data_dir)
+    warehouse = _standing_warehouse(data)
+    return processing.refresh_marts(warehouse, data.downloads, data.topic_lines, data.cells)
+
+
+def named_model_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that can be charted under the name of each tracked dataset and each topic."""
+    data = DataFolder(spark, data_dir)
+    datasets = data.details.select(conventions.table_name("dataset_id").alias("request"))
+    unprefixed = F.substr(mart_name("group_name"), F.lit(len(MART_PREFIX) + 1))
+    requests = datasets.union(define_topics(data.topic_lines).select(unprefixed))
+    return model_periods(_standing_warehouse(data), requests)
 
 
 def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +74,7 @@ def mart_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard tests of every topic's mart against the stored dimensions."""
     data = DataFolder(spark, data_dir)
     listings = topic_listings(data.topic_lines)
-    rows = marts.mart_rows(listings, data.raw)
+    rows = marts.mart_rows(listings, pack_raw(data.raw))
     return mart_results(rows, data.dimensions)
 
 
@@ -85,7 +110,7 @@ def labelled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mart's table name, caption, code columns and size, without building any."""
     data = DataFolder(spark, data_dir)
-    listings = topic_listings(data.topic_lines)
+    listings = dated_listings(data.topic_lines)
     return marts.inventory(marts.mart_entries(listings, marts.table_summaries(data.raw)))
 
 
@@ -94,3 +119,11 @@ def approx_topic_series(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     listings = topic_listings(data.topic_lines)
     return marts.estimate_series(listings, data.raw)
+
+
+def _standing_warehouse(data: DataFolder) -> Warehouse:
+    """A scratch warehouse with the folder's raw tables and all models built over them."""
+    warehouse = Warehouse.scratch(data.spark)
+    warehouse.raw.adopt(data.place("raw_observations"))
+    modelling.build_models(warehouse, data.topic_lines)
+    return warehouse

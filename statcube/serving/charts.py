@@ -17,7 +17,6 @@ from statcube.operators.joins import lookup_join
 from statcube.session import materialize
 from statcube.star.conventions import table_name
 from statcube.star.marts import listed_tables
-from statcube.warehouse import Warehouse
 
 _POINT = ("time_code", "geo_code")
 
@@ -80,12 +79,6 @@ def dataset_charts(
     )
 
 
-def model_chart(warehouse: Warehouse, name: str, period: str | None = None) -> DataFrame:
-    """The bars of the fact or mart called `name`, for a given period or else its newest."""
-    as_one_dataset = warehouse.relation(name).withColumn("source_dataset_id", F.lit(name))
-    return dataset_charts(as_one_dataset, period=period).drop("source_dataset_id")
-
-
 def topic_charts(listings: DataFrame, raw: DataFrame) -> DataFrame:
     """The bars of every topic's mart for every period; `is_default` marks the newest period."""
     per_table = area_totals(raw.where(F.isnotnull("value")), "source_dataset_id")

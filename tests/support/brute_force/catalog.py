@@ -88,6 +88,13 @@ def catalog_refresh(data_dir):
     return [(dataset_id, *rest) for dataset_id, rest in _datasets(_newest(data_dir)).items()]
 
 
+def catalog_filtered_export(data_dir):
+    requested = {trim(line["dataset_id"]) for line in _details(data_dir)}
+    full = [[field or None for field in row] for row in catalog_refresh(data_dir)]
+    for name, rows in (("full", full), ("filtered", [row for row in full if row[0] in requested])):
+        yield from ((name, row_no, *row) for row_no, row in enumerate(rows, 1))
+
+
 def catalog_to_topics(data_dir):
     return _grouped(row[:2] for row in catalog_refresh(data_dir))
 

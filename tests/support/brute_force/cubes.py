@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 from tests.support.brute_force.text import (
@@ -12,11 +13,13 @@ from tests.support.brute_force.text import (
     member,
     number,
     parse_json,
+    topics,
     trim,
 )
-from tests.support.tables import table_rows
+from tests.support.tables import STEMS, table_rows
 
 TEMPORAL, GEOGRAPHIC = ("time", "freq", "period"), ("geo", "country", "region", "nuts")
+NO_DIMENSIONS = ("value", "status", "source_dataset", "linear_index", "time_format")
 
 
 class Download:
@@ -159,6 +162,52 @@ def load_metrics(data_dir):
         yield d.id, d.dataset_id, n.total(), n["bad"], n["outside"], sum(loaded), *loaded
 
 
+def quarantined_cells(data_dir):
+    known = {d.id: d for d in downloads(data_dir)}
+    cells = [("document", d.id, *cell) for d in known.values() for cell in d.inline_cells]
+    cells += {("delivered", *row.values()) for row in table_rows(data_dir, "cube_cells")}
+    for origin, download_id, key, value, status in cells:
+        if (d := known.get(download_id)) is None:
+            reason = "unknown_download"
+        elif d.verdict != "sound":
+            reason = "unsound_download"
+        elif integer(key) is None:
+            reason = "bad_key"
+        elif not 0 <= integer(key) < d.capacity:
+            reason = "out_of_range"
+        else:
+            continue
+        described = (key, member(value), number(value), status or None)
+        yield download_id, d and d.dataset_id, origin, *described, reason
+
+
+def incremental_mart_refresh(data_dir):
+    before, stems, loaded_at = defaultdict(list), defaultdict(set), {}
+    for row in sorted(table_rows(data_dir, "raw_observations"), key=lambda row: row["loaded_at"]):
+        name = row["source_dataset_id"].lower()
+        before[name] += [] if row["value"] is None else [row["value"]]
+        stems[name] |= {stem for stem in STEMS if row[f"{stem}_key"] is not None}
+        loaded_at[name] = row["loaded_at"]
+    merged = {}
+    for name, d in {d.dataset_id.lower(): d for d in sound(data_dir)}.items():
+        if name not in before or d.fetched_at > loaded_at[name]:
+            merged[name] = [value for value in d.values() if value is not None]
+            stems[name] = set(d.doc["id"]) - set(NO_DIMENSIONS)
+    after = {**before, **merged}
+    for topic, ids in topics(table_rows(data_dir, "topic_groups")).items():
+        if names := [name for name in map(str.lower, ids) if name in after]:
+            mart = "mart_" + re.sub(r"\W", "_", topic.lower())
+            words = mart.replace("mart_", "").replace("_", " ")
+            caption = re.sub(r"[^\W\d_]+", lambda run: run[0][0].upper() + run[0][1:], words)
+            action = "rebuilt" if merged.keys() & names else "kept"
+            values = [value for name in names for value in after[name]]
+            yield (
+                *(topic, mart, caption, action if before.keys() & names else "created"),
+                ",".join(sorted({f"{stem}_code" for name in names for stem in stems[name]})),
+                *(sum(len(before.get(name, ())) for name in names), len(values), _total(values)),
+            )
+
+
 def cube_revision_diff(data_dir):
     def cells(download: Download) -> dict:
         values = defaultdict(list)

@@ -42,7 +42,8 @@ def test_from_landed_files_to_a_chart(spark, tmp_path, capsys):
     assert "43.5" in run("preview --warehouse ./store --name mart_hlth_a")
     assert "42.25" in run("chart --raw ./store --dataset-id HLTH_A")
     assert "42.25" not in run("chart --raw ./store --period 2020")
-    assert "42.25" in run("chart-model --warehouse ./store --name mart_hlth_a")
+    assert "42.25" in run("chart-model --warehouse ./store --name hlth_a")
+    assert "Hlth A" in run("list-marts --warehouse ./store")
     found = run(
         "search-datasets --details ./store/tracked_datasets_csv --listing ./store"
         " --page 2 --page-size 1"

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import csv
 import zlib
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from statcube.jobs import lists
 from statcube.plans.catalog import topic_suggestion
@@ -62,9 +64,19 @@ def test_a_refresh_exports_the_list_and_quarantines_unreadable_files(warehouse,
         ({"limit": 1, "dataset_ids": ["HLTH_A", "EDUC_A"]}, "HLTH_A"),
     ],
 )
-def test_a_refresh_can_be_narrowed(warehouse, catalog_files, choice, expected):
-    tracked = lists.refresh_catalog(warehouse, catalog_files, **choice)
-    assert_same_rows(tracked.select("dataset_id"), [(expected,)])
+def test_a_narrowed_export_leaves_the_full_list_alone(warehouse, catalog_files, choice, expected):
+    tracked = lists.refresh_catalog(warehouse, catalog_files)
+    full_export = exported(warehouse, lists.TRACKED_DATASETS_CSV)
+    lists.export_filtered_catalog(warehouse, catalog_files, **choice)
+    narrowed = exported(warehouse, lists.FILTERED_DATASETS_CSV)
+    assert [line[0] for line in narrowed] == ["ID", expected]
+    assert exported(warehouse, lists.TRACKED_DATASETS_CSV) == full_export
+    assert_same_rows(warehouse.table(lists.TRACKED_DATASETS).read(), tracked)
+
+
+def test_no_narrowed_export_is_written_if_nothing_matches(warehouse, catalog_files):
+    lists.export_filtered_catalog(warehouse, catalog_files, dataset_ids=["hlth_a"])
+    assert not warehouse.table(lists.FILTERED_DATASETS_CSV).exists()
 
 
 def test_a_stopped_refresh_leaves_the_old_list(warehouse, catalog_files):
@@ -88,7 +100,15 @@ def test_every_unassigned_dataset_gets_one_row_and_a_known_topic(spark, data_dir
     assert {row.suggested_topic for row in suggestions} <= {None, *defined}
 
 
-def test_suggestions_find_the_topics_of_held_out_datasets(spark, large_sample_dir):
+def test_the_order_of_the_lines_changes_no_suggestion(spark, sample_dir):
+    listings = topic_listings(read_table(spark, sample_dir, "topic_groups"))
+    details = read_table(spark, sample_dir, "dataset_details")
+    shuffled = suggest_topics(details.withColumn("line_no", F.xxhash64("line_no")), listings)
+    assert_same_rows(shuffled, suggest_topics(details, listings))
+    assert shuffled.where("label IS NULL AND suggested_topic IS NOT NULL").isEmpty()
+
+
+def test_held_out_suggestions_beat_taking_the_usual_topic_of_the_subject(spark, large_sample_dir):
     listings = topic_listings(read_table(spark, large_sample_dir, "topic_groups"))
     truth = {(topic, dataset_id.lower()) for topic, dataset_id in listings.collect()}
     known = [pair for pair in truth if zlib.crc32(pair[1].encode()) % 5]
@@ -97,10 +117,18 @@ def test_suggestions_find_the_topics_of_held_out_datasets(spark, large_sample_di
 
     details = read_table(spark, large_sample_dir, "dataset_details")
     suggestions = suggest_topics(details, spark.createDataFrame(known, listings.schema)).collect()
-    hits = [
-        (row.suggested_topic, row.dataset_id.lower()) in truth
-        for row in suggestions
-        if row.dataset_id.lower() in findable and row.label
-    ]
-    assert len(hits) > 100
-    assert sum(hits) / len(hits) > 0.5
+    tested = [row for row in suggestions if row.dataset_id.lower() in findable and row.label]
+    subjects = {
+        trim(line["dataset_id"]).lower(): trim(line["label"]).split(" by ")[0]
+        for line in table_rows(large_sample_dir, "dataset_details")
+        if trim(line["label"])
+    }
+    votes = Counter((subjects.get(dataset_id), topic) for topic, dataset_id in sorted(known))
+    usual = dict(pair for pair, _ in reversed(votes.most_common()))
+
+    def accuracy(suggest) -> float:
+        return sum((suggest(row), row.dataset_id.lower()) in truth for row in tested) / len(tested)
+
+    baseline = accuracy(lambda row: usual.get(subjects[row.dataset_id.lower()]))
+    assert len(tested) > 100 and baseline > 0.25
+    assert accuracy(lambda row: row.suggested_topic) > baseline + 0.08

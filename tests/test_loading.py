@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from statcube.jobs import documenting, exporting, loading, measuring
 from statcube.sources.tables import read_table
 from statcube.warehouse import Warehouse
+from tests.support.brute_force import cubes as slow
 from tests.support.compare import assert_same_rows
 from tests.support.documents import cube
 from tests.support.stopping import stopped_while_writing
@@ -74,6 +75,36 @@ def test_unusable_delivered_cells_are_quarantined_once(warehouse, table):
     )
 
 
+def test_older_delivered_cells_are_returned_but_displace_nothing(warehouse, table):
+    loading.load_cubes(warehouse, table("cube_files", download(2, "A", cube({"0": 22}), day=20)))
+    older = table("cube_files", download(1, "A", cube(None), day=1))
+    load = loading.load_delivered_cells(warehouse, older, table("cube_cells", (1, "0", "11")))
+    assert_same_rows(load.rows.select("value"), [(11.0,)])
+    assert_same_rows(values_by_dataset(warehouse), [("A", 22.0)])
+
+
+def test_dropped_cells_are_quarantined_once_whichever_job_finds_them(warehouse, table):
+    downloads = table("cube_files", download(1, "A", cube({"x": "1", "99": 2, "0": 3})))
+    loading.load_cubes(warehouse, downloads)
+    dropped = loading.quarantine_dropped_cells(warehouse, downloads)
+    assert_same_rows(dropped.select("value_text", "value"), [("1", 1.0), (None, 2.0)])
+    assert_same_rows(warehouse.table(loading.QUARANTINED_CELLS).read(), dropped)
+
+
+def test_the_report_of_a_load_is_stored_under_its_run(spark, warehouse, data_dir):
+    downloads, cells = (read_table(spark, data_dir, name) for name in ("cube_files", "cube_cells"))
+    report = measuring.load_and_report(warehouse, "r1", downloads, cells).collect()
+    expected = {d.dataset_id.lower(): ("failed", None, None, 0) for d in slow.downloads(data_dir)}
+    for d in slow.sound(data_dir):
+        size = len(d.body.encode()) / 2**20
+        expected[d.dataset_id.lower()] = ("loaded", d.id, size, len(d.values()))
+    assert_same_rows([row[:5] for row in report], [(k, *rest) for k, rest in expected.items()])
+    for rows, megabytes, seconds, speed in {row[5:] for row in report}:
+        assert rows == warehouse.raw.packed().count() and speed == rows / seconds
+        assert megabytes == pytest.approx(sum(row.file_size_mb or 0 for row in report))
+    assert warehouse.load_reports.read().where("run_id = 'r1'").count() == len(expected)
+
+
 def test_a_merge_replaces_whole_tables_and_leaves_the_files_of_others(warehouse, table, tmp_path):
     stored = [observation("A", 1.0, 5, geo="AA"), observation("b", 2.0, 5, geo="AA")]
     path = write_table(tmp_path / "raw.parquet", "raw_observations", stored)

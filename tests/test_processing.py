@@ -46,7 +46,7 @@ def test_a_stopped_run_logs_nothing_and_can_be_finished(warehouse, inputs, stop_
     processing.process(warehouse, "r1", **inputs)
     assert warehouse.raw.stacked().count() == 3
     assert_same_rows(warehouse.relation("mart_all").select("value"), [(1.0,), (2.0,)])
-    assert warehouse.table(modelling.MART_TEST_RESULTS).read().where("failures > 0").isEmpty()
+    assert warehouse.mart_test_results.read().where("failures > 0").isEmpty()
     entries = warehouse.log.read().collect()
     assert [entry.last_processed_at_utc >= started for entry in entries] == [True, True]
     assert_same_rows(summaries.read().drop("run_at"), [("r1", True, None, 2, 1, 3)])
@@ -85,3 +85,13 @@ def test_applying_writes_again_changes_nothing(warehouse, table):
     assert_same_rows(once.select("action"), [("updated",), ("inserted",)])
     assert_same_rows(twice.select("action"), [("kept",), ("kept",)])
     assert_same_rows(twice.drop("action"), once.drop("action"))
+
+
+def test_mart_rows_are_counted_in_the_marts(warehouse, table, monkeypatch):
+    complete = modelling.mart_rows
+    monkeypatch.setattr(modelling, "mart_rows", lambda *given: complete(*given).where("value > 1"))
+    downloads = table("cube_files", download(1, "A", cube({"0": 1, "1": 2})))
+    lines = table("topic_groups", (1, "T", "1", "A"))
+    outcomes = processing.process(warehouse, "r1", downloads, lines)
+    assert_same_rows(outcomes.select("rows_loaded", "mart_rows"), [(2, 1)])
+    assert warehouse.load_reports.read().first().run_rows == 2
