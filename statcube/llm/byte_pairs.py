@@ -12,9 +12,10 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from statcube.functions.columns import evaluated_once
-from statcube.llm.texts import offsets, text_function
+from statcube.llm.texts import offsets, records, text_function
+from statcube.session import prepare_python_workers
 
 # How texts are cut into pieces before merging: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -24,6 +25,7 @@ _NO_PAIR = 1 << 62
 _POSITION_BITS = 32
 # A worker remembers the ids of this many short pieces, about 100 MB.
 _REMEMBERED_PIECES, _REMEMBERED_LENGTH = 600_000, 32
+_DECODED = pa.struct({"token_ids": pa.list_(pa.int32()), "decoded": pa.binary()})
 
 Ranks = dict[bytes, int]
 
@@ -57,11 +59,15 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
         return pa.ListArray.from_arrays(offsets([len(own) // ids.itemsize for own in packed]), ids)
 
     encoded = text_function(spark, token_ids, pa.list_(pa.int32()))("text")
-    return docs.withColumn("token_ids", evaluated_once(encoded))
+    return docs.withColumn("token_ids", encoded)
 
 
 def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add `decoded`, the bytes of each row's `token_ids`; a null or unknown id makes it null."""
+    """Add `decoded`, the bytes of each row's `token_ids`; a null or unknown id makes it null.
+
+    The ids come back together with the bytes, which lets Spark run a preceding `encode` once and in
+    the same worker.
+    """
     tokens = {rank: token for token, rank in ranks.items()}
     by_id = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
     shared = rows.sparkSession.sparkContext.broadcast(by_id)
@@ -71,9 +77,11 @@ def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(shared.value)))
         pieces = shared.value.take(pc.if_else(known, ids, None))
         joined = pc.binary_join(pa.ListArray.from_arrays(token_ids.offsets, pieces), b"")
-        return pc.if_else(token_ids.is_valid(), joined, None)
+        return records(_DECODED, token_ids, pc.if_else(token_ids.is_valid(), joined, None))
 
-    return rows.withColumn("decoded", F.arrow_udf(decoded, "binary")("token_ids"))
+    prepare_python_workers(rows.sparkSession)
+    both = F.arrow_udf(decoded, from_arrow_type(_DECODED))("token_ids")
+    return rows.withColumns({name: both[name] for name in _DECODED.names})
 
 
 def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
@@ -95,12 +103,14 @@ def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
         node = size + position
         while node and tree[node] != value:
             tree[node] = value
-            value = min(value, tree[node ^ 1])
+            if tree[node ^ 1] < value:
+                value = tree[node ^ 1]
             node //= 2
 
     tree = [_NO_PAIR] * size + [pair_at(start) for start in range(size)]
     for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
 
     while size and tree[1] != _NO_PAIR:
         start = tree[1] % (1 << _POSITION_BITS)
