@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from statcube.llm.byte_pairs import Ranks, load_ranks
 from statcube.llm.url_filters import url_path
-from statcube.operators.joins import lookup_join
 from statcube.session import spread
 from statcube.sources.tables import read_table
 
@@ -36,14 +35,15 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """`url` and `bad` of the labelled pages: those whose path ends in a labelled document's id.
 
-    A page is bad if that document is toxic or of low quality.
+    A page is bad if that document is toxic or of low quality. Both tables grow with the corpus, so
+    they meet in a shuffle, where adaptive execution splits the pages of a much-copied document.
     """
     shown = F.regexp_extract(url_path(F.col("url")), r"/([0-9]+)(?:\.\w+)?/?\z", 1)
     pages = read_table(spark, data_dir, "pages")
     pages = pages.select("url", shown.try_cast("bigint").alias("doc_id"))
     bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1).alias("bad")
     labels = read_table(spark, data_dir, "labels").select("doc_id", bad)
-    return lookup_join(pages, labels, "doc_id").select("url", "bad")
+    return pages.join(labels, "doc_id").select("url", "bad")
 
 
 def multilingual_ranks(tokenizer_dir: str | None = None) -> Ranks:
