@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from statcube.llm.latent_space import PASSAGE_TERMS, STRIDE, LatentSpace, Passages, fit_latent_space
 from statcube.llm.texts import TextBatch, Tokens, strings, text_function
-from statcube.operators.joins import lookup_join
+from statcube.operators.joins import Lookup, lookup_join
 from statcube.session import materialize, materialize_and_measure, store
 
 # A block of the benchmark is broadcast. It holds this many characters and one more item at most.
@@ -114,7 +114,7 @@ def remove_contaminated(
 ) -> DataFrame:
     """The documents that hold no item, with all their columns. Rows without an id stay."""
     tainted = find_contamination(docs, benchmark, criteria).select("doc_id")
-    return lookup_join(docs, tainted, "doc_id", "anti").to(docs.schema)
+    return Lookup.of(tainted).join_unique(docs, "doc_id", "anti").to(docs.schema)
 
 
 def common_subsequence_length(left: Sequence, right: Sequence) -> int:

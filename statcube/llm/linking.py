@@ -2,8 +2,12 @@
 
 Only a spanning forest leaves a task, and members that are already connected are not compared. A
 group too heavy for one task is cut into blocks that each get a copy of its pivot. What a block
-connects to the pivot is the group's core; so a group of near copies costs linear work. Only the
-remaining members are then compared with the other blocks, two blocks at a time, so no link is lost.
+connects to the pivot is the group's core; so a group of near copies costs linear work.
+
+The other members, the strays, must still meet the other blocks. If they fill only a few blocks,
+these are paired with all others, which stays linear too. A group with more strays is first split
+into families that cannot link to each other; only what even that leaves together is paired block by
+block. No link is lost on either way.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from statcube.session import prepare_python_workers, store
 # From rows and the number of each one's tile, a test of whether the rows at two positions link.
 Comparison = Callable[[pa.Table, np.ndarray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+_FEW_STRAY_BLOCKS = 4
 # A tile is a pair of blocks of one group, or one block paired with itself.
 _TILE = ("group", "low", "high")
 
@@ -32,12 +37,13 @@ def spanning_links(
     attach: Callable[[DataFrame], DataFrame],
     comparison: Comparison,
     block_weight: int,
+    split: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Links (`a`, `b`) that connect exactly what all linking pairs within groups would connect.
+    """Links (`a`, `b`) that connect all that the linking pairs within groups would connect.
 
     `members` has `group`, `doc_id`, `weight` and `copies`; the member with most copies is its
     group's pivot. `attach` joins to rows with a `doc_id` the columns that `comparison` reads.
-    Blocks weigh about `block_weight`.
+    Blocks weigh about `block_weight`. `split` gives documents a new `group` that no link leaves.
     """
     prepare_python_workers(members.sparkSession)
 
@@ -71,19 +77,33 @@ def spanning_links(
     placed = groups.join(members, "group").withColumn("block", F.explode(own_blocks))
     placed = placed.withColumns({"low": placed.block, "high": placed.block, "is_core": is_pivot})
     forest = store(link(placed), "forest")
-
-    if (groups.measures["most_blocks"] or 0) > 1:
-        cut = groups.narrowed(lambda table: table.where("blocks > 1")).join(forest, "group", "semi")
-        is_core, weight = F.col("is_core"), F.col("weight")
-        unsettled = Lookup.of(
-            cut.groupBy("group")
-            .agg(
-                blocks(F.when(~is_core, weight)).alias("stray_blocks"),
-                blocks(F.when(is_core, weight)).alias("core_blocks"),
-            )
-            .where("stray_blocks > 0")
+    if (groups.measures["most_blocks"] or 0) <= 1:
+        return _links(forest)
+
+    cut = groups.narrowed(lambda table: table.where("blocks > 1")).join(forest, "group", "semi")
+    is_core, weight = F.col("is_core"), F.col("weight")
+    is_crowd = F.lit(split is not None) & (F.col("stray_blocks") > _FEW_STRAY_BLOCKS)
+    unsettled = Lookup.of(
+        cut.groupBy("group")
+        .agg(
+            blocks(F.when(~is_core, weight)).alias("stray_blocks"),
+            blocks(F.when(is_core, weight)).alias("core_blocks"),
         )
-        forest = forest.unionByName(link(_pair_blocks(unsettled.join(forest, "group"))))
+        .where("stray_blocks > 0"),
+        any_crowd=F.max(is_crowd),
+    )
+    paired = unsettled.narrowed(lambda table: table.where(~is_crowd)).join(forest, "group")
+    links = _links(forest.unionByName(link(_pair_blocks(paired))))
+    if not unsettled.measures["any_crowd"]:
+        return links
+
+    crowds = unsettled.narrowed(lambda table: table.where(is_crowd)).join(members, "group", "semi")
+    crowds = store(crowds.drop("group").distinct(), "crowds")
+    regrouped = store(crowds.join(split(crowds.select("doc_id")), "doc_id"), "families")
+    return links.union(spanning_links(regrouped, attach, comparison, block_weight))
+
+
+def _links(forest: DataFrame) -> DataFrame:
     return forest.where("root != doc_id").select("root", "doc_id").toDF("a", "b")
 
 

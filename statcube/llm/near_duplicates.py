@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from statcube.llm.linking import spanning_links
 from statcube.llm.minhash import SKETCH, Similarity
+from statcube.llm.prefix_filter import families
 from statcube.llm.texts import annotate, chunks, recurring, strings
 from statcube.operators.graphs import connected_components
-from statcube.operators.joins import lookup_join
+from statcube.operators.joins import Lookup, lookup_join
 from statcube.session import store
 
 BLOCK_SIGNATURES = 2_000
@@ -61,13 +62,17 @@ def find_near_duplicates(
     def with_signatures(rows: DataFrame) -> DataFrame:
         return rows.join(sets.select("doc_id", "signature"), "doc_id")
 
-    def with_texts(rows: DataFrame) -> DataFrame:
-        return lookup_join(texts, with_signatures(rows), "doc_id")
+    def texts_of(ids: DataFrame) -> DataFrame:
+        wanted = Lookup.of(ids.select("doc_id"))
+        return store(wanted.join_unique(texts, "doc_id", "semi"), "texts")
 
     one = F.lit(1).cast("bigint").alias("weight")
-    buckets = sets.select(F.explode("bands").alias("group"), "doc_id", one, "copies")
     plausible = spanning_links(
-        buckets, with_signatures, partial(_by_signatures, similarity), block_signatures
+        sets.select(F.explode("bands").alias("group"), "doc_id", one, "copies"),
+        with_signatures,
+        partial(_by_signatures, similarity),
+        block_signatures,
+        split=lambda ids: families(texts_of(ids), similarity),
     )
     neighbourhoods = store(
         connected_components(plausible)
@@ -77,8 +82,13 @@ def find_near_duplicates(
         .select("group", "doc_id", "weight", "copies"),
         "neighbourhoods",
     )
+    neighbours = texts_of(neighbourhoods)
     confirmed = spanning_links(
-        neighbourhoods, with_texts, partial(_by_full_sets, similarity), block_shingles
+        neighbourhoods,
+        lambda rows: with_signatures(rows).join(neighbours, "doc_id"),
+        partial(_by_full_sets, similarity),
+        block_shingles,
+        split=lambda ids: families(neighbours.join(ids, "doc_id", "semi"), similarity),
     )
     return _memberships(sketches, sets, connected_components(confirmed))
 
@@ -89,7 +99,7 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
     Rows without an id or without words stay, and so do repeated rows of a kept document.
     """
     surplus = find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return lookup_join(docs, surplus, "doc_id", "anti").to(docs.schema)
+    return Lookup.of(surplus).join_unique(docs, "doc_id", "anti").to(docs.schema)
 
 
 def _memberships(sketches: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from statcube.llm import queries
 from statcube.llm.linking import spanning_links
 from statcube.llm.minhash import Similarity
 from statcube.llm.near_duplicates import find_near_duplicates, remove_near_duplicates
+from statcube.llm.prefix_filter import families
 from statcube.llm.reference_sql import NEAR_DUPLICATE_GROUPS_SQL
 from statcube.operators.graphs import EDGES_PER_TASK_SETTING
 from tests.llm.support import documents, edited, in_order, prose, run_sql, words, write_folder
@@ -31,11 +32,11 @@ def test_groups_match_sql(spark, corpus_dir):
 def test_hot_groups_around_the_threshold_lose_no_link(spark, tmp_path, request, in_small_blocks):
     template, passage, stream = prose("template", 140), prose("passage", 100), words("chain", 700)
     texts = [template] * 30 + [edited(template, 1 + n % 4, n) for n in range(150)]
-    texts += [f"{passage} {prose(n, 1 + n % 30)}" for n in range(100)]
+    texts += [f"{passage} {prose(n, 1 + n % 60)}" for n in range(100)]
     texts += [" ".join(stream[start : start + 100]) for start in range(0, 600, 6)]
     blocks = {}
     if in_small_blocks:
-        blocks = {"block_signatures": 25, "block_shingles": 8_000}
+        blocks = {"block_signatures": 8, "block_shingles": 4_000}
         request.getfixturevalue("as_if_large")
         request.getfixturevalue("configure")({EDGES_PER_TASK_SETTING: 60})
     folder = write_folder(tmp_path, documents=list(enumerate(texts)))
@@ -43,6 +44,15 @@ def test_hot_groups_around_the_threshold_lose_no_link(spark, tmp_path, request,
     assert_same_rows(groups, run_sql(folder, NEAR_DUPLICATE_GROUPS_SQL)[1])
 
 
+def test_a_shared_passage_makes_no_family(spark):
+    passage = prose("passage", 100)
+    texts = [f"{passage} {prose(n, 40)}" for n in range(300)]
+    texts += [f"{texts[7]} and more", numbered_words(0, 104), numbered_words(0, 89)]
+    found = families(documents(spark, texts), Similarity(85))
+    members = found.groupBy("group").agg(F.sort_array(F.collect_list("doc_id"))).drop("group")
+    assert_same_rows(members, [([7, 300],), ([301, 302],)])
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [numbered_words(*ends) for ends in ((0, 104), (0, 89), (200, 304), (200, 288))]
     groups = find_near_duplicates(documents(spark, texts), Similarity(85))
