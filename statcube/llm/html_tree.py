@@ -26,6 +26,7 @@ _VOID = frozenset(
 )
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _SCOPES = ("button", "caption", "object", "table", "td", "template", "th")
+_BLOCKS_AND_SCOPES = (*BLOCKS, *_SCOPES)
 # Which open elements a start tag ends, and beyond which elements it does not look for them.
 _IMPLIED_ENDS = {
     "a": (("a",), _SCOPES),
@@ -121,7 +122,10 @@ class TreeBuilder:
             self._push(Element("tr"))
 
     def _end(self, tag: str) -> None:
-        scopes = ("table",) if tag in _TABLE_PARTS or tag == "table" else _SCOPES
+        # The end of an inline element ends no block that is open within it.
+        scopes = _SCOPES if tag in BLOCKS or tag in _SCOPES else _BLOCKS_AND_SCOPES
+        if tag in _TABLE_PARTS or tag == "table":
+            scopes = ("table",)
         if not self._close(HEADINGS if tag in HEADINGS else (tag,), scopes) and tag in ("br", "p"):
             self._parent(tag).children.append(Element(tag))
 
@@ -142,27 +146,25 @@ class TreeBuilder:
         return max((depths[-1] for tag in tags if (depths := self._depths[tag])), default=0)
 
     def _push(self, element: Element) -> None:
-        self._insert(element, element.tag)
+        self._parent(element.tag).children.append(element)
         self._depths[element.tag].append(len(self._open))
         self._open.append(element)
 
     def _add_text(self, text: str) -> None:
         if text and not (self._open[-1].tag in _TABLE_FRAME and text.isspace()):
-            self._insert(text, "")
-
-    def _insert(self, node: Element | str, tag: str) -> None:
-        self._parent(tag).children.append(node)
+            self._parent("").children.append(text)
 
     def _parent(self, tag: str) -> Element:
-        """Where a node goes. What strays between the cells of a table goes to the table itself."""
+        """Where an element goes, or with an empty `tag` a text."""
         depth = len(self._open) - 1
         if self._open[depth].tag in _TABLE_FRAME and tag not in _TABLE_PARTS:
+            # What strays between the cells of a table goes to the table itself.
             depth = self._innermost(("table",))
-        if depth > MAX_DEPTH and (
-            tag or self._open[MAX_DEPTH].children[-1] is not self._open[depth]
-        ):
-            depth = MAX_DEPTH
-        return self._open[depth]
+        if depth <= MAX_DEPTH:
+            return self._open[depth]
+        # Text stays in its own element unless a sibling has come since, which keeps it in order.
+        own, deepest = self._open[depth], self._open[MAX_DEPTH]
+        return own if not tag and deepest.children[-1] is own else deepest
 
 
 def _attributes(written: str) -> dict[str, str]:

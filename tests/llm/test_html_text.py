@@ -31,6 +31,7 @@ CASES = {
     "<p class='w x'>a<p id=y>b<p>c": "c",
     "<details><summary>a</summary>b</details><details open>c</details>": "a\nc",
     "<div style='display:inline'>a</div><span style='display:block'>b</span>": "a\nb",
+    "<b><p>a</b>b</p><a>c<a>d<h1>e<h2>f</h1>g": "ab\n\ncd\n\ne\n\nf\n\ng",
     "<svg><title/>a</svg></b></div>b</p>c<![bogus[d]]><a href='cut": "ab\n\nc",
 }
 
