@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from statcube.llm.__main__ import main
 from statcube.llm.byte_pairs import decode
 from statcube.llm.tables import multilingual_ranks
 from statcube.sources.tables import read_table
@@ -65,3 +66,9 @@ def test_a_stopped_run_goes_on_after_its_last_stage(spark, planted_dir, tmp_path
 def test_the_tokens_of_every_kept_document_decode_to_its_text(spark, corpus_dir):
     tokens = corpus_pipeline.run(spark, corpus_dir)
     assert tokens.where("NOT round_trips OR n_tokens < 50").isEmpty()
+
+
+def test_a_single_job_runs_from_the_command_line(spark, planted_dir, tmp_path):
+    main(["personal-data-findings", planted_dir, "--save", str(tmp_path / "found")])
+    found = spark.read.parquet(str(tmp_path / "found")).where("spans != ''")
+    assert_same_rows(found.select("doc_id", "n_email"), [(55, 1)])
