@@ -23,8 +23,11 @@ DROPPED_CELL_COLUMNS = ("origin", "cell_key", "value_text", "value", "status_cod
 MISSING_VALUE_FLAGS = (":", "z", "c", "u", "n/a", "na", "-")
 
 
-def inline_cells(documents: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per entry of each parsed document's `value`, with the columns in `keep`."""
+def inline_cells(documents: DataFrame, *keep: Column | str, outer: bool = False) -> DataFrame:
+    """One row per entry of each parsed document's `value`, with the columns in `keep`.
+
+    With `outer`, every document gets a row; one that stands for no cell has no `origin`.
+    """
     statuses = F.from_json("doc.status", "map<string,variant>", JSON_LIMITS)
     # Zipping matches keys by hash, whereas looking each key up would scan the map every time.
     zipped = F.map_zip_with(
@@ -33,16 +36,16 @@ def inline_cells(documents: DataFrame, *keep: Column | str) -> DataFrame:
         lambda _, value, status: F.struct(value.alias("value"), status.alias("status")),
     )
     prepared = documents.select(*keep, f"doc.{LONG_NAMES}", zipped.alias("_cells"))
-    kept = prepared.columns[:-2]
+    kept, is_cell = prepared.columns[:-2], F.isnotnull("_cell.value")
     return (
         prepared.select(*kept, LONG_NAMES, F.explode_outer("_cells").alias("_key", "_cell"))
-        .where(F.isnotnull("_cell.value"))
+        .where(is_cell | F.lit(outer))
         .select(
             *kept,
             full_name(F.col("_key"), F.col(LONG_NAMES)).alias("cell_key"),
             F.col("_cell.value").cast("string").alias("cell_value"),
             text_at("_cell.status").alias("status_code"),
-            F.lit("document").alias("origin"),
+            F.when(is_cell, "document").alias("origin"),
             F.isnotnull(text_at("_cell.value")).alias("is_text"),
         )
     )
@@ -89,8 +92,8 @@ def with_linear_index(cells: DataFrame) -> DataFrame:
     )
 
 
-def tally_cells(cells: DataFrame) -> DataFrame:
-    """Per download, how many cells are dropped for their key and what the others hold."""
+def tally_cells(cells: DataFrame, *per: str) -> DataFrame:
+    """For each group, how many cells are dropped for their key and what the others hold."""
     fate = F.coalesce(
         "key_problem",
         F.when(F.isnull("cell_value"), "null")
@@ -105,10 +108,10 @@ def tally_cells(cells: DataFrame) -> DataFrame:
     value_kinds = ("numeric", "null", "flagged", "unparsable")
     return (
         with_linear_index(cells)
-        .withColumn("fate", fate)
-        .groupBy("download_id")
+        .withColumn("fate", F.when(F.isnotnull("origin"), fate))
+        .groupBy(*per)
         .agg(
-            F.count("*").alias("entries"),
+            F.count("origin").alias("entries"),
             count_of(BAD_KEY).alias("bad_keys"),
             count_of(OUT_OF_RANGE).alias("out_of_range"),
             F.count("linear_index").alias("rows_loaded"),

@@ -67,18 +67,20 @@ def measure_load(
 ) -> DataFrame:
     """Store the fate of every sound download's cells, and the rows per second of doing so.
 
-    Documents are judged and tallied where they are read, so no text is shuffled.
+    Documents are judged and tallied in one pass, so no text is shuffled.
     """
     started = time.monotonic()
     documents = inspect(downloads, for_parsing=True).where(F.col("verdict") == SOUND)
-    sound = Lookup.of(documents.select("download_id", "dataset_id", "capacity"))
-    all_cells = inline_cells(parse_documents(documents), "download_id", "capacity")
+    download = ("download_id", "dataset_id", "capacity")
+    own_cells = inline_cells(parse_documents(documents), *download, outer=True)
+    inline = Lookup.of(tally_cells(own_cells, *download))
+    tallies = inline.table
     if cells is not None:
-        capacities = sound.narrowed(lambda table: table.drop("dataset_id"))
-        separate = capacities.join(delivered_cells(cells.distinct()), "download_id")
-        all_cells = all_cells.unionByName(separate)
-    tallies = sound.table.drop("capacity").join(tally_cells(all_cells), "download_id", "left")
-    metrics = warehouse.table(LOAD_METRICS).replace(tallies.fillna(0))
+        sound = inline.narrowed(lambda table: table.select(*download))
+        separate = sound.join(delivered_cells(cells.distinct()), "download_id")
+        sums = (F.sum(count).alias(count) for count in tallies.drop(*download).columns)
+        tallies = tallies.union(tally_cells(separate, *download)).groupBy(*download).agg(*sums)
+    metrics = warehouse.table(LOAD_METRICS).replace(tallies.drop("capacity"))
 
     seconds, rows = time.monotonic() - started, F.zeroifnull(F.sum("rows_loaded"))
     warehouse.table(LOAD_THROUGHPUT).replace(
