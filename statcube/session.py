@@ -100,7 +100,7 @@ def prepare_python_workers(spark: SparkSession) -> None:
     if home not in known:
         environment["PYTHONPATH"] = os.pathsep.join([*known, home])
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, "4m")
+        spark.conf.set(ARROW_BATCH_SETTING, "2m")
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
