@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import base64
-from array import array
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -21,10 +19,10 @@ from statcube.session import prepare_python_workers
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_RANK_FILE_BYTES = 32 << 20
 
-_NO_PAIR = 1 << 62
-_POSITION_BITS = 32
-# A worker remembers the ids of this many short pieces, about 100 MB.
-_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 600_000, 32
+_NO_RANK = 1 << 24
+# A worker remembers this many bytes of pieces and ids, and searches them once per chunk of texts.
+_REMEMBERED_BYTES, _CHUNK_CHARACTERS = 32 << 20, 1 << 21
+_PIECE_IDS = pa.schema({"piece": pa.binary(), "ids": pa.list_(pa.int32())})
 _DECODED = pa.struct({"token_ids": pa.list_(pa.int32()), "decoded": pa.binary()})
 
 Ranks = dict[bytes, int]
@@ -41,6 +39,8 @@ def load_ranks(path: str) -> Ranks:
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError(f"{path} lacks a token for some byte")
+    if max(ranks.values()) >= _NO_RANK:
+        raise ValueError(f"{path} has ranks from {_NO_RANK} up")
     return ranks
 
 
@@ -50,15 +50,15 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     A null or empty text gives no ids. Repeated rows stay.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(_PieceIds(ranks))
+    shared = spark.sparkContext.broadcast(_PieceEncoder(ranks))
 
     def token_ids(texts: list[str]) -> pa.Array:
-        split, ids_of = regex.compile(pattern).findall, shared.value.__getitem__
-        packed = [b"".join(map(ids_of, split(text))) for text in texts]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(offsets([len(own) // ids.itemsize for own in packed]), ids)
+        split = regex.compile(pattern).findall
+        pieces = [pa.array(split(text), pa.string()) for text in texts]
+        ids = shared.value.ids_of(pa.concat_arrays(pieces).cast(pa.binary()))
+        return pa.ListArray.from_arrays(ids.offsets.take(offsets([*map(len, pieces)])), ids.values)
 
-    encoded = text_function(spark, token_ids, pa.list_(pa.int32()))("text")
+    encoded = text_function(spark, token_ids, pa.list_(pa.int32()), _CHUNK_CHARACTERS)("text")
     return docs.withColumn("token_ids", encoded)
 
 
@@ -88,39 +88,28 @@ def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
     """Merge the neighbouring tokens of lowest rank, leftmost first, until no pair has a rank.
 
     A segment tree has a leaf for each byte position. It holds the rank of the pair that starts
-    there with the position in the low bits, so the root is the leftmost minimum. A merge changes
+    there times the length, plus the position, so the root is the leftmost minimum. A merge changes
     three leaves, which makes a piece of n bytes cost O(n log n).
     """
-    size = len(piece)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-
-    def pair_at(start: int) -> int:
-        end = following[following[start]]
-        rank = ranks.get(piece[start:end]) if end <= size else None
-        return _NO_PAIR if rank is None else rank << _POSITION_BITS | start
-
-    def update(position: int, value: int) -> None:
-        node = size + position
-        while node and tree[node] != value:
-            tree[node] = value
-            if tree[node ^ 1] < value:
-                value = tree[node ^ 1]
-            node //= 2
-
-    tree = [_NO_PAIR] * size + [pair_at(start) for start in range(size)]
+    size, rank_of = len(piece), ranks.get
+    no_pair = _NO_RANK * size
+    following, preceding = list(range(1, size + 1)), list(range(-1, size))
+    leaves = [rank_of(piece[at : at + 2], _NO_RANK) * size + at for at in range(size - 1)]
+    tree = [no_pair] * size + leaves + [no_pair]
     for node in range(size - 1, 0, -1):
         left, right = tree[2 * node], tree[2 * node + 1]
         tree[node] = left if left < right else right
 
-    while size and tree[1] != _NO_PAIR:
-        start = tree[1] % (1 << _POSITION_BITS)
-        absorbed = following[start]
-        following[start] = following[absorbed]
-        preceding[following[start]] = start
-        update(absorbed, _NO_PAIR)
-        update(start, pair_at(start))
+    while size and tree[1] < no_pair:
+        start = tree[1] % size
+        before, absorbed = preceding[start], following[start]
+        end = following[start] = following[absorbed]
+        preceding[end] = start
+        _update(tree, size + absorbed, no_pair)
         if start:
-            update(preceding[start], pair_at(preceding[start]))
+            _update(tree, size + before, rank_of(piece[before:end], _NO_RANK) * size + before)
+        onward = rank_of(piece[start : following[end]], _NO_RANK) if end < size else _NO_RANK
+        _update(tree, size + start, onward * size + start)
 
     ids, start = [], 0
     while start < size:
@@ -129,18 +118,35 @@ def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
     return ids
 
 
-class _PieceIds(dict):
-    """The packed ids of each piece, worked out on first use. A piece with a rank is one token."""
+def _update(tree: list[int], node: int, value: int) -> None:
+    """Set a leaf, and the minima above it as far as they change."""
+    while node and tree[node] != value:
+        tree[node] = value
+        if (sibling := tree[node ^ 1]) < value:
+            value = sibling
+        node >>= 1
+
+
+class _PieceEncoder:
+    """Merges each distinct piece once. It remembers them in Arrow, a fifth the size of a dict."""
 
     def __init__(self, ranks: Ranks) -> None:
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        whole = piece.encode()
-        ids = [self.ranks[whole]] if whole in self.ranks else merge_pairs(whole, self.ranks)
-        packed = array("i", ids).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            self[piece] = packed
-        return packed
+        self._ranks, self._seen = ranks, _PIECE_IDS.empty_table()
+
+    def ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece. One that has a rank as a whole is a single token."""
+        ranks, distinct = self._ranks, pieces.unique()
+        known = self._seen.filter(pc.is_in(self._seen["piece"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["piece"]))).to_pylist()
+        ids = [[ranks[piece]] if piece in ranks else merge_pairs(piece, ranks) for piece in new]
+        merged = pa.table([new, ids], _PIECE_IDS)
+        self._remember(merged)
+        both = pa.concat_tables([known, merged])
+        return both["ids"].combine_chunks().take(pc.index_in(pieces, both["piece"]))
+
+    def _remember(self, merged: pa.Table) -> None:
+        seen = pa.concat_tables([self._seen, merged])
+        if seen.nbytes > _REMEMBERED_BYTES:
+            # Frequent pieces were met early, so the latest ones make room.
+            seen = self._seen.slice(0, len(self._seen) * 3 // 4)
+        self._seen = seen.combine_chunks() if seen["piece"].num_chunks > 256 else seen

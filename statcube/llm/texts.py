@@ -24,13 +24,14 @@ Compute = Callable[[list[str]], pa.Array | list]
 
 
 def text_function(
-    spark: SparkSession, compute: Compute, returns: pa.DataType
+    spark: SparkSession, compute: Compute, returns: pa.DataType, characters: int = CHUNK_CHARACTERS
 ) -> Callable[[Column | str], Column]:
     """A column function that applies `compute`, which gives a value per text, to Arrow batches."""
     prepare_python_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(compute(chunk), returns) for chunk in chunks(strings(texts))]
+        runs = chunks(strings(texts), characters=characters)
+        parts = [pa.array(compute(chunk), returns) for chunk in runs]
         return pa.chunked_array(parts, returns).combine_chunks()
 
     return F.arrow_udf(apply, from_arrow_type(returns))
@@ -54,12 +55,14 @@ def strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") if text else "" for text in encoded]
 
 
-def chunks(texts: list[str], most: int = 1024) -> Iterator[list[str]]:
-    """Consecutive runs of at most `most` whole texts that end once they fill a chunk."""
+def chunks(
+    texts: list[str], most: int = 1024, characters: int = CHUNK_CHARACTERS
+) -> Iterator[list[str]]:
+    """Consecutive runs of at most `most` whole texts that end once they have `characters`."""
     start = filled = 0
     for end, text in enumerate(texts, 1):
         filled += len(text)
-        if filled >= CHUNK_CHARACTERS or end - start == most or end == len(texts):
+        if filled >= characters or end - start == most or end == len(texts):
             yield texts[start:end]
             start, filled = end, 0
 

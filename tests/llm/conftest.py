@@ -39,6 +39,14 @@ def empty_corpus(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty-corpus"))
 
 
-@pytest.fixture(params=["sample_dir", "odd_corpus", "empty_corpus"])
+@pytest.fixture(scope="session")
+def null_corpus(tmp_path_factory) -> str:
+    """A data folder whose rows have nothing but ids."""
+    ids, labels = [(1,), (2,)], [(1, 0, 1), (2, 1, 0)]
+    folder = tmp_path_factory.mktemp("null-corpus")
+    return write_folder(folder, documents=ids, labels=labels, benchmark=ids, pages=ids)
+
+
+@pytest.fixture(params=["sample_dir", "odd_corpus", "null_corpus", "empty_corpus"])
 def corpus_dir(request) -> str:
     return request.getfixturevalue(request.param)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statcube.llm import byte_pairs, queries
 from statcube.llm.tables import multilingual_ranks
-from tests.llm.support import column, documents, in_order
+from tests.llm.support import column, documents, in_order, words
 from tests.support.compare import assert_same_rows
 
 
@@ -59,6 +60,15 @@ def test_the_segment_tree_merges_like_a_linear_search(text, merges):
     assert byte_pairs.merge_pairs(text.encode(), ranks) == [ranks[part] for part in parts]
 
 
+def test_forgetting_pieces_changes_no_id(ranks, encode, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED_BYTES", 3_000)
+    encoder = byte_pairs._PieceEncoder(ranks)
+    for seed in range(300):
+        pieces = words(seed, 20)
+        assert encoder.ids_of(pa.array(pieces, pa.binary())).to_pylist() == [*map(encode, pieces)]
+        assert encoder._seen.nbytes <= 3_000
+
+
 def test_unknown_ids_decode_to_null(spark, ranks):
     ids = [[ranks[b"a"], ranks[b"\xff"]], [], None, [None], [-1], [10**6]]
     rows = spark.createDataFrame(enumerate(ids), "doc_id long, token_ids array<int>").coalesce(1)
