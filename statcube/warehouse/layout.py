@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from statcube.functions.names import MART_PREFIX
 from statcube.paths import find_paths
@@ -39,14 +38,10 @@ class UnknownRelationError(LookupError):
 
 
 class _Dimensions(Table):
-    """The dimension tables, each in a folder of its own but all written and read as one."""
-
-    def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
-        return self.spark.read.load(folders, "parquet", schema, recursiveFileLookup=True)
+    """The dimension tables, stacked. Files are sorted, so that reading one skips the others."""
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        named = rows.withColumn("table", F.concat(F.lit(DIMENSION_PREFIX), "stem"))
-        named.write.parquet(folder, partitionBy="table")
+        rows.sortWithinPartitions("stem").write.parquet(folder)
 
 
 class Warehouse:

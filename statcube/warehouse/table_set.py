@@ -27,6 +27,8 @@ from statcube.warehouse.table import KeyedTable
 BUCKETS_SETTING = "spark.statcube.bucketsPerBatch"
 DEFAULT_BUCKETS = 16
 PLACE_SCHEMA = "batch string, bucket int"
+# Parquet skips whole pages, so this is about the least that is read for a small table.
+_PAGE_ROWS = 2_000
 
 
 class Batch(NamedTuple):
@@ -68,7 +70,8 @@ class TableSet:
             rows.withColumn("bucket", bucket)
             .hint("rebalance", "bucket")
             .sortWithinPartitions("bucket", self.key)
-            .write.parquet(self._folder(batch), partitionBy="bucket")
+            .write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+            .parquet(self._folder(batch), partitionBy="bucket")
         )
         stored = self.spark.read.schema(rows.schema).parquet(self._folder(batch))
         return Batch(stored.drop("bucket"), {"batch": F.lit(batch), "bucket": bucket})
@@ -115,7 +118,7 @@ class TableSet:
         )
 
     def _select(self, wanted: Lookup, loaded: DataFrame) -> DataFrame:
-        """Of loaded rows, those of the wanted entries. The range lets Parquet skip row groups."""
+        """Of loaded rows, those of the wanted entries. The range lets Parquet skip pages."""
         near = loaded.where(F.col(self.key).between(wanted.measures.first, wanted.measures.last))
         return wanted.join(near, [self.key, "batch"], "semi").select(loaded.drop("batch").columns)
 
