@@ -36,18 +36,20 @@ def spanning_links(
     members: DataFrame,
     attach: Callable[[DataFrame], DataFrame],
     comparison: Comparison,
-    block_weight: int,
+    block_weights: tuple[int, int],
     split: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links (`a`, `b`) that connect all that the linking pairs within groups would connect.
 
     `members` has `group`, `doc_id`, `weight` and `copies`; the member with most copies is its
     group's pivot. `attach` joins to rows with a `doc_id` the columns that `comparison` reads.
-    Blocks weigh about `block_weight`. `split` gives documents a new `group` that no link leaves.
+    Blocks have about the first of `block_weights`, and grow up to the second where that keeps the
+    strays in few blocks. `split` gives documents a new `group` that no link leaves.
     """
     prepare_python_workers(members.sparkSession)
+    usual, heaviest = block_weights
 
-    def blocks(weight: Column) -> Column:
+    def blocks(weight: Column, block_weight: Column | int = usual) -> Column:
         return F.least(F.ceil(F.sum(weight) / block_weight), F.count(weight))
 
     def link(placed: DataFrame) -> DataFrame:
@@ -81,13 +83,15 @@ def spanning_links(
         return _links(forest)
 
     cut = groups.narrowed(lambda table: table.where("blocks > 1")).join(forest, "group", "semi")
-    is_core, weight = F.col("is_core"), F.col("weight")
+    of_strays, of_core = (F.when(F.col("is_core") == own, F.col("weight")) for own in (False, True))
+    grown = F.ceil(F.sum(of_strays) / _FEW_STRAY_BLOCKS)
+    grown = F.least(F.greatest(grown, F.lit(usual)), F.lit(heaviest))
     is_crowd = F.lit(split is not None) & (F.col("stray_blocks") > _FEW_STRAY_BLOCKS)
     unsettled = Lookup.of(
         cut.groupBy("group")
         .agg(
-            blocks(F.when(~is_core, weight)).alias("stray_blocks"),
-            blocks(F.when(is_core, weight)).alias("core_blocks"),
+            blocks(of_strays, grown).alias("stray_blocks"),
+            blocks(of_core, grown).alias("core_blocks"),
         )
         .where("stray_blocks > 0"),
         any_crowd=F.max(is_crowd),
@@ -100,7 +104,7 @@ def spanning_links(
     crowds = unsettled.narrowed(lambda table: table.where(is_crowd)).join(members, "group", "semi")
     crowds = store(crowds.drop("group").distinct(), "crowds")
     regrouped = store(crowds.join(split(crowds.select("doc_id")), "doc_id"), "families")
-    return links.union(spanning_links(regrouped, attach, comparison, block_weight))
+    return links.union(spanning_links(regrouped, attach, comparison, block_weights))
 
 
 def _links(forest: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ BLOCK_SIGNATURES = 2_000
 BLOCK_SHINGLES = 400_000
 # A text weighs at least this many shingles, which bounds the number of texts in a block.
 _LEAST_WEIGHT = 400
+# Full sets are costly to compare, so their blocks start this many times smaller than they may be.
+_FINER = 8
 
 
 def find_near_duplicates(
@@ -71,7 +73,7 @@ def find_near_duplicates(
         sets.select(F.explode("bands").alias("group"), "doc_id", one, "copies"),
         with_signatures,
         partial(_by_signatures, similarity),
-        block_signatures,
+        (block_signatures, block_signatures),
         split=lambda ids: families(texts_of(ids), similarity),
     )
     neighbourhoods = store(
@@ -87,7 +89,7 @@ def find_near_duplicates(
         neighbourhoods,
         lambda rows: with_signatures(rows).join(neighbours, "doc_id"),
         partial(_by_full_sets, similarity),
-        block_shingles,
+        (block_shingles // _FINER, block_shingles),
         split=lambda ids: families(neighbours.join(ids, "doc_id", "semi"), similarity),
     )
     return _memberships(sketches, sets, connected_components(confirmed))

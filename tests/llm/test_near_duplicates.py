@@ -83,8 +83,8 @@ def test_a_group_of_alike_members_takes_linear_work_in_bounded_tasks(spark):
 
         return links
 
-    assert spanning_links(members, lambda rows: rows, everything_links, 100).count() == 4_999
-    assert compared.value == 4_999
+    forest = spanning_links(members, lambda rows: rows, everything_links, (100, 100))
+    assert forest.count() == compared.value == 4_999
 
 
 def test_removal_keeps_columns_repeated_rows_and_rows_without_an_id(spark):
