@@ -99,6 +99,8 @@ def prepare_python_workers(spark: SparkSession) -> None:
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if home not in known:
         environment["PYTHONPATH"] = os.pathsep.join([*known, home])
+    # With one allocator, Arrow and NumPy reuse what the other has freed.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, "2m")
 
