@@ -30,6 +30,8 @@ def text_function(
     prepare_python_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
+        # A worker outlives the job, and would otherwise hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
         runs = chunks(strings(texts), characters=characters)
         parts = [pa.array(compute(chunk), returns) for chunk in runs]
         return pa.chunked_array(parts, returns).combine_chunks()
