@@ -38,11 +38,6 @@ def no_members() -> Column:
     return F.create_map().cast("map<string,variant>")
 
 
-def is_object(json: ColumnOrName) -> Column:
-    """Whether the value is a JSON object."""
-    return F.isnotnull(F.try_variant_get(json, "$", "struct<>"))
-
-
 def is_number(json: ColumnOrName) -> Column:
     """Whether the value is a JSON number, as opposed to text that spells one."""
     return F.schema_of_variant(json).rlike("^(BIGINT|DECIMAL|DOUBLE)")

@@ -41,9 +41,18 @@ _logger = logging.getLogger(__name__)
 
 
 def refresh_catalog(
-    warehouse: Warehouse, catalog_files: DataFrame, keyword: str = HEALTH_KEYWORD
+    warehouse: Warehouse,
+    catalog_files: DataFrame,
+    keyword: str = HEALTH_KEYWORD,
+    dataset_ids: DatasetIds = None,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Replace the tracked list, and its CSV export, by the newest catalog's ids with `keyword`."""
+    """Replace the tracked list, and its CSV export, by the newest catalog's ids with `keyword`.
+
+    Narrowed by `dataset_ids` or `limit`, it leaves both alone and is `export_filtered_catalog`.
+    """
+    if dataset_ids is not None or limit is not None:
+        return export_filtered_catalog(warehouse, catalog_files, keyword, dataset_ids, limit)
     datasets = _catalog_datasets(warehouse, catalog_files, keyword)
     tracked = warehouse.table(TRACKED_DATASETS).replace(datasets)
     _export_details(warehouse, TRACKED_DATASETS_CSV, tracked)

@@ -42,6 +42,7 @@ def plan_of(capsys):
         "incremental_mart_refresh",
         "labelled_facts",
         "large_cube_load",
+        "load_metrics",
         "model_test_suite",
         "topic_families",
         "topic_grouping",

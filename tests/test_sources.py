@@ -119,6 +119,15 @@ def test_tasks_that_run_twice_double_no_row(spark, database, monkeypatch):
     assert_same_rows(database.read("retried", split_by="n"), rows)
 
 
+def test_repeating_a_stopped_transfer_removes_its_surplus(spark, database, monkeypatch):
+    database.write(spark.range(3), "stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(Database, "_remove_surplus", lambda *_, **__: None)
+        database.write(spark.range(5), "stopped")
+    database.write(spark.range(5), "stopped")
+    assert_same_rows(database.read("stopped"), spark.range(5))
+
+
 def test_text_of_any_length_comes_back(spark, database):
     rows = spark.createDataFrame([("k" * 40_000, "é" * 100_000)], "id string, label string")
     for _ in range(2):
