@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,19 @@ class LabelSample:
         return self.labels[np.searchsorted(self.doc_ids, doc_ids)]
 
 
+def releasing_sample(fit: Callable) -> Callable:
+    """Make a fit hand its sample's memory back, which allocators would keep for the whole job."""
+
+    @wraps(fit)
+    def fit_and_release(*arguments, **settings):
+        model = fit(*arguments, **settings)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return model
+
+    return fit_and_release
+
+
 def draw_labels(docs: DataFrame, labels: DataFrame, most: int) -> LabelSample:
     """Draw up to half of `most` documents from each class of `labels` (`doc_id`, `label` 0 or 1).
 

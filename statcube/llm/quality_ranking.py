@@ -59,6 +59,7 @@ def preferences_from_labels(spark: SparkSession, drawn: LabelSample, rivals: int
     )
 
 
+@learning.releasing_sample
 def fit_ranking_model(
     docs: DataFrame,
     preferences: DataFrame,

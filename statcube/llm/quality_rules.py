@@ -54,6 +54,7 @@ class QualityModel:
         return self.calibration(_features(batch).times(self.weights) + self.bias)
 
 
+@learning.releasing_sample
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
 ) -> QualityModel:

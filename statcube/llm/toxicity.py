@@ -73,6 +73,7 @@ class _Sentences:
         self.ends = closer[first] + (points[closer[first]] != ord("\n")) - origins
 
 
+@learning.releasing_sample
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFAULT_BOUND
 ) -> ToxicityModel:
