@@ -26,7 +26,7 @@ MISSING_VALUE_FLAGS = (":", "z", "c", "u", "n/a", "na", "-")
 def inline_cells(documents: DataFrame, *keep: Column | str, outer: bool = False) -> DataFrame:
     """One row per entry of each parsed document's `value`, with the columns in `keep`.
 
-    With `outer`, every document gets a row; one that stands for no cell has no `origin`.
+    With `outer`, every document gets a row; one that stands for no cell has no `origin` or key.
     """
     statuses = F.from_json("doc.status", "map<string,variant>", JSON_LIMITS)
     # Zipping matches keys by hash, whereas looking each key up would scan the map every time.
@@ -42,7 +42,7 @@ def inline_cells(documents: DataFrame, *keep: Column | str, outer: bool = False)
         .where(is_cell | F.lit(outer))
         .select(
             *kept,
-            full_name(F.col("_key"), F.col(LONG_NAMES)).alias("cell_key"),
+            F.when(is_cell, full_name(F.col("_key"), F.col(LONG_NAMES))).alias("cell_key"),
             F.col("_cell.value").cast("string").alias("cell_value"),
             text_at("_cell.status").alias("status_code"),
             F.when(is_cell, "document").alias("origin"),

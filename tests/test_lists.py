@@ -67,7 +67,8 @@ def test_a_refresh_exports_the_list_and_quarantines_unreadable_files(warehouse,
 def test_a_narrowed_export_leaves_the_full_list_alone(warehouse, catalog_files, choice, expected):
     tracked = lists.refresh_catalog(warehouse, catalog_files)
     full_export = exported(warehouse, lists.TRACKED_DATASETS_CSV)
-    lists.refresh_catalog(warehouse, catalog_files, **choice)
+    lists.refresh_catalog(warehouse, catalog_files, limit=1)
+    lists.export_filtered_catalog(warehouse, catalog_files, **choice)
     narrowed = exported(warehouse, lists.FILTERED_DATASETS_CSV)
     assert [line[0] for line in narrowed] == ["ID", expected]
     assert exported(warehouse, lists.TRACKED_DATASETS_CSV) == full_export
