@@ -160,6 +160,14 @@ class TextBatch:
         """Runs of letters, marks and digits of any script, in lower case."""
         return self._tokens(_term_alphabet())
 
+    def stems(self, letters: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of the first `letters` of every term that has as many, and that term."""
+        long_enough = np.flatnonzero(self.terms.ends - self.terms.starts >= letters)
+        starts, combined = self.terms.starts[long_enough], np.zeros(len(long_enough), np.uint64)
+        for place, factor in enumerate(multipliers(letters, seed=letters)):
+            combined += _term_alphabet().take(self.points[starts + place]) * factor
+        return mix(combined), long_enough
+
     def _tokens(self, alphabet: np.ndarray) -> Tokens:
         """Hash the runs of code points that `alphabet` does not map to zero, multilinearly."""
         letters = alphabet.take(self.points)

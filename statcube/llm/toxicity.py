@@ -1,11 +1,14 @@
 """Toxicity by multiple-instance learning: sentence scores trained from labels of whole documents.
 
-A sentence offends with the probability sigmoid(bias + the weights of its distinct terms). A
-document is toxic if any sentence offends, or for a reason that the model cannot see (a leaky
-noisy-or).
+The odds that a sentence offends are the sum of the odds of its distinct terms, so two doubtful
+terms do not make a certain one. A document is toxic if any sentence offends, or for a reason that
+the model cannot see (a leaky noisy-or).
+
+Few labels show only some forms of an inflected word. A stem therefore counts as a further term, but
+only where it recurs nearby: a single harmless word often begins like an offensive one.
 
 One offending term explains a whole document, so the likelihood alone would not care about the
-others in it. Each term's weight therefore has a prior, set by how clearly the term goes with toxic
+others in it. Each term's odds therefore have a prior, set by how clearly the term goes with toxic
 labels.
 """
 
@@ -20,16 +23,20 @@ from pyspark.sql import DataFrame
 
 from statcube.llm import learning
 from statcube.llm.learning import SampleBound, sigmoid, softplus
-from statcube.llm.texts import WHITE_SPACE, TextBatch, annotate, offsets, records
+from statcube.llm.texts import WHITE_SPACE, TextBatch, annotate, mix, offsets, records
 
 DEFAULT_BOUND = SampleBound(documents=8_000, characters=24_000_000)
 
 # A sentence ends at a stop that white space follows, and at every break.
 _STOPS, _BREAKS = ".!?…", "\n。！？"
-# So low that even a very long clean text does not add up to a toxic score.
-BIAS = -14.0
-# The log-likelihood ratio from which on a term that is commoner in toxic documents gets a weight.
+# A stem has this many letters, and must recur within this many terms.
+STEM_LETTERS, STEM_REACH = 5, 100
+# The log-likelihood ratio from which on a term that is commoner in toxic documents gets odds.
 _LEAST_EVIDENCE = 5.0
+# The standard deviation of the prior of a term's logit.
+_PRIOR_SPREAD = 2.0
+# Keeps a trial step of the fit from overflowing.
+_HIGHEST_LOGIT = 30.0
 
 _SENTENCE_TERMS = pa.list_(pa.list_(pa.int64()))
 _SENTENCE = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
@@ -40,16 +47,16 @@ _FIELDS = pa.struct(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hashes of the terms that carry weight: at most the terms of the sample."""
+    """The ascending hashes of the terms that have odds: at most the terms of the sample."""
 
     terms: np.ndarray
-    weights: np.ndarray
+    odds: np.ndarray
     leak: float
 
-    def margins(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The logit of each sentence, whose terms lie between two `bounds`."""
+    def sentence_odds(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The odds of each sentence, whose terms lie between two `bounds`."""
         sentences, columns = _occurrences(self.terms, terms, bounds)
-        return BIAS + np.bincount(sentences, self.weights[columns], len(bounds) - 1)
+        return np.bincount(sentences, self.odds[columns], len(bounds) - 1)
 
 
 class _Sentences:
@@ -65,9 +72,10 @@ class _Sentences:
         closer = closers[np.searchsorted(closers, terms.starts)]
         first = np.flatnonzero(np.diff(closer, prepend=-1))
         origins = batch.bounds[terms.owners[first]]
+        stems, stemmed = _recurring_stems(batch)
 
-        self.terms = terms.hashes.view(np.int64)
-        self.term_bounds = np.append(first, len(self.terms))
+        self.terms = np.insert(terms.hashes, stemmed + 1, stems).view(np.int64)
+        self.term_bounds = np.append(first + np.searchsorted(stemmed, first), len(self.terms))
         self.text_bounds = np.searchsorted(first, terms.bounds)
         self.starts = terms.starts[first] - origins
         self.ends = closer[first] + (points[closer[first]] != ord("\n")) - origins
@@ -80,7 +88,7 @@ def fit_toxicity_model(
     """Train on a sample, within `bound`, of `labels` (`doc_id`, `label` 1 for toxic).
 
     No sentence is labelled: the posterior of the weights under the noisy-or is maximized. Copies of
-    a document count once. Without a toxic example no term gets a weight, and every score is near 0.
+    a document count once. Without a toxic example no term gets odds, and every score is near 0.
     """
     drawn = learning.draw_labels(docs, labels, bound.documents)
     doc_ids, features = learning.sample_features(
@@ -93,19 +101,20 @@ def fit_toxicity_model(
     sentences, columns = _occurrences(suspects, terms, term_bounds)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        # Weights are squares, as no term makes a sentence less offensive.
-        roots, leak = point[:-1], point[-1]
-        margins = BIAS + np.bincount(sentences, (roots**2)[columns], text_bounds[-1])
-        hazards = softplus(leak) + learning.run_sums(softplus(margins), text_bounds) + 1e-12
-        chances, surprises = -np.expm1(-hazards), roots**2 - expected
+        logits, leak = point[:-1], point[-1]
+        term_odds = np.exp(np.minimum(logits, _HIGHEST_LOGIT))
+        odds = np.bincount(sentences, term_odds[columns], text_bounds[-1])
+        hazards = softplus(leak) + learning.run_sums(np.log1p(odds), text_bounds) + 1e-12
+        chances, surprises = -np.expm1(-hazards), (logits - expected) / _PRIOR_SPREAD
         misfit = np.where(toxic, -np.log(chances), hazards).sum() + surprises @ surprises / 2
         by_hazard = np.where(toxic, 1 - 1 / chances, 1.0)
-        by_margin = np.repeat(by_hazard, np.diff(text_bounds)) * sigmoid(margins)
-        by_root = 2 * roots * (np.bincount(columns, by_margin[sentences], len(roots)) + surprises)
-        return misfit, np.append(by_root, by_hazard.sum() * sigmoid(leak))
+        by_odds = np.repeat(by_hazard, np.diff(text_bounds)) / (1 + odds)
+        by_logit = term_odds * np.bincount(columns, by_odds[sentences], len(logits))
+        by_logit = by_logit + surprises / _PRIOR_SPREAD
+        return misfit, np.append(by_logit, by_hazard.sum() * sigmoid(leak))
 
-    point = learning.minimize(loss, np.append(np.sqrt(expected), -4.0), steps=300, tolerance=1e-7)
-    return ToxicityModel(suspects, point[:-1] ** 2, softplus(point[-1]))
+    point = learning.minimize(loss, np.append(expected, -4.0), steps=300, tolerance=1e-7)
+    return ToxicityModel(suspects, np.exp(point[:-1]), softplus(point[-1]))
 
 
 def score_toxicity(
@@ -120,9 +129,9 @@ def score_toxicity(
 
     def score(texts: list[str]) -> pa.Array:
         sentences = _Sentences(texts)
-        margins = shared.value.margins(sentences.terms, sentences.term_bounds)
-        hazards = shared.value.leak + learning.run_sums(softplus(margins), sentences.text_bounds)
-        scores = sigmoid(margins)
+        odds = shared.value.sentence_odds(sentences.terms, sentences.term_bounds)
+        hazards = shared.value.leak + learning.run_sums(np.log1p(odds), sentences.text_bounds)
+        scores = odds / (1 + odds)
         found = np.flatnonzero(scores >= sentence_threshold)
         offending = pa.ListArray.from_arrays(
             np.searchsorted(found, sentences.text_bounds),
@@ -133,6 +142,17 @@ def score_toxicity(
     return annotate(docs, score, _FIELDS)
 
 
+def _recurring_stems(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The stems that their text has again within `STEM_REACH`, and the term of each, ascending."""
+    stems, stemmed = batch.stems(STEM_LETTERS)
+    keys = stems + mix(batch.terms.owners[stemmed].astype(np.uint64))
+    order = np.argsort(keys, kind="stable")
+    twins = np.flatnonzero((np.diff(keys[order]) == 0) & (np.diff(stemmed[order]) <= STEM_REACH))
+    recurs = np.zeros(len(stems), bool)
+    recurs[order[twins]] = recurs[order[twins + 1]] = True
+    return stems[recurs], stemmed[recurs]
+
+
 def _sentence_terms(texts: list[str]) -> pa.Array:
     sentences = _Sentences(texts)
     terms = pa.ListArray.from_arrays(sentences.term_bounds, sentences.terms)
@@ -160,7 +180,7 @@ def _without_copies(features: pa.Array, toxic: np.ndarray) -> np.ndarray:
 def _suspect_terms(
     terms: np.ndarray, bounds: np.ndarray, toxic: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that are clearly commoner in toxic documents, and the weight expected for each.
+    """The terms that are clearly commoner in toxic documents, and the logit expected for each.
 
     A term whose evidence no chance among so many terms explains should by itself bring a sentence
     to even odds; one with less evidence falls short of that by as much.
@@ -172,8 +192,8 @@ def _suspect_terms(
     lifts = counts / by_chance
     evidence = (counts * np.log(np.where(counts, lifts, 1))).sum(axis=1)
     suspect = (evidence >= _LEAST_EVIDENCE) & (counts[:, 1] > 1) & (lifts[:, 1] > 2 * lifts[:, 0])
-    shortfall = np.log1p((counts.sum(axis=1) > 1).sum()) - 1 - evidence[suspect]
-    return vocabulary[suspect], -BIAS - np.maximum(shortfall, 0)
+    shortfall = np.log1p((counts.sum(axis=1) > 1).sum()) - evidence[suspect]
+    return vocabulary[suspect], -np.maximum(shortfall, 0)
 
 
 def _occurrences(

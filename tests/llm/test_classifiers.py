@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from statcube.llm import learning, queries
+from statcube.llm import learning, queries, tables
 from statcube.llm.quality_ranking import fit_ranking_model, keep_above_quantile, score_quality
 from statcube.llm.quality_rules import apply_quality_rules, fit_quality_model, remove_poor_documents
 from statcube.llm.reference_sql import TEXT_COUNTS_SQL
@@ -99,6 +99,28 @@ def test_offending_sentences_are_located_from_document_labels_alone(spark):
     assert clean.score < 0.5 and empty.score <= clean.score and not clean.offending
 
 
+def test_unseen_forms_of_an_insult_count_where_their_stem_recurs(spark):
+    # "Blorf" is a made-up insult, and no form of it is used twice.
+    def insulting(seed: int, times: int, apart: int) -> str:
+        return " ".join(f"{prose((seed, n), apart)} Blorf{seed}x{n}." for n in range(times))
+
+    texts = [insulting(n, 3, 20) if n % 2 else prose(n, 60) for n in range(60)]
+    model = fit_toxicity_model(documents(spark, texts), labelled(spark, [0, 1] * 30))
+    unseen = [insulting(97, 3, 20), insulting(98, 1, 20), insulting(99, 3, 500)]
+    scored = score_toxicity(documents(spark, unseen).coalesce(1), model)
+    assert [score >= 0.5 for score in in_order(scored, "score")] == [True, False, False]
+
+
+def test_toxicity_is_learned_from_a_few_hundred_labels(spark, large_sample_dir):
+    docs = tables.documents(spark, large_sample_dir)
+    few = tables.training_labels(spark, large_sample_dir, "toxic").where("doc_id % 8 = 0")
+    scored = score_toxicity(docs.where("doc_id % 8 != 0"), fit_toxicity_model(docs, few))
+    labels, scores = column(large_sample_dir, "labels", "toxic"), scored.select("doc_id", "score")
+    tested = [(score >= 0.5, labels[n]) for n, score in scores.collect() if n in labels]
+    found, wanted = np.transpose(tested)
+    assert 2 * (found & wanted).sum() / (found.sum() + wanted.sum()) > 0.85
+
+
 @pytest.mark.parametrize("labels", [[], [None] * 4, [1] * 4])
 def test_without_both_labels_only_the_counts_decide(spark, labels):
     docs = documents(spark, [prose(1), prose(2), "short", None])
