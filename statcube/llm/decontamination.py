@@ -2,7 +2,7 @@
 
 Every passage of every document is compared by cosine with every passage of a block of the
 benchmark. Around each hit, the longest common subsequence of terms and the item's answer decide.
-Documents are never shuffled. Case, punctuation and white space do not matter.
+The search shuffles no document. Case, punctuation and white space do not matter.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statcube.llm.latent_space import PASSAGE_TERMS, STRIDE, LatentSpace, Passages, fit_latent_space
@@ -73,28 +74,7 @@ def find_contamination(
     checked. Null and empty texts match nothing, nor does an empty benchmark. Repeated items count
     once, and repeated documents are each reported.
     """
-    spark = docs.sparkSession
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(
-        F.col("item_id").cast("bigint"), "text", answer.cast("string").alias("answer")
-    )
-    size = F.length(F.concat_ws(" ", "text", "answer")) + 4 * PASSAGE_TERMS
-    items, characters = materialize_and_measure(
-        items.where("text IS NOT NULL").distinct().withColumn("size", size), F.sum("size")
-    )
-    space = fit_latent_space(docs, items)
-
-    def search(block: pa.Table) -> DataFrame:
-        shared = spark.sparkContext.broadcast(_ItemIndex(block, space, criteria))
-        matches = text_function(spark, lambda texts: shared.value.matches(texts), pa.list_(_MATCH))
-        found = store(docs.select("doc_id", F.inline(matches("text"))), "contamination")
-        shared.destroy()
-        return found
-
-    return reduce(
-        lambda left, right: left.union(right),
-        map(search, _blocks(items, characters or 0, block_characters)),
-    )
+    return _Search(docs, benchmark, criteria, block_characters).matches(docs, "doc_id")
 
 
 def flag_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -110,11 +90,24 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(
-    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    criteria: Criteria = Criteria(),
+    block_characters: int = BLOCK_CHARACTERS,
 ) -> DataFrame:
-    """The documents that hold no item, with all their columns. Rows without an id stay."""
-    tainted = find_contamination(docs, benchmark, criteria).select("doc_id")
-    return Lookup.of(tainted).join_unique(docs, "doc_id", "anti").to(docs.schema)
+    """The rows whose text holds no item, with all their columns; ids may be null or repeated.
+
+    A benchmark of one block is a plain filter, so no text is shuffled however many are dropped.
+    With more blocks, the finds of all are gathered first and then looked up.
+    """
+    search = _Search(docs, benchmark, criteria, block_characters)
+    if search.is_one_block:
+        [index] = search.indexes()
+        return docs.where(F.size(_matches_in(docs.sparkSession, index)) == 0)
+    digest = F.unhex(F.sha2(F.concat_ws(" ", F.xxhash64("doc_id"), "text"), 224))
+    rows = docs.select(F.struct("*").alias("row"), "text", digest.alias("digest"))
+    tainted = Lookup.of(search.matches(rows, "digest").select("digest").distinct())
+    return tainted.join_unique(rows.drop("text"), "digest", "anti").select("row.*")
 
 
 def common_subsequence_length(left: Sequence, right: Sequence) -> int:
@@ -129,6 +122,43 @@ def common_subsequence_length(left: Sequence, right: Sequence) -> int:
     return len(left) - unmatched.bit_count()
 
 
+class _Search:
+    """The distinct items of a benchmark, and the space in which a corpus is searched for them."""
+
+    def __init__(
+        self, docs: DataFrame, benchmark: DataFrame, criteria: Criteria, block_characters: int
+    ) -> None:
+        answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
+        items = benchmark.select(
+            F.col("item_id").cast("bigint"), "text", answer.cast("string").alias("answer")
+        )
+        size = F.length(F.concat_ws(" ", "text", "answer")) + 4 * PASSAGE_TERMS
+        items = items.where("text IS NOT NULL").distinct().withColumn("size", size)
+        self._items, self._characters = materialize_and_measure(items, F.zeroifnull(F.sum("size")))
+        self._space, self._criteria = fit_latent_space(docs, self._items), criteria
+        self._block_characters = block_characters
+        self.is_one_block = self._characters <= block_characters
+
+    def indexes(self) -> Iterator[Broadcast[_ItemIndex]]:
+        """Broadcast one block after the other."""
+        context = self._items.sparkSession.sparkContext
+        for block in _blocks(self._items, self._characters, self._block_characters):
+            yield context.broadcast(_ItemIndex(block, self._space, self._criteria))
+
+    def matches(self, rows: DataFrame, key: str) -> DataFrame:
+        """The matches of each row beside its `key`. Only one block is held at a time."""
+        found = []
+        for index in self.indexes():
+            matches = F.inline(_matches_in(rows.sparkSession, index))
+            found.append(store(rows.select(key, matches), "contamination"))
+            index.destroy()
+        return reduce(lambda left, right: left.union(right), found)
+
+
+def _matches_in(spark: SparkSession, index: Broadcast[_ItemIndex]) -> Column:
+    return text_function(spark, lambda texts: index.value.matches(texts), pa.list_(_MATCH))("text")
+
+
 def _blocks(items: DataFrame, characters: int, limit: int) -> Iterator[pa.Table]:
     """The benchmark block by block: dealt out by hash, then cut by a running total of sizes."""
     if characters <= limit:

@@ -12,6 +12,7 @@ from statcube.llm import decontamination, queries
 from statcube.llm.decontamination import Criteria, find_contamination
 from statcube.llm.latent_space import Passages, fit_latent_space
 from statcube.llm.texts import TextBatch
+from statcube.sources.tables import read_table
 from tests.llm.support import column, documents, edited, prose
 from tests.support.compare import assert_same_rows
 
@@ -93,3 +94,22 @@ def test_removal_reads_whole_texts_and_keeps_columns_and_repeated_rows(spark):
     docs = docs.union(docs).withColumns({name: F.lit(0) for name in ("item_id", "weight")})
     cleaned = decontamination.remove_contaminated(docs, items(spark, [item, item]))
     assert_same_rows(cleaned, docs.where("doc_id > 0"))
+
+
+@pytest.mark.parametrize("block_characters", [decontamination.BLOCK_CHARACTERS, 300])
+def test_removal_judges_each_row_by_its_own_text(spark, as_if_large, block_characters):
+    first, second = prose("first", 30), prose("second", 30)
+    clean = [(1, prose(1), "a"), (None, prose(2), "b"), (None, None, None), (3, "", "c")]
+    leaks = [(1, planted(4, first), "d"), (None, planted(5, second), "e")]
+    docs = spark.createDataFrame(2 * (clean + leaks), "doc_id long, text string, digest string")
+    benchmark = items(spark, [first, second])
+    cleaned = decontamination.remove_contaminated(docs, benchmark, Criteria(), block_characters)
+    assert cleaned.dtypes == docs.dtypes
+    assert_same_rows(cleaned, 2 * clean)
+
+
+def test_removal_by_one_block_neither_joins_nor_shuffles(spark, as_if_large, odd_corpus, capsys):
+    docs, benchmark = (read_table(spark, odd_corpus, name) for name in ("documents", "benchmark"))
+    decontamination.remove_contaminated(docs, benchmark).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "Join" not in plan
