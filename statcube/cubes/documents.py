@@ -14,19 +14,25 @@ from statcube.cubes.oversized import LONG_NAMES, within_limits
 from statcube.functions.columns import ColumnOrName, evaluated_once
 from statcube.functions.numbers import product
 from statcube.functions.text import non_empty
-from statcube.functions.variants import annotation_dates, integer_at, list_at, members_at, text_at
+from statcube.functions.variants import annotation_dates, integer_at, list_at, text_at
 from statcube.operators.joins import Lookup
 from statcube.operators.ordering import top_rows
 from statcube.operators.parsing import with_json
 
 SOUND = "sound"
 
-# Members are read as variants, so that one of the wrong type spoils nothing but itself.
+# A single value is read as a variant, so that one of the wrong type spoils nothing but itself. A
+# variant holds at most 128 MiB, so what grows with a cube is read entry by entry.
+_CATEGORY = "struct<index map<string,variant>, label map<string,variant>>"
 HEADER_SCHEMA = f"""
     label variant, updated variant, lastUpdate variant, id variant, size variant,
-    dimension variant, extension variant, {LONG_NAMES} map<string,string>
+    dimension map<string,struct<label variant, category {_CATEGORY}>>,
+    extension struct<
+        version variant, lang variant, annotation array<variant>,
+        status struct<label map<string,variant>>
+    >,
+    {LONG_NAMES} map<string,string>
 """
-# A variant holds at most 128 MiB, so neither `value` nor `status` is read as a single one.
 DOCUMENT_SCHEMA = f"{HEADER_SCHEMA}, source variant, value map<string,variant>, status string"
 # Requires `value` to be an object, but keeps none of its entries.
 _SKIMMED_SCHEMA = f"{HEADER_SCHEMA}, value struct<>"
@@ -44,11 +50,11 @@ def inspect(downloads: DataFrame, for_parsing: bool = False) -> DataFrame:
     number of cells that a sound cube has room for; its `bytes` and `dimension_ids`; whether it
     `has_values`; and its `title`, `update_date` and `date_source`, which any JSON object may have.
 
-    A document beyond the limits of Spark's parser `is_oversized`, and is judged by an equal one
-    within them. With `for_parsing`, that one also becomes its `body`.
+    A document that Spark's parser refuses, for a limit or for a member of an unexpected type,
+    `is_rewritten`: it is judged by an equal one. With `for_parsing`, that also becomes its `body`.
     """
     skimmed = with_json(downloads, "body", _SKIMMED_SCHEMA, "first_try")
-    # Only the few documents that fail are read again, to see if a limit or `value` is to blame.
+    # Only the few documents that fail are read again, to see if a limit or a type is to blame.
     failed_body = F.when(F.isnull("first_try"), F.col("body"))
     retried = skimmed.withColumn("rewritten", within_limits(downloads.sparkSession, failed_body))
     retried = with_json(retried, "rewritten", _SKIMMED_SCHEMA, "second_try")
@@ -67,7 +73,7 @@ def inspect(downloads: DataFrame, for_parsing: bool = False) -> DataFrame:
             F.when(F.col("verdict") == SOUND, F.col("capacity")).alias("capacity"),
             "dimension_ids",
             F.isnotnull("skimmed.value").alias("has_values"),
-            F.isnotnull("second_try").alias("is_oversized"),
+            F.isnotnull("second_try").alias("is_rewritten"),
             *_title_and_date(),
         )
     )
@@ -91,16 +97,16 @@ def newest_sound_downloads(downloads: DataFrame, inspected: DataFrame) -> DataFr
 
 def choose(inspected: DataFrame, *keep: str, **measures: Column) -> Lookup:
     """Some inspected downloads as a lookup of their ids and the columns in `keep`."""
-    ids = inspected.select("download_id", "is_oversized", *keep)
-    return Lookup.of(ids, any_oversized=F.max("is_oversized"), **measures)
+    ids = inspected.select("download_id", "is_rewritten", *keep)
+    return Lookup.of(ids, any_rewritten=F.max("is_rewritten"), **measures)
 
 
 def chosen_downloads(downloads: DataFrame, chosen: Lookup) -> DataFrame:
     """The downloads that `choose` was given, each with a `body` that Spark can parse."""
     rows = chosen.join_unique(downloads, "download_id")
-    if not chosen.measures["any_oversized"]:
+    if not chosen.measures["any_rewritten"]:
         return rows
-    rewritten = within_limits(rows.sparkSession, F.when(F.col("is_oversized"), F.col("body")))
+    rewritten = within_limits(rows.sparkSession, F.when(F.col("is_rewritten"), F.col("body")))
     return rows.withColumn("body", F.coalesce(rewritten, "body"))
 
 
@@ -109,10 +115,15 @@ def full_name(name: Column, long_names: Column) -> Column:
     return F.coalesce(F.try_element_at(long_names, name), name)
 
 
-def named_members(json: ColumnOrName, path: str = "$") -> Column:
-    """`members_at` for a part of a parsed `doc`, by their full names."""
+def named_members(members: ColumnOrName) -> Column:
+    """An object of a parsed `doc` with full names, in document order and each name once."""
     long_names = F.col(f"doc.{LONG_NAMES}")
-    return F.transform_keys(members_at(json, path), lambda name, _: full_name(name, long_names))
+    return F.transform_keys(distinct_members(members), lambda name, _: full_name(name, long_names))
+
+
+def distinct_members(members: ColumnOrName) -> Column:
+    """An object of a parsed `doc` with only the first of equally named members."""
+    return F.map_zip_with(members, members, lambda _, value, __: value)
 
 
 def described_dimensions() -> Column:
@@ -141,7 +152,7 @@ def _verdict() -> Column:
         "bad_id": (F.size(ids) > 0) & (F.array_distinct(F.array_compact(ids)) == ids),
         "bad_size": all_counts & F.isnotnull("capacity"),
         "size_mismatch": F.size(ids) == F.size(sizes),
-        "no_dimension": F.size(members_at("doc.dimension")) > 0,
+        "no_dimension": F.size("doc.dimension") > 0,
         "bad_value": F.isnotnull("skimmed"),
     }
     defects = [F.when(~met.eqNullSafe(True), defect) for defect, met in requirements.items()]
@@ -150,7 +161,7 @@ def _verdict() -> Column:
 
 @cache
 def _title_and_date() -> tuple[Column, ...]:
-    annotated = annotation_dates(list_at("doc.extension", "$.annotation"), "UPDATE_DATA")
+    annotated = annotation_dates(F.col("doc.extension.annotation"), "UPDATE_DATA")
     dates = {
         "updated": non_empty(text_at("doc.updated")),
         "lastUpdate": non_empty(text_at("doc.lastUpdate")),

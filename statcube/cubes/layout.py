@@ -54,7 +54,7 @@ def _layout() -> dict[str, Column]:
 
         return F.transform("dimension_ids", axis)
 
-    status_labels = named_members("doc.extension", "$.status.label")
+    status_labels = named_members("doc.extension.status.label")
     return {
         "dimensions": F.array_join("dimension_ids", "|"),
         "stems": F.array_join(F.transform("dimension_ids", column_stem), ","),
@@ -107,8 +107,8 @@ def _categories(dimension: Column) -> Column:
             F.coalesce(text_at(label), stand_in).alias("label"),
         )
 
-    labels = F.coalesce(named_members(dimension, "$.category.label"), no_members())
-    by_code = F.map_zip_with(named_members(dimension, "$.category.index"), labels, category)
+    labels = F.coalesce(named_members(dimension["category"]["label"]), no_members())
+    by_code = F.map_zip_with(named_members(dimension["category"]["index"]), labels, category)
     return F.sort_array(F.filter(F.map_values(by_code), lambda entry: entry["position"] >= 0))
 
 

@@ -1,6 +1,7 @@
 """Rewriting the rare valid cube that Spark's parser refuses as an equal one that it accepts.
 
-That parser limits nesting, the length of numbers and member names, and the size of a variant.
+That parser limits nesting, the length of numbers and member names, and the size of a variant. It
+also refuses another type where it expects an object or a list; here that member counts as absent.
 """
 
 from __future__ import annotations
@@ -18,10 +19,16 @@ from statcube.session import prepare_python_workers
 # The member that a rewritten document has for its long names, by the stand-in of each.
 LONG_NAMES = "statcube_long_names"
 
-# The members that are read from a document and from its extension, and how deep they lie at most.
-_MEMBERS = "label source updated lastUpdate id size dimension value status".split()
-_EXTENSION_MEMBERS = ("version", "lang", "annotation", "status")
-_DEPTH = 5
+# What is read of a document. A dict stands for an object with these members, `...` among them for
+# any name, a list for a list, and a number for any value down to that depth.
+_CATEGORY = {"index": {...: 0}, "label": {...: 0}}
+_SHAPE = {
+    **dict.fromkeys(("label", "source", "updated", "lastUpdate"), 0),
+    **dict.fromkeys(("id", "size", "status"), 1),
+    "dimension": {...: {"label": 0, "category": _CATEGORY}},
+    "extension": {"version": 0, "lang": 0, "annotation": [1], "status": {"label": {...: 0}}},
+    "value": 4,
+}
 _LONGEST_NAME = 10_000
 
 
@@ -48,15 +55,19 @@ def _rewrite(body: str | None) -> str | None:
         is_long = len(name) > _LONGEST_NAME
         return stand_ins.setdefault(name, f"{LONG_NAMES}_{len(stand_ins)}") if is_long else name
 
-    def pruned(value: Any, depth: int) -> Any:
-        if isinstance(value, dict):
-            return {short(name): pruned(own, depth - 1) for name, own in value.items() if depth}
+    def pruned(value: Any, shape: dict | list | int) -> Any:
+        if isinstance(shape, int):
+            if not isinstance(value, dict | list):
+                return value
+            if not shape:
+                return type(value)()
+            shape = {...: shape - 1} if isinstance(value, dict) else [shape - 1]
+        if type(value) is not type(shape):
+            return None
         if isinstance(value, list):
-            return [pruned(own, depth - 1) for own in value if depth]
-        return value
+            return [pruned(own, shape[0]) for own in value]
+        inner = ((name, shape.get(name, shape.get(...))) for name in value)
+        return {short(name): pruned(value[name], own) for name, own in inner if own is not None}
 
-    needed = {name: root[name] for name in _MEMBERS if name in root}
-    if isinstance(extension := root.get("extension"), dict):
-        needed["extension"] = {name: extension.get(name) for name in _EXTENSION_MEMBERS}
-    document = pruned(needed, _DEPTH)
+    document = pruned(root, _SHAPE)
     return json.dumps(document | {LONG_NAMES: {own: name for name, own in stand_ins.items()}})

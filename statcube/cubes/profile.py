@@ -8,13 +8,17 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statcube.cubes.documents import described_dimensions, named_members, parse_documents
+from statcube.cubes.documents import (
+    described_dimensions,
+    distinct_members,
+    named_members,
+    parse_documents,
+)
 from statcube.functions.columns import let
 from statcube.functions.numbers import parse_number
 from statcube.functions.text import sorted_list
-from statcube.functions.variants import is_number, members_at, text_at
+from statcube.functions.variants import is_number, text_at
 from statcube.operators.ordering import listed_in_order, numbered
-from statcube.operators.parsing import JSON_LIMITS
 
 # The dimension ids that settle a dimension's kind by themselves.
 KIND_BY_ID = {
@@ -29,7 +33,7 @@ GEOGRAPHIC_DATASET_IDS = ("geo", "country", "region")
 
 def profile_cubes(downloads: DataFrame) -> DataFrame:
     """Profile sound downloads, one per dataset. A profile holds its `dimensions` as an array."""
-    documents = parse_documents(downloads.withColumn("unit_codes", _unit_codes_in_order()))
+    documents = parse_documents(downloads)
     return documents.select("dataset_id", *_document_facts()).withColumns(_dimension_facts())
 
 
@@ -99,20 +103,18 @@ def processing_configuration(profiles: DataFrame) -> DataFrame:
 
 @cache
 def _document_facts() -> tuple[Column, ...]:
-    # Zipping the map with itself leaves one entry of a key that the document repeats.
-    distinct_entries = F.map_zip_with("doc.value", "doc.value", lambda _, value, __: value)
-    values = F.coalesce(F.map_values(distinct_entries), F.array())
-    status_labels = named_members("doc.extension", "$.status.label")
+    values = F.coalesce(F.map_values(distinct_members("doc.value")), F.array())
+    status_labels = named_members("doc.extension.status.label")
     return (
         F.coalesce(text_at("doc.label"), F.lit("Unknown Dataset")).alias("label"),
         text_at("doc.source").alias("source"),
         text_at("doc.updated").alias("updated"),
-        text_at("doc.extension", "$.version").alias("version"),
-        text_at("doc.extension", "$.lang").alias("language"),
+        text_at("doc.extension.version").alias("version"),
+        text_at("doc.extension.lang").alias("language"),
         let(described_dimensions(), _dimensions).alias("dimensions"),
         F.size(values).cast("bigint").alias("observations"),
         F.when(F.forall(values, is_number), "numeric").otherwise("mixed").alias("value_type"),
-        _value_unit().alias("value_unit"),
+        let(described_dimensions(), _value_unit).alias("value_unit"),
         sorted_list(F.map_keys(status_labels)).alias("status_codes"),
     )
 
@@ -138,12 +140,12 @@ def _dimensions(described: Column) -> Column:
     """Profile the entries of `id` that the document's `dimension` describes."""
 
     def profile(dim_id: Column, place: Column) -> Column:
-        labels = named_members(described[dim_id], "$.category.label")
+        labels = named_members(described[dim_id]["category"]["label"])
         return F.struct(
             dim_id.alias("dim_id"),
             place.alias("dim_position"),
             F.col("sizes")[place].alias("dim_size"),
-            F.coalesce(text_at(described[dim_id], "$.label"), dim_id).alias("dim_label"),
+            F.coalesce(text_at(described[dim_id]["label"]), dim_id).alias("dim_label"),
             F.coalesce(F.map_keys(labels), F.array()).alias("codes"),
         )
 
@@ -175,31 +177,13 @@ def _coverage(dimension_ids: Sequence[str]) -> Column:
     return sorted_list(F.flatten(covering["codes"]))
 
 
-def _unit_codes_in_order() -> Column:
-    """The labelled codes of each unit dimension, read from the text as a variant sorts its keys."""
-    ids = KIND_BY_ID["unit"]
-    fields = ", ".join(f"{name} struct<category struct<label string>>" for name in ids)
-    return let(
-        F.from_json("body", f"dimension struct<{fields}>", JSON_LIMITS)["dimension"],
-        lambda units: F.struct(
-            *(F.json_object_keys(units[name]["category"]["label"]).alias(name) for name in ids)
-        ),
-    )
-
-
-def _value_unit() -> Column:
+def _value_unit(described: Column) -> Column:
     """The first category label of the first unit dimension that has one."""
 
-    def first_label(name: str) -> Column:
-        def in_order(labels: Column) -> Column:
-            return F.transform(f"unit_codes.{name}", lambda code: text_at(labels[code]))
-
-        texts = let(members_at("doc.dimension", f"$.{name}.category.label"), in_order)
-        return F.get(F.array_compact(texts), 0)
-
-    def unit_of(dim_id: Column) -> Column:
-        labels = (F.when(dim_id == name, first_label(name)) for name in KIND_BY_ID["unit"])
-        return F.coalesce(*labels)
+    def labels(dim_id: Column) -> Column:
+        written = F.map_values(described[dim_id]["category"]["label"])
+        return F.array_compact(F.transform(written, lambda label: text_at(label)))
 
-    units = F.array_compact(F.transform("dimension_ids", unit_of))
+    unit_ids = F.filter("dimension_ids", lambda dim_id: dim_id.isin(*KIND_BY_ID["unit"]))
+    units = F.flatten(F.array_compact(F.transform(unit_ids, labels)))
     return F.coalesce(F.get(units, 0), F.lit("unknown"))

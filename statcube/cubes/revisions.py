@@ -19,7 +19,7 @@ def revised_cells(downloads: DataFrame) -> DataFrame:
     A cell with an unknown code cannot be matched and is left out.
     """
     newest_two = newest_sound(inspect(downloads).where("has_values"), count=2)
-    needed = ("download_id", "dataset_id", "bytes", "dimension_ids", "is_oversized", "recency")
+    needed = ("download_id", "dataset_id", "bytes", "dimension_ids", "is_rewritten", "recency")
     versions = Lookup.of(newest_two.select(*needed))
     revised = versions.table.where(F.col("recency") == 2).select("dataset_id")
     decoded = Decoder(downloads, versions.table.join(revised, "dataset_id", "semi")).inline()

@@ -28,13 +28,8 @@ def list_at(json: ColumnOrName, path: str = "$") -> Column:
     return F.try_variant_get(json, path, "array<variant>")
 
 
-def members_at(json: ColumnOrName, path: str = "$") -> Column:
-    """The JSON object at `path`, as a map from member name to variant."""
-    return F.try_variant_get(json, path, "map<string,variant>")
-
-
 def no_members() -> Column:
-    """What `members_at` gives for an empty object."""
+    """An empty JSON object, as a map from member name to variant."""
     return F.create_map().cast("map<string,variant>")
 
 
