@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statcube.jobs.loading import validate_downloads
 from statcube.plans.updates import warehouse_with_log
 from statcube.sources.data_folder import DataFolder
-from statcube.sources.landing import read_empty_downloads, stream_downloads, stream_polls
-from statcube.sources.tables import is_parquet, stream_parquet
+from statcube.sources.landing import stream_downloads, stream_polls
+from statcube.sources.tables import stream_parquet
 from statcube.star.dimensions import MEMBER_KEY
 from statcube.streaming import feeds, loads
 from statcube.updates.log import ENTRY_COLUMNS
@@ -43,11 +42,8 @@ def feed_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def cube_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw tables hold of each dataset once all its downloads have landed."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
-    place = data.place("cube_files")
-    loads.land_cubes(warehouse, stream_downloads(spark, place)).awaitTermination()
-    if not is_parquet(place):
-        # A file stream never shows an empty file, so these are swept up afterwards.
-        validate_downloads(warehouse, read_empty_downloads(spark, place))
+    downloads = stream_downloads(spark, data.place("cube_files"))
+    loads.land_cubes(warehouse, downloads).awaitTermination()
     return loads.landing_status(warehouse)
 
 

@@ -7,6 +7,8 @@ every job takes either.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -23,6 +25,15 @@ from statcube.sources.tables import is_parquet, read_parquet, stream_options, st
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class DownloadStream(NamedTuple):
+    """Downloads as they land."""
+
+    rows: DataFrame
+    """The stream itself, in which a file of zero bytes starts a batch but gives no row."""
+    read_empty: Callable[[], DataFrame | None] = lambda: None
+    """Lists the downloads of zero bytes so far, if there are any, without opening a file."""
+
+
 def read_downloads(spark: SparkSession, place: str, pattern: str = "*.json") -> DataFrame:
     """Cube downloads. A file is named `<run id>/<dataset id>.json` and dated by its last change."""
     if is_parquet(place):
@@ -30,11 +41,6 @@ def read_downloads(spark: SparkSession, place: str, pattern: str = "*.json") ->
     return _as_downloads(_read_files(spark, place, pattern)).drop("bytes")
 
 
-def read_empty_downloads(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
-    """The downloads of zero bytes in a folder of files. No other file is opened."""
-    return _as_downloads(_read_files(spark, folder, pattern).where("length = 0")).drop("bytes")
-
-
 def read_download_sizes(spark: SparkSession, place: str, pattern: str = "*.json") -> DataFrame:
     """The `run_id` and `bytes` of each download, null if it failed. Files are listed, not read."""
     if is_parquet(place):
@@ -45,11 +51,17 @@ def read_download_sizes(spark: SparkSession, place: str, pattern: str = "*.json"
 
 def stream_downloads(
     spark: SparkSession, place: str, pattern: str = "*.json", files_per_batch: int | None = None
-) -> DataFrame:
-    """`read_downloads` as a stream of the files that land, but for those of zero bytes."""
+) -> DownloadStream:
+    """`read_downloads` as a stream of the files that land."""
     if is_parquet(place):
-        return stream_parquet(spark, place, "cube_files", files_per_batch)
-    return _as_downloads(_stream_files(spark, place, pattern, files_per_batch)).drop("bytes")
+        return DownloadStream(stream_parquet(spark, place, "cube_files", files_per_batch))
+
+    def read_empty() -> DataFrame | None:
+        empty = _empty_files(_list_files(spark, place, pattern))
+        return None if empty is None else _as_downloads(empty).drop("bytes")
+
+    files = _stream_files(spark, place, pattern, files_per_batch)
+    return DownloadStream(_as_downloads(files).drop("bytes"), read_empty)
 
 
 def read_polls(spark: SparkSession, place: str) -> DataFrame:
@@ -81,8 +93,12 @@ def _file_options(pattern: str) -> dict[str, str]:
     return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
 
 
+def _list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_file_options(pattern))
+
+
 def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    files = spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_file_options(pattern))
+    files = _list_files(spark, folder, pattern)
     empty = _empty_files(files)
     return files if empty is None else files.unionByName(empty)
 

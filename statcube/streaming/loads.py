@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from statcube.jobs.loading import QUARANTINED_DOWNLOADS, load_newer_cubes
+from statcube.jobs.loading import QUARANTINED_DOWNLOADS, load_newer_cubes, validate_downloads
 from statcube.jobs.modelling import extend_dimensions
 from statcube.jobs.processing import merge_log_writes
 from statcube.serving.charts import add_up, area_totals, is_bar, keep_newest, mean_value
 from statcube.session import spread
+from statcube.sources.landing import DownloadStream
 from statcube.star.conventions import LOAD
 from statcube.streaming.runner import start_stream
 from statcube.warehouse import Warehouse
@@ -23,14 +24,17 @@ _CHART_SCHEMA = """
 
 
 def land_cubes(
-    warehouse: Warehouse, downloads: DataFrame, interval: str | None = None
+    warehouse: Warehouse, downloads: DownloadStream | DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each dataset's raw table at its newest sound download."""
+    """Keep each dataset's raw table at its newest sound download, and quarantine unsound ones."""
+    stream = DownloadStream(downloads) if isinstance(downloads, DataFrame) else downloads
 
     def handle(batch: DataFrame, _tag: str) -> None:
         load_newer_cubes(warehouse, spread(batch))
+        if (empty := stream.read_empty()) is not None:
+            validate_downloads(warehouse, empty)
 
-    return start_stream(warehouse, "cube_landing", downloads, handle, interval)
+    return start_stream(warehouse, "cube_landing", stream.rows, handle, interval)
 
 
 def landing_status(warehouse: Warehouse) -> DataFrame:
