@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from statcube.catalog import tree
 from statcube.catalog.entries import top_level_entries
 from statcube.cubes.documents import inspect
+from statcube.cubes.layout import UNKNOWN_KEY
 from statcube.jobs import lists, loading, measuring, monitoring
 from statcube.operators import parsing
 from statcube.plans.registry import QUERIES
+from statcube.sources.landing import stream_downloads
+from statcube.streaming import loads
 from statcube.updates.feeds import feed_items, with_items
 from tests.support.compare import assert_same_rows
 from tests.support.documents import cube, entry, feed
@@ -68,6 +71,43 @@ def test_documents_larger_than_a_variant_are_read(table):
     assert_same_rows(entries.select("dataset_id"), [("HLTH_A",), ("HLTH_B",)])
 
 
+def test_a_cube_whose_labels_outgrow_a_variant_loads(warehouse, table):
+    body = cube({"0": 1, "139": 2}, {"geo": [f"G{n:03}" for n in range(140)]})
+    long_labels = F.replace("body", F.lit("Name of "), F.repeat(F.lit("x"), 1_000_000))
+    downloads = table("cube_files", download(1, "A", body)).repartition(1)
+    rows = loading.load_cubes(warehouse, downloads.withColumn("body", long_labels)).rows
+    assert_same_rows(
+        rows.selectExpr("codes[0]", "length(labels[0])", "value"),
+        [("G000", 1_000_004, 1.0), ("G139", 1_000_004, 2.0)],
+    )
+
+
+def test_a_member_of_an_unexpected_type_counts_as_absent(warehouse, table):
+    index = {"index": {"AA": 0}}
+    cases = [
+        case
+        for wrong in ("", "text", 7, True, None, [], [{"label": "x"}])
+        for case in (
+            ({"dimension": {"geo": wrong}}, UNKNOWN_KEY),
+            ({"dimension": {"geo": {"category": wrong}}}, UNKNOWN_KEY),
+            ({"dimension": {"geo": {"category": {"index": wrong}}}}, UNKNOWN_KEY),
+            ({"dimension": {"geo": {"category": {"label": wrong, **index}}}}, "AA"),
+            ({"dimension": {"role": wrong, "geo": {"category": index}}}, "AA"),
+            ({"extension": wrong}, "AA"),
+            ({"extension": {"annotation": {"type": wrong}, "status": wrong}}, "AA"),
+            ({"extension": {"annotation": wrong, "status": {"label": wrong}}}, "AA"),
+        )
+    ]
+    bodies = [cube({"0": 1}, {"geo": ["AA"]}, **members, label="Title") for members, _ in cases]
+    downloads = table("cube_files", *(download(n, f"D{n}", body) for n, body in enumerate(bodies)))
+    load = loading.load_cubes(warehouse, downloads)
+    assert_same_rows(load.inspected.select("verdict", "title").distinct(), [("sound", "Title")])
+    assert_same_rows(
+        load.rows.selectExpr("download_id", "codes[0]", "value"),
+        [(n, code, 1.0) for n, (_, code) in enumerate(cases)],
+    )
+
+
 def test_a_catalog_may_be_nested_to_any_depth(table):
     opening = '{"class": "collection", "label": "", "link": {"item": ['
     nested = opening * 4_000 + json.dumps(entry("HLTH_DEEP")) + "]}}" * 4_000
@@ -104,6 +144,14 @@ def test_an_empty_file_is_a_download_like_any_other(spark, tmp_path):
     assert_same_rows(landed, [("A", 0), ("B%", 1)])
 
 
+def test_a_stream_quarantines_an_empty_file_that_lands_alone_once(spark, warehouse, tmp_path):
+    arrivals = [("A.json", cube({"0": 1}), 0), ("B.json", "", 1), ("C.json", cube({"0": 1}), 1)]
+    for name, body, quarantined in arrivals:
+        folder = write_files(tmp_path / "cubes", {f"run_1/{name}": body})
+        loads.land_cubes(warehouse, stream_downloads(spark, folder)).awaitTermination()
+        assert loads.landing_status(warehouse).agg(F.sum("quarantined")).first()[0] == quarantined
+
+
 def test_the_monitor_reports_unreadable_catalog_files(warehouse, table):
     monitoring.poll_feeds(warehouse, table("feed_polls"), table("catalog_files", (7, SUNDAY, "[")))
     rejected = warehouse.table(lists.QUARANTINED_CATALOG_FILES).read()
