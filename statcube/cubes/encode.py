@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.numbers import finite, product
-from statcube.operators.joins import Lookup
-from statcube.session import materialize
+from statcube.operators.joins import Lookup, rows_per_task
+from statcube.session import materialize, materialize_and_measure, prepare_python_workers, store
 from statcube.star.conventions import LOAD, dimension_codes, key_columns, stems_of
 from statcube.star.dimensions import greatest_label
 from statcube.star.loads import newest_loads
 
+_ROWS_PER_BLOCK, _BLOCKS_PER_TASK = 100_000, 4
+
 
 class EncodedCubes(NamedTuple):
     """Cubes in two parts, both with the columns of `LOAD`."""
@@ -32,20 +35,8 @@ def encode_cubes(raw: DataFrame) -> EncodedCubes:
     that lack one of them are no cells. Of a cell's values, the greatest finite one counts.
     """
     stems, rows = stems_of(raw.columns), newest_loads(raw)
-    merged = rows.groupBy(*LOAD, *key_columns(raw)).agg(F.max(finite("value")).alias("value"))
     headers = materialize(_headers(rows, stems))
-    offsets = Lookup.of(_offsets(headers))
-    cells = merged.withColumns({"cell_index": F.lit(0), "parts": F.lit(0), "axes": F.lit(None)})
-    for stem in stems:
-        axis = offsets.narrowed(partial(_offsets_on_axis, stem=stem))
-        added = {
-            "cell_index": F.col("cell_index") + F.zeroifnull("offset"),
-            "parts": F.col("parts") + F.isnotnull("offset").cast("int"),
-            "axes": F.coalesce("axes", "rank"),
-        }
-        cells = axis.join(cells, ["source_dataset_id", f"{stem}_key"], "left")
-        cells = cells.withColumns(added).drop("offset", "rank")
-    return EncodedCubes(headers, cells.where("parts = axes").select(*LOAD, "cell_index", "value"))
+    return EncodedCubes(headers, _cells(rows, store(_offsets(headers), "offsets"), stems))
 
 
 def axis_sizes() -> Column:
@@ -104,9 +95,56 @@ def _headers(rows: DataFrame, stems: list[str]) -> DataFrame:
     return axes.groupBy(*LOAD).agg(in_order.alias("axes"))
 
 
-def _offsets_on_axis(offsets: DataFrame, stem: str) -> DataFrame:
-    own = offsets.where(F.col("stem") == stem).drop("stem")
-    return own.withColumnRenamed("code", f"{stem}_key")
+def _cells(rows: DataFrame, offsets: DataFrame, stems: list[str]) -> DataFrame:
+    """Merge rows into cells and index these, in one shuffle however many dimensions there are.
+
+    Rows meet the offsets of their cube in blocks. Small cubes share a block. A large one is dealt
+    over several by the hash of a row's codes, and each of them gets a copy of its offsets.
+    """
+    spark, keys = rows.sparkSession, key_columns(rows)
+    per_block = min(_ROWS_PER_BLOCK, rows_per_task(rows))
+    counts = rows.groupBy("source_dataset_id").count()
+    counts, total = materialize_and_measure(counts, F.zeroifnull(F.sum("count")))
+    cut = counts.select("source_dataset_id", F.ceil(F.col("count") / per_block).alias("pieces"))
+    large, pieces = Lookup.of(cut.where("pieces > 1")), F.coalesce("pieces", F.lit(1))
+    blocks = total // per_block + 1
+    tasks = max(blocks // _BLOCKS_PER_TASK, min(blocks, spark.sparkContext.defaultParallelism))
+
+    def dealt(side: DataFrame, piece: Column) -> DataFrame:
+        side = large.join(side, "source_dataset_id", "left").withColumn("piece", piece)
+        block = F.pmod(F.hash("source_dataset_id") + F.col("piece"), F.lit(blocks))
+        return side.withColumn("block", block).drop("piece").repartition(tasks, "block")
+
+    rows = rows.select(*LOAD, *keys, finite("value").alias("value"))
+    rows = dealt(rows, F.pmod(F.xxhash64(*LOAD, *keys), pieces))
+    offsets = dealt(offsets, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    merged = rows.groupBy("block", *LOAD, *keys).agg(F.max("value").alias("value"))
+    schema = merged.select(*LOAD, F.lit(None).cast("bigint").alias("cell_index"), "value").schema
+    prepare_python_workers(spark)
+    together = merged.groupBy("block").cogroup(offsets.groupBy("block"))
+    return together.applyInArrow(lambda cells, own: _indexed(cells, own, stems), schema)
+
+
+def _indexed(cells: pa.Table, offsets: pa.Table, stems: list[str]) -> pa.Table:
+    """A block's cells that have a code on every axis of their cube, with their offsets' sum."""
+    cubes = pc.unique(offsets["source_dataset_id"])
+    cube = pc.index_in(cells["source_dataset_id"], cubes)
+    index = parts = axes = pa.repeat(0, len(cells))
+    for stem in stems:
+        axis = offsets.filter(pc.equal(offsets["stem"], stem))
+        codes = pc.unique(axis["code"])
+        known = _pair_numbers(pc.index_in(axis["source_dataset_id"], cubes), axis["code"], codes)
+        place = pc.index_in(_pair_numbers(cube, cells[f"{stem}_key"], codes), known)
+        index = pc.add(index, axis["offset"].take(place).fill_null(0))
+        parts = pc.add(parts, place.is_valid().cast("int64"))
+        axes = pc.coalesce(axis["rank"].take(place), axes)
+    indexed = cells.select([*LOAD, "value"]).add_column(len(LOAD), "cell_index", index)
+    return indexed.filter(pc.and_(pc.equal(parts, axes), pc.greater(axes, 0)))
+
+
+def _pair_numbers(cube: pa.ChunkedArray, code: pa.ChunkedArray, codes: pa.Array) -> pa.ChunkedArray:
+    """One integer for each pair of a cube's number and one of `codes`; null for any other code."""
+    return pc.add(pc.multiply(cube.cast("int64"), len(codes)), pc.index_in(code, codes))
 
 
 def _offsets(headers: DataFrame) -> DataFrame:

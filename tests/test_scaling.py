@@ -6,9 +6,10 @@ import re
 
 import pytest
 
-from statcube.cubes import decode
+from statcube.cubes import decode, encode
 from statcube.cubes.documents import inspect, newest_sound, newest_sound_downloads
 from statcube.jobs import loading, modelling
+from statcube.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
 from statcube.plans.registry import QUERIES
 from statcube.plans.serving import latest_period_chart
 from statcube.sources.data_folder import DataFolder
@@ -16,7 +17,7 @@ from statcube.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.documents import cube
 from tests.support.queries import expected_rows
-from tests.support.tables import download
+from tests.support.tables import download, observation, write_data_folder
 
 
 @pytest.fixture
@@ -103,6 +104,18 @@ def test_no_document_is_sorted_in_a_large_join(spark, as_if_large, odd_dir, plan
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
 
 
+def test_cells_are_shuffled_once_for_all_dimensions(configure, table, plan_of):
+    configure({BROADCAST_LIMIT_SETTING: 500, ROWS_PER_TASK_SETTING: 5})
+    rows = [observation("A", n, sex="FM"[n // 12], geo=f"G{n % 12:02}") for n in range(24)]
+    rows += [observation("A", -1, sex="M", geo="G03"), observation("A", 99, geo="G03")]
+    rows += [observation("B", 7, geo="G03"), observation("C", 8)]
+    cells = encode.encode_cubes(table("raw_observations", *rows)).cells
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(cells))
+    assert sum("value#" in columns for columns in shuffled) == 1
+    expected = [("A", n, float(n)) for n in range(24)] + [("B", 0, 7.0)]
+    assert_same_rows(cells.drop("loaded_at"), expected)
+
+
 def test_builds_give_a_row_only_its_own_dimensions(warehouse, table):
     ids = [f"D{n}" for n in range(200)]
     cubes = [cube({"0": 1}, {"geo": ["AA"], f"own_{n}": ["X"]}) for n in range(200)]
