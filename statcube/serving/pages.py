@@ -108,7 +108,7 @@ def fact_previews(raw: DataFrame, limit: int = 100) -> DataFrame:
     """Up to `limit` rows of every fact, those with the lowest cell indexes first."""
     codes = keys_as_codes(stems_of(raw.columns))
     facts = raw.select(fact_name().alias("table_name"), "linear_index", *codes, "value")
-    previews = top_rows(facts, ["table_name"], ["linear_index"], limit, "row_no")
+    previews = top_rows(facts, ["table_name"], ["linear_index"], limit, "row_no", measure=True)
     return previews.select("table_name", "row_no", *facts.columns[2:])
 
 

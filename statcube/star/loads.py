@@ -31,4 +31,4 @@ def last_two_loads(raw: DataFrame) -> DataFrame:
 def latest_cells(raw: DataFrame) -> DataFrame:
     """One row per dataset and combination of codes: the most recently loaded."""
     priority = [F.desc(name) for name in ("loaded_at", "linear_index", "value", "status_code")]
-    return deduplicate(raw, ["source_dataset_id", *key_columns(raw)], priority)
+    return deduplicate(raw, ["source_dataset_id", *key_columns(raw)], priority, measure=True)

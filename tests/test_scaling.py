@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from statcube.cubes import decode, encode
 from statcube.cubes.documents import inspect, newest_sound, newest_sound_downloads
 from statcube.jobs import loading, modelling
 from statcube.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
+from statcube.operators.ordering import SORT_ROWS_SETTING, top_rows
 from statcube.plans.registry import QUERIES
 from statcube.plans.serving import latest_period_chart
 from statcube.sources.data_folder import DataFolder
@@ -71,6 +73,32 @@ def test_top_rows_are_cut_before_the_shuffle(spark, odd_dir, plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
+@pytest.mark.parametrize("name", ["deduplicate_observations", "table_preview"])
+def test_a_large_split_is_dealt_out_before_it_is_sorted(spark, configure, tmp_path, plan_of, name):
+    rows = [observation(f"D{n}", n, geo="AA") for n in range(4000)]
+    configure({SORT_ROWS_SETTING: 100})
+    result = QUERIES[name](spark, write_data_folder(tmp_path, {"raw_observations": rows}))
+    steps = re.findall(r"\b(Sort|Exchange) ", plan_of(result, "simple"))
+    assert steps == ["Sort", "Exchange"]
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 200
+
+
+def test_a_hot_group_is_cut_in_pieces_first(spark, configure, plan_of):
+    configure({SORT_ROWS_SETTING: 100})
+    rows = spark.range(1000).select(F.when(F.col("id") < 3, "rare").alias("name"), "id")
+    top = top_rows(rows, ["name"], [F.desc("id")], 2, "place", measure=True)
+    assert "_salt" in re.findall(r"Exchange .*", plan_of(top, "simple"))[-1]
+    assert_same_rows(top, [("rare", 2, 1), ("rare", 1, 2), (None, 999, 1), (None, 998, 2)])
+
+
+@pytest.mark.parametrize("per_task", [1, 10])
+def test_dealing_out_keeps_the_same_row_of_each_cell(spark, configure, odd_dir, per_task):
+    configure({SORT_ROWS_SETTING: per_task})
+    name = "deduplicate_observations"
+    assert_same_rows(QUERIES[name](spark, odd_dir), expected_rows(name, odd_dir))
+
+
 def test_codes_are_reduced_by_hashing_before_anything_is_sorted(spark, odd_dir, plan_of):
     plan = plan_of(QUERIES["conformed_dimensions"](spark, odd_dir), "simple")
     assert re.findall(r"(\w+)Aggregate", plan)[-1] == "Hash"
