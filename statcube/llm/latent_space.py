@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import starmap
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from statcube.llm.texts import TextBatch, Tokens, chunks, offsets, strings
-from statcube.session import materialize, prepare_python_workers
+from statcube.llm.texts import TextBatch, Tokens, chunks, offsets, text_function
+from statcube.session import store
 
 # Passages overlap by half.
 STRIDE = 12
 PASSAGE_TERMS = 2 * STRIDE
 BUCKETS = 1 << 15
 RANK = 128
-SVD_PASSAGES = 100_000
 
 _PADDING = BUCKETS
 _OVERSAMPLING = 8
-_SLICE_PASSAGES, _TASK_PASSAGES = 2_048, 25_000
+_SLICE_PASSAGES, _SVD_SLICE_PASSAGES, _BUCKETS_AT_ONCE = 2_048, 4_096, 256
+_CHUNK_BYTES = 80_000
+_LEAST_TASK_PASSAGES, _MOST_TASK_PASSAGES = 25_000, 2_000_000
+# A bucket with more terms than this in a slice is summed by a matrix product.
+_FREQUENT = 96
 _PARTS, _PART_SCHEMA = 64, pa.schema({"part": pa.int32(), "values": pa.binary()})
 
 
@@ -50,10 +53,9 @@ class Passages:
         self.owners = owners[self._first]
         self.offsets = (self._first - starts[self.owners]) * STRIDE
 
-    def slices(self) -> Iterator[slice]:
+    def slices(self, size: int = _SLICE_PASSAGES) -> Iterator[slice]:
         """Runs of passages whose vectors fit the cache."""
-        starts = range(0, len(self.owners), _SLICE_PASSAGES)
-        return (slice(start, start + _SLICE_PASSAGES) for start in starts)
+        return (slice(start, start + size) for start in range(0, len(self.owners), size))
 
     def buckets(self, run: slice = slice(None)) -> np.ndarray:
         """A row of buckets for each passage."""
@@ -68,6 +70,22 @@ class Passages:
             sums += matrix.take(halves[:, place], axis=0)
         return (sums[:-1] + sums[1:])[first - first[0]]
 
+    def sums_by_bucket(self, rows: np.ndarray, run: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets in use, and their term counts times a matrix with a row per passage."""
+        first = self._first[run]
+        halves = self._halves[first[0] : first[-1] + 2]
+        placed = np.zeros((len(halves) + 1, rows.shape[1]), rows.dtype)
+        placed[first - first[0] + 1] = rows
+        return _sums_by_bucket(halves, placed[:-1] + placed[1:])
+
+    def squared_lengths(self, idf: np.ndarray, run: slice) -> np.ndarray:
+        """The squared length of each passage's TF-IDF vector."""
+        places = np.ascontiguousarray(self.buckets(run).T)
+        counts = np.zeros(places.shape, np.uint8)
+        for place in places:
+            counts += places == place
+        return (counts * idf.take(places) ** 2).sum(axis=0)
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -84,29 +102,48 @@ class LatentSpace:
             yield run, _unit_rows(passages.times(self.term_vectors, run))
 
 
-def fit_latent_space(
-    docs: DataFrame, queries: DataFrame, rank: int = RANK, svd_passages: int = SVD_PASSAGES
-) -> LatentSpace:
+def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int = RANK) -> LatentSpace:
     """Fit a space in which to search the `text` of `docs` for that of `queries`.
 
-    Frequencies are counted over all passages. The SVD takes all of the queries' and about
-    `svd_passages` of the corpus, from documents drawn by a hash of their ids. Both sides get the
-    same total weight, so that a few queries are not lost among many documents.
+    The frequencies and the SVD take every passage of both. Texts are read once and not shuffled.
+    Both sides get the same total weight, so that a few queries are not lost among many documents.
     """
-    prepare_python_workers(docs.sparkSession)
+    docs, queries = _bucketed(docs), _bucketed(queries)
     in_docs, in_queries = _passage_frequencies(docs), _passage_frequencies(queries)
     frequencies, passages = np.split(in_docs + in_queries, [BUCKETS])
     idf = np.append(1 + np.log((1 + passages) / (1 + frequencies)), 0).astype(np.float32)
 
-    drawn = min(svd_passages, in_docs[-1])
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
-    sample = docs.where(chance < float(drawn / max(in_docs[-1], 1)))
-    weighted = _weighted(sample, drawn).union(_weighted(queries, in_queries[-1]))
-    tasks = math.ceil((drawn + in_queries[-1] + 1) / _TASK_PASSAGES)
-    directions = _right_singular_vectors(materialize(weighted.repartition(tasks)), idf, rank)
+    weighted = _weighted(docs, in_docs[-1]).union(_weighted(queries, in_queries[-1]))
+    tasks = _task_count(passages.item(), docs.sparkSession.sparkContext.defaultParallelism)
+    directions = _right_singular_vectors(weighted.coalesce(tasks), idf, rank)
     return LatentSpace(_unit_rows(directions) * idf[:, None])
 
 
+def _bucketed(texts: DataFrame) -> DataFrame:
+    """The `buckets` of each text's terms, two bytes each, stored for all passes over them."""
+
+    def compute(chunk: list[str]) -> list[bytes]:
+        terms = TextBatch(chunk).terms
+        packed = (terms.hashes % BUCKETS).astype("<u2").tobytes()
+        return [packed[2 * start : 2 * end] for start, end in pairwise(terms.bounds.tolist())]
+
+    buckets = text_function(texts.sparkSession, compute, pa.binary())(F.col("text").cast("string"))
+    return store(texts.select(buckets.alias("buckets")), "buckets")
+
+
+def _unpacked(texts: list[bytes]) -> Tokens:
+    """Stored buckets as tokens that take one position each."""
+    buckets, bounds = np.frombuffer(b"".join(texts), "<u2"), offsets([*map(len, texts)]) // 2
+    edges = np.arange(len(buckets) + 1)
+    return Tokens(buckets, edges[:-1], edges[1:], bounds, bounds)
+
+
+def _task_count(passages: int, cores: int) -> int:
+    """Few tasks, since each returns a whole matrix, but as many for one core as for another."""
+    per_core = math.ceil((passages + 1) / (cores * _MOST_TASK_PASSAGES))
+    return min(cores * per_core, math.ceil((passages + 1) / _LEAST_TASK_PASSAGES))
+
+
 def _passage_frequencies(texts: DataFrame) -> np.ndarray:
     """In how many passages each bucket occurs, followed by the number of passages."""
 
@@ -130,30 +167,58 @@ def _right_singular_vectors(texts: DataFrame, idf: np.ndarray, rank: int) -> np.
         shared = texts.sparkSession.sparkContext.broadcast(matrix * idf[:, None])
 
         def add_up(total: np.ndarray, passages: Passages, weights: np.ndarray) -> None:
-            for run in passages.slices():
-                buckets, rows = passages.buckets(run), passages.times(shared.value, run)
-                counts = (buckets[:, :, None] == buckets[:, None, :]).sum(axis=2)
-                scale = weights[passages.owners[run]] / (counts * idf[buckets] ** 2).sum(axis=1)
-                reduce(total, buckets, rows, rows * scale[:, None].astype(np.float32))
+            for run in passages.slices(_SVD_SLICE_PASSAGES):
+                rows = passages.times(shared.value, run)
+                scale = weights[passages.owners[run]] / passages.squared_lengths(idf, run)
+                reduce(total, passages, run, rows, scale[:, None].astype(np.float32))
 
         summed = _sum_over_passages(texts, add_up, returns, np.float32)
         shared.destroy()
         return summed
 
-    def back_to_terms(total: np.ndarray, buckets: np.ndarray, _: np.ndarray, scaled: np.ndarray):
-        used, places = np.unique(buckets.ravel(), return_inverse=True)
-        for column, factors in enumerate(scaled.T):
-            total[used, column] += idf[used] * np.bincount(places, factors.repeat(PASSAGE_TERMS))
+    def back_to_terms(
+        total: np.ndarray, passages: Passages, run: slice, rows: np.ndarray, scale: np.ndarray
+    ):
+        rows *= scale
+        used, sums = passages.sums_by_bucket(rows, run)
+        for start in range(0, len(used), _BUCKETS_AT_ONCE):
+            some = slice(start, start + _BUCKETS_AT_ONCE)
+            total[used[some]] += sums[some]
 
-    def gram(total: np.ndarray, _: np.ndarray, rows: np.ndarray, scaled: np.ndarray):
-        total += rows.T @ scaled
+    def gram(total: np.ndarray, _: Passages, __: slice, rows: np.ndarray, scale: np.ndarray):
+        rows *= np.sqrt(scale)
+        total += rows.T @ rows
 
     basis = np.random.default_rng(0).standard_normal(shape, np.float32)
-    basis = _orthonormal(products(basis, back_to_terms, shape))
+    basis = _orthonormal(products(basis, back_to_terms, shape) * idf[:, None])
     squares, rotation = np.linalg.eigh(products(basis, gram, (shape[1], shape[1])))
     return basis @ (rotation * (squares > 1e-6 * squares[-1]))[:, -rank:]
 
 
+def _sums_by_bucket(buckets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets, each with the sum of `rows[i]` over its places in every `buckets[i]`.
+
+    Rare buckets all add their first row, then their second, and so on, which is several times
+    quicker than adding term by term or column by column.
+    """
+    counts = np.bincount(buckets.ravel())
+    used = np.flatnonzero(counts)
+    used = used[np.argsort(-counts[used], kind="stable")]
+    starts, counts = offsets(counts)[used], counts[used]
+    owners = np.argsort(buckets.ravel(), kind="stable") // buckets.shape[1]
+
+    frequent = np.count_nonzero(counts > _FREQUENT)
+    dense = np.empty((frequent, len(rows)), rows.dtype)
+    for line, start, count in zip(dense, starts, counts):
+        line[:] = np.bincount(owners[start : start + count], minlength=len(rows))
+    sums = rows.take(owners[starts], axis=0)
+    sums[:frequent] = dense @ rows
+    for place in range(1, _FREQUENT):
+        left = slice(frequent, np.count_nonzero(counts > place))
+        sums[left] += rows.take(owners[starts[left] + place], axis=0)
+    return used, sums
+
+
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
     """A basis of the columns' span, from their small Gram matrix; surplus columns become zero."""
     precise = (rows.astype(np.float64) for rows in np.array_split(columns, _PARTS))
@@ -177,8 +242,8 @@ def _sum_over_passages(
         total = np.zeros(shape, dtype)
         for batch in batches:
             weights = batch["weight"].to_numpy()
-            for chunk in chunks(strings(batch["text"])):
-                add(total, Passages(TextBatch(chunk).terms), weights)
+            for chunk in chunks(batch["buckets"].to_pylist(), characters=_CHUNK_BYTES):
+                add(total, Passages(_unpacked(chunk)), weights)
                 weights = weights[len(chunk) :]
         yield from starmap(_as_batch, enumerate(np.array_split(total.ravel(), _PARTS)))
 
@@ -204,7 +269,7 @@ def _as_batch(part: int, values: np.ndarray) -> pa.RecordBatch:
 def _weighted(texts: DataFrame, passages: int = 1) -> DataFrame:
     """The texts with a `weight` that adds up to one over that many passages."""
     weight = F.lit(1 / max(int(passages), 1))
-    return texts.select(F.col("text").cast("string"), weight.alias("weight"))
+    return texts.select("buckets", weight.alias("weight"))
 
 
 def _unit_rows(rows: np.ndarray) -> np.ndarray:

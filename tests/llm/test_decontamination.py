@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statcube.llm import decontamination, queries
 from statcube.llm.decontamination import Criteria, find_contamination
-from statcube.llm.latent_space import Passages, fit_latent_space
+from statcube.llm.latent_space import BUCKETS, Passages, fit_latent_space
 from statcube.llm.texts import TextBatch
 from statcube.sources.tables import read_table
 from tests.llm.support import column, documents, edited, prose
@@ -79,6 +79,28 @@ def test_the_latent_space_relates_words_that_only_share_their_company(spark):
     np.testing.assert_allclose(vectors @ vectors[0], [1, 1, 0], atol=0.15)
 
 
+def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark):
+    rare = [f"rare{n}" for n in range(40)]
+    common = spark.range(100, 300_100).select("id", F.expr("concat('usual', id % 60)"))
+    docs = documents(spark, rare).union(common)
+    space = fit_latent_space(docs, docs.limit(0))
+    [(_, vectors)] = space.embed(Passages(TextBatch(rare).terms))
+    np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-4)
+
+
+def test_passage_sums_and_lengths_match_the_dense_matrix():
+    texts = [prose(1, 900), "", "one", "again " * 300, *(f"w{n} " * n for n in range(93, 100))]
+    passages = Passages(TextBatch(texts).terms)
+    [run] = passages.slices()
+    dense = np.array([np.bincount(row, minlength=BUCKETS + 1) for row in passages.buckets()])
+    random = np.random.default_rng(0)
+    rows, idf = random.random((len(dense), 5)), random.random(BUCKETS + 1)
+    used, sums = passages.sums_by_bucket(rows, run)
+    assert sorted(used) == np.flatnonzero(dense.any(axis=0)).tolist()
+    np.testing.assert_allclose(sums, (dense.T @ rows)[used])
+    np.testing.assert_allclose(passages.squared_lengths(idf, run), ((dense * idf) ** 2).sum(axis=1))
+
+
 @given(st.text("abc", max_size=80), st.text("abcd", max_size=80))
 def test_subsequence_length_matches_dynamic_programming(left, right):
     lengths = np.zeros((len(left) + 1, len(right) + 1), int)
