@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from statcube.llm import decontamination
 from statcube.llm.__main__ import main
 from statcube.llm.byte_pairs import decode
+from statcube.llm.latent_space import Passages, fit_latent_space
 from statcube.llm.tables import multilingual_ranks
+from statcube.llm.texts import TextBatch
 from statcube.sources.tables import read_table
-from tests.llm.support import edited, prose, write_folder
+from tests.llm.support import documents, edited, prose, write_folder
 from tests.support.compare import assert_same_rows
 
 CLEAN = {number: prose(number, 200) for number in range(30)}
@@ -48,6 +52,25 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, planted_d
     assert docs.where("n_chars != length(text) OR kept != 'own'").isEmpty()
 
 
+def test_leaks_are_sought_in_a_space_fitted_on_every_document(spark, tmp_path, monkeypatch):
+    spaces = []
+
+    def recorded(docs, queries):
+        spaces.append(fit_latent_space(docs, queries))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", recorded)
+    rare = [f"rare{n}" for n in range(40)]
+    common = spark.range(100, 300_100).select("id", F.expr("concat('usual', id % 60)"))
+    docs = documents(spark, [ITEM, *rare]).union(common)
+    benchmark = list(enumerate([ITEM, *(f"usual{n}" for n in range(60))]))
+    folder = write_folder(tmp_path, benchmark=benchmark)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)
+    assert kept.agg(F.min("doc_id"), F.count("*")).first() == (1, 300_040)
+    [(_, vectors)] = spaces[0].embed(Passages(TextBatch(rare).terms))
+    np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-4)
+
+
 def test_a_stopped_run_goes_on_after_its_last_stage(spark, planted_dir, tmp_path, monkeypatch):
     def broken(spark, docs, sf_dir):
         return docs.withColumn("text", F.raise_error("stopped").cast("string"))
