@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import itemgetter
 
 import numpy as np
@@ -19,7 +19,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statcube.llm.latent_space import PASSAGE_TERMS, STRIDE, LatentSpace, Passages, fit_latent_space
+from statcube.llm.latent_space import (
+    PASSAGE_TERMS,
+    STRIDE,
+    LatentSpace,
+    Passages,
+    Screen,
+    fit_latent_space,
+)
 from statcube.llm.texts import TextBatch, Tokens, strings, text_function
 from statcube.operators.joins import Lookup, lookup_join
 from statcube.session import materialize, materialize_and_measure, store
@@ -191,14 +198,23 @@ class _ItemIndex:
         terms = TextBatch(texts).terms
         best: list[dict] = [{} for _ in texts]
         for text, offset, passage, cosine in self._candidates(Passages(terms)):
+            held = best[text].get(self._ids[self._passages.owners[passage]])
+            if held and held["overlap"] == 1 and held["cosine"] >= cosine:
+                continue
             if match := self._confirmed(terms, text, offset, passage):
                 match["cosine"] = cosine
                 rivals = (best[text].get(match["item_id"], match), match)
                 best[text][match["item_id"]] = max(rivals, key=itemgetter("overlap", "cosine"))
         return [list(own.values()) for own in best]
 
+    @cached_property
+    def _screen(self) -> Screen:
+        """Made where it is used, so that the broadcast need not carry it."""
+        return Screen(self._space, self._vectors, self._least_cosines)
+
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
         """A passage's text and offset, an item's passage that is close to it, and the cosine."""
+        passages = self._screen.remaining(passages)
         for run, vectors in self._space.embed(passages):
             for first in range(0, len(self._vectors), _ITEM_PASSAGES_AT_ONCE):
                 some = slice(first, first + _ITEM_PASSAGES_AT_ONCE)
@@ -217,11 +233,14 @@ class _ItemIndex:
         start = max(offset - item_offset - slack, 0)
         stretch = own[start : offset - item_offset + len(item) + len(answer) + slack].tolist()
 
+        if sum(map(set(stretch).__contains__, item)) < criteria.min_terms:
+            return None
         common = common_subsequence_length(item, stretch)
         if common < criteria.min_terms:
             return None
         overlap = common / len(item)
-        has_answer = any(stretch[at : at + len(answer)] == answer for at in range(len(stretch)))
+        openings = [at for at, term in enumerate(stretch) if term == answer[0]]
+        has_answer = any(stretch[at : at + len(answer)] == answer for at in openings)
         if overlap >= criteria.copy_overlap:
             evidence = "copy"
         elif overlap >= criteria.paraphrase_overlap and has_answer:

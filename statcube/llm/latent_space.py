@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from copy import copy
 from dataclasses import dataclass
 from itertools import pairwise, starmap
 
@@ -29,11 +30,13 @@ RANK = 128
 
 _PADDING = BUCKETS
 _OVERSAMPLING = 8
-_SLICE_PASSAGES, _SVD_SLICE_PASSAGES, _BUCKETS_AT_ONCE = 2_048, 4_096, 256
-_CHUNK_BYTES = 80_000
+# So many vectors, or rows of buckets, stay in a core's own cache while they are worked on.
+_SLICE_PASSAGES, _GATHERED_ROWS, _COMPARED_PASSAGES = 256, 480, 4_096
+_CACHE_LINE = 64
+# So many passages, about those of a chunk, are summed before they are added to a task's total.
+_SUMMED_PASSAGES, _CHUNK_BYTES = 128 * _SLICE_PASSAGES, 750_000
+_TARGETS_AT_ONCE, _FREQUENT_AT_ONCE = 512, 64
 _LEAST_TASK_PASSAGES, _MOST_TASK_PASSAGES = 25_000, 2_000_000
-# A bucket with more terms than this in a slice is summed by a matrix product.
-_FREQUENT = 96
 _PARTS, _PART_SCHEMA = 64, pa.schema({"part": pa.int32(), "values": pa.binary()})
 
 
@@ -44,8 +47,9 @@ class Passages:
         halves = np.where(terms.counts, np.maximum(-(-terms.counts // STRIDE), 2), 0)
         starts = offsets(halves)
         padded = np.full(starts[-1] * STRIDE, _PADDING, np.uint16)
-        shifts = starts[:-1] * STRIDE - terms.bounds[:-1]
-        padded[np.arange(len(terms.hashes)) + shifts[terms.owners]] = terms.hashes % BUCKETS
+        places = np.repeat(starts[:-1] * STRIDE - terms.bounds[:-1], terms.counts)
+        places += np.arange(len(places))
+        padded[places] = _buckets_of(terms)
         owners = np.repeat(np.arange(len(halves)), halves)
 
         self._halves = padded.reshape(-1, STRIDE)
@@ -57,34 +61,57 @@ class Passages:
         """Runs of passages whose vectors fit the cache."""
         return (slice(start, start + size) for start in range(0, len(self.owners), size))
 
+    def only(self, chosen: np.ndarray) -> Passages:
+        """The passages that a mask chooses, each with its text and its offset there."""
+        some, first = copy(self), self._first[chosen]
+        needed = np.union1d(first, first + 1)
+        some._halves, some._first = self._halves[needed], np.searchsorted(needed, first)
+        some.owners, some.offsets = self.owners[chosen], self.offsets[chosen]
+        return some
+
     def buckets(self, run: slice = slice(None)) -> np.ndarray:
         """A row of buckets for each passage."""
-        return np.hstack([self._halves[self._first[run]], self._halves[self._first[run] + 1]])
+        both = self._first[run, None] + (0, 1)
+        return self._halves.take(both, axis=0).reshape(-1, PASSAGE_TERMS)
 
     def times(self, matrix: np.ndarray, run: slice) -> np.ndarray:
         """The passages' term counts times a matrix with a row per bucket."""
         first = self._first[run]
-        halves = self._halves[first[0] : first[-1] + 2]
-        sums = matrix.take(halves[:, 0], axis=0)
-        for place in range(1, STRIDE):
-            sums += matrix.take(halves[:, place], axis=0)
-        return (sums[:-1] + sums[1:])[first - first[0]]
+        sums = _row_sums(matrix, self._halves[first[0] : first[-1] + 2])
+        return (sums[:-1] + sums[1:]).take(first - first[0], axis=0)
+
+    def scaled_times(self, matrix: np.ndarray, scale: np.ndarray, run: slice) -> np.ndarray:
+        """`times` for a run of any length, with each passage's row multiplied by its `scale`."""
+        rows = np.empty((len(scale[run]), matrix.shape[1]), matrix.dtype)
+        for start in range(0, len(rows), _SLICE_PASSAGES):
+            own = rows[start : start + _SLICE_PASSAGES]
+            part = slice(run.start + start, run.start + start + len(own))
+            np.multiply(self.times(matrix, part), scale[part], out=own)
+        return rows
 
     def sums_by_bucket(self, rows: np.ndarray, run: slice) -> tuple[np.ndarray, np.ndarray]:
         """The buckets in use, and their term counts times a matrix with a row per passage."""
         first = self._first[run]
-        halves = self._halves[first[0] : first[-1] + 2]
-        placed = np.zeros((len(halves) + 1, rows.shape[1]), rows.dtype)
-        placed[first - first[0] + 1] = rows
-        return _sums_by_bucket(halves, placed[:-1] + placed[1:])
+        halves = np.arange(first[0], first[-1] + 2)
+        earlier, later = np.searchsorted(first, halves - 1), np.searchsorted(first, halves + 1) - 1
+        sums = _row_sums(rows, np.column_stack([earlier, later]))
+        # The first and the last half of a text lie in one passage only.
+        sums[earlier == later] /= 2
+        return _sums_by_bucket(self._halves[first[0] : first[-1] + 2], sums)
+
+    def repeats(self, run: slice) -> tuple[np.ndarray, np.ndarray]:
+        """A column of buckets for each passage, and how often each came before in its column."""
+        places = np.ascontiguousarray(self.buckets(run).T)
+        before = np.zeros(places.shape, np.uint8)
+        for gap in range(1, PASSAGE_TERMS):
+            before[gap:] += (places[gap:] == places[:-gap]).view(np.uint8)
+        return places, before
 
     def squared_lengths(self, idf: np.ndarray, run: slice) -> np.ndarray:
         """The squared length of each passage's TF-IDF vector."""
-        places = np.ascontiguousarray(self.buckets(run).T)
-        counts = np.zeros(places.shape, np.uint8)
-        for place in places:
-            counts += places == place
-        return (counts * idf.take(places) ** 2).sum(axis=0)
+        places, before = self.repeats(run)
+        # The square of a count is the sum of that many odd numbers.
+        return ((2 * before + 1) * (idf**2).take(places)).sum(axis=0)
 
 
 @dataclass(frozen=True)
@@ -102,6 +129,40 @@ class LatentSpace:
             yield run, _unit_rows(passages.times(self.term_vectors, run))
 
 
+class Screen:
+    """Rules out the passages that reach the least cosine of none of some unit `targets`.
+
+    It adds up term vectors rounded to 16 bits, which takes half the time, and allows for the most
+    that rounding can change. So it lets a few passages through in vain, but never loses one.
+    """
+
+    def __init__(self, space: LatentSpace, targets: np.ndarray, least_cosines: np.ndarray) -> None:
+        largest = max(space.term_vectors.max(), -space.term_vectors.min(), 1)
+        scaled = space.term_vectors * (np.iinfo(np.int16).max // PASSAGE_TERMS / largest)
+        self._rounded = np.rint(scaled, out=scaled).astype(np.int16)
+        # Such a row times a sum followed by its length is not negative if the two are close.
+        self._limits = np.column_stack([targets, -least_cosines.clip(-1, 1)])
+        # Each coordinate of a term is off by a half at most, and by a little for float arithmetic.
+        error = PASSAGE_TERMS * 0.55 * math.sqrt(targets.shape[1])
+        self._slack = error * (1 + np.abs(self._limits[:, -1]).max(initial=0))
+
+    def remaining(self, passages: Passages) -> Passages:
+        """The passages that may be close to a target."""
+        possible = np.zeros(len(passages.owners), bool)
+        scratch = _aligned(_TARGETS_AT_ONCE * _SLICE_PASSAGES, self._limits.dtype)
+        for run in passages.slices():
+            sums = passages.times(self._rounded, run)
+            rows = np.zeros((len(sums), sums.shape[1] + 1), np.float32)
+            rows[:, :-1] = sums
+            rows[:, -1] = np.sqrt(np.vecdot(rows, rows))
+            for first in range(0, len(self._limits), _TARGETS_AT_ONCE):
+                limits = self._limits[first : first + _TARGETS_AT_ONCE]
+                margins = scratch[: len(limits) * len(rows)].reshape(len(limits), -1)
+                np.matmul(limits, rows.T, out=margins)
+                possible[run] |= margins.max(axis=0) >= -self._slack
+        return passages.only(possible)
+
+
 def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int = RANK) -> LatentSpace:
     """Fit a space in which to search the `text` of `docs` for that of `queries`.
 
@@ -124,13 +185,17 @@ def _bucketed(texts: DataFrame) -> DataFrame:
 
     def compute(chunk: list[str]) -> list[bytes]:
         terms = TextBatch(chunk).terms
-        packed = (terms.hashes % BUCKETS).astype("<u2").tobytes()
+        packed = _buckets_of(terms).tobytes()
         return [packed[2 * start : 2 * end] for start, end in pairwise(terms.bounds.tolist())]
 
     buckets = text_function(texts.sparkSession, compute, pa.binary())(F.col("text").cast("string"))
     return store(texts.select(buckets.alias("buckets")), "buckets")
 
 
+def _buckets_of(terms: Tokens) -> np.ndarray:
+    return terms.hashes.astype("<u2") & (BUCKETS - 1)
+
+
 def _unpacked(texts: list[bytes]) -> Tokens:
     """Stored buckets as tokens that take one position each."""
     buckets, bounds = np.frombuffer(b"".join(texts), "<u2"), offsets([*map(len, texts)]) // 2
@@ -148,9 +213,10 @@ def _passage_frequencies(texts: DataFrame) -> np.ndarray:
     """In how many passages each bucket occurs, followed by the number of passages."""
 
     def count(total: np.ndarray, passages: Passages, _: np.ndarray) -> None:
-        buckets = np.sort(passages.buckets(), axis=1)
-        buckets[:, 1:][buckets[:, 1:] == buckets[:, :-1]] = _PADDING
-        total += np.append(np.bincount(buckets.ravel(), minlength=BUCKETS)[:BUCKETS], len(buckets))
+        for run in passages.slices(_COMPARED_PASSAGES):
+            places, before = passages.repeats(run)
+            total[:BUCKETS] += np.bincount(places[before == 0], minlength=BUCKETS)[:BUCKETS]
+        total[BUCKETS] += len(passages.owners)
 
     return _sum_over_passages(_weighted(texts), count, (BUCKETS + 1,), np.int64)
 
@@ -167,27 +233,27 @@ def _right_singular_vectors(texts: DataFrame, idf: np.ndarray, rank: int) -> np.
         shared = texts.sparkSession.sparkContext.broadcast(matrix * idf[:, None])
 
         def add_up(total: np.ndarray, passages: Passages, weights: np.ndarray) -> None:
-            for run in passages.slices(_SVD_SLICE_PASSAGES):
-                rows = passages.times(shared.value, run)
-                scale = weights[passages.owners[run]] / passages.squared_lengths(idf, run)
-                reduce(total, passages, run, rows, scale[:, None].astype(np.float32))
+            scales = weights[passages.owners]
+            for run in passages.slices(_COMPARED_PASSAGES):
+                scales[run] /= passages.squared_lengths(idf, run)
+            reduce(total, passages, shared.value, scales[:, None].astype(np.float32))
 
         summed = _sum_over_passages(texts, add_up, returns, np.float32)
         shared.destroy()
         return summed
 
-    def back_to_terms(
-        total: np.ndarray, passages: Passages, run: slice, rows: np.ndarray, scale: np.ndarray
-    ):
-        rows *= scale
-        used, sums = passages.sums_by_bucket(rows, run)
-        for start in range(0, len(used), _BUCKETS_AT_ONCE):
-            some = slice(start, start + _BUCKETS_AT_ONCE)
-            total[used[some]] += sums[some]
+    def back_to_terms(total: np.ndarray, passages: Passages, matrix: np.ndarray, scale: np.ndarray):
+        for run in passages.slices(_SUMMED_PASSAGES):
+            used, sums = passages.sums_by_bucket(passages.scaled_times(matrix, scale, run), run)
+            for start in range(0, len(used), _GATHERED_ROWS):
+                some = slice(start, start + _GATHERED_ROWS)
+                total[used[some]] += sums[some]
 
-    def gram(total: np.ndarray, _: Passages, __: slice, rows: np.ndarray, scale: np.ndarray):
-        rows *= np.sqrt(scale)
-        total += rows.T @ rows
+    def gram(total: np.ndarray, passages: Passages, matrix: np.ndarray, scale: np.ndarray):
+        roots = np.sqrt(scale)
+        for run in passages.slices(3 * _SLICE_PASSAGES):
+            rows = passages.scaled_times(matrix, roots, run)
+            total += rows.T @ rows
 
     basis = np.random.default_rng(0).standard_normal(shape, np.float32)
     basis = _orthonormal(products(basis, back_to_terms, shape) * idf[:, None])
@@ -198,27 +264,51 @@ def _right_singular_vectors(texts: DataFrame, idf: np.ndarray, rank: int) -> np.
 def _sums_by_bucket(buckets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets, each with the sum of `rows[i]` over its places in every `buckets[i]`.
 
-    Rare buckets all add their first row, then their second, and so on, which is several times
-    quicker than adding term by term or column by column.
+    Rare buckets that have equally many places are summed together, frequent ones by a product.
     """
     counts = np.bincount(buckets.ravel())
     used = np.flatnonzero(counts)
-    used = used[np.argsort(-counts[used], kind="stable")]
+    used = used[np.argsort(counts[used], kind="stable")]
     starts, counts = offsets(counts)[used], counts[used]
     owners = np.argsort(buckets.ravel(), kind="stable") // buckets.shape[1]
-
-    frequent = np.count_nonzero(counts > _FREQUENT)
-    dense = np.empty((frequent, len(rows)), rows.dtype)
-    for line, start, count in zip(dense, starts, counts):
-        line[:] = np.bincount(owners[start : start + count], minlength=len(rows))
-    sums = rows.take(owners[starts], axis=0)
-    sums[:frequent] = dense @ rows
-    for place in range(1, _FREQUENT):
-        left = slice(frequent, np.count_nonzero(counts > place))
-        sums[left] += rows.take(owners[starts[left] + place], axis=0)
+    sums = np.empty((len(used), rows.shape[1]), rows.dtype)
+    rare = np.count_nonzero(counts <= _GATHERED_ROWS)
+    for low, high in pairwise(np.flatnonzero(np.diff(counts[:rare], prepend=0, append=0))):
+        chosen = owners.take(starts[low:high, None] + np.arange(counts[low]))
+        _row_sums(rows, chosen, sums[low:high])
+    for low in range(rare, len(used), _FREQUENT_AT_ONCE):
+        own = sums[low : low + _FREQUENT_AT_ONCE]
+        dense = np.empty((len(own), len(rows)), rows.dtype)
+        for line, start, count in zip(dense, starts[low:], counts[low:]):
+            line[:] = np.bincount(owners[start : start + count], minlength=len(rows))
+        np.matmul(dense, rows, out=own)
     return used, sums
 
 
+def _row_sums(matrix: np.ndarray, chosen: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """`matrix[chosen].sum(axis=1)`, gathering only as many rows at once as stay in the cache."""
+    count, width = chosen.shape[1], matrix.shape[1]
+    sums = np.empty((len(chosen), width), matrix.dtype) if out is None else out
+    step, ones = _GATHERED_ROWS // count, np.ones(count, matrix.dtype)
+    scratch = _aligned(_GATHERED_ROWS * width, matrix.dtype)
+    for start in range(0, len(chosen), step):
+        places, own = chosen[start : start + step].T, sums[start : start + step].reshape(-1)
+        gathered = scratch[: count * len(own)].reshape(count, -1)
+        # In its default mode, `take` would fill a buffer of its own first.
+        matrix.take(places, axis=0, out=gathered.reshape(count, -1, width), mode="clip")
+        if matrix.dtype.kind == "f":
+            np.dot(ones, gathered, out=own)
+        else:
+            np.add.reduce(gathered, out=own)
+    return sums
+
+
+def _aligned(size: int, dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts with a cache line, where vector instructions are quickest."""
+    memory = np.empty(size * dtype.itemsize + _CACHE_LINE, np.uint8)
+    return np.frombuffer(memory, dtype, size, -memory.ctypes.data % _CACHE_LINE)
+
+
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
     """A basis of the columns' span, from their small Gram matrix; surplus columns become zero."""
     precise = (rows.astype(np.float64) for rows in np.array_split(columns, _PARTS))

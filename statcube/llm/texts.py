@@ -19,6 +19,8 @@ from statcube.session import prepare_python_workers
 WHITE_SPACE = " \t\n\v\f\r"
 # Texts are worked on in runs of about this many characters, so that the arrays stay in the cache.
 CHUNK_CHARACTERS = 1 << 18
+# So many letters of all tokens are hashed place by place; few tokens have more.
+_HEAD_LETTERS = 16
 
 Compute = Callable[[list[str]], pa.Array | list]
 
@@ -170,18 +172,33 @@ class TextBatch:
 
     def _tokens(self, alphabet: np.ndarray) -> Tokens:
         """Hash the runs of code points that `alphabet` does not map to zero, multilinearly."""
-        letters = alphabet.take(self.points)
+        letters = alphabet.take(self.points, mode="clip")
         edges = np.flatnonzero(np.diff(letters != 0, prepend=False))
         starts, ends = edges[0::2], edges[1::2]
-        hashes = np.zeros(0, np.uint64)
-        if len(starts):
-            reach = np.diff(starts, append=len(letters))
-            places = np.arange(starts[0], len(letters)) - np.repeat(starts, reach)
-            products = multipliers(reach.max()).take(places) * letters[starts[0] :]
-            hashes = mix(np.add.reduceat(products, starts - starts[0]))
+        hashes = mix(_letter_sums(letters, starts, ends - starts))
         return Tokens(hashes, starts, ends, np.searchsorted(starts, self.bounds), self.bounds)
 
 
+def _letter_sums(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each run of `letters`, the sum of every letter times the multiplier of its place."""
+    factors = multipliers(lengths.max(initial=0))
+    heads = np.minimum(lengths, _HEAD_LETTERS).astype(np.uint8)
+    order = np.argsort(heads, kind="stable")
+    firsts, ordered = starts[order], np.zeros(len(order), np.uint64)
+    for place, ended in enumerate(np.bincount(heads).cumsum()[:-1]):
+        ordered[ended:] += letters[place:].take(firsts[ended:], mode="clip") * factors[place]
+    sums = np.empty_like(ordered)
+    sums[order] = ordered
+
+    longer = np.flatnonzero(lengths > _HEAD_LETTERS)
+    rests = lengths[longer] - _HEAD_LETTERS
+    bounds = offsets(rests)
+    places = np.arange(bounds[-1]) - np.repeat(bounds[:-1] - _HEAD_LETTERS, rests)
+    products = factors.take(places) * letters.take(places + np.repeat(starts[longer], rests))
+    sums[longer] += np.add.reduceat(products, bounds[:-1])
+    return sums
+
+
 def code_points_in(character_class: str) -> np.ndarray:
     """The code points that a character class of a regular expression matches."""
     points = np.arange(sys.maxunicode + 1, dtype=np.uint32)

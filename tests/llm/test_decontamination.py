@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,8 +13,8 @@ from pyspark.sql import functions as F
 
 from statcube.llm import decontamination, queries
 from statcube.llm.decontamination import Criteria, find_contamination
-from statcube.llm.latent_space import BUCKETS, Passages, fit_latent_space
-from statcube.llm.texts import TextBatch
+from statcube.llm.latent_space import BUCKETS, RANK, LatentSpace, Passages, Screen, fit_latent_space
+from statcube.llm.texts import TextBatch, mix, multipliers
 from statcube.sources.tables import read_table
 from tests.llm.support import column, documents, edited, prose
 from tests.support.compare import assert_same_rows
@@ -25,6 +28,16 @@ def items(spark, texts: list[str]):
     return documents(spark, texts).toDF("item_id", "text")
 
 
+def random_space() -> LatentSpace:
+    vectors = np.random.default_rng(0).standard_normal((BUCKETS + 1, RANK), np.float32)
+    vectors[BUCKETS] = 0
+    return LatentSpace(vectors)
+
+
+def vectors_of(space: LatentSpace, passages: Passages) -> np.ndarray:
+    return np.concatenate([vectors for _, vectors in space.embed(passages)])
+
+
 def test_exactly_the_documents_with_an_item_are_flagged(spark, corpus_dir):
     texts = column(corpus_dir, "benchmark", "text").values()
     benchmark = [item.lower() for item in texts if item and len(item.split()) >= 8]
@@ -101,6 +114,63 @@ def test_passage_sums_and_lengths_match_the_dense_matrix():
     np.testing.assert_allclose(passages.squared_lengths(idf, run), ((dense * idf) ** 2).sum(axis=1))
 
 
+def test_a_bucket_with_thousands_of_places_is_summed_whole():
+    passages = Passages(TextBatch(["again " * 5_000, "", "to and fro " * 700, "once"]).terms)
+    rows = np.random.default_rng(0).random((len(passages.owners), 3))
+    expected = np.zeros((BUCKETS + 1, 3))
+    np.add.at(expected, passages.buckets(), rows[:, None])
+    used, sums = passages.sums_by_bucket(rows, slice(None))
+    assert sorted(used) == np.flatnonzero(expected.any(axis=1)).tolist()
+    np.testing.assert_allclose(sums, expected[used])
+
+
+def test_embedding_a_long_text_takes_under_a_megabyte():
+    space, passages = random_space(), Passages(TextBatch([prose(0, 60_000)]).terms)
+    tracemalloc.start()
+    embedded = sum(len(vectors) for _, vectors in space.embed(passages))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert embedded == len(passages.owners) and peak < 1 << 20
+
+
+def test_only_passages_near_an_item_are_compared_in_full_precision(monkeypatch):
+    item, embed, embedded = prose("item", 30), LatentSpace.embed, set()
+    block = pa.table({"item_id": [7], "text": [item], "answer": [""]})
+    index = decontamination._ItemIndex(block, random_space(), Criteria())
+
+    def recorded(space, passages):
+        embedded.update(passages.owners.tolist())
+        return embed(space, passages)
+
+    monkeypatch.setattr(LatentSpace, "embed", recorded)
+    unrelated = " ".join(f"other{n}" for n in range(5_000))
+    matches = index.matches([unrelated, planted(1, item), "", unrelated])
+    assert [[match["item_id"] for match in own] for own in matches] == [[], [7], [], []]
+    assert embedded == {1}
+
+
+@pytest.mark.parametrize("largest", [5, 500])
+def test_the_screen_keeps_passages_that_just_reach_the_least_cosine(largest):
+    space, passages = random_space(), Passages(TextBatch([prose(0, 30_000), "", "one"]).terms)
+    space.term_vectors[0, 0] = largest
+    targets = vectors_of(space, Passages(TextBatch([prose(n, 20) for n in range(1, 600)]).terms))
+    vectors = vectors_of(space, passages)
+    cosines = vectors @ targets.T
+    left = Screen(space, targets, cosines.max(axis=0)).remaining(passages)
+    numbers = {place: n for n, place in enumerate(zip(passages.owners, passages.offsets))}
+    kept = [numbers[place] for place in zip(left.owners, left.offsets)]
+    assert set(cosines.argmax(axis=0)) <= set(kept)
+    np.testing.assert_allclose(vectors_of(space, left), vectors[kept], atol=1e-6)
+
+
+def test_every_letter_of_a_term_enters_its_hash():
+    terms = [("aé語7z" * 60)[:length] for length in (3, 300, *range(40, 0, -1), 17)]
+    factors = multipliers(300).tolist()
+    sums = [sum(ord(a) * b for a, b in zip(term, factors)) % 2**64 for term in terms]
+    hashes = TextBatch(["", " ".join(terms), "?"]).terms.hashes
+    assert hashes.tolist() == mix(np.array(sums, np.uint64)).tolist()
+
+
 @given(st.text("abc", max_size=80), st.text("abcd", max_size=80))
 def test_subsequence_length_matches_dynamic_programming(left, right):
     lengths = np.zeros((len(left) + 1, len(right) + 1), int)
