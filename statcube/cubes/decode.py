load_run_report: shuffle cubes before decoding them

Symptom: A load of 0.02 GB of cubes wrote and read 158 MB of shuffle.
Evidence: 134 MB of it were decoded rows, each with all its codes and labels, on the way to their bucket; another 20 MB removed copies of delivered cells.
Fix: Send documents and cells to their bucket's tasks while still undecoded, about 250,000 cells to a task, then drop copies, decode and write there without another shuffle or sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1195 -> 1131 s, shuffle 2.43 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 470 -> 76 MB; at 6 GB of input CPU 3887 -> 3497 s, shuffle 14.12 -> 2.20 GB, spill 0.75 -> 0.00 GB, read 4.17 -> 3.78 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 839 -> 405 MB; with hot keys, at 1 GB of input CPU 1186 -> 1284 s, shuffle 2.39 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 470 -> 76 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statcube.cubes.cells import as_dropped, delivered_cells, inline_cells, with_linear_index
@@ -13,15 +14,19 @@ from statcube.cubes.layout import LAYOUT_COLUMNS, with_categories, with_layout
 from statcube.functions.numbers import parse_number
 from statcube.functions.text import non_empty
 from statcube.operators.joins import Lookup, lookup_join
-from statcube.session import spread
+from statcube.operators.placement import SIZE, START, TASK, Placement
+from statcube.session import materialize, spread
 
 # What stands in for a status label that the document does not give.
 UNKNOWN_STATUS = "Unknown status code"
 
-# A longer document has its cells dealt out to all cores instead of decoded where it is read.
+# A longer document has its cells dealt out to several tasks instead of decoded where it is parsed.
 LARGE_DOCUMENT_BYTES = 4 * 1024 * 1024
+# The length of an entry such as `"1234567":123.4,`, to size tasks without parsing their documents.
+_BYTES_PER_CELL = 16
 
 _CONTEXT_COLUMNS = ("download_id", "dataset_id", "fetched_at", *LAYOUT_COLUMNS)
+_ORDER = ("dataset_id", "download_id")
 
 
 class Decoder:
@@ -30,42 +35,65 @@ class Decoder:
     A decoded row has the download's `dimension_ids` and, in the same order, arrays of `codes` and
     `labels`. A cell with an unusable key gives a row without `linear_index` whose `dropped` holds
     the cell and the reason.
+
+    With a `bucket`, computed from `dataset_id`, each task gives rows of one bucket in the order of
+    their datasets. Documents and cells are shuffled for that while they are still undecoded, as
+    codes and labels make a row many times larger.
     """
 
-    def __init__(self, downloads: DataFrame, chosen: DataFrame) -> None:
+    def __init__(
+        self, downloads: DataFrame, chosen: DataFrame, bucket: Column | None = None
+    ) -> None:
         is_large = F.col("bytes") > LARGE_DOCUMENT_BYTES
         shapes = chosen.withColumns({"rank": F.size("dimension_ids"), "is_large": is_large})
-        self._chosen = choose(
-            shapes, "rank", "is_large", max_rank=F.max("rank"), any_large=F.max("is_large")
-        )
+        self._shapes, self._bucket, self._placement = shapes, bucket, None
+        kept = ["rank", "is_large"]
+        if bucket is not None:
+            cell_count = F.when(~is_large, F.ceil(F.col("bytes") / _BYTES_PER_CELL))
+            self._placement = Placement.of(shapes, cell_count, _ORDER, bucket)
+            shapes, kept = self._placement.parts, [*kept, START]
+        self._chosen = choose(shapes, *kept, max_rank=F.max("rank"), any_large=F.max("is_large"))
         self._downloads = chosen_downloads(downloads, self._chosen)
 
     def inline(self) -> DataFrame:
         """The cells inside the documents. Only those of a large document are shuffled."""
         is_large = F.col("is_large")
-        documents = with_layout(parse_documents(self._downloads.where(~is_large)))
-        decoded = self._decode(inline_cells(documents, *_CONTEXT_COLUMNS))
+        small, large = self._downloads.where(~is_large), self._downloads.where(is_large)
+        if self._placement:
+            small = self._placement.deal(small).sortWithinPartitions(START)
+        decoded = self._decode(inline_cells(with_layout(parse_documents(small)), *_CONTEXT_COLUMNS))
         if not self._chosen.measures["any_large"]:
             return decoded
-        large = self._downloads.where(is_large)
-        cores = large.sparkSession.sparkContext.defaultParallelism
-        cells = inline_cells(parse_documents(large), "download_id").repartition(cores, "cell_key")
-        return decoded.unionByName(self._decode_against(cells, large))
+        # A document may be large for its labels alone, so its cells are counted, not estimated.
+        cells = materialize(inline_cells(parse_documents(large), "download_id"))
+        placement = self._place_cells(count_cells(cells))
+        return decoded.unionByName(self._decode_against(_deal_cells(cells, placement), placement))
 
     def separate(self, cells: DataFrame, delivered: Lookup | None = None) -> DataFrame:
-        """The distinct rows of `cells` that belong to the downloads; `delivered` has their ids."""
-        delivered = delivered or Lookup.of(cells.select("download_id").distinct())
-        own_cells = self._chosen.join(spread(cells, *cells.columns), "download_id", "semi")
-        headers = delivered.join_unique(self._downloads, "download_id", "semi")
-        return self._decode_against(delivered_cells(own_cells.distinct()), headers)
+        """The distinct rows of `cells` that belong to the downloads; `delivered` counts them."""
+        placement = self._place_cells(delivered or count_cells(cells))
+        own_cells = _without_copies(_deal_cells(spread(cells, *cells.columns), placement))
+        return self._decode_against(delivered_cells(own_cells), placement)
 
     def all(self, cells: DataFrame | None) -> DataFrame:
         """The cells inside the documents and, if there are any, those delivered separately."""
         return self.inline() if cells is None else self.inline().unionByName(self.separate(cells))
 
-    def _decode_against(self, cells: DataFrame, downloads: DataFrame) -> DataFrame:
-        layouts = with_layout(parse_documents(downloads, HEADER_SCHEMA)).select(*_CONTEXT_COLUMNS)
-        return self._decode(lookup_join(cells, layouts, "download_id"))
+    def _place_cells(self, counts: Lookup) -> Placement:
+        """One part for each id among the downloads, as large as `count_cells` found it."""
+        counted = counts.join_unique(self._shapes, "download_id")
+        parts = counted.groupBy("download_id").agg(
+            *(F.min(name).alias(name) for name in ("dataset_id", "cell_count"))
+        )
+        placement = Placement.of(parts, "cell_count", _ORDER, self._bucket)
+        return replace(placement, parts=placement.parts.select("download_id", START, SIZE))
+
+    def _decode_against(self, cells: DataFrame, placement: Placement) -> DataFrame:
+        """Decode cells where they were dealt. A task gets only the layouts of its own cells."""
+        headers = Lookup.of(placement.parts).join_unique(self._downloads.drop(START), "download_id")
+        layouts = with_layout(parse_documents(headers, HEADER_SCHEMA))
+        layouts = placement.copy(layouts.select(*_CONTEXT_COLUMNS, START, SIZE))
+        return self._decode(cells.join(layouts.hint("merge"), [START, TASK]))
 
     def _decode(self, cells: DataFrame) -> DataFrame:
         """Decode cells that carry their layout."""
@@ -73,6 +101,23 @@ class Decoder:
         return with_categories(with_linear_index(cells), max_rank).select(*_raw_row())
 
 
+def count_cells(cells: DataFrame) -> Lookup:
+    """The `cell_count` of each `download_id` among the cells."""
+    return Lookup.of(cells.groupBy("download_id").agg(F.count("*").alias("cell_count")))
+
+
+def _deal_cells(cells: DataFrame, placement: Placement) -> DataFrame:
+    """The cells of the placed downloads in their tasks, with `START` standing for the download."""
+    placed = lookup_join(cells, placement.parts, "download_id").drop("download_id")
+    return placement.deal(placed, *cells.drop("download_id").columns)
+
+
+def _without_copies(cells: DataFrame) -> DataFrame:
+    """`distinct` for dealt cells, by the sort that joining them to their layouts needs anyway."""
+    copies = Window.partitionBy(START, TASK, *cells.drop(START, TASK).columns).orderBy(START)
+    return cells.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
 @cache
 def _raw_row() -> tuple[Column | str, ...]:
     status = non_empty("status_code")

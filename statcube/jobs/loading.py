@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statcube.cubes.cells import DROPPED_CELL_COLUMNS, delivered_cells, dropped_cells, inline_cells
-from statcube.cubes.decode import Decoder
+from statcube.cubes.decode import Decoder, count_cells
 from statcube.cubes.documents import SOUND, inspect, newest_sound, parse_documents
 from statcube.functions.names import column_stem
 from statcube.jobs.selection import DatasetIds, only_datasets
-from statcube.operators.joins import Lookup, lookup_join
+from statcube.operators.joins import lookup_join
 from statcube.session import concurrently, materialize
 from statcube.star.conventions import stems_of_group, table_name
 from statcube.warehouse import Warehouse
@@ -71,7 +71,8 @@ def load_cubes(
     inspected = validate_downloads(warehouse, downloads)
     per = table_name("dataset_id") if whole_tables else "dataset_id"
     chosen = materialize(newest_sound(inspected, per))
-    rows = _store(warehouse, chosen, Decoder(downloads, chosen).all(cells), whole_tables)
+    decoded = _decoder(warehouse, downloads, chosen).all(cells)
+    rows = _store(warehouse, chosen, decoded, whole_tables)
     return Load(inspected, chosen, rows, time.perf_counter() - started)
 
 
@@ -80,7 +81,7 @@ def load_newer_cubes(warehouse: Warehouse, downloads: DataFrame) -> None:
     inspected = validate_downloads(warehouse, downloads)
     chosen = materialize(_with_lead(warehouse, newest_sound(inspected)).where("lead > 0"))
     if not chosen.isEmpty():
-        _store(warehouse, chosen, Decoder(downloads, chosen).inline())
+        _store(warehouse, chosen, _decoder(warehouse, downloads, chosen).inline())
 
 
 def load_delivered_cells(warehouse: Warehouse, downloads: DataFrame, cells: DataFrame) -> Load:
@@ -90,7 +91,7 @@ def load_delivered_cells(warehouse: Warehouse, downloads: DataFrame, cells: Data
     an unknown or unsound download go into quarantine, as do those with a bad key.
     """
     started = time.perf_counter()
-    delivered = Lookup.of(cells.select("download_id").distinct())
+    delivered = count_cells(cells)
     downloads = delivered.join_unique(downloads, "download_id", "semi")
     inspected = validate_downloads(warehouse, downloads)
     chosen = inspected.where(F.col("verdict") == SOUND)
@@ -98,7 +99,7 @@ def load_delivered_cells(warehouse: Warehouse, downloads: DataFrame, cells: Data
     owners = unusable.select("download_id", "dataset_id", "verdict", "capacity")
     strays = lookup_join(cells, owners, "download_id").distinct()
     _quarantine_cells(warehouse, dropped_cells(delivered_cells(strays)))
-    decoded = Decoder(downloads, chosen).separate(cells, delivered)
+    decoded = _decoder(warehouse, downloads, chosen).separate(cells, delivered)
     rows = _store(warehouse, chosen, decoded, keep_newer=True)
     return Load(inspected, chosen, rows, time.perf_counter() - started)
 
@@ -138,7 +139,7 @@ def merge_downloads(
     )
     is_newer = F.isnull("last_load") | (F.col("fetched_at") > F.col("last_load"))
     chosen = materialize(candidates.join(before, "table_name", "left").where(is_newer))
-    _store(warehouse, chosen, Decoder(downloads, chosen).all(cells), whole_tables=True)
+    _store(warehouse, chosen, _decoder(warehouse, downloads, chosen).all(cells), whole_tables=True)
 
     action = F.when(F.isnull("download_id"), "keep").when(F.isnull("last_load"), "insert")
     return (
@@ -169,6 +170,11 @@ def _with_lead(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
     return downloads.join(held, "dataset_id", "left").withColumn("lead", lead).drop("held")
 
 
+def _decoder(warehouse: Warehouse, downloads: DataFrame, chosen: DataFrame) -> Decoder:
+    """A decoder whose rows come in the tasks and in the order in which `_store` writes them."""
+    return Decoder(downloads, chosen, warehouse.raw.bucket_of("dataset_id"))
+
+
 def _store(
     warehouse: Warehouse,
     chosen: DataFrame,
@@ -180,7 +186,7 @@ def _store(
 
     With `whole_tables`, they also replace the datasets whose ids differ only in case.
     """
-    batch = warehouse.raw.write_batch(decoded.drop("dimension_ids"))
+    batch = warehouse.raw.write_batch(decoded.drop("dimension_ids"), is_placed=True)
     is_dropped, newest = F.isnull("linear_index"), F.max(F.struct("fetched_at", "download_id"))
     shape = ("stems", "dimension_ids")
     datasets = (

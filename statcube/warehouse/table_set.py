@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from statcube.operators.joins import Lookup
 from statcube.operators.relations import no_rows
 from statcube.paths import find_paths
-from statcube.session import materialize, materialize_and_measure
+from statcube.session import configured, materialize, materialize_and_measure
 from statcube.warehouse.table import KeyedTable
 
 BUCKETS_SETTING = "spark.statcube.bucketsPerBatch"
@@ -29,6 +29,9 @@ DEFAULT_BUCKETS = 16
 PLACE_SCHEMA = "batch string, bucket int"
 # Parquet skips whole pages, so this is about the least that is read for a small table.
 _PAGE_ROWS = 2_000
+# Spark sorts rows by folder before it writes them, unless the plan proves them sorted, which it
+# cannot past an `explode`. With this setting, a task sorts only once it meets a second folder.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 class Batch(NamedTuple):
@@ -61,18 +64,23 @@ class TableSet:
         )
         self._batches = f"{path}/batches"
 
-    def write_batch(self, rows: DataFrame) -> Batch:
-        """Write rows that stay unseen until the index names them."""
-        batch = f"b{uuid.uuid4().hex}"
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        bucket = F.pmod(F.hash(self.key), buckets)
-        (
-            rows.withColumn("bucket", bucket)
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", self.key)
-            .write.option("parquet.page.row.count.limit", _PAGE_ROWS)
-            .parquet(self._folder(batch), partitionBy="bucket")
-        )
+    def bucket_of(self, key: str) -> Column:
+        """The bucket in which a new batch holds the table that the column `key` names."""
+        return F.pmod(F.hash(key), int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
+
+    def write_batch(self, rows: DataFrame, is_placed: bool = False) -> Batch:
+        """Write rows that stay unseen until the index names them.
+
+        Pass `is_placed` if each task has rows of one bucket in key order. They are then written as
+        they come, without a shuffle or a sort.
+        """
+        batch, bucket = f"b{uuid.uuid4().hex}", self.bucket_of(self.key)
+        placed = rows.withColumn("bucket", bucket)
+        if not is_placed:
+            placed = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.key)
+        writer = placed.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        with configured(rows.sparkSession, _UNSORTED_WRITE if is_placed else {}):
+            writer.parquet(self._folder(batch), partitionBy="bucket")
         stored = self.spark.read.schema(rows.schema).parquet(self._folder(batch))
         return Batch(stored.drop("bucket"), {"batch": F.lit(batch), "bucket": bucket})
 
