@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from statcube.cubes import decode
-from statcube.jobs import loading
+from statcube.jobs import loading, modelling
 from statcube.operators.joins import BROADCAST_LIMIT_SETTING
 from statcube.operators.placement import TASK, WRITE_ROWS_SETTING, Placement
 from statcube.plans.registry import QUERIES
@@ -18,7 +18,7 @@ from statcube.warehouse.table_set import BUCKETS_SETTING
 from tests.support.compare import assert_same_rows
 from tests.support.documents import cube
 from tests.support.queries import expected_rows
-from tests.support.tables import download
+from tests.support.tables import download, observation, write_table
 
 AREAS = {"geo": [f"G{n}" for n in range(1000)]}
 
@@ -97,7 +97,34 @@ def test_each_download_with_a_repeated_id_gets_the_cells_of_that_id(warehouse, t
         assert_same_rows(rows.select("source_dataset_id", "value"), expected)
 
 
-@pytest.mark.parametrize("name", ["cube_load", "large_cube_load", "cube_revision_diff"])
+def test_no_task_holds_the_whole_of_a_large_mart(configure, warehouse, table, tmp_path):
+    configure({WRITE_ROWS_SETTING: 100, BUCKETS_SETTING: 2})
+    rows = [observation("LARGE", 1, geo=f"G{n}") for n in range(1000)]
+    rows += [observation(f"D{n % 20}", n, geo="AA") for n in range(200)]
+    warehouse.raw.adopt(write_table(tmp_path / "raw.parquet", "raw_observations", rows))
+    lines = [(n, f"Topic {n}", "1", f"D{n}") for n in range(20)] + [(20, "All", "2", "D0,LARGE")]
+    modelling.build_marts(warehouse, table("topic_groups", *lines))
+    files = keys_by_file(warehouse.path("marts"), "group_name")
+    assert sum(map(len, files)) == 1210 and max(map(len, files)) < 150
+    assert all(keys == sorted(keys) for keys in files)
+
+
+def test_marts_keep_repeated_and_odd_rows_in_small_tasks(configure, warehouse, table, tmp_path):
+    configure({WRITE_ROWS_SETTING: 1})
+    rows = [observation("A", 1, geo="AA")] * 2 + [observation("a", 2), observation("B", None)]
+    warehouse.raw.adopt(write_table(tmp_path / "raw.parquet", "raw_observations", rows))
+    lines = [(1, "Twice", "3", "A,a,B"), (2, "No values", "1", "B"), (3, "Unknown", "1", "X")]
+    lines += [(4, None, "1", "A"), (5, "No ids", "0", None)]
+    marts = modelling.build_marts(warehouse, table("topic_groups", *lines))
+    expected = [("Twice", "A", 1.0), ("Twice", "A", 1.0), ("Twice", "a", 2.0)] * 2
+    for stored in (marts, warehouse.marts.rows()):
+        assert_same_rows(stored.select("group_name", "source_dataset_id", "value"), expected)
+    assert modelling.build_marts(warehouse, table("topic_groups")).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name", ["cube_load", "large_cube_load", "cube_revision_diff", "topic_mart_build"]
+)
 def test_results_are_the_same_in_small_tasks(spark, configure, monkeypatch, odd_dir, name):
     monkeypatch.setattr(decode, "LARGE_DOCUMENT_BYTES", 500)
     configure({WRITE_ROWS_SETTING: 10})
