deduplicate_observations: keep a dataset's rows together in the shuffle

Symptom: Deduplicating 0.02 GB of raw rows wrote and read 103 MB of shuffle.
Evidence: 102 MB were one exchange on the whole cell key, which scatters similar rows over all tasks, so they compress worse the more tasks there are.
Fix: Count rows per hash of the dataset in the existing counting pass, and give each hash only as many tasks as it needs; the broadcast for that has at most 16,384 rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 493 -> 516 s, shuffle 1.49 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2355 -> 2039 s, shuffle 12.15 -> 5.24 GB, spill 11.28 -> 4.89 GB, read 1.36 -> 1.36 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 1275 -> 1343 MB; with hot keys, at 1 GB of input CPU 591 -> 522 s, shuffle 1.55 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statcube.functions.columns import ColumnOrName, quoted
 from statcube.functions.text import list_in_order
+from statcube.operators.placement import SIZE, START, TASK, Placement
 from statcube.session import materialize
 
 SORT_ROWS_SETTING = "spark.statcube.sortRowsPerTask"
@@ -49,15 +51,22 @@ def top_rows(
     For that it sorts each partition whole, and a split of a well compressed file can hold tens of
     millions of rows. Pass `measure` for rows that come straight from such files. They are then
     counted and dealt out so that a task sorts about `spark.statcube.sortRowsPerTask` of them.
+    Groups that share their first key stay together as far as they fit a task, since similar rows
+    compress far better in a shuffle.
     """
 
     def cut(rows: DataFrame, keys: Sequence[ColumnOrName], tasks: int) -> DataFrame:
-        if tasks > 1:
+        if placement:
+            slotted = rows.withColumn("_slot", _slot(partition_by[:1]))
+            slotted = slotted.join(F.broadcast(placement.parts), "_slot")
+            rows, keys = placement.deal(slotted, *keys).drop("_slot", START), [*keys, TASK]
+        elif tasks > 1:
             rows = rows.repartition(tasks, *keys)
         place = F.row_number().over(group_window(keys, order_by))
-        return rows.withColumn(number_as, place).where(F.col(number_as) <= limit)
+        top = rows.withColumn(number_as, place).where(F.col(number_as) <= limit)
+        return top.drop(TASK) if placement else top
 
-    tasks, pieces = _tasks_and_pieces(rows, partition_by) if measure else (1, 1)
+    tasks, pieces, placement = _tasks_and_pieces(rows, partition_by) if measure else (1, 1, None)
     if pieces > 1:
         # A row's values and its input partition stay the same when a task is retried.
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns)), pieces)
@@ -76,16 +85,38 @@ def deduplicate(
     return top_rows(rows, partition_by, order_by, 1, "_place", measure).drop("_place")
 
 
-def _tasks_and_pieces(rows: DataFrame, partition_by: Sequence[ColumnOrName]) -> tuple[int, int]:
-    """How many tasks are to sort the rows, and into how many pieces a group must first be cut."""
+def _tasks_and_pieces(
+    rows: DataFrame, partition_by: Sequence[ColumnOrName]
+) -> tuple[int, int, Placement | None]:
+    """How many tasks are to sort the rows, and into how many pieces a group must first be cut.
+
+    With several keys and tasks, it also places each `_slot` of the first key. There is a fixed
+    number of slots, so they can be broadcast at any size.
+    """
     spark = rows.sparkSession
     per_task = int(spark.conf.get(SORT_ROWS_SETTING, str(DEFAULT_SORT_ROWS)))
-    counts = rows.groupBy(F.pmod(F.xxhash64(F.lit(0), *partition_by), _COUNTED_HASHES)).count()
-    total, largest = counts.agg(F.zeroifnull(F.sum("count")), F.max("count")).first()
+    slots = (
+        F.struct(F.lit(n).alias("_keys"), _slot(partition_by[:n]).alias("_slot"))
+        for n in sorted({1, len(partition_by)})
+    )
+    counts = materialize(rows.select(F.inline(F.array(*slots))).groupBy("_keys", "_slot").count())
+    by_group = counts.where(F.col("_keys") == len(partition_by))
+    total, largest = by_group.agg(F.zeroifnull(F.sum("count")), F.max("count")).first()
     if total <= per_task:
-        return 1, 1
+        return 1, 1, None
     tasks = max(math.ceil(total / per_task), spark.sparkContext.defaultParallelism)
-    return tasks, math.ceil(largest / per_task)
+    pieces = math.ceil(largest / per_task)
+    if len(partition_by) < 2:
+        return tasks, pieces, None
+    # A placed row is sorted with its task as one more key, so fewer fit the same memory.
+    share = math.ceil(total / tasks * len(partition_by) / (len(partition_by) + 1))
+    placed = Placement.of(counts.where("_keys = 1"), "count", ["_slot"], rows_per_task=share)
+    parts = materialize(placed.parts.select("_slot", START, SIZE))
+    return tasks, pieces, replace(placed, parts=parts)
+
+
+def _slot(keys: Sequence[ColumnOrName]) -> Column:
+    return F.pmod(F.xxhash64(F.lit(0), *keys), _COUNTED_HASHES)
 
 
 def _sorted_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:

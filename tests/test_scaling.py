@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from statcube.operators.ordering import SORT_ROWS_SETTING, top_rows
 from statcube.plans.registry import QUERIES
 from statcube.plans.serving import latest_period_chart
 from statcube.sources.data_folder import DataFolder
+from statcube.star.loads import latest_cells
 from statcube.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.documents import cube
@@ -99,6 +101,32 @@ def test_dealing_out_keeps_the_same_row_of_each_cell(spark, configure, odd_dir,
     assert_same_rows(QUERIES[name](spark, odd_dir), expected_rows(name, odd_dir))
 
 
+def test_a_dataset_is_deduplicated_in_as_few_tasks_as_it_fits(configure, table):
+    configure({SORT_ROWS_SETTING: 200})
+    rows = [observation(f"D{n % 50}", n, geo=f"G{n}") for n in range(1000)]
+    rows += [observation("LARGE", n, geo=f"G{n}") for n in range(1000)]
+    cells = latest_cells(table("raw_observations", *rows))
+    placed = cells.select("source_dataset_id", F.spark_partition_id()).collect()
+    sizes = Counter(task for _, task in placed)
+    assert len(placed) == 2000 and max(sizes.values()) < 250
+    assert len({pair for pair in placed if pair[0] != "LARGE"}) < 50 + len(sizes)
+
+
+@pytest.mark.parametrize("per_task", [2, 15, 100])
+def test_odd_and_hot_cells_are_deduplicated_in_tasks_of_any_size(configure, table, per_task):
+    configure({SORT_ROWS_SETTING: per_task})
+    rows = [observation("A", day, day, geo="AA") for day in range(1, 11)]
+    rows += [observation("A", 1), observation("A", None, 2), observation("A", 3, geo="")]
+    rows += [observation(None, 4), observation(None, 5), observation("", 6)] * 2
+    raw = table("raw_observations", *rows)
+    cells = latest_cells(raw)
+    expected = [("A", "AA", 10.0), ("A", None, None), ("A", "", 3.0)]
+    expected += [(None, None, 5.0), ("", None, 6.0)]
+    assert cells.columns == raw.columns
+    assert_same_rows(cells.select("source_dataset_id", "geo_key", "value"), expected)
+    assert latest_cells(table("raw_observations")).isEmpty()
+
+
 def test_codes_are_reduced_by_hashing_before_anything_is_sorted(spark, odd_dir, plan_of):
     plan = plan_of(QUERIES["conformed_dimensions"](spark, odd_dir), "simple")
     assert re.findall(r"(\w+)Aggregate", plan)[-1] == "Hash"
